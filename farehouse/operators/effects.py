@@ -10,7 +10,7 @@ from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 
 
-def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float, tolerance: float = 1e-11) -> DataFrame:
+def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float, tolerance: float = 1e-9) -> DataFrame:
     """The `effect` of each level of `factor`, net of the effects of `nuisance`.
 
     `cells` is a stored table with a row per observed pair of levels: its number of observations

@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import join_null_safe, lookup
+from farehouse.operators.joins import fits_broadcast, lookup
 from farehouse.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 16
 
 
 def follow_to_roots(forest: DataFrame) -> DataFrame:
@@ -85,18 +85,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         return nodes.withColumn("score", F.lit(0.0))
     moves = materialize(_walk_moves(edges, nodes, node_count, damping))
 
-    def flows(scores: DataFrame) -> DataFrame:
-        at_source = join_null_safe(moves, scores.selectExpr("node AS source", "score"), ["source"])
-        return at_source.selectExpr("target AS node", "score * chance AS score")
+    flow = F.expr("score * chance")
 
+    def leaving(scores: DataFrame) -> DataFrame:
+        return scores.join(moves, F.expr("node <=> source"))
+
+    # With the moves broadcast and the scores in one partition, a run of steps needs no shuffle.
+    small = fits_broadcast(moves)
+    moves = F.broadcast(moves) if small else moves
     scores = nodes.select("node", (F.col("inflow") / weight).alias("score"))
     change = 1.0
     while change >= tolerance:
+        scores = scores.coalesce(1) if small else scores
         for _ in range(_STEPS_PER_CHECK):
-            scores = flows(scores).groupBy("node").agg(F.sum("score").alias("score"))
+            scores = leaving(scores).groupBy("target").agg(F.sum(flow)).toDF("node", "score")
         scores = materialize(scores)
-        balance = flows(scores).union(scores.selectExpr("node", "-score")).groupBy("node").sum("score")
-        change = balance.agg(F.sum(F.abs("sum(score)"))).first()[0]
+        balances = scores.union(leaving(scores).select("target", -flow)).groupBy("node").sum("score")
+        change = balances.agg(F.sum(F.abs("sum(score)"))).first()[0]
 
     landed = scores.where(F.col("node").isNotNull())
     return nodes.join(landed, "node").withColumn("score", F.col("score") / landed.agg(F.sum("score")).scalar())

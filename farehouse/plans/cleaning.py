@@ -5,6 +5,7 @@ Columns that the rules do not name, such as audit columns, pass through.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -27,17 +28,21 @@ def _number_or_zero(column: str) -> Column:
     return F.coalesce(read_number(F.col(column)), F.lit(0.0))
 
 
+@functools.cache
+def _version_rules(city_aliases: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    """Cached because building these expressions takes longer than cleaning a small batch."""
+    return {
+        **{column: read_time(F.col(column)) for column in TIME_COLUMNS},
+        **{column: standard_city(F.col(column), dict(city_aliases)) for column in CITY_COLUMNS},
+        **{column: _number_or_zero(column) for column in NUMBER_COLUMNS},
+        "trip_status": standard_status(F.col("trip_status")),
+        "payment_method": standard_payment_method(F.col("payment_method")),
+    }
+
+
 def clean_versions(raw: DataFrame, city_aliases: Mapping[str, str] = CITY_ALIASES) -> DataFrame:
     """Type and standardise every trip version. Bad times become null and bad numbers zero."""
-    return raw.withColumns(
-        {
-            **{column: read_time(F.col(column)) for column in TIME_COLUMNS},
-            **{column: standard_city(F.col(column), city_aliases) for column in CITY_COLUMNS},
-            **{column: _number_or_zero(column) for column in NUMBER_COLUMNS},
-            "trip_status": standard_status(F.col("trip_status")),
-            "payment_method": standard_payment_method(F.col("payment_method")),
-        }
-    )
+    return raw.withColumns(_version_rules(tuple(city_aliases.items())))
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
