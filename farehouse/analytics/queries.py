@@ -1,86 +1,88 @@
-"""The analyses as one-off runs over an extract."""
+"""The analyses by name, each over a warehouse or an extract."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.analytics import cities, dashboard, drivers, riders
-from farehouse.plans.inputs import load_people, load_trips
+from farehouse.plans.inputs import open_inputs
 from farehouse.schemas import DRIVER, RIDER
-from farehouse.sources.extract import read_feed
-from farehouse.sources.warehouse import Warehouse
 
 
 def rider_payment_switching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which riders stick to one payment method and which switch."""
-    return riders.payment_switching(load_trips(spark, data_dir))
+    return riders.payment_switching(open_inputs(spark, data_dir).trips())
 
 
 def rider_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention and revenue by signup month."""
-    return riders.cohort_activity(load_trips(spark, data_dir), load_people(spark, data_dir, RIDER))
+    inputs = open_inputs(spark, data_dir)
+    return riders.cohort_activity(inputs.trips(), inputs.people(RIDER))
 
 
 def rider_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All riders ranked by spend."""
-    return riders.spend_ranking(load_trips(spark, data_dir), load_people(spark, data_dir, RIDER))
+    inputs = open_inputs(spark, data_dir)
+    return riders.spend_ranking(inputs.trips(), inputs.people(RIDER))
 
 
 def top_drivers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-earning drivers of each city and day."""
-    return drivers.top_earners(load_trips(spark, data_dir), load_people(spark, data_dir, DRIVER))
+    inputs = open_inputs(spark, data_dir)
+    return drivers.top_earners(inputs.trips(), inputs.people(DRIVER))
 
 
 def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's working shifts."""
-    return drivers.shifts(load_trips(spark, data_dir))
+    return drivers.shifts(open_inputs(spark, data_dir).trips())
 
 
 def driver_adjusted_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's completion rate, net of the effect of their riders."""
-    return drivers.adjusted_completion(load_trips(spark, data_dir))
+    return drivers.adjusted_completion(open_inputs(spark, data_dir).trips())
 
 
 def repeat_pair_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of riders and drivers who keep riding with each other."""
-    return drivers.repeat_pair_groups(load_trips(spark, data_dir))
+    return drivers.repeat_pair_groups(open_inputs(spark, data_dir).trips())
 
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and median duration between every two cities."""
-    return cities.route_matrix(load_trips(spark, data_dir))
+    return cities.route_matrix(open_inputs(spark, data_dir).trips())
 
 
 def city_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most trips under way at once, per city and day."""
-    return cities.peak_concurrency(load_trips(spark, data_dir))
+    return cities.peak_concurrency(open_inputs(spark, data_dir).trips())
 
 
 def rolling_city_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly demand per city with its trailing 24 hours."""
-    return cities.rolling_demand(load_trips(spark, data_dir))
+    return cities.rolling_demand(open_inputs(spark, data_dir).trips())
 
 
 def city_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by where vehicles end up."""
-    return cities.flow_rank(load_trips(spark, data_dir))
+    return cities.flow_rank(open_inputs(spark, data_dir).trips())
 
 
 def trip_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard figures by day, city and payment method, with all subtotals."""
-    return dashboard.kpi_cube(load_trips(spark, data_dir))
+    return dashboard.kpi_cube(open_inputs(spark, data_dir).trips())
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct riders and drivers, rolled up from stored sketches."""
-    return dashboard.active_users(Warehouse.scratch(spark), load_trips(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    return dashboard.active_users(inputs.warehouse, inputs.trips())
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and high fares per city and payment method."""
-    return dashboard.fare_quantiles(load_trips(spark, data_dir))
+    return dashboard.fare_quantiles(open_inputs(spark, data_dir).trips())
 
 
 def approx_heavy_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that dominate each daily file."""
-    return dashboard.heavy_riders(read_feed(spark, data_dir))
+    return dashboard.heavy_riders(open_inputs(spark, data_dir).feed())

@@ -1,4 +1,4 @@
-"""The models as one-off runs over an extract, each stored in a scratch warehouse."""
+"""The models by name, each fitted on a warehouse or an extract and stored with its test figures."""
 
 from __future__ import annotations
 
@@ -7,45 +7,42 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.models import anomalies, cancellations, demand, fares, payments, segments
-from farehouse.models.training import newest_file_day
-from farehouse.plans.inputs import load_people, load_trips, load_versions
-from farehouse.schemas import RIDER, ROLES
-from farehouse.sources.extract import LOAD_DATE, read_feed
-from farehouse.sources.warehouse import Warehouse
-
-LAST_FEED_DATE = LOAD_DATE - dt.timedelta(days=1)
+from farehouse.plans.inputs import open_inputs
+from farehouse.schemas import DRIVER, RIDER
 
 
 def fare_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted fares of completed trips, among them those whose fare is missing."""
-    newest_day = newest_file_day(read_feed(spark, data_dir))
-    return fares.impute_fares(Warehouse.scratch(spark), load_trips(spark, data_dir), newest_day)
+    inputs = open_inputs(spark, data_dir)
+    return fares.impute_fares(inputs.warehouse, inputs.trips(), inputs.newest_day())
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's risk of being cancelled."""
-    newest_day = newest_file_day(read_feed(spark, data_dir))
-    trips, riders = load_trips(spark, data_dir), load_people(spark, data_dir, RIDER)
-    return cancellations.score_cancellations(Warehouse.scratch(spark), trips, riders, newest_day)
+    inputs = open_inputs(spark, data_dir)
+    trips, riders = inputs.trips(), inputs.people(RIDER)
+    return cancellations.score_cancellations(inputs.warehouse, trips, riders, inputs.newest_day())
 
 
 def payment_method_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's predicted payment method."""
-    newest_day = newest_file_day(read_feed(spark, data_dir))
-    return payments.impute_methods(Warehouse.scratch(spark), load_trips(spark, data_dir), newest_day)
+    inputs = open_inputs(spark, data_dir)
+    return payments.impute_methods(inputs.warehouse, inputs.trips(), inputs.newest_day())
 
 
 def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider's profile and one of six segments."""
-    return segments.segment_riders(Warehouse.scratch(spark), load_trips(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    return segments.segment_riders(inputs.warehouse, inputs.trips())
 
 
-def city_demand_forecast(spark: SparkSession, data_dir: str, day: dt.date = LAST_FEED_DATE) -> DataFrame:
-    """A day's hourly forecast per city, beside what happened."""
-    return demand.forecast_demand(Warehouse.scratch(spark), load_trips(spark, data_dir), day)
+def city_demand_forecast(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """A day's hourly forecast per city beside what happened, by default for the day before the last load."""
+    inputs = open_inputs(spark, data_dir)
+    return demand.forecast_demand(inputs.warehouse, inputs.trips(), day or inputs.load_date() - dt.timedelta(days=1))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip's score for review, with the reasons for it."""
-    people = [load_people(spark, data_dir, role) for role in ROLES]
-    return anomalies.anomaly_scores(load_versions(spark, data_dir), load_trips(spark, data_dir), *people)
+    inputs = open_inputs(spark, data_dir)
+    return anomalies.anomaly_scores(inputs.versions(), inputs.trips(), inputs.people(RIDER), inputs.people(DRIVER))

@@ -27,10 +27,6 @@ def split_by_file(newest_day: int | None) -> Column:
     return F.when(F.col("file_day") == newest_day, "test").otherwise("train")
 
 
-def newest_file_day(feed: DataFrame) -> int | None:
-    return feed.agg(F.max("file_day")).first()[0]
-
-
 def city_key(column: str) -> Column:
     """For learning, spellings that differ only in case or padding are one city."""
     return F.lower(F.trim(column))

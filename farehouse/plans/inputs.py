@@ -1,30 +1,129 @@
-"""Raw and clean data derived straight from an extract, for queries that run without a warehouse."""
+"""The raw and clean data that a query starts from: a warehouse's stored layers, or an extract."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farehouse.plans.bronze import stamp_export, stamp_feed
 from farehouse.plans.cleaning import clean_versions, current_people, current_trips
-from farehouse.schemas import Role
+from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_PEOPLE, RAW_TRIPS
+from farehouse.schemas import TRIP_FEED, Role
 from farehouse.sources.extract import LOAD_DATE, read_export, read_feed
+from farehouse.sources.files import Folder
+from farehouse.sources.scratch import materialize
+from farehouse.sources.warehouse import Warehouse
+
+
+class Inputs(ABC):
+    """Trips and people, with the same columns wherever they come from. Results go to `warehouse`."""
+
+    warehouse: Warehouse
+
+    @abstractmethod
+    def feed(self) -> DataFrame:
+        """Every delivered version of every trip as written, with its `file_day`."""
+
+    @abstractmethod
+    def trips(self) -> DataFrame:
+        """The current version of every trip, cleaned, with its `file_day`."""
+
+    @abstractmethod
+    def export(self, role: Role) -> DataFrame:
+        """Every exported row of riders or drivers as written."""
+
+    @abstractmethod
+    def people(self, role: Role) -> DataFrame:
+        """The current row of every rider or driver, cleaned."""
+
+    @abstractmethod
+    def newest_day(self) -> int | None:
+        """The greatest `file_day` of the feed; None if it is empty."""
+
+    @abstractmethod
+    def load_date(self) -> dt.date:
+        """The date on which the newest trips were loaded."""
+
+    def versions(self) -> DataFrame:
+        """The feed, cleaned."""
+        return clean_versions(self.feed())
+
+    def stored_trips(self) -> DataFrame:
+        """The current trips for a caller that reads them more than once."""
+        return self.trips()
+
+
+class StoredInputs(Inputs):
+    """The layers of a warehouse. Cleaning was paid for once, so a query reads only its own columns."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def feed(self) -> DataFrame:
+        return self.warehouse.read(RAW_TRIPS).select(TRIP_FEED.names)
+
+    def trips(self) -> DataFrame:
+        return self.warehouse.read(CLEAN_TRIPS).select(TRIP_FEED.names)
+
+    def export(self, role: Role) -> DataFrame:
+        return self.warehouse.read(RAW_PEOPLE[role]).select(*role.columns)
+
+    def people(self, role: Role) -> DataFrame:
+        return self.warehouse.read(CLEAN_PEOPLE[role]).select(*role.columns)
+
+    def newest_day(self) -> int | None:
+        return max(map(int, self.warehouse.table(RAW_TRIPS).partitions), default=None)
+
+    def load_date(self) -> dt.date:
+        newest = self.warehouse.table(RAW_TRIPS).read([self.newest_day()])
+        return newest.agg(F.coalesce(F.max("load_date"), F.current_date())).first()[0]
+
+
+class ExtractInputs(Inputs):
+    """An extract, cleaned on the fly. Results go to a scratch warehouse and the folder stays as it is."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark, self._data_dir = spark, data_dir
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse.scratch(self._spark)
+
+    def feed(self) -> DataFrame:
+        return read_feed(self._spark, self._data_dir)
 
+    def trips(self) -> DataFrame:
+        return current_trips(self.feed())
 
-def load_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stamp_feed(read_feed(spark, data_dir), LOAD_DATE)
+    def stored_trips(self) -> DataFrame:
+        return materialize(self.trips())
 
+    def export(self, role: Role) -> DataFrame:
+        return read_export(self._spark, self._data_dir, role)
 
-def load_raw_people(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
-    return stamp_export(read_export(spark, data_dir, role), role, LOAD_DATE)
+    def people(self, role: Role) -> DataFrame:
+        return current_people(self.export(role), role)
 
+    def newest_day(self) -> int | None:
+        return self.feed().agg(F.max("file_day")).first()[0]
 
-def load_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_versions(read_feed(spark, data_dir))
+    def load_date(self) -> dt.date:
+        return LOAD_DATE
 
+    def raw_trips(self) -> DataFrame:
+        """The feed with audit columns, as the raw layer would hold it."""
+        return stamp_feed(self.feed(), LOAD_DATE)
 
-def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_trips(read_feed(spark, data_dir))
+    def raw_people(self, role: Role) -> DataFrame:
+        """An export with audit columns, as the raw layer would hold it."""
+        return stamp_export(self.export(role), role, LOAD_DATE)
 
 
-def load_people(spark: SparkSession, data_dir: str, role: Role) -> DataFrame:
-    return current_people(read_export(spark, data_dir, role), role)
+def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    """The inputs in a folder, which is a warehouse if it has a clean layer and an extract otherwise."""
+    if Folder(spark, data_dir).contains(CLEAN_TRIPS.layer):
+        return StoredInputs(Warehouse(spark, data_dir, namespace_prefix=None))
+    return ExtractInputs(spark, data_dir)

@@ -1,4 +1,8 @@
-"""The layer jobs as one-off runs over an extract, each in a scratch warehouse of its own."""
+"""The layer jobs by name.
+
+Those that load or merge are trial runs: they take an extract and work in a scratch warehouse of
+their own. The histories of trips can also be taken from a warehouse.
+"""
 
 from __future__ import annotations
 
@@ -10,26 +14,26 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import join_null_safe
 from farehouse.plans import bronze, gold, maintenance, medallion, people_history, silver, trip_history
 from farehouse.plans.cleaning import current_people
-from farehouse.plans.inputs import load_people, load_raw_people, load_raw_trips, load_trips, load_versions
+from farehouse.plans.inputs import ExtractInputs, open_inputs
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES
 from farehouse.schemas import DRIVER, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.session import run_concurrently
-from farehouse.sources.extract import LOAD_DATE, NEXT_LOAD_DATE, read_export, read_next_export, read_next_lines
+from farehouse.sources.extract import LOAD_DATE, NEXT_LOAD_DATE, read_next_export, read_next_lines
 from farehouse.sources.warehouse import Warehouse
 
 
 def _with_clean_trips(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    silver.upsert_trips(warehouse.table(CLEAN_TRIPS), load_raw_trips(spark, data_dir))
-    return warehouse
+    extract = ExtractInputs(spark, data_dir)
+    silver.upsert_trips(extract.warehouse.table(CLEAN_TRIPS), extract.raw_trips())
+    return extract.warehouse
 
 
 def _with_clean_layer(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    jobs = [partial(silver.upsert_trips, warehouse.table(CLEAN_TRIPS), load_raw_trips(spark, data_dir))]
-    jobs += [partial(silver.store_people, warehouse, role, load_raw_people(spark, data_dir, role)) for role in ROLES]
+    extract = ExtractInputs(spark, data_dir)
+    jobs = [partial(silver.upsert_trips, extract.warehouse.table(CLEAN_TRIPS), extract.raw_trips())]
+    jobs += [partial(silver.store_people, extract.warehouse, role, extract.raw_people(role)) for role in ROLES]
     run_concurrently(spark, jobs)
-    return warehouse
+    return extract.warehouse
 
 
 def _load_next_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
@@ -41,7 +45,7 @@ def _load_next_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 def clean_trip_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered trip version, typed and standardised."""
-    return load_versions(spark, data_dir)
+    return open_inputs(spark, data_dir).versions()
 
 
 def csv_trips_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,18 +58,20 @@ def csv_trips_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_riders_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current riders."""
-    return silver.store_people(Warehouse.scratch(spark), RIDER, load_raw_people(spark, data_dir, RIDER))
+    extract = ExtractInputs(spark, data_dir)
+    return silver.store_people(extract.warehouse, RIDER, extract.raw_people(RIDER))
 
 
 def silver_drivers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current drivers."""
-    return silver.store_people(Warehouse.scratch(spark), DRIVER, load_raw_people(spark, data_dir, DRIVER))
+    extract = ExtractInputs(spark, data_dir)
+    return silver.store_people(extract.warehouse, DRIVER, extract.raw_people(DRIVER))
 
 
 def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current trips after merging the whole feed into a new table, and then once more."""
     trips = _with_clean_trips(spark, data_dir).table(CLEAN_TRIPS)
-    silver.upsert_trips(trips, load_raw_trips(spark, data_dir))
+    silver.upsert_trips(trips, ExtractInputs(spark, data_dir).raw_trips())
     return trips.read().drop("file_day")
 
 
@@ -102,7 +108,7 @@ def medallion_next_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of merging the feed file by file, with the last file left to a second run."""
-    warehouse, raw = Warehouse.scratch(spark), load_raw_trips(spark, data_dir)
+    warehouse, raw = Warehouse.scratch(spark), ExtractInputs(spark, data_dir).raw_trips()
     days = maintenance.delivered_days(raw)
     maintenance.merge_day_by_day(warehouse, raw, days[:-1])
     return maintenance.merge_day_by_day(warehouse, raw, days)
@@ -118,7 +124,7 @@ def trips_replace_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_withdraw_file(spark: SparkSession, data_dir: str, file_day: int = 3) -> DataFrame:
     """The repairs that withdrawing one daily file from the stored feed makes to the current trips."""
-    warehouse, raw = Warehouse.scratch(spark), load_raw_trips(spark, data_dir)
+    warehouse, raw = Warehouse.scratch(spark), ExtractInputs(spark, data_dir).raw_trips()
     store_raw = partial(warehouse.table(RAW_TRIPS).append, raw)
     run_concurrently(spark, [store_raw, partial(silver.upsert_trips, warehouse.table(CLEAN_TRIPS), raw)])
     return maintenance.withdraw_day(warehouse, file_day)
@@ -126,38 +132,40 @@ def trips_withdraw_file(spark: SparkSession, data_dir: str, file_day: int = 3) -
 
 def trip_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and updates that each daily file makes to the current trips."""
-    return trip_history.change_feed(load_versions(spark, data_dir))
+    return trip_history.change_feed(open_inputs(spark, data_dir).versions())
 
 
 def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of every trip, with validity intervals."""
-    return trip_history.store_version_history(Warehouse.scratch(spark), load_versions(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    return trip_history.store_version_history(inputs.warehouse, inputs.versions())
 
 
 def trip_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between statuses, with their number, duration and effect on fares."""
-    return trip_history.status_transitions(load_versions(spark, data_dir))
+    return trip_history.status_transitions(open_inputs(spark, data_dir).versions())
 
 
 def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date's revenue moved from one daily file to the next."""
-    return trip_history.revenue_restatement(load_versions(spark, data_dir))
+    return trip_history.revenue_restatement(open_inputs(spark, data_dir).versions())
 
 
 def rider_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riders whom the next export adds, removes or changes."""
     next_riders = current_people(read_next_export(spark, data_dir, RIDER), RIDER)
-    return people_history.export_changes(load_people(spark, data_dir, RIDER), next_riders, RIDER)
+    return people_history.export_changes(ExtractInputs(spark, data_dir).people(RIDER), next_riders, RIDER)
 
 
 def driver_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dated history of the drivers after both exports."""
-    warehouse = Warehouse.scratch(spark)
-    people_history.merge_into_history(warehouse, DRIVER, load_people(spark, data_dir, DRIVER), LOAD_DATE)
+    extract = ExtractInputs(spark, data_dir)
+    people_history.merge_into_history(extract.warehouse, DRIVER, extract.people(DRIVER), LOAD_DATE)
     next_drivers = current_people(read_next_export(spark, data_dir, DRIVER), DRIVER)
-    return people_history.merge_into_history(warehouse, DRIVER, next_drivers, NEXT_LOAD_DATE)
+    return people_history.merge_into_history(extract.warehouse, DRIVER, next_drivers, NEXT_LOAD_DATE)
 
 
 def trips_rider_as_of_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its rider's details as they stood at the start."""
-    return people_history.rider_as_of_start(load_trips(spark, data_dir), read_export(spark, data_dir, RIDER))
+    inputs = open_inputs(spark, data_dir)
+    return people_history.rider_as_of_start(inputs.trips(), inputs.export(RIDER))

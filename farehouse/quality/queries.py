@@ -1,15 +1,13 @@
-"""The audits as one-off runs over an extract."""
+"""The audits by name, each over a warehouse or an extract. Those of the next day need an extract."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.plans.inputs import load_trips, load_versions
+from farehouse.plans.inputs import open_inputs
 from farehouse.quality import bias, deliveries, spellings, trips
-from farehouse.schemas import ROLES
-from farehouse.sources.extract import read_export, read_feed, read_next_export, read_next_lines
-from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import Warehouse
+from farehouse.schemas import DRIVER, RIDER, ROLES
+from farehouse.sources.extract import read_export, read_next_export, read_next_lines
 
 
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,62 +17,63 @@ def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and distinct values per daily file and column."""
-    return deliveries.column_profile(read_feed(spark, data_dir))
+    return deliveries.column_profile(open_inputs(spark, data_dir).feed())
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily file's rows and fares as current, repeated or superseded."""
-    return deliveries.reconciliation(load_versions(spark, data_dir))
+    return deliveries.reconciliation(open_inputs(spark, data_dir).versions())
 
 
 def version_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose latest version is ambiguous."""
-    return deliveries.tie_conflicts(load_versions(spark, data_dir))
+    return deliveries.tie_conflicts(open_inputs(spark, data_dir).versions())
 
 
 def trip_rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of trips that break a rule."""
-    quarantined = trips.quarantine_trips(Warehouse.scratch(spark), materialize(load_trips(spark, data_dir)))
+    inputs = open_inputs(spark, data_dir)
+    quarantined = trips.quarantine_trips(inputs.warehouse, inputs.stored_trips())
     return quarantined.select("trip_id", "trip_status", "fare_amount", "broken_rules")
 
 
 def trip_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose rider or driver is missing from the exports."""
     exports = [read(spark, data_dir, role) for read in (read_export, read_next_export) for role in ROLES]
-    return trips.orphan_keys(load_trips(spark, data_dir), *exports)
+    return trips.orphan_keys(open_inputs(spark, data_dir).trips(), *exports)
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed trips with a fare that is unusual for their city and distance."""
-    return trips.fare_outliers(load_trips(spark, data_dir))
+    return trips.fare_outliers(open_inputs(spark, data_dir).trips())
 
 
 def driver_overlapping_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed trips that overlap another trip of the same driver."""
-    return trips.overlapping_trips(load_trips(spark, data_dir))
+    return trips.overlapping_trips(open_inputs(spark, data_dir).trips())
 
 
 def duplicate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides that were booked twice under different trip ids."""
-    return trips.duplicate_bookings(load_trips(spark, data_dir))
+    return trips.duplicate_bookings(open_inputs(spark, data_dir).trips())
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days trips take to settle, per city."""
-    return bias.late_arrival_profile(load_trips(spark, data_dir))
+    return bias.late_arrival_profile(open_inputs(spark, data_dir).trips())
 
 
 def zero_fill_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far zero-filled fares and distances pull each day's averages down."""
-    return bias.zero_fill_bias(load_trips(spark, data_dir))
+    return bias.zero_fill_bias(open_inputs(spark, data_dir).trips())
 
 
 def city_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a city, and whether it needs an alias."""
-    exports = [read_export(spark, data_dir, role) for role in ROLES]
-    return spellings.spelling_audit(read_feed(spark, data_dir), *exports)
+    inputs = open_inputs(spark, data_dir)
+    return spellings.spelling_audit(inputs.feed(), inputs.export(RIDER), inputs.export(DRIVER))
 
 
 def city_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alias list derived from the feed itself."""
-    return spellings.discover_aliases(read_feed(spark, data_dir))
+    return spellings.discover_aliases(open_inputs(spark, data_dir).feed())

@@ -1,4 +1,4 @@
-"""Each report on its own, from an extract to its gold table in a scratch warehouse."""
+"""Each report on its own, from a warehouse or an extract to its gold table."""
 
 from __future__ import annotations
 
@@ -7,21 +7,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans.enrichment import with_name
-from farehouse.plans.inputs import load_people, load_trips
+from farehouse.plans.inputs import open_inputs
 from farehouse.reports import definitions
 from farehouse.reports.catalog import report_table
 from farehouse.reports.measures import roll_up, with_measures
 from farehouse.schemas import DRIVER, RIDER, Role
-from farehouse.sources.warehouse import Warehouse
 
 
 def _stored(spark: SparkSession, data_dir: str, build: Callable, names_of: Role | None = None) -> DataFrame:
     """One report needs no wide table: names, if it shows any, are joined after aggregating."""
-    measures = with_measures(load_trips(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    measures = with_measures(inputs.trips())
     if names_of:
         totals = roll_up(measures, names_of.key, "payment_method")
-        measures = with_name(totals, load_people(spark, data_dir, names_of), names_of)
-    return Warehouse.scratch(spark).table(report_table(build)).overwrite(build(measures))
+        measures = with_name(totals, inputs.people(names_of), names_of)
+    return inputs.warehouse.table(report_table(build)).overwrite(build(measures))
 
 
 def report_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
