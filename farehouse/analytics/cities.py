@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import (
+    DAY,
     HOUR,
     MINUTE,
+    SECOND,
     duration,
     fare_total,
     has,
     has_plausible_duration,
     is_cancelled,
     is_completed,
+    micros_between,
 )
 from farehouse.operators.graphs import page_rank
-from farehouse.operators.quantiles import medians
+from farehouse.operators.joins import lookup
+from farehouse.operators.quantiles import medians, values_at
 from farehouse.operators.sequences import Sequences, running_sum
 from farehouse.sources.scratch import materialize
 
@@ -30,16 +34,19 @@ def route_matrix(trips: DataFrame) -> DataFrame:
             *_ROUTE, "fare_amount", F.when(has_plausible_duration(), duration()).alias("micros")
         )
     )
-    routes = rides.groupBy(_ROUTE).agg(F.count("*").alias("trip_count"), fare_total().alias("revenue"))
+    routes = materialize(rides.groupBy(_ROUTE).agg(F.count("*").alias("trip_count"), fare_total().alias("revenue")))
     returns = routes.selectExpr("drop_city AS pickup_city", "pickup_city AS drop_city", "trip_count AS return_trips")
-    departures = F.sum("trip_count").over(Window.partitionBy("pickup_city"))
+    departures = routes.groupBy("pickup_city").agg(F.sum("trip_count").alias("departures"))
     return (
-        routes.withColumn("pickup_share", F.col("trip_count") / departures)
+        lookup(routes, departures, ["pickup_city"])
         .join(returns, _ROUTE, "left")
-        .fillna({"return_trips": 0})
         .join(medians(rides, _ROUTE, "micros"), _ROUTE, "left")
-        .withColumn("median_minutes", F.col("median") / MINUTE)
-        .drop("median")
+        .select(
+            *routes.columns,
+            (F.col("trip_count") / F.col("departures")).alias("pickup_share"),
+            F.coalesce("return_trips", F.lit(0)).alias("return_trips"),
+            (F.col("median") / MINUTE).alias("median_minutes"),
+        )
     )
 
 
@@ -83,6 +90,29 @@ def rolling_demand(trips: DataFrame) -> DataFrame:
     ).drop("cancelled")
 
 
+def pickup_waits(versions: DataFrame) -> DataFrame:
+    """Per city and hour of the request, the exact median and 90th percentile of the wait for a pickup.
+
+    The wait runs from a trip's first REQUESTED version to its first ONGOING one, so only the history
+    shows it. Waits below zero or above a day are clock faults and do not count.
+    """
+    status, groups = F.col("trip_status"), ["pickup_city", "hour_of_day"]
+    steps = (
+        versions.where(has("trip_id", "last_updated") & status.isin("REQUESTED", "ONGOING"))
+        .groupBy("trip_id")
+        .agg(
+            F.min(F.when(status == "REQUESTED", F.struct("last_updated", "pickup_city"))).alias("request"),
+            F.min(F.when(status == "ONGOING", F.col("last_updated"))).alias("picked_up"),
+        )
+    )
+    wait = micros_between("request.last_updated", "picked_up")
+    waits = steps.where(wait.between(0, DAY)).select(
+        "request.pickup_city", F.hour("request.last_updated").alias("hour_of_day"), (wait / SECOND).alias("seconds")
+    )
+    positions = {"median_seconds": lambda n: n / 2, "p90_seconds": lambda n: 9 * n / 10}
+    return values_at(waits, groups, "seconds", positions).withColumnRenamed("value_count", "trip_count")
+
+
 def flow_rank(trips: DataFrame) -> DataFrame:
     """Where vehicles end up in the long run: the PageRank of cities over completed trips between them."""
     flows = (

@@ -20,6 +20,7 @@ from farehouse.operators.graphs import connected_components
 from farehouse.operators.joins import lookup
 from farehouse.operators.ranking import top_per_group
 from farehouse.operators.sequences import Sequences, earlier_max, running_sum
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.plans.enrichment import with_name
 from farehouse.schemas import DRIVER
 from farehouse.sources.scratch import materialize
@@ -80,7 +81,7 @@ def adjusted_completion(trips: DataFrame, penalty: float = 10.0) -> DataFrame:
     )
     rate = F.sum("completed") / F.sum("count")
     overall = pairs.agg(rate).first()[0] or 0.0
-    centred = pairs.withColumn("sum", F.col("completed") - overall * F.col("count"))
+    centred = gather_if_tiny(pairs).withColumn("sum", F.col("completed") - overall * F.col("count"))
     return (
         pairs.groupBy("driver_id")
         .agg(F.sum("count").alias("trip_count"), rate.alias("raw_rate"))

@@ -26,6 +26,11 @@ def rider_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.spend_ranking(inputs.trips(), inputs.people(RIDER))
 
 
+def cancellation_rebooking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cancelled trips were booked again soon after, per city and day."""
+    return riders.rebooking(open_inputs(spark, data_dir).trips())
+
+
 def top_drivers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-earning drivers of each city and day."""
     inputs = open_inputs(spark, data_dir)
@@ -62,6 +67,11 @@ def rolling_city_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.rolling_demand(open_inputs(spark, data_dir).trips())
 
 
+def pickup_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders wait from request to pickup, per city and hour of the day."""
+    return cities.pickup_waits(open_inputs(spark, data_dir).versions())
+
+
 def city_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities ranked by where vehicles end up."""
     return cities.flow_rank(open_inputs(spark, data_dir).trips())

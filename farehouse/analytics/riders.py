@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import amount, from_parts, rounded, total
+from farehouse.functions.amounts import amount, from_parts, rounded, rounded_sum, total
 from farehouse.functions.parsing import read_time
-from farehouse.functions.trips import fare_total, has, is_completed, trip_date
+from farehouse.functions.trips import MINUTE, fare_total, has, is_cancelled, is_completed, micros_between, trip_date
 from farehouse.operators.joins import join_null_safe
-from farehouse.operators.sequences import Sequences, earlier_max, group_sum, position, previous, running_sum
+from farehouse.operators.sequences import Sequences, earlier_max, following, group_sum, position, previous, running_sum
 
 
 def payment_switching(trips: DataFrame) -> DataFrame:
@@ -100,3 +100,28 @@ def spend_ranking(trips: DataFrame, riders: DataFrame) -> DataFrame:
         F.expr("int(1 + 10 * (spend_rank - 1) DIV rider_count)").alias("spend_decile"),
         rounded(from_parts(F.col("exact"), F.col("oversized"))).alias("running_spend"),
     )
+
+
+def rebooking(trips: DataFrame, within_minutes: int = 30) -> DataFrame:
+    """Per city and day, the cancellations, and how many of them did not lose the rider.
+
+    A cancelled trip is `rebooked` if the rider's next trip from that city starts soon after it, and
+    `recovered` if that trip was completed.
+    """
+    keys, order = ["rider_id", "pickup_city"], ["trip_start_time", "trip_id"]
+    bookings = trips.where(has(*keys, *order)).select(*keys, *order, "trip_status", "fare_amount")
+    rebooked = micros_between("trip_start_time", "next.trip_start_time") <= within_minutes * MINUTE
+    recovered = rebooked & (F.col("next.trip_status") == "COMPLETED")
+    return (
+        Sequences.of(bookings, keys, order)
+        .measure(next=following("trip_start_time", "trip_status", "fare_amount"))
+        .rows()
+        .where(is_cancelled())
+        .groupBy("pickup_city", trip_date().alias("trip_date"))
+        .agg(
+            F.count("*").alias("cancelled_trips"),
+            F.count_if(rebooked).alias("rebooked_trips"),
+            F.count_if(recovered).alias("recovered_trips"),
+            rounded_sum(F.when(recovered, F.col("next.fare_amount"))).alias("recovered_revenue"),
+        )
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from farehouse.functions.sql import exact, read_time, rounded_sum
-from farehouse.plans.sql import DRIVERS, RIDERS, RIDES, TRIPS
+from farehouse.plans.sql import DRIVERS, RIDERS, RIDES, TRIPS, VERSIONS
 
 _FARES = rounded_sum("fare_amount")
 
@@ -136,3 +136,31 @@ SELECT grouping(trip_date, pickup_city, payment_method)::INT AS rollup_level, tr
        count(*) FILTER (WHERE trip_status = 'CANCELLED') AS cancelled_trips, count(DISTINCT rider_id) AS rider_count,
        {rounded_sum("fare_amount", where="trip_status = 'COMPLETED'")} AS completed_revenue
 FROM trips GROUP BY CUBE (trip_date, pickup_city, payment_method) HAVING count(*) > 0"""
+
+CANCELLATION_REBOOKING = f"""WITH {TRIPS},
+followed AS (
+    SELECT *, lead(trip_start_time) OVER w <= trip_start_time + INTERVAL 30 MINUTES AS rebooked,
+           rebooked AND lead(trip_status) OVER w = 'COMPLETED' AS recovered, lead(fare_amount) OVER w AS next_fare
+    FROM trips
+    WHERE trip_id IS NOT NULL AND rider_id IS NOT NULL AND pickup_city IS NOT NULL AND trip_date IS NOT NULL
+    WINDOW w AS (PARTITION BY rider_id, pickup_city ORDER BY trip_start_time, trip_id)
+)
+SELECT pickup_city, trip_date, count(*) AS cancelled_trips, count(*) FILTER (WHERE rebooked) AS rebooked_trips,
+       count(*) FILTER (WHERE recovered) AS recovered_trips,
+       {rounded_sum("next_fare", where="recovered")} AS recovered_revenue
+FROM followed WHERE trip_status = 'CANCELLED' GROUP BY pickup_city, trip_date"""
+
+PICKUP_WAIT_TIMES = f"""WITH {VERSIONS},
+firsts AS (
+    FROM versions WHERE last_updated IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id, trip_status ORDER BY last_updated, pickup_city NULLS FIRST) = 1
+),
+waits AS (
+    SELECT r.pickup_city, hour(r.last_updated)::INT AS hour_of_day,
+           (epoch_us(p.last_updated) - epoch_us(r.last_updated)) / 1e6 AS wait
+    FROM firsts r JOIN firsts p ON p.trip_id = r.trip_id AND r.trip_status = 'REQUESTED' AND p.trip_status = 'ONGOING'
+)
+SELECT pickup_city, hour_of_day, count(*) AS trip_count,
+       list(wait ORDER BY wait)[(count(*) + 1) // 2] AS median_seconds,
+       list(wait ORDER BY wait)[(9 * count(*) + 9) // 10] AS p90_seconds
+FROM waits WHERE wait BETWEEN 0 AND 86400 GROUP BY pickup_city, hour_of_day"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.trips import has, is_cancelled, is_completed
 from farehouse.models.training import bounded_distance, city_key, split_by_file, store_model
 from farehouse.operators.joins import lookup
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 
@@ -24,6 +25,10 @@ _TYPICAL_RATING = 4.5
 _TYPICAL_KM = 6.0
 
 
+def _in_steps(value: Column, step: float) -> Column:
+    return F.round(value / step) * step
+
+
 def _features() -> dict[str, Column]:
     """Text and flags are categories. Numbers are centred, so that a missing one counts as typical."""
     rated, measured = F.col("rating").between(1, 5), F.col("distance_km") > 0
@@ -33,8 +38,8 @@ def _features() -> dict[str, Column]:
         "leaves_city": city_key("pickup_city") != city_key("drop_city"),
         "method": F.col("payment_method"),
         "rated": rated,
-        "relative_rating": F.when(rated, F.col("rating") - _TYPICAL_RATING),
-        "relative_distance": F.when(measured, F.log((1 + bounded_distance()) / (1 + _TYPICAL_KM))),
+        "relative_rating": F.when(rated, _in_steps(F.col("rating") - _TYPICAL_RATING, 0.25)),
+        "relative_distance": F.when(measured, _in_steps(F.log((1 + bounded_distance()) / (1 + _TYPICAL_KM)), 0.5)),
     }
 
 
@@ -43,16 +48,21 @@ def with_features(bookings: DataFrame, riders: DataFrame) -> DataFrame:
 
 
 def fit_risk_model(training: DataFrame) -> PipelineModel:
-    """Fit on bookings with features and `is_cancelled`."""
+    """Fit on bookings with features and `is_cancelled`.
+
+    Bookings that look alike are counted together first, so the trips are read once and the many
+    passes of the solver go over a table that stops growing with them.
+    """
     names = list(_features())
     labelled = training.select(*names, F.col("is_cancelled").cast("double").alias("label"))
     # One featureless example of each outcome keeps the fit defined when the data shows one or none.
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
+    cells = materialize(labelled.unionByName(prior, allowMissingColumns=True).groupBy(*names, "label").count())
     stages = [
         FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(regParam=5e-4, standardization=False, maxIter=50, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=5e-4, standardization=False, maxIter=50, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(labelled.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=stages).fit(gather_if_tiny(cells))
 
 
 def predict_risk(model: PipelineModel, bookings: DataFrame) -> DataFrame:

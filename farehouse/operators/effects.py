@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 
@@ -38,9 +39,8 @@ def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float
     while True:
         probe = lookup(cells, state.select(factor, "direction"), [factor], hot[factor])
         responses = left_unexplained(probe.withColumn("sum", F.col("count") * F.col("direction")))
-        state = materialize(
-            state.join(responses, factor).withColumn("response", F.col("rest") + penalty * F.col("direction"))
-        )
+        state = state.join(responses, factor).withColumn("response", F.col("rest") + penalty * F.col("direction"))
+        state = gather_if_tiny(materialize(state))
         error, curvature, overlap, response_size = state.selectExpr(
             "sum(residual * residual / scale)",
             "sum(direction * response)",

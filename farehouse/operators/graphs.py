@@ -8,23 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import fits_broadcast, lookup
+from farehouse.operators.joins import lookup
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 16
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return gather_if_tiny(materialize(rows))
+
+
 def follow_to_roots(forest: DataFrame) -> DataFrame:
     """`node` and `root` for rows of `node` and `parent`, where a root is its own parent.
 
     Each step doubles the distance covered, so a chain of length n takes log n steps.
     """
-    pointers = materialize(
+    pointers = _stored(
         forest.select("node", F.col("parent").alias("root"), F.expr("node = parent AS settled"))
     )
     while not pointers.where("NOT settled").isEmpty():
         ahead = pointers.selectExpr("node AS root", "root AS next_root", "settled")
-        pointers = materialize(
+        pointers = _stored(
             lookup(pointers.drop("settled"), ahead, ["root"]).selectExpr("node", "next_root AS root", "settled")
         )
     return pointers.drop("settled")
@@ -42,13 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     their roots. The number of nodes at least halves every two steps, whatever the graph's shape.
     """
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    edges = materialize(edges.select(both_ways).distinct())
+    edges = _stored(edges.select(both_ways).distinct())
     labels = edges.selectExpr("a AS node", "a AS component").distinct()
     while not edges.where("a != b").isEmpty():
         parents = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("parent"))
         roots = follow_to_roots(parents)
-        labels = materialize(_relabel(labels, "component", roots))
-        edges = materialize(_relabel(_relabel(edges, "a", roots), "b", roots).where("a != b").distinct())
+        labels = _stored(_relabel(labels, "component", roots))
+        edges = _stored(_relabel(_relabel(edges, "a", roots), "b", roots).where("a != b").distinct())
     return labels
 
 
@@ -75,31 +80,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     Nodes must not be null. From a node without outgoing edges the walker always jumps. The scores
     add up to 1 and are iterated until a further step moves them by less than `tolerance` in all.
     """
-    edges = materialize(edges)
+    edges = _stored(edges)
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outflow, inflow)")
-    nodes = materialize(
+    nodes = _stored(
         ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow"))
     )
     node_count, weight = nodes.agg(F.count("*"), F.sum("inflow")).first()
     if node_count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    moves = materialize(_walk_moves(edges, nodes, node_count, damping))
+    moves = _stored(_walk_moves(edges, nodes, node_count, damping))
 
     flow = F.expr("score * chance")
 
     def leaving(scores: DataFrame) -> DataFrame:
         return scores.join(moves, F.expr("node <=> source"))
 
-    # With the moves broadcast and the scores in one partition, a run of steps needs no shuffle.
-    small = fits_broadcast(moves)
-    moves = F.broadcast(moves) if small else moves
     scores = nodes.select("node", (F.col("inflow") / weight).alias("score"))
     change = 1.0
     while change >= tolerance:
-        scores = scores.coalesce(1) if small else scores
         for _ in range(_STEPS_PER_CHECK):
             scores = leaving(scores).groupBy("target").agg(F.sum(flow)).toDF("node", "score")
-        scores = materialize(scores)
+        scores = _stored(scores)
         balances = scores.union(leaving(scores).select("target", -flow)).groupBy("node").sum("score")
         change = balances.agg(F.sum(F.abs("sum(score)"))).first()[0]
 

@@ -1,35 +1,54 @@
-"""Merge by key, between DataFrames and into stored tables. Null keys match each other."""
+"""Merge rows by key into a stored table, in one all-or-nothing change. Null keys match each other.
+
+A first pass reads only the key column and finds the stored rows that have a match. Partitions
+without one are left alone. In the others, the unmatched rows are copied over, without a shuffle
+whenever the matched keys are few enough for Spark to broadcast them. A table that is itself small
+enough to broadcast is quicker to rewrite than to search, and gets no first pass.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from farehouse.operators.joins import join_null_safe
+from farehouse.operators.ranking import greatest_per_key
+from farehouse.operators.sizes import fits_broadcast
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Table
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Replace matched rows whole, insert new ones and keep the rest. Both sides are unique by key."""
-    return join_null_safe(stored, incoming.select(key), [key], "left_anti").unionByName(incoming)
+def _find_matches(table: Table, incoming: DataFrame, key: str) -> tuple[DataFrame, set[str]]:
+    """The stored keys that come in again, and the partitions that hold them."""
+    stored = table.read().select(key, table.partition_value().alias("partition"))
+    matches = materialize(join_null_safe(stored, incoming.select(key).distinct(), [key], "left_semi"))
+    return matches.select(key), {row.partition for row in matches.select("partition").distinct().collect()}
 
 
-def merge_into(
-    table: Table,
-    incoming: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    notes: Mapping | None = None,
-) -> None:
-    """Store `combine(stored, incoming)` in one all-or-nothing change, creating the table if absent.
+def upsert(table: Table, incoming: DataFrame, key: str, notes: Mapping | None = None) -> None:
+    """Replace matched rows whole, insert new ones and keep the rest. `incoming` is unique by key."""
+    table.create_if_absent(incoming.schema)
+    if fits_broadcast(table.read()):
+        keys, touched = incoming.select(key), table.partitions
+    else:
+        keys, touched = _find_matches(table, incoming, key)
+    unmatched = join_null_safe(table.read(touched), keys, [key], "left_anti")
+    table.replace_partitions(touched, unmatched.unionByName(incoming), notes)
 
-    A first pass over the key column finds the partitions that hold an incoming key. Only these are
-    read in full, handed to `combine` and rewritten.
-    """
+
+def merge_greatest(
+    table: Table, incoming: DataFrame, key: str, order: Sequence[str], notes: Mapping | None = None
+) -> None:
+    """Keep, of the stored and all incoming rows of each key, the one that is greatest by `order`."""
     table.create_if_absent(incoming.schema)
-    touched = set()
-    if table.partitions:
-        matched = join_null_safe(table.read(), incoming.select(key).distinct(), [key], "left_semi")
-        touched = table.partitions_of(matched)
-    table.replace_partitions(touched, combine(table.read(touched), incoming), notes)
+    stored = table.read()
+    if fits_broadcast(stored):
+        table.replace_partitions(table.partitions, greatest_per_key(stored.unionByName(incoming), [key], order), notes)
+        return
+
+    keys, touched = _find_matches(table, incoming, key)
+    stored = table.read(touched)
+    matched, unmatched = (join_null_safe(stored, keys, [key], how) for how in ("left_semi", "left_anti"))
+    winners = greatest_per_key(matched.unionByName(incoming), [key], order)
+    table.replace_partitions(touched, unmatched.unionByName(winners), notes)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
@@ -24,7 +24,7 @@ def stamp_export(export: DataFrame, role: Role, load_date: dt.date) -> DataFrame
     return export.withColumns({"load_date": F.lit(load_date), "file_name": F.lit(role.export_file)})
 
 
-def stamp_feed(feed: DataFrame, load_date: dt.date) -> DataFrame:
+def stamp_feed(feed: DataFrame, load_date: dt.date | Column) -> DataFrame:
     """Trip rows with a `file_day` as rows of the raw table. Only validated lines have a `line_no`."""
     return feed.select(
         *TRIP_COLUMNS,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import trip_date
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.plans.enrichment import enrich_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS
 from farehouse.reports.catalog import REPORTS, Report
@@ -33,7 +34,7 @@ def store_reports(warehouse: Warehouse, enriched: DataFrame) -> None:
     measures = with_measures(enriched)
 
     def summarise(grain: tuple[str, ...] | None) -> DataFrame:
-        return measures if grain is None else materialize(roll_up(measures, *grain))
+        return measures if grain is None else gather_if_tiny(materialize(roll_up(measures, *grain)))
 
     grains = list(dict.fromkeys(report.grain for report in REPORTS))
     summaries = dict(zip(grains, run_concurrently(warehouse.spark, [partial(summarise, g) for g in grains])))
@@ -44,12 +45,17 @@ def store_reports(warehouse: Warehouse, enriched: DataFrame) -> None:
     run_concurrently(warehouse.spark, [partial(store, report) for report in REPORTS])
 
 
-def run_gold(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the wide table and the reports, publish them as one set and return its manifest."""
-    store_reports(warehouse, store_enriched_trips(warehouse))
+def report_on(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
+    """Rebuild the reports from the stored wide table, publish them as one set and return its manifest."""
+    store_reports(warehouse, enriched)
     return publish_reports(warehouse)
 
 
+def run_gold(warehouse: Warehouse) -> DataFrame:
+    """From the stored clean tables to a published set of reports; returns its manifest."""
+    return report_on(warehouse, store_enriched_trips(warehouse))
+
+
 def refresh_payment_trend(warehouse: Warehouse) -> DataFrame:
     """Bring the by-date copy of the daily payment trend up to date with the clean trips.
 

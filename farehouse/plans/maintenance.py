@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,33 +12,36 @@ from farehouse.plans.bronze import remove_day
 from farehouse.plans.cleaning import clean_versions, current_trips
 from farehouse.plans.silver import CLEAN_TRIP_COLUMNS, merge_trip_versions, upsert_trips
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
+from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import Table, TableSpec, Warehouse
+from farehouse.sources.warehouse import TableSpec, Warehouse
 
 MERGE_LOG = TableSpec("silver", "trips_merge_log", partition_by="file_day")
 OVERRIDE_LOG = TableSpec("silver", "trips_override_log")
 REPAIR_LOG = TableSpec("silver", "trips_repair_log", partition_by="withdrawn_day")
 
+_MERGED_DAYS = "merged_days"
 
-def _merge_log_row(day: int, delivery: DataFrame, trips: Table, version_before: int) -> DataFrame:
-    """Count what a merge did from what it stored, so that a restart can log it without repeating it."""
-    written, dropped = trips.changes_since(version_before)
-    tallies = [
-        delivery.groupBy("trip_id").count().selectExpr("count AS read", "1 AS offered"),
-        written.selectExpr("1 AS growth", f"int(file_day = {day}) AS won"),
-        dropped.selectExpr("-1 AS growth"),
-        trips.read().selectExpr("1 AS stored"),
-    ]
-    read, offered, growth, won, stored = (
-        F.coalesce(F.sum(name), F.lit(0)) for name in ("read", "offered", "growth", "won", "stored")
+
+def _update_times(raw: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Per trip: its incoming `versions`, their latest update time `new`, and the stored time `old`.
+
+    The times are structs, which tell a missing trip from a missing time and compare with null lowest.
+    """
+    incoming = clean_versions(raw).groupBy("trip_id").agg(
+        F.count("*").alias("versions"), F.struct(F.max("last_updated").alias("last_updated")).alias("new")
     )
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies).agg(
-        F.lit(day).alias("file_day"),
-        read.alias("rows_read"),
-        growth.alias("inserted_trips"),
-        (won - growth).alias("replaced_trips"),
-        (offered - won).alias("stale_trips"),
-        stored.alias("table_rows"),
+    return join_null_safe(incoming, stored.select("trip_id", F.struct("last_updated").alias("old")), ["trip_id"], how)
+
+
+def _merge_log_row(raw: DataFrame, day: int, stored_before: DataFrame) -> DataFrame:
+    return _update_times(raw.where(F.col("file_day") == day), stored_before, "full").selectExpr(
+        f"{day} AS file_day",
+        "coalesce(sum(versions), 0) AS rows_read",
+        "count_if(old IS NULL) AS inserted_trips",
+        "count_if(new >= old) AS replaced_trips",
+        "count_if(new < old) AS stale_trips",
+        "count(*) AS table_rows",
     )
 
 
@@ -49,19 +52,25 @@ def delivered_days(raw: DataFrame) -> list[int]:
 def merge_day_by_day(warehouse: Warehouse, raw: DataFrame, days: list[int] | None = None) -> DataFrame:
     """Merge the given daily deliveries (by default all) one at a time, in order; returns the log.
 
-    The log has a row per day with the trips inserted, replaced and refused as stale. Logged days
-    are skipped, so a restart carries on where the job stopped.
+    The log has a row per day with the trips inserted, replaced and refused as stale. Each merge
+    notes its day and the version it started from in the same commit as its rows. So a restart skips
+    the merged days, and can still log those that a stop left unlogged.
     """
     trips, log = warehouse.table(CLEAN_TRIPS), warehouse.table(MERGE_LOG)
     trips.create_if_absent(clean_versions(raw.select(*CLEAN_TRIP_COLUMNS)).schema)
-    log.create_if_absent(_merge_log_row(0, raw, trips, trips.version).schema)
-    for day in delivered_days(raw) if days is None else sorted(days):
-        if log.holds(day):
-            continue
-        delivery = raw.where(F.col("file_day") == day)
-        if trips.notes.get("merged_day") != day:
-            merge_trip_versions(trips, delivery, notes={"merged_day": day, "version_before": trips.version})
-        log.append(_merge_log_row(day, delivery, trips, trips.notes["version_before"]))
+    log.create_if_absent(_merge_log_row(raw, 0, trips.read()).schema)
+    days = delivered_days(raw) if days is None else sorted(days)
+
+    started_from = dict(trips.notes.get(_MERGED_DAYS, {}))
+    for day in days:
+        if str(day) not in started_from:
+            started_from = {**started_from, str(day): trips.version}
+            merge_trip_versions(trips, raw.where(F.col("file_day") == day), notes={_MERGED_DAYS: started_from})
+
+    def write_log(day: int) -> None:
+        log.append(_merge_log_row(raw, day, trips.read_version(started_from[str(day)])))
+
+    run_concurrently(warehouse.spark, [partial(write_log, day) for day in days if not log.holds(day)])
     return log.read()
 
 
@@ -71,17 +80,12 @@ def override_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     Returns the log of this batch: per trip its `merge_action`, and whether it `went_back` in time.
     """
     trips = warehouse.table(CLEAN_TRIPS)
-    # Structs tell a missing trip from one without an update time, and compare with null lowest.
-    updated = F.struct("last_updated")
-    incoming = clean_versions(raw).groupBy("trip_id").agg(F.max(updated).alias("new"))
-    matched = join_null_safe(incoming, trips.read().select("trip_id", updated.alias("old")), ["trip_id"], "left")
-    log = warehouse.table(OVERRIDE_LOG).overwrite(
-        matched.select(
-            "trip_id",
-            F.when(F.col("old").isNull(), "inserted").otherwise("replaced").alias("merge_action"),
-            F.coalesce(F.col("new") < F.col("old"), F.lit(False)).alias("went_back"),
-        )
+    actions = _update_times(raw, trips.read(), "left").selectExpr(
+        "trip_id",
+        "if(old IS NULL, 'inserted', 'replaced') AS merge_action",
+        "coalesce(new < old, false) AS went_back",
     )
+    log = warehouse.table(OVERRIDE_LOG).overwrite(actions)
     upsert_trips(trips, raw)
     return log
 
@@ -114,6 +118,15 @@ def withdraw_day(warehouse: Warehouse, file_day: int) -> DataFrame:
     log.create_if_absent(repairs.schema)
     if trips.holds(file_day):
         log.replace_partitions([file_day], repairs)
-        trips.replace_partitions([file_day], restored, notes={"merged_day": None})
-    warehouse.table(MERGE_LOG).drop_partition(file_day)
+        trips.replace_partitions([file_day], restored)
+    _forget_merge(warehouse, file_day)
     return log.read([file_day]).drop("withdrawn_day")
+
+
+def _forget_merge(warehouse: Warehouse, file_day: int) -> None:
+    """Let `merge_day_by_day` take a corrected delivery of this day."""
+    warehouse.table(MERGE_LOG).drop_partition(file_day)
+    trips = warehouse.table(CLEAN_TRIPS)
+    merged_days = dict(trips.notes.get(_MERGED_DAYS, {}))
+    if merged_days.pop(str(file_day), None) is not None:
+        trips.set_notes({_MERGED_DAYS: merged_days})

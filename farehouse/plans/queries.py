@@ -151,6 +151,11 @@ def daily_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_history.revenue_restatement(open_inputs(spark, data_dir).versions())
 
 
+def driver_payout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily file adds to or takes from each driver's earnings."""
+    return trip_history.payout_ledger(open_inputs(spark, data_dir).versions())
+
+
 def rider_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riders whom the next export adds, removes or changes."""
     next_riders = current_people(read_next_export(spark, data_dir, RIDER), RIDER)

@@ -8,8 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.merge import merge_into, upsert
-from farehouse.plans.cleaning import clean_versions, current_people, current_trips, latest_versions
+from farehouse.operators.merge import merge_greatest, upsert
+from farehouse.plans.cleaning import VERSION_ORDER, clean_versions, current_people, current_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_PEOPLE, RAW_TRIPS
 from farehouse.schemas import ROLES, TRIP_COLUMNS, Role
 from farehouse.session import run_concurrently
@@ -25,8 +25,7 @@ def store_people(warehouse: Warehouse, role: Role, raw: DataFrame) -> DataFrame:
 
 def upsert_trips(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
     """Make each trip's latest version in `raw` its stored row, whatever was stored before."""
-    incoming = current_trips(raw.select(*CLEAN_TRIP_COLUMNS))
-    merge_into(trips, incoming, "trip_id", partial(upsert, key="trip_id"), notes)
+    upsert(trips, current_trips(raw.select(*CLEAN_TRIP_COLUMNS)), "trip_id", notes)
 
 
 def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
@@ -34,8 +33,7 @@ def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = No
 
     The outcome is the same however the versions are batched, ordered or repeated.
     """
-    incoming = clean_versions(raw.select(*CLEAN_TRIP_COLUMNS))
-    merge_into(trips, incoming, "trip_id", lambda stored, new: latest_versions(stored.unionByName(new)), notes)
+    merge_greatest(trips, clean_versions(raw.select(*CLEAN_TRIP_COLUMNS)), "trip_id", VERSION_ORDER, notes)
 
 
 def refresh_trips(warehouse: Warehouse, whole_history: bool = False) -> None:

@@ -193,6 +193,23 @@ SELECT trip_date, day AS file_day, sum(now)::DOUBLE AS revenue, sum(earlier)::DO
        sum(now - earlier)::DOUBLE AS revenue_change
 FROM sides GROUP BY ALL HAVING sum(now) <> sum(earlier)"""
 
+DRIVER_PAYOUT_LEDGER = f"""WITH {VERSIONS}, {_STATES},
+owed AS (
+    SELECT day, driver_id, trip_id, {exact("fare_amount")} AS fare FROM states
+    WHERE trip_status = 'COMPLETED' AND driver_id IS NOT NULL
+),
+compared AS (
+    SELECT day, driver_id, trip_id, max(now) AS now, max(earlier) AS earlier FROM (
+        SELECT day, driver_id, trip_id, fare AS now, NULL AS earlier FROM owed
+        UNION ALL
+        SELECT days.day, driver_id, trip_id, NULL, fare FROM owed JOIN days ON days.day_before = owed.day
+    ) GROUP BY day, driver_id, trip_id
+)
+SELECT driver_id, day AS file_day, {rounded_sum("now", where="earlier IS NULL")} AS earned,
+       {rounded_sum("now - earlier")} AS corrected, {rounded_sum("-earlier", where="now IS NULL")} AS reversed,
+       {rounded_sum("now")} AS balance
+FROM compared GROUP BY driver_id, day HAVING earned <> 0 OR corrected <> 0 OR reversed <> 0"""
+
 RIDER_EXPORT_CHANGES = f"""WITH {RIDERS}, {_NEXT_RIDERS}
 SELECT coalesce(o.rider_id, n.rider_id) AS rider_id,
        CASE WHEN o.rider_id IS NULL THEN 'added' WHEN n.rider_id IS NULL THEN 'removed' ELSE 'changed' END

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import amount, difference, minus, rounded, total
+from farehouse.functions.amounts import amount, difference, minus, rounded, rounded_sum, total
 from farehouse.functions.labels import differing_fields
 from farehouse.functions.trips import SECOND, has, is_completed, micros_between, trip_date
 from farehouse.operators.ranking import greatest_per_key
@@ -119,3 +119,39 @@ def revenue_restatement(versions: DataFrame) -> DataFrame:
         .where(F.col("revenue") != F.col("prev_revenue"))
         .withColumn("revenue_change", difference(F.col("revenue"), F.col("prev_revenue")))
     )
+
+
+def _payee(version: str) -> Column:
+    return F.when(F.col(f"{version}.trip_status") == "COMPLETED", F.col(f"{version}.driver_id"))
+
+
+def _ledger_entry(version: str, sign: int, kind: str) -> Column:
+    return F.struct(
+        _payee(version).alias("driver_id"),
+        F.when(_payee("old") == _payee("new"), "corrected").otherwise(kind).alias("kind"),
+        (sign * F.col(f"{version}.fare_amount")).alias("fare"),
+    )
+
+
+def payout_ledger(versions: DataFrame) -> DataFrame:
+    """What each file changes in each driver's completed earnings, and the `balance` afterwards.
+
+    `earned` are the fares of trips that newly count for the driver, `corrected` the changes to fares
+    that counted already, and `reversed` those of trips since cancelled or given to someone else.
+    """
+    entries = F.array(_ledger_entry("new", 1, "earned"), _ledger_entry("old", -1, "reversed"))
+    sums = [
+        rounded_sum(F.when(F.col("kind") == kind, F.col("fare"))).alias(kind)
+        for kind in ("earned", "corrected", "reversed")
+    ]
+    by_file = Window.partitionBy("driver_id").orderBy("file_day")
+    return (
+        _takeovers(versions)
+        .select("file_day", F.inline(entries))
+        .where(has("driver_id"))
+        .groupBy("driver_id", "file_day")
+        .agg(*sums, total(amount(F.col("fare"))).alias("net"))
+        .withColumn("balance", rounded(total(F.col("net"), over=by_file)))
+        .where("earned != 0 OR corrected != 0 OR reversed != 0")
+        .drop("net")
+    )

@@ -100,9 +100,9 @@ def _type_tests(value: Column) -> dict[str, Column]:
 
 
 def _inferred_types(lines: DataFrame) -> DataFrame:
-    tests = _type_tests(F.col("value"))
+    tests, files = _type_tests(F.col("value")), headers(lines)
     fits = (
-        lookup(body(lines), headers(lines).withColumn("width", F.size("names")), ["file_name"])
+        lookup(body(lines), files.withColumn("width", F.size("names")), ["file_name"])
         .where(F.col("line_text") != F.col("header_text"))
         .select("file_name", "width", split_line(F.col("line_text")).alias("fields"))
         .select("file_name", F.posexplode(F.expr("if(size(fields) = width, fields, NULL)")).alias("index", "value"))
@@ -113,7 +113,7 @@ def _inferred_types(lines: DataFrame) -> DataFrame:
             F.coalesce(*(F.when(F.bool_and(fit), name) for name, fit in tests.items()), F.lit("string")).alias("type"),
         )
     )
-    columns = headers(lines).select("file_name", F.posexplode("names").alias("index", "column_name"))
+    columns = files.select("file_name", F.posexplode("names").alias("index", "column_name"))
     return columns.join(fits, ["file_name", "index"], "left").select(
         "file_name",
         (F.col("index") + 1).alias("column_no"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.plans.inputs import open_inputs
-from farehouse.quality import bias, deliveries, spellings, trips
+from farehouse.quality import backfill, bias, deliveries, drift, spellings, trips
 from farehouse.schemas import DRIVER, RIDER, ROLES
 from farehouse.sources.extract import read_export, read_next_export, read_next_lines
 
@@ -25,6 +25,16 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reconciliation(open_inputs(spark, data_dir).versions())
 
 
+def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each daily file's values are spread differently than in the file before."""
+    return drift.distribution_drift(open_inputs(spark, data_dir).versions())
+
+
+def trip_value_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed trips that lost a value to a newer version, with that value restored."""
+    return backfill.backfill_values(open_inputs(spark, data_dir).versions())
+
+
 def version_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose latest version is ambiguous."""
     return deliveries.tie_conflicts(open_inputs(spark, data_dir).versions())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from farehouse.functions.sql import exact, read_id, read_number, read_time, rounded_sum, standard_city
 from farehouse.plans.sql import RIDES, SOURCE_COLUMNS, TRIPS, VERSIONS
+from farehouse.quality.backfill import RESTORABLE
+from farehouse.quality.drift import DISTANCE_BANDS, FARE_BANDS
 from farehouse.schemas import NUMBER_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.sql import SPLIT_LINES
 
@@ -174,3 +176,50 @@ ancestors AS (
 SELECT spelling, trip_count, parent_spelling, coalesce(shared_trips, 0) AS shared_trips, ancestor AS canonical_city
 FROM spellings LEFT JOIN parents USING (spelling) JOIN ancestors USING (spelling)
 WHERE ancestor NOT IN (SELECT spelling FROM parents)"""
+
+
+def _band(column: str, ends: tuple[int, ...]) -> str:
+    within = " ".join(f"WHEN {column} <= {end} THEN 'up to {end}'" for end in ends)
+    return f"CASE {within} ELSE 'over {ends[-1]}' END"
+
+
+FEED_DISTRIBUTION_DRIFT = f"""WITH {VERSIONS},
+cells AS (
+    SELECT file_day,
+           unnest(['trip_status', 'payment_method', 'pickup_city', 'hour_of_day', 'fare_amount', 'distance_km'])
+               AS feature,
+           unnest([trip_status, payment_method, pickup_city, hour(trip_start_time)::VARCHAR,
+                   {_band("fare_amount", FARE_BANDS)}, {_band("distance_km", DISTANCE_BANDS)}]) AS v
+    FROM versions
+),
+files AS (
+    SELECT file_day AS day, count(*) AS n, lag(file_day) OVER w AS day_before, lag(count(*)) OVER w AS n_before
+    FROM versions GROUP BY file_day WINDOW w AS (ORDER BY file_day) QUALIFY day_before IS NOT NULL
+),
+changes AS (
+    SELECT day, feature, v,
+           count(*) FILTER (WHERE file_day = day) / n - count(*) FILTER (WHERE file_day < day) / n_before AS change
+    FROM cells JOIN files ON file_day BETWEEN day_before AND day GROUP BY day, feature, v, n, n_before
+)
+SELECT day AS file_day, feature, sum(abs(change)) OVER w / 2 AS moved_share, v AS top_value, change AS top_change
+FROM changes WINDOW w AS (PARTITION BY day, feature)
+QUALIFY row_number() OVER (w ORDER BY abs(change) DESC, v NULLS FIRST) = 1"""
+
+
+def _known(row: str, column: str) -> str:
+    return f"nullif({row}.{column}, 0)" if column in NUMBER_COLUMNS else f"{row}.{column}"
+
+
+_LAST_KNOWN = ", ".join(
+    f"first(v.{c} ORDER BY last_updated DESC NULLS LAST, file_day DESC, v.{c} DESC)"
+    f" FILTER (WHERE {_known('v', c)} IS NOT NULL) AS {c}"
+    for c in RESTORABLE
+)
+_RESTORED = ", ".join(
+    f"coalesce({_known('t', c)}, k.{c}, t.{c}) AS {c}" if c in RESTORABLE else f"t.{c}" for c in TRIP_COLUMNS
+)
+_LOST = ", ".join(f"if({_known('t', c)} IS NULL AND k.{c} IS NOT NULL, '{c}', NULL)" for c in RESTORABLE)
+
+TRIP_VALUE_BACKFILL = f"""WITH {TRIPS}, known AS (SELECT trip_id, {_LAST_KNOWN} FROM versions v GROUP BY trip_id)
+SELECT {_RESTORED}, concat_ws(',', {_LOST}) AS restored_columns
+FROM trips t JOIN known k ON k.trip_id = t.trip_id WHERE t.trip_status = 'COMPLETED' AND restored_columns <> ''"""

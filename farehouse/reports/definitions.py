@@ -102,8 +102,7 @@ def late_data(measures: DataFrame) -> DataFrame:
 
 def payment_distribution(measures: DataFrame) -> DataFrame:
     """Trips, revenue and share of all trips per payment method."""
-    # The window spans the aggregated frame: one row per payment method.
-    all_rows = F.sum("rows").over(Window.partitionBy())
+    all_rows = measures.agg(F.sum("rows")).scalar()
     trips = F.col("trips")
     return _by(measures, "payment_method", trip_count=trips, total_revenue=_fares(), pct_share=percent(trips, all_rows))
 

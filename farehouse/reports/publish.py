@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.reports.catalog import REPORTS, Report
 from farehouse.session import run_concurrently
 from farehouse.sources.deliveries import read_csv, write_csv
@@ -37,7 +38,8 @@ def publish_reports(warehouse: Warehouse) -> DataFrame:
     draft = published / draft_name
 
     def write_section(report: Report) -> None:
-        write_csv(report.in_listing_order(warehouse.read(report.table)), draft.path_of(report.table.name))
+        rows = gather_if_tiny(warehouse.read(report.table))
+        write_csv(report.in_listing_order(rows), draft.path_of(report.table.name))
 
     def write_manifest() -> None:
         counts = warehouse.row_counts(report.table for report in REPORTS)

@@ -13,6 +13,7 @@ from farehouse.functions.parsing import empty_to_null, read_id
 from farehouse.operators.joins import lookup
 from farehouse.operators.sequences import Sequences, position
 from farehouse.schemas import ID_COLUMNS, TRIP_COLUMNS
+from farehouse.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,8 +29,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """file_name, header_text and the array `names` of every file whose header is usable."""
-    return (
+    """file_name, header_text and the array `names` of every file whose header is usable.
+
+    They are stored so that their true size is known: joining them to the lines rarely needs a shuffle.
+    """
+    return materialize(
         lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
         .select("file_name", F.col("line_text").alias("header_text"))
         .withColumn("names", split_line(F.col("header_text")))

@@ -16,8 +16,9 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,13 +54,14 @@ class Table:
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spec = spec
         self._warehouse = warehouse
         self._folder = warehouse.root / f"{spec.layer}/{spec.name}"
         self._commit_lock = threading.Lock()
         newest = self._folder.last_name("versions/*.json")
         self.version = int(newest.removesuffix(".json")) if newest else 0
         self._state = self._state_at(self.version)
+        # A table keeps the partitioning it was created with, so its name is enough to open it.
+        self.spec = replace(spec, partition_by=self._state["partition_by"]) if self.exists else spec
 
     @property
     def exists(self) -> bool:
@@ -88,6 +90,10 @@ class Table:
         wanted = self.partitions if partitions is None else set(map(str, partitions))
         return self._scan(folder for folder in self._state["folders"] if _partition_of(folder) in wanted)
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as they stood at an earlier version."""
+        return self._scan(self._state_at(version)["folders"])
+
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows written and the rows dropped after a version. A row merely rewritten is in both."""
         then, now = set(self._state_at(version)["folders"]), set(self._state["folders"])
@@ -113,6 +119,19 @@ class Table:
         if self.holds(partition):
             self.commit(self._schema(), added=[], dropped=[partition], notes={})
 
+    def set_notes(self, notes: Mapping) -> None:
+        self.commit(self._schema(), added=[], dropped=[], notes=notes)
+
+    def compact(self) -> set[str]:
+        """Rewrite the partitions that several appends built up into files of even size; return them."""
+        writes = Counter(map(_partition_of, self._state["folders"]))
+        scattered = {partition for partition, count in writes.items() if count > 1}
+        if scattered:
+            rows = self.read(scattered).withColumn("part", self.partition_value())
+            balanced = rows.hint("rebalance", "part") if self.spec.partition_by else rows.hint("rebalance")
+            self.replace_partitions(scattered, balanced.drop("part"))
+        return scattered
+
     def commit(self, schema: StructType, added: list[str], dropped: Iterable, notes: Mapping) -> None:
         """Publish the next version: without the dropped partitions, with the added folders."""
         dropped = set(map(str, dropped))
@@ -120,7 +139,12 @@ class Table:
             kept = [folder for folder in self._state["folders"] if _partition_of(folder) not in dropped]
             if kept and schema.simpleString() != self._schema().simpleString():
                 raise ValueError(f"{self.spec.name} cannot take rows of {schema.simpleString()}")
-            state = {"schema": schema.jsonValue(), "folders": kept + added, "notes": {**self.notes, **notes}}
+            state = {
+                "schema": schema.jsonValue(),
+                "partition_by": self.spec.partition_by,
+                "folders": kept + added,
+                "notes": {**self.notes, **notes},
+            }
             (self._folder / "versions").create_text(f"{self.version + 1:010d}.json", json.dumps(state))
             self.version, self._state = self.version + 1, state
             self.register()
@@ -213,15 +237,16 @@ class Warehouse:
     def row_counts(self, specs: Iterable[TableSpec]) -> DataFrame:
         """layer, table_name and row_count of each table, empty ones included, counted in one job."""
         specs = list(specs)
-        rows = self.spark.range(len(specs), numPartitions=1).select("id", F.lit(0).alias("weight"))
-        for number, spec in enumerate(specs):
-            rows = rows.union(self.read(spec).select(F.lit(number), F.lit(1)))
+        # A weightless row per table keeps the empty ones in the result.
+        rows = self.spark.range(len(specs), numPartitions=1).selectExpr("id AS table_no", "0 AS weight")
+        for table_no, spec in enumerate(specs):
+            rows = rows.union(self.read(spec).selectExpr(f"{table_no} AS table_no", "1 AS weight"))
         return (
-            rows.groupBy("id")
+            rows.groupBy("table_no")
             .agg(F.sum("weight").alias("row_count"))
             .select(
-                F.lit([spec.layer for spec in specs])[F.col("id")].alias("layer"),
-                F.lit([spec.name for spec in specs])[F.col("id")].alias("table_name"),
+                F.lit([spec.layer for spec in specs])[F.col("table_no")].alias("layer"),
+                F.lit([spec.name for spec in specs])[F.col("table_no")].alias("table_name"),
                 "row_count",
             )
         )

@@ -1,10 +1,13 @@
-"""Streams of raw trips, with the same columns as the raw table."""
+"""Streams of raw trips, with the same columns as the raw table.
+
+For a stream that runs for days, pass `current_date()` as the load date.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.plans.bronze import stamp_feed
@@ -12,7 +15,7 @@ from farehouse.schemas import TRIP_FEED, TRIP_FILE
 from farehouse.sources.deliveries import READ_OPTIONS, TRIP_FILE_GLOB, TRIP_FILE_PATTERN
 
 
-def watch_deliveries(spark: SparkSession, inbox: str, load_date: dt.date, **options: object) -> DataFrame:
+def watch_deliveries(spark: SparkSession, inbox: str, load_date: dt.date | Column, **options: object) -> DataFrame:
     """The daily CSV deliveries that are moved into a folder. `options` go to Spark's file source."""
     reader = spark.readStream.schema(TRIP_FILE).options(**{**READ_OPTIONS, **options})
     file_day = F.regexp_extract("_metadata.file_path", f".*/{TRIP_FILE_PATTERN}", 1).try_cast("int")
@@ -20,6 +23,6 @@ def watch_deliveries(spark: SparkSession, inbox: str, load_date: dt.date, **opti
     return stamp_feed(feed.where("file_day IS NOT NULL"), load_date)
 
 
-def watch_feed(spark: SparkSession, path: str, load_date: dt.date, **options: object) -> DataFrame:
+def watch_feed(spark: SparkSession, path: str, load_date: dt.date | Column, **options: object) -> DataFrame:
     """The Parquet files of trip rows with a `file_day` that are moved to a path, which may be a glob."""
     return stamp_feed(spark.readStream.schema(TRIP_FEED).options(**options).parquet(path), load_date)
