@@ -99,7 +99,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     change = 1.0
     while change >= tolerance:
         for _ in range(_STEPS_PER_CHECK):
-            scores = leaving(scores).groupBy("target").agg(F.sum(flow)).toDF("node", "score")
+            scores = leaving(scores).groupBy(F.col("target").alias("node")).agg(F.sum(flow).alias("score"))
         scores = _stored(scores)
         balances = scores.union(leaving(scores).select("target", -flow)).groupBy("node").sum("score")
         change = balances.agg(F.sum(F.abs("sum(score)"))).first()[0]

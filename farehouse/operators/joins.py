@@ -35,11 +35,13 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], hot: HotKe
         return facts.join(details, keys, "left").select(*facts.columns, *added)
 
     hot_details = details.where(hot.match()).select(*keys, F.struct(*added).alias("_hot"))
-    other_details = details.select(*keys, F.lit(-1).alias("_salt"), F.struct(*added).alias("_other"))
-    # Hot facts pass through the shuffle without a match, as spread out as they came in.
-    salt = F.when(hot.match(), F.spark_partition_id()).otherwise(-1)
+    # Hot facts pass through the shuffle without a match, as spread out as they came in. The details'
+    # salt must not be a constant, or the optimizer would drop it from the keys of the shuffle.
+    facts_salt = F.when(hot.match(), F.spark_partition_id()).otherwise(-1)
+    details_salt = F.when(~hot.match(), -1)
+    other_details = details.select(*keys, details_salt.alias("_salt"), F.struct(*added).alias("_other"))
     return (
-        facts.withColumn("_salt", salt)
+        facts.withColumn("_salt", facts_salt)
         .join(other_details, [*keys, "_salt"], "left")
         .join(F.broadcast(hot_details), keys, "left")
         .withColumn("_found", F.coalesce("_hot", "_other"))

@@ -108,10 +108,9 @@ class Sequences:
         if not hot:
             return cls(keys, order, rows, None)
         # Range bounds come from a random sample. Storing the slices fixes them for all later reads.
+        slices = shuffle_partitions(rows)
         sliced = materialize(
-            rows.where(hot.match())
-            .repartitionByRange(shuffle_partitions(rows), *keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
+            rows.where(hot.match()).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
         )
         return cls(keys, order, rows.where(~hot.match()), sliced)
 
@@ -142,4 +141,6 @@ class Sequences:
             name: m.finish(m.combine(m.look(m.value, within), F.col("_others")[name]))
             for name, m in measures.items()
         }
-        return join_null_safe(self.sliced, carried, slice_keys).withColumns(results).drop("_others")
+        # One slice per task; hashing would send several to the same one.
+        spread = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
+        return join_null_safe(spread, carried, slice_keys).withColumns(results).drop("_others")

@@ -19,72 +19,72 @@ SELECT {column}, count(trip_id) AS total_trips, count(*) FILTER (WHERE trip_stat
 FROM trips GROUP BY {column}"""
 
 
-DAILY_REVENUE = f"""WITH {TRIPS}
+REPORT_DAILY_REVENUE = f"""WITH {TRIPS}
 SELECT trip_date, {_FARES} AS total_revenue FROM trips WHERE trip_status = 'COMPLETED' GROUP BY ALL"""
 
-STATUS_DISTRIBUTION = f"WITH {TRIPS} SELECT trip_status, count(trip_id) AS trip_count FROM trips GROUP BY ALL"
+REPORT_STATUS_DISTRIBUTION = f"WITH {TRIPS} SELECT trip_status, count(trip_id) AS trip_count FROM trips GROUP BY ALL"
 
-DRIVER_PERFORMANCE = f"""WITH {TRIPS}, {DRIVERS}
+REPORT_DRIVER_PERFORMANCE = f"""WITH {TRIPS}, {DRIVERS}
 SELECT driver_id, driver_name, count(trip_id) AS total_trips, {_FARES} AS total_earnings
 FROM trips LEFT JOIN drivers USING (driver_id) GROUP BY ALL"""
 
-CITY_DEMAND = f"WITH {TRIPS} SELECT pickup_city, count(trip_id) AS trip_count FROM trips GROUP BY ALL"
+REPORT_CITY_DEMAND = f"WITH {TRIPS} SELECT pickup_city, count(trip_id) AS trip_count FROM trips GROUP BY ALL"
 
-TRIP_INSIGHTS = f"""WITH {TRIPS}
+REPORT_TRIP_INSIGHTS = f"""WITH {TRIPS}
 SELECT {_mean("distance_km")} AS avg_distance_km, {_mean("fare_amount")} AS avg_fare FROM trips"""
 
-DOD_REVENUE = f"""
+REPORT_DOD_REVENUE = f"""
 SELECT *, {rounded_ratio("100 * revenue_diff", "prev_revenue")} AS revenue_change_pct FROM (
     SELECT trip_date, total_revenue AS revenue,
            lag(total_revenue) OVER (ORDER BY trip_date NULLS FIRST) AS prev_revenue,
            ({exact("revenue")} - {exact("prev_revenue")})::DOUBLE AS revenue_diff
-    FROM ({DAILY_REVENUE})
+    FROM ({REPORT_DAILY_REVENUE})
 )"""
 
-TRIP_GROWTH = f"""WITH {TRIPS}
+REPORT_TRIP_GROWTH = f"""WITH {TRIPS}
 SELECT *, {rounded_ratio("100 * (trip_count - prev_count)", "prev_count")} AS growth_pct FROM (
     SELECT trip_date, count(trip_id) AS trip_count,
            lag(count(trip_id)) OVER (ORDER BY trip_date NULLS FIRST) AS prev_count
     FROM trips GROUP BY trip_date
 )"""
 
-CANCELLATION_RATE = _cancellations("trip_date")
+REPORT_CANCELLATION_RATE = _cancellations("trip_date")
 
-LATE_DATA = f"""WITH {TRIPS}
+REPORT_LATE_DATA = f"""WITH {TRIPS}
 SELECT trip_id, trip_date, last_updated, trip_status, fare_amount, (last_updated::DATE - trip_date)::INT AS days_late
 FROM trips WHERE last_updated::DATE > trip_date"""
 
-PAYMENT_DISTRIBUTION = f"""WITH {TRIPS}
+REPORT_PAYMENT_DISTRIBUTION = f"""WITH {TRIPS}
 SELECT payment_method, count(trip_id) AS trip_count, {_FARES} AS total_revenue,
        {rounded_ratio("100 * count(trip_id)", "SELECT count(*) FROM trips")} AS pct_share
 FROM trips GROUP BY payment_method"""
 
-DAILY_PAYMENT_TREND = f"""WITH {TRIPS}
+REPORT_DAILY_PAYMENT_TREND = f"""WITH {TRIPS}
 SELECT trip_date, payment_method, count(trip_id) AS trip_count, {_FARES} AS daily_revenue FROM trips GROUP BY ALL"""
 
-REPEAT_PAYMENT_BEHAVIOR = f"""WITH {TRIPS}, {RIDERS}
+REPORT_REPEAT_PAYMENT_BEHAVIOR = f"""WITH {TRIPS}, {RIDERS}
 SELECT rider_id, rider_name, payment_method, count(trip_id) AS usage_count,
        (row_number() OVER (PARTITION BY rider_id ORDER BY count(trip_id) DESC, payment_method NULLS FIRST))::INT
            AS payment_rank
 FROM trips LEFT JOIN riders USING (rider_id) GROUP BY rider_id, rider_name, payment_method"""
 
-RIDER_PAYMENT_PREFERENCE = f"""
+REPORT_RIDER_PAYMENT_PREFERENCE = f"""
 SELECT rider_id, rider_name, payment_method, usage_count AS trip_count
-FROM ({REPEAT_PAYMENT_BEHAVIOR}) WHERE payment_rank = 1"""
+FROM ({REPORT_REPEAT_PAYMENT_BEHAVIOR}) WHERE payment_rank = 1"""
 
-DRIVER_EARNINGS_BY_PAYMENT = f"""WITH {TRIPS}, {DRIVERS}
+REPORT_DRIVER_EARNINGS_BY_PAYMENT = f"""WITH {TRIPS}, {DRIVERS}
 SELECT driver_id, driver_name, payment_method, {_FARES} AS total_earnings
 FROM trips LEFT JOIN drivers USING (driver_id) GROUP BY ALL"""
 
-CITY_PAYMENT_PREFERENCE = f"""WITH {TRIPS}
+REPORT_CITY_PAYMENT_PREFERENCE = f"""WITH {TRIPS}
 SELECT pickup_city, payment_method, count(trip_id) AS trip_count FROM trips GROUP BY ALL"""
 
-CANCELLATION_BY_PAYMENT = _cancellations("payment_method")
+REPORT_CANCELLATION_BY_PAYMENT = _cancellations("payment_method")
 
-AVG_FARE_BY_PAYMENT = f"""WITH {TRIPS}
+REPORT_AVG_FARE_BY_PAYMENT = f"""WITH {TRIPS}
 SELECT payment_method, {_mean("fare_amount")} AS avg_fare FROM trips GROUP BY ALL"""
 
-PEAK_HOUR_PAYMENT = f"""WITH {TRIPS}
+REPORT_PEAK_HOUR_PAYMENT = f"""WITH {TRIPS}
 SELECT hour(trip_start_time)::INT AS hour_of_day, payment_method, count(trip_id) AS trip_count
 FROM trips GROUP BY ALL"""
 

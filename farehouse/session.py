@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs more than building the plan itself.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates far more classes than the 100 that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sessions with class loaders of their own would each compile the same generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

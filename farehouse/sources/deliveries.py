@@ -3,6 +3,9 @@
 A delivery is one file, or a folder of that name holding part files with a header each. Quoted
 values may span lines, which means that Spark cannot split a file, so large deliveries should come
 in parts. If they cannot, and no value holds a line break, read them with `multiline=False`.
+
+Spark's reader makes one change that cannot be turned off: in a file whose lines end in CR LF, that
+pair is read as LF inside quoted values too.
 """
 
 from __future__ import annotations

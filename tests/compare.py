@@ -33,6 +33,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     ]
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     """Doubles are looked at last, so that noise in their last bits does not change the order."""
 
