@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import amount, from_parts, rounded, rounded_sum, total
+from farehouse.functions.amounts import PARTS, amount, from_parts, rounded, rounded_sum, total
 from farehouse.functions.parsing import read_time
 from farehouse.functions.trips import MINUTE, fare_total, has, is_cancelled, is_completed, micros_between, trip_date
 from farehouse.operators.joins import join_null_safe
@@ -88,8 +88,7 @@ def spend_ranking(trips: DataFrame, riders: DataFrame) -> DataFrame:
     ranked = Sequences.of(everyone, keys=["league"], order=["thrift", "rider_id"]).measure(
         spend_rank=position(),
         rider_count=group_sum(F.lit(1)),
-        exact=running_sum(spend["exact"]),
-        oversized=running_sum(spend["oversized"]),
+        **{part: running_sum(spend[part]) for part in PARTS},
     )
     return ranked.rows().select(
         "rider_id",
@@ -98,7 +97,7 @@ def spend_ranking(trips: DataFrame, riders: DataFrame) -> DataFrame:
         "last_trip_date",
         "spend_rank",
         F.expr("int(1 + 10 * (spend_rank - 1) DIV rider_count)").alias("spend_decile"),
-        rounded(from_parts(F.col("exact"), F.col("oversized"))).alias("running_spend"),
+        rounded(from_parts(*map(F.col, PARTS))).alias("running_spend"),
     )
 
 

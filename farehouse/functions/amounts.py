@@ -1,63 +1,81 @@
 """Sums, means and percentages that do not depend on the order of the rows.
 
 Fares are stored as doubles, and a sum of doubles changes in its last bits with the partitioning,
-which is enough to flip a rounded cent. So they are added up as *amounts*: structs of an `exact`
-decimal and an `oversized` double. The second part takes the absurd values ("1e30") that no decimal
-holds, so that these neither fail a job nor drop out of its totals.
+which is enough to flip a rounded cent. So they are added up as *amounts*, structs of three parts:
+
+- `cents`, an integer, takes ordinary fares. Adding integers is much faster than adding decimals.
+- `decimal` takes large values and those with more than two decimals.
+- `oversized`, a double, takes the absurd ones ("1e30") that no decimal holds, so that these neither
+  fail a job nor drop out of its totals.
 
 All rounding is to two decimals, halves away from zero.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_EXACT_TYPE = "decimal(28,12)"
-_EXACT_BELOW = 1e16
+PARTS = ("cents", "decimal", "oversized")
+
+# The cents of a trillion values below this still fit in 64 bits.
+_CENTS_BELOW = 90_000
+_DECIMAL_BELOW = 1e16
+_DECIMAL_TYPE = "decimal(28,12)"
 _ROUNDED_TYPE = "decimal(20,2)"
 
 
 def as_decimal(value: Column) -> Column:
     """The decimal that a double was written as; null if it is oversized."""
-    return value.try_cast(_EXACT_TYPE)
+    return value.try_cast(_DECIMAL_TYPE)
 
 
-def from_parts(exact: Column, oversized: Column) -> Column:
-    """An amount whose missing parts are zero."""
-    return F.struct(
-        F.coalesce(exact, F.lit(0)).alias("exact"), F.coalesce(oversized, F.lit(0.0)).alias("oversized")
-    )
+def from_parts(*parts: Column) -> Column:
+    """An amount of the given `PARTS`, of which the null ones are zero."""
+    zero = F.lit(0)
+    return F.struct(*(F.coalesce(part, zero).alias(name) for name, part in zip(PARTS, parts, strict=True)))
 
 
 def amount(value: Column) -> Column:
     """A double as an amount; null is zero."""
-    return from_parts(as_decimal(value), F.when(F.abs(value) >= _EXACT_BELOW, value))
+    cents, size = F.rint(value * 100), F.abs(value)
+    is_ordinary = (size < _CENTS_BELOW) & (cents / 100 == value)
+    return from_parts(
+        F.when(is_ordinary, cents).cast("bigint"),
+        F.when(~is_ordinary, as_decimal(value)),
+        F.when(size >= _DECIMAL_BELOW, value),
+    )
 
 
 def minus(left: Column, right: Column) -> Column:
-    return from_parts(left["exact"] - right["exact"], left["oversized"] - right["oversized"])
+    return from_parts(*(left[part] - right[part] for part in PARTS))
 
 
 def total(amounts: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of amounts, itself an amount that can be added up again."""
-    sums = [F.sum(amounts["exact"]), F.sum(amounts["oversized"])]
+    sums = [F.sum(amounts[part]) for part in PARTS]
     return from_parts(*(part if over is None else part.over(over) for part in sums))
 
 
+def _exact(value: Column) -> Column:
+    return value["cents"] * Decimal("0.01") + value["decimal"]
+
+
 def unrounded(value: Column) -> Column:
     """An amount as a double."""
-    return value["exact"].cast("double") + value["oversized"]
+    return _exact(value).cast("double") + value["oversized"]
 
 
 def rounded(value: Column) -> Column:
     """An amount as a rounded double."""
-    return F.round(value["exact"], 2).cast("double") + value["oversized"]
+    return F.round(_exact(value), 2).cast("double") + value["oversized"]
 
 
 def rounded_mean(value: Column, count: Column) -> Column:
     """An amount divided by a count and then rounded; null if the count is null or zero."""
-    exact = F.round(F.try_divide(value["exact"], count), 2)
+    exact = F.round(F.try_divide(_exact(value), count), 2)
     return exact.cast("double") + F.try_divide(value["oversized"], count)
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from farehouse.functions.trips import MINUTE, duration, has, is_completed
 from farehouse.models.training import bounded_distance, city_key
 from farehouse.operators.joins import join_null_safe, lookup_each
+from farehouse.operators.quantiles import values_at
 from farehouse.sources.scratch import materialize
 
-SIGNALS = ("fare", "distance", "duration", "corrections", "pairing")
+_FIGURES = ("fare", "distance", "duration")
+SIGNALS = (*_FIGURES, "corrections", "pairing")
 
 # Signals are kept as whole tenths up to this value, which impossible figures get outright.
 _CEILING = 100.0
@@ -26,24 +28,35 @@ _MIN_PEERS = 10
 _NORMAL_IQR = 1.349
 
 
-def _measured() -> dict[str, tuple[Column, Column]]:
-    """The figures that are judged against peers, each with what makes trips peers."""
-    length_band = F.when(F.col("distance_km") > 0, F.floor(4 * F.log1p(bounded_distance())))
-    city = city_key("pickup_city")
+def _figures() -> dict[str, Column]:
+    """The figures that are judged against those of similar trips."""
     # Zero means that the value was missing, which the zero-fill audit reports; it is not scored.
     fare, distance = (F.nullif(F.col(column), F.lit(0.0)) for column in ("fare_amount", "distance_km"))
-    return {
-        "fare": (fare, F.struct(is_completed(), city, length_band)),
-        "distance": (distance, F.struct(city == city_key("drop_city"))),
-        "duration": (F.when(is_completed(), duration() / MINUTE), F.struct(length_band)),
+    return {"fare": fare, "distance": distance, "duration": F.when(is_completed(), duration() / MINUTE)}
+
+
+def _peer_groups() -> dict[str, Column]:
+    """For each figure, a number that is the same for all trips that count as similar."""
+    length_band = F.when(F.col("distance_km") > 0, F.floor(4 * F.log1p(bounded_distance())))
+    city = city_key("pickup_city")
+    traits = {
+        "fare": [is_completed(), city, length_band],
+        "distance": [city == city_key("drop_city")],
+        "duration": [length_band],
     }
+    return {f"{name}_peers": F.xxhash64(F.lit(name), *columns) for name, columns in traits.items()}
 
 
-def _usual_values(facts: DataFrame, name: str) -> DataFrame:
-    quartiles = F.percentile_approx(F.log(name), [0.25, 0.5, 0.75])
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
-    centre = F.when(F.count(F.log(name)) >= _MIN_PEERS, quartiles[1])
-    return facts.groupBy(f"{name}_peers").agg(centre.alias(f"{name}_centre"), spread.alias(f"{name}_spread"))
+def _usual_values(facts: DataFrame) -> DataFrame:
+    """Per group of `peers`, the `centre` and `spread` of a figure's logarithm, to the nearest 1%."""
+    levels = [
+        F.struct(F.col(f"{name}_peers").alias("peers"), (F.rint(100 * F.log(name)) / 100).alias("level"))
+        for name in _FIGURES
+    ]
+    positions = {"low": lambda n: n / 4, "centre": lambda n: n / 2, "high": lambda n: 3 * n / 4}
+    quartiles = values_at(facts.select(F.inline(F.array(*levels))), ["peers"], "level", positions)
+    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_IQR, F.lit(_MIN_SPREAD)).alias("spread")
+    return materialize(quartiles.where(F.col("value_count") >= _MIN_PEERS).select("peers", "centre", spread))
 
 
 def _deviation(name: str) -> Column:
@@ -52,26 +65,27 @@ def _deviation(name: str) -> Column:
     return F.when(F.col(name) <= 0, _CEILING).otherwise(distance)
 
 
-def _signals(versions: DataFrame, trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:
-    measured = _measured()
+def _in_context(versions: DataFrame, trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Each trip's figures beside what is usual for its peers, its rider and its pair of people."""
     updates = versions.groupBy("trip_id").agg(F.count_distinct("last_updated").alias("updates"))
-    facts = trips.select(
-        "trip_id",
-        "rider_id",
-        "driver_id",
-        F.when(has("rider_id", "driver_id"), F.struct("rider_id", "driver_id")).alias("pair"),
-        *(value.alias(name) for name, (value, _) in measured.items()),
-        *(peers.alias(f"{name}_peers") for name, (_, peers) in measured.items()),
+    derived = {**_figures(), **_peer_groups()}
+    facts = trips.withColumns(derived).select("trip_id", "rider_id", "driver_id", *derived)
+    facts = materialize(join_null_safe(facts, updates, ["trip_id"], "left")).withColumn(
+        "pair", F.when(has("rider_id", "driver_id"), F.struct("rider_id", "driver_id"))
     )
-    facts = materialize(join_null_safe(facts, updates, ["trip_id"], "left"))
+    usual = _usual_values(facts)
     context = {
-        **{f"{name}_peers": _usual_values(facts, name) for name in measured},
+        **{f"{name}_peers": usual.toDF(*(f"{name}_{column}" for column in usual.columns)) for name in _FIGURES},
         "pair": facts.groupBy("pair").agg(F.count("*").alias("pair_trips")).where("pair_trips > 1"),
         "rider_id": facts.groupBy("rider_id")
         .agg(F.count("*").alias("rider_trips"))
         .join(riders.selectExpr("rider_id", "true AS rider_listed"), "rider_id", "left"),
         "driver_id": drivers.selectExpr("driver_id", "true AS driver_listed"),
     }
+    return lookup_each(facts, context)
+
+
+def _signals(trips_in_context: DataFrame) -> DataFrame:
     # Repeat meetings count in proportion to their share of the rider's trips, so that a shared
     # account, which meets every driver again, is not suspect. Each unlisted person adds one.
     pairing = F.expr(
@@ -79,12 +93,12 @@ def _signals(versions: DataFrame, trips: DataFrame, riders: DataFrame, drivers:
         " + int(rider_id IS NOT NULL AND rider_listed IS NULL)"
         " + int(driver_id IS NOT NULL AND driver_listed IS NULL)"
     )
-    signals = {**{name: _deviation(name) for name in measured}, "corrections": F.col("updates") - 1, "pairing": pairing}
+    signals = {name: _deviation(name) for name in _FIGURES} | {"corrections": F.col("updates") - 1, "pairing": pairing}
     tenths = {
         name: (10 * F.least(F.greatest(signal, F.lit(0)), F.lit(_CEILING))).cast("int")
         for name, signal in signals.items()
     }
-    return lookup_each(facts, context).withColumns(tenths).select("trip_id", *SIGNALS)
+    return trips_in_context.withColumns(tenths).select("trip_id", *SIGNALS)
 
 
 def _surprises(signals: DataFrame) -> DataFrame:
@@ -97,7 +111,7 @@ def _surprises(signals: DataFrame) -> DataFrame:
 
 def anomaly_scores(versions: DataFrame, trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:
     """Per trip: `anomaly_score`, the `main_reason` for it, and the surprise of each signal."""
-    signals = materialize(_signals(versions, trips, riders, drivers))
+    signals = materialize(_signals(_in_context(versions, trips, riders, drivers)))
     surprises = materialize(_surprises(signals))
     scales = {
         name: surprises.where(F.col("signal") == name).select("level", "surprise").toDF(name, f"{name}_surprise")

@@ -20,13 +20,13 @@ MODEL = "cancellation_model"
 
 _KNOWN_AT_BOOKING = ("rider_id", "trip_start_time", "pickup_city", "drop_city", "distance_km", "payment_method")
 # Hashing gives the model a fixed size, however many spellings of cities and methods there are.
-_HASHED_FEATURES = 1 << 14
+_HASHED_FEATURES = 1 << 12
 _TYPICAL_RATING = 4.5
 _TYPICAL_KM = 6.0
 
 
 def _in_steps(value: Column, step: float) -> Column:
-    return F.round(value / step) * step
+    return F.rint(value / step) * step
 
 
 def _features() -> dict[str, Column]:
@@ -60,7 +60,7 @@ def fit_risk_model(training: DataFrame) -> PipelineModel:
     cells = materialize(labelled.unionByName(prior, allowMissingColumns=True).groupBy(*names, "label").count())
     stages = [
         FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="count", regParam=5e-4, standardization=False, maxIter=50, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=5e-3, maxIter=50, tol=1e-5),
     ]
     return Pipeline(stages=stages).fit(gather_if_tiny(cells))
 

@@ -85,7 +85,9 @@ def _figures(warehouse: Warehouse, test: DataFrame) -> DataFrame:
 def impute_methods(warehouse: Warehouse, trips: DataFrame, newest_day: int | None) -> DataFrame:
     """Fit, test and store the model, and predict the method of every trip with an id."""
     split = F.when(has("payment_method"), split_by_file(newest_day)).otherwise("impute").alias("data_split")
-    rides = materialize(trips.where(has("trip_id")).select("trip_id", split, "payment_method", "rider_id", "pickup_city"))
+    rides = materialize(
+        trips.where(has("trip_id")).select("trip_id", split, "payment_method", "rider_id", "pickup_city")
+    )
     fit_payment_model(warehouse, rides.where("data_split = 'train'"))
     scored = materialize(predict_methods(warehouse, rides).drop("pickup_city"))
     warehouse.table(FIGURES).overwrite(_figures(warehouse, scored.where("data_split = 'test'")))

@@ -1,4 +1,7 @@
-"""Least-squares effects of two crossed factors, each with as many levels as there are people."""
+"""Least-squares effects of two crossed factors, each with as many levels as there are people.
+
+Spark ML would hold one coefficient per person on a single machine; here they stay in a table.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,20 @@ from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 
 
+def _line_search(state: DataFrame) -> tuple[float, float, float]:
+    """The best step along the search direction, and the scaled squared residual before and after it."""
+    error, curvature, overlap, response_size = state.selectExpr(
+        "sum(residual * residual / scale)",
+        "sum(direction * response)",
+        "sum(residual * response / scale)",
+        "sum(response * response / scale)",
+    ).first()
+    if not error:
+        return 0.0, 0.0, 0.0
+    step = error / curvature
+    return step, error, error - 2 * step * overlap + step**2 * response_size
+
+
 def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float, tolerance: float = 1e-9) -> DataFrame:
     """The `effect` of each level of `factor`, net of the effects of `nuisance`.
 
@@ -25,7 +42,7 @@ def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float
     hot = {key: find_hot_keys(cells, [key]) for key in (factor, nuisance)}
 
     def left_unexplained(valued_cells: DataFrame) -> DataFrame:
-        """Per level, the part of the cells' sums that the best nuisance effects do not absorb."""
+        """Per level, the `rest` of the cells' sums that the best nuisance effects do not absorb."""
         means = valued_cells.groupBy(nuisance).agg((F.sum("sum") / (F.sum("count") + penalty)).alias("mean"))
         return (
             lookup(valued_cells, means, [nuisance], hot[nuisance])
@@ -33,22 +50,18 @@ def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float
             .agg(F.sum(F.expr("sum - count * mean")).alias("rest"), (F.sum("count") + penalty).alias("scale"))
         )
 
+    def with_response(state: DataFrame) -> DataFrame:
+        """Add how far each level's residual falls if all effects move by their `direction`."""
+        moved = lookup(cells, state.select(factor, "direction"), [factor], hot[factor])
+        rests = left_unexplained(moved.withColumn("sum", F.col("count") * F.col("direction")))
+        return state.join(rests, factor).withColumn("response", F.col("rest") + penalty * F.col("direction"))
+
     state = materialize(left_unexplained(cells)).selectExpr(
         factor, "0D AS effect", "rest AS residual", "rest / scale AS direction"
     )
     while True:
-        probe = lookup(cells, state.select(factor, "direction"), [factor], hot[factor])
-        responses = left_unexplained(probe.withColumn("sum", F.col("count") * F.col("direction")))
-        state = state.join(responses, factor).withColumn("response", F.col("rest") + penalty * F.col("direction"))
-        state = gather_if_tiny(materialize(state))
-        error, curvature, overlap, response_size = state.selectExpr(
-            "sum(residual * residual / scale)",
-            "sum(direction * response)",
-            "sum(residual * response / scale)",
-            "sum(response * response / scale)",
-        ).first()
-        step = error / curvature if error else 0.0
-        next_error = error - 2 * step * overlap + step**2 * response_size if error else 0.0
+        state = gather_if_tiny(materialize(with_response(state)))
+        step, error, next_error = _line_search(state)
         effect = (F.col("effect") + step * F.col("direction")).alias("effect")
         if next_error <= penalty * tolerance**2:
             return state.select(factor, effect)

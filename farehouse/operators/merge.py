@@ -1,39 +1,49 @@
 """Merge rows by key into a stored table, in one all-or-nothing change. Null keys match each other.
 
 A first pass reads only the key column and finds the stored rows that have a match. Partitions
-without one are left alone. In the others, the unmatched rows are copied over, without a shuffle
-whenever the matched keys are few enough for Spark to broadcast them. A table that is itself small
-enough to broadcast is quicker to rewrite than to search, and gets no first pass.
+without one are left alone. Each of the others is joined with just its own matches, so that an old
+partition with a few corrections is copied without a shuffle. A table that is itself small enough to
+broadcast is quicker to rewrite than to search, and gets no first pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.ranking import greatest_per_key
 from farehouse.operators.sizes import fits_broadcast
-from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import Table
+from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
+_MATCHES = TableSpec("scratch", "matches", partition_by="stored_in")
 
-def _find_matches(table: Table, incoming: DataFrame, key: str) -> tuple[DataFrame, set[str]]:
-    """The stored keys that come in again, and the partitions that hold them."""
-    stored = table.read().select(key, table.partition_value().alias("partition"))
-    matches = materialize(join_null_safe(stored, incoming.select(key).distinct(), [key], "left_semi"))
-    return matches.select(key), {row.partition for row in matches.select("partition").distinct().collect()}
+
+def _find_matches(table: Table, incoming: DataFrame, key: str) -> Table:
+    """A scratch table of the stored keys that come in again, partitioned like the table itself."""
+    stored = table.read().select(key, table.partition_value().alias("stored_in"))
+    matched = join_null_safe(stored, incoming.select(key).distinct(), [key], "left_semi")
+    matches = Warehouse.scratch(stored.sparkSession).table(_MATCHES)
+    matches.append(matched.hint("rebalance", "stored_in"))
+    return matches
+
+
+def _join_by_partition(table: Table, matches: Table, key: str, how: str) -> DataFrame:
+    pieces = (join_null_safe(table.read([part]), matches.read([part]), [key], how) for part in matches.partitions)
+    return reduce(DataFrame.union, pieces, table.read([]))
 
 
 def upsert(table: Table, incoming: DataFrame, key: str, notes: Mapping | None = None) -> None:
     """Replace matched rows whole, insert new ones and keep the rest. `incoming` is unique by key."""
     table.create_if_absent(incoming.schema)
-    if fits_broadcast(table.read()):
-        keys, touched = incoming.select(key), table.partitions
+    stored = table.read()
+    if fits_broadcast(stored):
+        touched, unmatched = table.partitions, join_null_safe(stored, incoming.select(key), [key], "left_anti")
     else:
-        keys, touched = _find_matches(table, incoming, key)
-    unmatched = join_null_safe(table.read(touched), keys, [key], "left_anti")
+        matches = _find_matches(table, incoming, key)
+        touched, unmatched = matches.partitions, _join_by_partition(table, matches, key, "left_anti")
     table.replace_partitions(touched, unmatched.unionByName(incoming), notes)
 
 
@@ -41,14 +51,16 @@ def merge_greatest(
     table: Table, incoming: DataFrame, key: str, order: Sequence[str], notes: Mapping | None = None
 ) -> None:
     """Keep, of the stored and all incoming rows of each key, the one that is greatest by `order`."""
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return greatest_per_key(rivals.unionByName(incoming), [key], order)
+
     table.create_if_absent(incoming.schema)
     stored = table.read()
     if fits_broadcast(stored):
-        table.replace_partitions(table.partitions, greatest_per_key(stored.unionByName(incoming), [key], order), notes)
-        return
-
-    keys, touched = _find_matches(table, incoming, key)
-    stored = table.read(touched)
-    matched, unmatched = (join_null_safe(stored, keys, [key], how) for how in ("left_semi", "left_anti"))
-    winners = greatest_per_key(matched.unionByName(incoming), [key], order)
-    table.replace_partitions(touched, unmatched.unionByName(winners), notes)
+        touched, rows = table.partitions, winners(stored)
+    else:
+        matches = _find_matches(table, incoming, key)
+        matched, unmatched = (_join_by_partition(table, matches, key, how) for how in ("left_semi", "left_anti"))
+        touched, rows = matches.partitions, unmatched.unionByName(winners(matched))
+    table.replace_partitions(touched, rows, notes)

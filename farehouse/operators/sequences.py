@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe
-from farehouse.operators.skew import find_hot_keys, shuffle_partitions
+from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -98,7 +98,8 @@ class Sequences:
     keys: Sequence[str]
     order: Sequence[str]
     ordinary: DataFrame
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
@@ -106,13 +107,11 @@ class Sequences:
         rows = materialize(rows)
         hot = find_hot_keys(rows, keys)
         if not hot:
-            return cls(keys, order, rows, None)
+            return cls(keys, order, rows)
         # Range bounds come from a random sample. Storing the slices fixes them for all later reads.
-        slices = shuffle_partitions(rows)
-        sliced = materialize(
-            rows.where(hot.match()).repartitionByRange(slices, *keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        )
-        return cls(keys, order, rows.where(~hot.match()), sliced)
+        ranges = rows.where(hot.match()).repartitionByRange(hot.tasks, *keys, *order)
+        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, rows.where(~hot.match()), sliced, hot.tasks)
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one column per measure. A further call can build on these columns."""
@@ -142,5 +141,5 @@ class Sequences:
             for name, m in measures.items()
         }
         # One slice per task; hashing would send several to the same one.
-        spread = self.sliced.repartitionById(shuffle_partitions(self.sliced), _SLICE)
+        spread = self.sliced.repartitionById(self.slices, _SLICE)
         return join_null_safe(spread, carried, slice_keys).withColumns(results).drop("_others")

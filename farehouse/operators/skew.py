@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 # A key with fewer rows than this setting is never worth splitting, whatever its share.
 MIN_ROWS_SETTING = "spark.farehouse.hotKey.minRows"
 _DEFAULT_MIN_ROWS = 20_000
+# The smallest hot key has this many rows in the sample, and is spread over this many tasks.
 _SAMPLE_PER_HOT_KEY = 100
+_TASKS_PER_HOT_KEY = 4
 
 
 def _hash_sql(keys: Sequence[str]) -> str:
@@ -20,10 +23,14 @@ def _hash_sql(keys: Sequence[str]) -> str:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the hot keys. They choose how rows are spread and never affect a result."""
+    """Hashes of the hot keys, and the number of `tasks` that their rows are worth spreading over.
+
+    They choose how rows are spread and never affect a result.
+    """
 
     keys: Sequence[str]
     hashes: Sequence[int]
+    tasks: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -33,10 +40,6 @@ class HotKeys:
         return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys would fill more than half of an average shuffle partition.
 
@@ -44,7 +47,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
     fraction = min(1.0, _SAMPLE_PER_HOT_KEY / min_rows)
-    most_keys = 2 * shuffle_partitions(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_keys = 2 * partitions
     # The rollup adds one row without a hash, which holds the size of the whole sample.
     largest = (
         rows.select(F.expr(_hash_sql(keys)).alias("hash"))
@@ -57,4 +61,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     )
     sizes = dict(largest.collect())
     sample_size = sizes.pop(None, 0)
-    return HotKeys(keys, [value for value, size in sizes.items() if size * most_keys > sample_size])
+    hot_sizes = {value: size for value, size in sizes.items() if size * most_keys > sample_size}
+    tasks = math.ceil(_TASKS_PER_HOT_KEY * sum(hot_sizes.values()) / (min_rows * fraction))
+    return HotKeys(keys, list(hot_sizes), min(tasks, partitions))

@@ -102,9 +102,7 @@ def load_trip_lines(
     trips = warehouse.table(RAW_TRIPS)
     if file_day is None:
         file_day = max(map(int, trips.partitions), default=0) + 1
-    parsed = materialize(
-        parse_trip_lines(lines).withColumn("line_text", F.when(F.col("problem").isNotNull(), F.col("line_text")))
-    ).withColumns({"load_date": F.lit(load_date), "file_day": F.lit(file_day)})
+    parsed = parse_trip_lines(lines).withColumns({"load_date": F.lit(load_date), "file_day": F.lit(file_day)})
     accepted = parsed.where("problem IS NULL").select(*TRIP_COLUMNS, "load_date", "file_name", "file_day", "line_no")
     # The quarantine goes first: until the trips are stored, a restart arrives at the same day number.
     _append_new_files(warehouse.table(REJECTED_LINES), parsed.where("problem IS NOT NULL"))

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.trips import trip_date
 from farehouse.operators.sizes import gather_if_tiny
 from farehouse.plans.enrichment import enrich_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS
@@ -56,6 +55,17 @@ def run_gold(warehouse: Warehouse) -> DataFrame:
     return report_on(warehouse, store_enriched_trips(warehouse))
 
 
+def _changed_dates(written: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The `trip_date` of every group of trips whose figures differ between the two sides.
+
+    Trips that were only carried over into a rewritten partition are on both, and cancel out.
+    """
+    group = ("trip_date", "payment_method", "file_day")
+    sides = written.withColumn("side", F.lit("written")).union(dropped.withColumn("side", F.lit("dropped")))
+    totals = roll_up(with_measures(sides), *group, "side")
+    return totals.groupBy(*group, "rows", "trips", "fare").count().where(F.col("count") == 1).select("trip_date")
+
+
 def refresh_payment_trend(warehouse: Warehouse) -> DataFrame:
     """Bring the by-date copy of the daily payment trend up to date with the clean trips.
 
@@ -69,15 +79,7 @@ def refresh_payment_trend(warehouse: Warehouse) -> DataFrame:
 
     measures, touched = with_measures(trips.read()), set()
     if built_from is not None:
-        written, dropped = trips.changes_since(built_from)
-        # A trip that was only carried over into a rewritten partition shows up on both sides.
-        changed = (
-            written.union(dropped)
-            .groupBy("trip_id", "file_day", trip_date().alias("trip_date"), "payment_method", "fare_amount")
-            .count()
-            .where(F.col("count") == 1)
-        )
-        touched = trend.partitions_of(changed)
+        touched = trend.partitions_of(_changed_dates(*trips.changes_since(built_from)))
         measures = measures.where(trend.partition_value().isin(list(touched)))
     rows = daily_payment_trend(measures).withColumn("trips_version", F.lit(trips.version))
     trend.replace_partitions(touched, rows.repartition("trip_date"), notes={"trips_version": trips.version})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import amount, rounded, total
@@ -10,7 +10,6 @@ from farehouse.functions.csv_text import header_key, split_line
 from farehouse.functions.parsing import empty_to_null, read_id, read_number, read_time
 from farehouse.functions.trips import fare_total, has
 from farehouse.operators.joins import lookup
-from farehouse.operators.ranking import greatest_per_key
 from farehouse.plans.cleaning import latest_versions
 from farehouse.schemas import NUMBER_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.scratch import materialize
@@ -74,19 +73,22 @@ def reconciliation(versions: DataFrame) -> DataFrame:
 
 def tie_conflicts(versions: DataFrame) -> DataFrame:
     """Trips whose newest update time is shared by differing versions, so that a tie-break decided."""
-    per_update = (
+    fare_range = [F.min("min_fare").alias("min_fare"), F.max("max_fare").alias("max_fare")]
+    # Spark keeps only each task's newest rows of a trip, one per status, before this window's shuffle.
+    recency = F.rank().over(Window.partitionBy("trip_id").orderBy(F.desc("last_updated")))
+    return (
         versions.where(has("trip_id"))
         .select(*TRIP_COLUMNS)
         .distinct()
+        .withColumns({"min_fare": F.col("fare_amount"), "max_fare": F.col("fare_amount")})
+        .groupBy("trip_id", "last_updated", "trip_status")
+        .agg(F.count("*").alias("variants"), *fare_range)
+        .withColumn("recency", recency)
+        .where("recency = 1")
         .groupBy("trip_id", "last_updated")
-        .agg(
-            F.count("*").alias("variant_count"),
-            F.count_distinct(F.struct("trip_status")).alias("status_count"),
-            F.min("fare_amount").alias("min_fare"),
-            F.max("fare_amount").alias("max_fare"),
-        )
+        .agg(F.sum("variants").alias("variant_count"), F.count("*").alias("status_count"), *fare_range)
+        .where("variant_count > 1")
     )
-    return greatest_per_key(per_update, ["trip_id"], ["last_updated"]).where(F.col("variant_count") > 1)
 
 
 def _type_tests(value: Column) -> dict[str, Column]:

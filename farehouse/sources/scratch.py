@@ -14,7 +14,7 @@ from farehouse.sources.files import Folder
 @functools.cache
 def _application_folder(spark: SparkSession, shared: str | None) -> str:
     if shared is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     return Folder(spark, shared).make_temporary_child("farehouse").path

@@ -5,27 +5,37 @@ The functions work on *lines*: rows of file_name, line_no (from 1, the header) a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv_text import header_key, split_line
 from farehouse.functions.parsing import empty_to_null, read_id
 from farehouse.operators.joins import lookup
-from farehouse.operators.sequences import Sequences, position
 from farehouse.schemas import ID_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the text files that match a path. Large files are read in parallel."""
-    unnumbered = spark.read.text(path).select(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+    """Number the lines of the text files that match a path.
+
+    A large file is read in many blocks at once. Each task numbers its own lines, and the line
+    counts of the blocks tell how far to shift those numbers, so the text itself is not sorted.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path).select(
+            *(f"_metadata.{column}" for column in block),
+            F.monotonically_increasing_id().alias("read_no"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifts = materialize(
+        lines.groupBy(block)
+        .agg(F.count("*").alias("lines"), F.max("read_no").alias("last_read_no"))
+        .select(*block, (last_line_no - F.col("last_read_no")).alias("shift"))
     )
-    files = Sequences.of(unnumbered, keys=["file_name"], order=["file_block_start", "read_order"])
-    return files.measure(line_no=position()).rows().select("file_name", "line_no", "line_text")
+    return lookup(lines, shifts, block).selectExpr("file_name", "read_no + shift AS line_no", "line_text")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -64,7 +74,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     )
     texts = (
         lookup(body(lines), layouts, ["file_name"])
-        .withColumn("fields", split_line(F.col("line_text")))
+        # Exploding a single element keeps later filters from splitting the line once per use.
+        .withColumn("fields", F.explode(F.array(split_line(F.col("line_text")))))
         .withColumns({column: _value(column) for column in TRIP_COLUMNS})
         .withColumns({f"read_{column}": read_id(F.col(column)) for column in ID_COLUMNS})
     )

@@ -14,6 +14,7 @@ removed, and partitions that a change does not touch stay where they are.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
@@ -32,6 +33,8 @@ from farehouse.sources.scratch import scratch_path
 LAYERS = ("bronze", "silver", "gold")
 NULL_PARTITION = "null"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -147,6 +150,7 @@ class Table:
             }
             (self._folder / "versions").create_text(f"{self.version + 1:010d}.json", json.dumps(state))
             self.version, self._state = self.version + 1, state
+            _log.info("%s.%s is at version %d", self.spec.layer, self.spec.name, self.version)
             self.register()
 
     def register(self) -> None:

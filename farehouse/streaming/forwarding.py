@@ -16,7 +16,7 @@ from farehouse.plans.tables import CLEAN_PEOPLE, RAW_TRIPS
 from farehouse.schemas import DRIVER, ID_COLUMNS, RIDER, TRIP_COLUMNS
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import TableSpec, Warehouse
+from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 from farehouse.streaming.batches import Batch, append_to_table, first_sightings, for_each_batch
 
 DISTINCT_VERSIONS = TableSpec("bronze", "trips_distinct")
@@ -61,6 +61,37 @@ def enrich_updates(warehouse: Warehouse, raw: DataFrame) -> DataStreamWriter:
     return for_each_batch(warehouse, ENRICHED_UPDATES.name, raw, handle)
 
 
+def _with_stored(per_file: DataFrame, counts: Table) -> DataFrame:
+    return per_file.union(counts.read().select(per_file.columns)) if counts.exists else per_file
+
+
+def _classify_arrivals(rows: DataFrame, counts: Table, grace_hours: int) -> DataFrame:
+    """Add each row's update time `written`, its file's `cutoff_time` and its kind of `arrival`."""
+    timed = rows.withColumn("written", read_time(F.col("last_updated")))
+    # The window spans one row per daily file.
+    earlier_files = Window.orderBy("file_day").rowsBetween(Window.unboundedPreceding, -1)
+    cutoff = F.max("newest_update").over(earlier_files) - F.make_dt_interval(hours=F.lit(grace_hours))
+    cutoffs = materialize(
+        _with_stored(timed.selectExpr("file_day", "written AS newest_update"), counts)
+        .groupBy("file_day")
+        .agg(F.max("newest_update").alias("newest_update"))
+        .select("file_day", cutoff.alias("cutoff_time"))
+    )
+    written = F.col("written")
+    arrival = F.when(written.isNull(), "untimed").when(written < F.col("cutoff_time"), "late").otherwise("on_time")
+    return lookup(timed, cutoffs, ["file_day"]).withColumn("arrival", arrival)
+
+
+def _updated_counts(classified: DataFrame, counts: Table) -> DataFrame:
+    tallies = [f"bigint(arrival = '{kind}') AS {kind}_rows" for kind in _ARRIVALS]
+    sums = [F.sum(f"{kind}_rows").alias(f"{kind}_rows") for kind in _ARRIVALS]
+    return (
+        _with_stored(classified.selectExpr("file_day", "cutoff_time", *tallies, "written AS newest_update"), counts)
+        .groupBy("file_day")
+        .agg(F.max("cutoff_time").alias("cutoff_time"), *sums, F.max("newest_update").alias("newest_update"))
+    )
+
+
 def route_late_rows(warehouse: Warehouse, raw: DataFrame, grace_hours: int = 24) -> DataStreamWriter:
     """Append versions to the on-time table or, if late or untimed, to a side table; count them per file.
 
@@ -68,36 +99,19 @@ def route_late_rows(warehouse: Warehouse, raw: DataFrame, grace_hours: int = 24)
     files. Spark's watermark moves per batch and drops late rows; this cutoff moves per file, so the
     outcome is the same for any batching, provided that the files arrive in the order of their days.
     """
-    earlier_files = Window.orderBy("file_day").rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = F.max("newest_update").over(earlier_files) - F.make_dt_interval(hours=F.lit(grace_hours))
-    arrival = F.expr("CASE WHEN written IS NULL THEN 'untimed' WHEN written < cutoff_time THEN 'late' ELSE 'on_time' END")
-    newest_update = F.max("newest_update").alias("newest_update")
 
     def handle(batch: Batch) -> None:
         counts = warehouse.table(ARRIVAL_COUNTS)
         if batch.is_in(counts):
             return
-
-        def with_stored(per_file: DataFrame) -> DataFrame:
-            return per_file.union(counts.read().select(per_file.columns)) if counts.exists else per_file
-
-        timed = batch.rows.withColumn("written", read_time(F.col("last_updated")))
-        files = with_stored(timed.selectExpr("file_day", "written AS newest_update")).groupBy("file_day")
-        cutoffs = materialize(files.agg(newest_update).select("file_day", cutoff.alias("cutoff_time")))
-        routed = lookup(timed, cutoffs, ["file_day"]).withColumn("arrival", arrival)
-
+        classified = _classify_arrivals(batch.rows, counts, grace_hours)
         outputs = {
-            ON_TIME_VERSIONS: routed.where("arrival = 'on_time'").select(*raw.columns),
-            LATE_VERSIONS: routed.where("arrival != 'on_time'").select(*raw.columns, "arrival"),
+            ON_TIME_VERSIONS: classified.where("arrival = 'on_time'").select(*raw.columns),
+            LATE_VERSIONS: classified.where("arrival != 'on_time'").select(*raw.columns, "arrival"),
         }
         appends = [partial(batch.append_once, warehouse.table(spec), rows) for spec, rows in outputs.items()]
         run_concurrently(warehouse.spark, appends)
-
         # The counts hold the cutoffs' state and go last, so a repeated batch is routed as before.
-        tallies = [f"bigint(arrival = '{kind}') AS {kind}_rows" for kind in _ARRIVALS]
-        files = with_stored(routed.selectExpr("file_day", "cutoff_time", *tallies, "written AS newest_update"))
-        sums = [F.sum(f"{kind}_rows").alias(f"{kind}_rows") for kind in _ARRIVALS]
-        summary = files.groupBy("file_day").agg(F.max("cutoff_time").alias("cutoff_time"), *sums, newest_update)
-        counts.overwrite(summary, batch.note)
+        counts.overwrite(_updated_counts(classified, counts), batch.note)
 
     return for_each_batch(warehouse, ARRIVAL_COUNTS.name, raw, handle)

@@ -46,6 +46,8 @@ AWKWARD_TEXT = [
     "\ttab",
     "#hash",
     "null",
+    "nul\x00byte",
+    "\ufeffmark and\u2028separator",
     "\\N",
     "Vélpur",
     "नगर 🚕",
@@ -53,7 +55,8 @@ AWKWARD_TEXT = [
 ]
 _BAD_TIMES = [None, "", "INVALID", "26/02/2024 08:05", "2024-13-01 00:00:00", "2024-02-30", "08:05:09", "0000-01-01"]
 _RARE_TIMES = ["2024", "2024-2", "1970-01-01 00:00:00", "1969-12-31 23:59:59.5", "1500-06-01", "2024-2-27 1:2:3"]
-_ODD_NUMBERS = [None, "", "N/A", "NaN", "Infinity", "1e999", "12f", "1,5", "0", "-0", "-12.5", " 7 ", "1e2", ".5", "1.005"]
+_BAD_NUMBERS = [None, "", "N/A", "NaN", "Infinity", "1e999", "12f", "1,5"]
+_ODD_NUMBERS = [*_BAD_NUMBERS, "0", "-0", "-12.5", " 7 ", "1e2", ".5", "1.005"]
 _CITIES = ["Delhi", "Delhi", "delhi", "BLR", "Bangalore", "Pune"]
 _ODD_CITIES = [None, "", "DELHI", " Delhi ", "hyd", "HYD", "PUNE", "Pnue", "Śirpet", "śirpet", *AWKWARD_TEXT]
 _STATUSES = ["Completed"] * 5 + [" completed ", "CANCELLED", "Ongoing"]

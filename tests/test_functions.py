@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -92,6 +94,18 @@ def test_sums_are_exact_where_doubles_would_lose_a_cent(spark):
     assert dict(rows_of(sums)) == {"half": 1.01, "negative": -1.01, "tiny": 0.01, "absurd": 2.5, "none": 0.0}
 
 
+def test_sums_of_any_magnitude_equal_decimal_arithmetic(spark):
+    pick = random.Random(7)
+
+    def numeral() -> Decimal:
+        return Decimal(pick.randrange(-(10**4), 10 ** pick.randrange(1, 14))).scaleb(-pick.choice([0, 2, 2, 3, 7]))
+
+    groups = {key: [numeral() for _ in range(6)] for key in range(300)}
+    rows = frame(spark, "key int, fare double", [(key, float(fare)) for key in groups for fare in groups[key]])
+    expected = {key: float(sum(fares).quantize(Decimal("0.01"), ROUND_HALF_UP)) for key, fares in groups.items()}
+    assert dict(rows_of(rows.groupBy("key").agg(rounded_sum(F.col("fare"))))) == expected
+
+
 def test_means_round_halves_away_from_zero(spark):
     rows = frame(spark, "fare double", [(0.02,), (2.01,)])
     assert rows_of(rows.agg(rounded_mean(total(amount(F.col("fare"))), F.count("*")))) == [(1.02,)]

@@ -108,7 +108,8 @@ def test_the_forecast_beats_repeating_yesterday_without_looking_ahead(warehouse,
     day = dt.date(2024, 3, 3)
     result = demand.forecast_demand(warehouse, trips, day)
     hours = result.toPandas()
-    error, baseline = ((hours.actual_trips - guess).abs().sum() for guess in (hours.forecast_trips, hours.prev_day_trips))
+    error = (hours.actual_trips - hours.forecast_trips).abs().sum()
+    baseline = (hours.actual_trips - hours.prev_day_trips).abs().sum()
     assert set(hours.groupby("pickup_city").size()) == {24} and error <= 0.9 * baseline
     assert rows_of(warehouse.read(demand.FIGURES)) == [(day, hours.actual_trips.sum(), error, baseline)]
 

@@ -48,7 +48,8 @@ def test_quantiles_are_real_fares_near_their_position(spark, medium_extract):
 def test_heavy_riders_among_far_more_riders_than_counters(spark, place):
     # Rider -1 has a third of the rows, -2 just over 0.2% and -3 just under 0.1%; all others have one.
     rider = "CASE WHEN place < 1001 THEN -2 WHEN place < 1500 THEN -3 WHEN place < 168000 THEN -1 ELSE place END"
-    feed = spark.range(500_000, numPartitions=5).selectExpr(f"{place} AS place", f"{rider} AS rider_id", "1 AS file_day")
+    places = spark.range(500_000, numPartitions=5).selectExpr(f"{place} AS place")
+    feed = places.selectExpr(f"{rider} AS rider_id", "1 AS file_day")
     assert sorted(rows_of(dashboard.heavy_riders(feed))) == [
         (1, -2, 500_000, pytest.approx(1001, abs=500)),
         (1, -1, 500_000, pytest.approx(166_500, abs=500)),
