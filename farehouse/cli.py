@@ -16,7 +16,7 @@ from farehouse.plans.tables import CLEAN_PEOPLE
 from farehouse.queries import QUERIES
 from farehouse.schemas import ROLES
 from farehouse.session import build_session
-from farehouse.sources.deliveries import read_csv
+from farehouse.sources.deliveries import read_delivery
 from farehouse.sources.trip_lines import read_lines
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import forwarding, live
@@ -62,7 +62,7 @@ def _gold(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _next_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """take in fresh exports and a day of trip files that need validating line by line"""
     spark = warehouse.spark
-    exports = {role: read_csv(spark, f"{args.inbox}/{role.export_file}", role.schema) for role in ROLES}
+    exports = {role: read_delivery(spark, f"{args.inbox}/{role.export_file}", role.schema) for role in ROLES}
     lines = read_lines(spark, f"{args.inbox}/{args.trip_files}")
     return gold.report_on(warehouse, medallion.run_next_day(warehouse, exports, lines, _load_date(args)))
 

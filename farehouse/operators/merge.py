@@ -44,7 +44,7 @@ def upsert(table: Table, incoming: DataFrame, key: str, notes: Mapping | None =
     else:
         matches = _find_matches(table, incoming, key)
         touched, unmatched = matches.partitions, _join_by_partition(table, matches, key, "left_anti")
-    table.replace_partitions(touched, unmatched.unionByName(incoming), notes)
+    table.replace_partitions(touched, unmatched.union(table.aligned(incoming)), notes)
 
 
 def merge_greatest(
@@ -53,7 +53,7 @@ def merge_greatest(
     """Keep, of the stored and all incoming rows of each key, the one that is greatest by `order`."""
 
     def winners(rivals: DataFrame) -> DataFrame:
-        return greatest_per_key(rivals.unionByName(incoming), [key], order)
+        return greatest_per_key(rivals.union(table.aligned(incoming)), [key], order)
 
     table.create_if_absent(incoming.schema)
     stored = table.read()

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
 from farehouse.plans.tables import RAW_PEOPLE, RAW_TRIPS, REJECTED_LINES
-from farehouse.schemas import ROLES, TRIP_COLUMNS, TRIP_FILE, Role
+from farehouse.schemas import ROLES, TRIP_COLUMNS, TRIP_FEED, TRIP_FILE, Role
 from farehouse.session import run_concurrently
-from farehouse.sources.deliveries import read_csv, trip_deliveries, trip_file_name
+from farehouse.sources.deliveries import read_delivery, trip_deliveries, trip_file_name
 from farehouse.sources.extract import read_export, read_feed
 from farehouse.sources.files import Folder
 from farehouse.sources.scratch import materialize
@@ -26,13 +26,13 @@ def stamp_export(export: DataFrame, role: Role, load_date: dt.date) -> DataFrame
 
 def stamp_feed(feed: DataFrame, load_date: dt.date | Column) -> DataFrame:
     """Trip rows with a `file_day` as rows of the raw table. Only validated lines have a `line_no`."""
-    return feed.select(
-        *TRIP_COLUMNS,
-        F.lit(load_date).alias("load_date"),
-        trip_file_name(F.col("file_day")).alias("file_name"),
-        "file_day",
-        F.lit(None).cast("bigint").alias("line_no"),
-    )
+    audit = {
+        "load_date": F.lit(load_date),
+        "file_name": trip_file_name(F.col("file_day")),
+        "file_day": F.col("file_day"),
+        "line_no": F.lit(None).cast("bigint"),
+    }
+    return feed.withColumns(audit).select(*(column for column in feed.columns if column not in audit), *audit)
 
 
 def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date: dt.date) -> DataFrame:
@@ -43,29 +43,29 @@ def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date:
 def load_export(
     warehouse: Warehouse, role: Role, inbox: str, load_date: dt.date, multiline: bool = True
 ) -> DataFrame:
-    export = read_csv(warehouse.spark, f"{inbox}/{role.export_file}", role.schema, multiline)
+    export = read_delivery(warehouse.spark, f"{inbox}/{role.export_file}", role.schema, multiline)
     return store_export(warehouse, role, export, load_date)
 
 
 def load_trip_files(warehouse: Warehouse, inbox: str, load_date: dt.date, multiline: bool = True) -> list[str]:
     """Append the daily files that are not loaded yet, each wholly or not at all; return their names.
 
-    There is one delivery per day, so a file counts as loaded if the table holds its day.
+    There is one delivery per day, so a file counts as loaded if the table holds its day. The first
+    load decides which further columns the table has; a later file with yet another one is refused.
     """
-    table = warehouse.table(RAW_TRIPS)
-    deliveries = trip_deliveries(Folder(warehouse.spark, inbox))
-    pending = [name for name, day in deliveries.items() if not table.holds(day)]
-
-    def as_raw(rows: DataFrame, day: int) -> DataFrame:
-        return stamp_feed(rows.withColumn("file_day", F.lit(day)), load_date)
+    spark, table = warehouse.spark, warehouse.table(RAW_TRIPS)
+    days = trip_deliveries(Folder(spark, inbox))
+    pending = [name for name, day in days.items() if not table.holds(day)]
 
-    def load(name: str) -> None:
-        rows = read_csv(warehouse.spark, f"{inbox}/{name}", TRIP_FILE, multiline)
-        table.append(as_raw(rows, deliveries[name]))
+    def read(name: str) -> DataFrame:
+        rows = read_delivery(spark, f"{inbox}/{name}", TRIP_FILE, multiline)
+        return stamp_feed(rows.withColumn("file_day", F.lit(days[name])), load_date)
 
-    run_concurrently(warehouse.spark, [partial(load, name) for name in pending])
+    files = run_concurrently(spark, [partial(read, name) for name in pending])
     if not table.exists:
-        table.create_if_absent(as_raw(warehouse.spark.createDataFrame([], TRIP_FILE), 0).schema)
+        no_rows = stamp_feed(spark.createDataFrame([], TRIP_FEED), load_date)
+        table.create_if_absent(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), files, no_rows).schema)
+    run_concurrently(spark, [partial(table.append, rows) for rows in files])
     return pending
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farehouse.functions.trips import trip_date
 from farehouse.operators.joins import lookup_each
@@ -11,7 +10,8 @@ from farehouse.schemas import DRIVER, RIDER, Role
 
 
 def _prefixed(people: DataFrame, role: Role) -> DataFrame:
-    return people.select(*(F.col(column).alias(role.prefixed(column)) for column in role.columns))
+    details = people.drop("load_date", "file_name")
+    return details.toDF(*map(role.prefixed, details.columns))
 
 
 def enrich_trips(trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe, lookup
 from farehouse.plans.bronze import remove_day
-from farehouse.plans.cleaning import clean_versions, current_trips
-from farehouse.plans.silver import CLEAN_TRIP_COLUMNS, merge_trip_versions, upsert_trips
+from farehouse.plans.cleaning import latest_versions
+from farehouse.plans.silver import merge_trip_versions, trip_versions, upsert_trips
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
@@ -28,7 +28,7 @@ def _update_times(raw: DataFrame, stored: DataFrame, how: str) -> DataFrame:
 
     The times are structs, which tell a missing trip from a missing time and compare with null lowest.
     """
-    incoming = clean_versions(raw).groupBy("trip_id").agg(
+    incoming = trip_versions(raw).groupBy("trip_id").agg(
         F.count("*").alias("versions"), F.struct(F.max("last_updated").alias("last_updated")).alias("new")
     )
     return join_null_safe(incoming, stored.select("trip_id", F.struct("last_updated").alias("old")), ["trip_id"], how)
@@ -57,7 +57,7 @@ def merge_day_by_day(warehouse: Warehouse, raw: DataFrame, days: list[int] | Non
     the merged days, and can still log those that a stop left unlogged.
     """
     trips, log = warehouse.table(CLEAN_TRIPS), warehouse.table(MERGE_LOG)
-    trips.create_if_absent(clean_versions(raw.select(*CLEAN_TRIP_COLUMNS)).schema)
+    trips.create_if_absent(trip_versions(raw).schema)
     log.create_if_absent(_merge_log_row(raw, 0, trips.read()).schema)
     days = delivered_days(raw) if days is None else sorted(days)
 
@@ -102,9 +102,9 @@ def withdraw_day(warehouse: Warehouse, file_day: int) -> DataFrame:
 
     # Inside a struct, the null id matches itself.
     trip = F.struct("trip_id").alias("trip")
-    remaining = warehouse.read(RAW_TRIPS).select(*CLEAN_TRIP_COLUMNS, trip)
+    remaining = warehouse.read(RAW_TRIPS).select("*", trip)
     fallbacks = lookup(remaining, affected.select(trip, F.lit(True).alias("affected")), ["trip"])
-    restored = materialize(current_trips(fallbacks.where("affected").select(*CLEAN_TRIP_COLUMNS)))
+    restored = materialize(latest_versions(trip_versions(fallbacks.where("affected").drop("trip", "affected"))))
 
     repairs = join_null_safe(affected, restored, ["trip_id"], "left").select(
         "trip_id",

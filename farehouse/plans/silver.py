@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.merge import merge_greatest, upsert
-from farehouse.plans.cleaning import VERSION_ORDER, clean_versions, current_people, current_trips
+from farehouse.plans.cleaning import VERSION_ORDER, clean_versions, current_people, latest_versions
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_PEOPLE, RAW_TRIPS
-from farehouse.schemas import ROLES, TRIP_COLUMNS, Role
+from farehouse.schemas import ROLES, Role
 from farehouse.session import run_concurrently
 from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
-CLEAN_TRIP_COLUMNS = (*TRIP_COLUMNS, "load_date", "file_name", "file_day")
+
+def trip_versions(raw: DataFrame) -> DataFrame:
+    """Rows of the raw table, cleaned, with the columns of the clean one."""
+    return clean_versions(raw.drop("line_no"))
 
 
 def store_people(warehouse: Warehouse, role: Role, raw: DataFrame) -> DataFrame:
@@ -25,7 +28,7 @@ def store_people(warehouse: Warehouse, role: Role, raw: DataFrame) -> DataFrame:
 
 def upsert_trips(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
     """Make each trip's latest version in `raw` its stored row, whatever was stored before."""
-    upsert(trips, current_trips(raw.select(*CLEAN_TRIP_COLUMNS)), "trip_id", notes)
+    upsert(trips, latest_versions(trip_versions(raw)), "trip_id", notes)
 
 
 def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
@@ -33,7 +36,7 @@ def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = No
 
     The outcome is the same however the versions are batched, ordered or repeated.
     """
-    merge_greatest(trips, clean_versions(raw.select(*CLEAN_TRIP_COLUMNS)), "trip_id", VERSION_ORDER, notes)
+    merge_greatest(trips, trip_versions(raw), "trip_id", VERSION_ORDER, notes)
 
 
 def refresh_trips(warehouse: Warehouse, whole_history: bool = False) -> None:

@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Sessions with class loaders of their own would each compile the same generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # No table here is written by a file sink, and looking for its log warns about every glob pattern.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     "spark.ui.enabled": "false",
 }
 

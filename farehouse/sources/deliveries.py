@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farehouse.sources.files import Folder
 
@@ -45,10 +45,26 @@ def trip_deliveries(inbox: Folder) -> dict[str, int]:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
-    """Read a delivery exactly as written; only empty text becomes null."""
+    """Read files of a known layout exactly as written; only empty text becomes null."""
     return spark.read.schema(schema).options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
 
 
+def read_delivery(spark: SparkSession, path: str, declared: StructType, multiline: bool = True) -> DataFrame:
+    """The declared columns of a delivery, found by header name, and then any others as text.
+
+    Types never depend on the values. A delivery that lacks a declared column is refused.
+    """
+    header = spark.read.options(**READ_OPTIONS).csv(path).columns
+    names = [re.sub(r"\W", "_", title.strip().lower()) for title in header]
+    if missing := [name for name in declared.names if name not in names]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    types = {field.name: field.dataType for field in declared}
+    layout = StructType([StructField(title, types.get(name, StringType())) for title, name in zip(header, names)])
+    others = [name for name in names if name not in types]
+    return read_csv(spark, path, layout, multiline).toDF(*names).select(*declared.names, *others)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of part files that, in name order, hold the rows in their order."""
     rows.write.options(**WRITE_OPTIONS).csv(path)

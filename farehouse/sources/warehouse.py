@@ -102,6 +102,14 @@ class Table:
         then, now = set(self._state_at(version)["folders"]), set(self._state["folders"])
         return self._scan(now - then), self._scan(then - now)
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows with the table's columns in its order, null where they lack one. Unknown ones are refused."""
+        schema = self._schema()
+        if unknown := [column for column in rows.columns if column not in schema.names]:
+            raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
+        return rows.withColumns(absent).select(schema.names)
+
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists:
             self.commit(schema, added=[], dropped=[], notes={})
@@ -112,7 +120,7 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        self.replace_partitions([], rows, notes)
+        self.replace_partitions([], self.aligned(rows) if self.exists else rows, notes)
 
     def replace_partitions(self, partitions: Iterable, rows: DataFrame, notes: Mapping | None = None) -> None:
         """In one change, drop the given partitions and add rows, which may belong in any partition."""
@@ -158,8 +166,9 @@ class Table:
         if self._warehouse.namespace_prefix is None:
             return
         namespace = self._warehouse.create_namespace(self.spec.layer)
-        if self._state["folders"]:
-            query = f"SELECT * FROM parquet.`{self._folder.path}/data/{{{','.join(self._state['folders'])}}}`"
+        if folders := self._state["folders"]:
+            pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+            query = f"SELECT * FROM parquet.`{self._folder.path}/data/{pattern}`"
         else:
             columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema())
             query = f"SELECT {', '.join(columns)} LIMIT 0"
@@ -248,6 +257,7 @@ class Warehouse:
         return (
             rows.groupBy("table_no")
             .agg(F.sum("weight").alias("row_count"))
+            .orderBy("table_no")
             .select(
                 F.lit([spec.layer for spec in specs])[F.col("table_no")].alias("layer"),
                 F.lit([spec.name for spec in specs])[F.col("table_no")].alias("table_name"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from farehouse.plans import bronze
+from farehouse.plans.gold import store_enriched_trips
+from farehouse.plans.silver import run_silver
 from farehouse.plans.tables import RAW_TRIPS, REJECTED_LINES
 from farehouse.schemas import FILE_LINES, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.deliveries import read_csv, write_csv
@@ -12,7 +14,7 @@ from farehouse.sources.extract import LOAD_DATE
 from farehouse.sources.trip_lines import parse_trip_lines, read_lines
 from tests.compare import assert_rows
 from tests.faults import stopped_at
-from tests.made_up import AWKWARD_TEXT, deliver, file_lines, frame, person, trip
+from tests.made_up import AWKWARD_TEXT, deliver, file_lines, frame, person, trip, trip_lines
 
 
 def test_text_of_another_system_survives_exactly(warehouse, inbox):
@@ -54,14 +56,47 @@ def test_only_new_trip_files_are_appended(warehouse, inbox, multiline):
     assert_rows(warehouse.read(RAW_TRIPS).select("trip_id", "file_name", "file_day"), expected)
 
 
-def test_a_file_with_another_header_is_refused_whole(warehouse, inbox):
+@pytest.mark.parametrize(
+    ("header", "complaint"),
+    [(TRIP_COLUMNS[:-1], "trips_day_2.csv lacks the columns last_updated"), ((*TRIP_COLUMNS, "tip"), "no column tip")],
+    ids=["missing", "new"],
+)
+def test_a_later_file_with_other_columns_is_refused_whole(warehouse, inbox, header, complaint):
     deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(1)])
-    deliver(inbox / "trips_day_2.csv", sorted(TRIP_COLUMNS), [trip(2)])
-    with pytest.raises(Exception, match="trips_day_2.csv"):
+    bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
+    deliver(inbox / "trips_day_2.csv", header, [trip(2, tip="5")])
+    with pytest.raises(ValueError, match=complaint):
         bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
     assert_rows(warehouse.read(RAW_TRIPS).select("trip_id"), [(1,)])
 
 
+def test_parts_with_differing_headers_are_refused_rather_than_shifted(warehouse, inbox):
+    (inbox / "trips_day_1.csv").mkdir()
+    deliver(inbox / "trips_day_1.csv" / "a.csv", TRIP_COLUMNS, [trip(1)])
+    deliver(inbox / "trips_day_1.csv" / "b.csv", sorted(TRIP_COLUMNS), [trip(2)])
+    with pytest.raises(Exception, match="trips_day_1.csv"):
+        bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
+    assert_rows(warehouse.read(RAW_TRIPS), [])
+
+
+def test_an_empty_file_does_not_wipe_out_the_export(warehouse, inbox):
+    (inbox / "riders_full.csv").touch()
+    with pytest.raises(ValueError, match="lacks the columns"):
+        bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE)
+
+
+def test_further_columns_reach_the_wide_table(spark, warehouse, inbox):
+    for role in ROLES:
+        deliver(inbox / role.export_file, ["tier", *sorted(role.columns)], [person(role, 1, tier=role.name)])
+    deliver(inbox / "trips_day_1.csv", sorted(TRIP_COLUMNS), [trip(1)])
+    deliver(inbox / "trips_day_2.csv", ["promo code", *TRIP_COLUMNS], [trip(2) | {"promo code": "007"}])
+    bronze.run_bronze(warehouse, str(inbox), LOAD_DATE)
+    bronze.load_trip_lines(warehouse, frame(spark, FILE_LINES, trip_lines("later.csv", [trip(3)])), LOAD_DATE)
+    run_silver(warehouse)
+    wide = store_enriched_trips(warehouse).select("trip_id", "promo_code", "fare_amount", "rider_tier", "driver_tier")
+    assert_rows(wide, [(*own, 100.0, "rider", "driver") for own in [(1, None), (2, "007"), (3, None)]])
+
+
 def test_a_stopped_run_is_finished_by_the_next(warehouse, inbox):
     for role in ROLES:
         deliver(inbox / role.export_file, role.columns, [person(role, 1)])

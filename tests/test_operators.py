@@ -105,6 +105,15 @@ def test_sequences_cut_a_hot_group_into_slices(large_scale):
     assert largest_task_share(sequences.measure(number=position()).rows()) < 0.3
 
 
+def test_results_can_be_recomputed_after_all_shuffle_output_is_lost(large_scale):
+    numbered = Sequences.of(skewed(large_scale), ["key"], ["id"]).measure(number=position()).rows()
+    result = lookup(numbered, large_scale.range(500).selectExpr("id AS key", "-id AS detail"), ["key"])
+    before = sorted(result.collect())
+    environment = large_scale._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_medians_are_exact(either_scale):
     pick = random.Random(5)
     groups = {key: [pick.randrange(200) for _ in range(size)] for key, size in [(1, 1), (2, 2), (3, 301), (None, 400)]}
