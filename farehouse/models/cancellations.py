@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import has, is_cancelled, is_completed
-from farehouse.models.training import bounded_distance, city_key, split_by_file, store_model
+from farehouse.models.training import bounded_distance, city_key, in_steps, split_by_file, store_model
 from farehouse.operators.joins import lookup
 from farehouse.operators.sizes import gather_if_tiny
 from farehouse.sources.scratch import materialize
@@ -25,10 +25,6 @@ _TYPICAL_RATING = 4.5
 _TYPICAL_KM = 6.0
 
 
-def _in_steps(value: Column, step: float) -> Column:
-    return F.rint(value / step) * step
-
-
 def _features() -> dict[str, Column]:
     """Text and flags are categories. Numbers are centred, so that a missing one counts as typical."""
     rated, measured = F.col("rating").between(1, 5), F.col("distance_km") > 0
@@ -38,8 +34,8 @@ def _features() -> dict[str, Column]:
         "leaves_city": city_key("pickup_city") != city_key("drop_city"),
         "method": F.col("payment_method"),
         "rated": rated,
-        "relative_rating": F.when(rated, _in_steps(F.col("rating") - _TYPICAL_RATING, 0.25)),
-        "relative_distance": F.when(measured, _in_steps(F.log((1 + bounded_distance()) / (1 + _TYPICAL_KM)), 0.5)),
+        "relative_rating": F.when(rated, in_steps(F.col("rating") - _TYPICAL_RATING, 0.25)),
+        "relative_distance": F.when(measured, in_steps(F.log((1 + bounded_distance()) / (1 + _TYPICAL_KM)), 0.5)),
     }
 
 

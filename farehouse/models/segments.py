@@ -5,14 +5,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import amount, total, unrounded
 from farehouse.functions.trips import has, is_cancelled
-from farehouse.models.training import store_model
+from farehouse.models.training import in_steps, store_model
+from farehouse.operators.sizes import gather_if_tiny
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
@@ -22,6 +24,8 @@ MODEL = "rider_segments"
 _PROFILE = ("trip_count", "avg_distance_km", "cancelled_share", "cash_share")
 # k-means finds a local optimum, so the best of several starts is kept.
 _STARTS = 4
+# In standard deviations; segments lie more than ten such steps apart.
+_GRID_STEP = 0.1
 
 
 def rider_profiles(trips: DataFrame) -> DataFrame:
@@ -38,21 +42,36 @@ def rider_profiles(trips: DataFrame) -> DataFrame:
     )
 
 
-def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
-    """Scale the figures to mean 0 and variance 1, the trip count by its logarithm, and cluster them."""
+def _fit_scaling(profiles: DataFrame) -> PipelineModel:
+    """Scale the figures to mean 0 and variance 1, the trip count by its logarithm, into `features`."""
     # The bound on distances only keeps their squares finite.
     inputs = "log1p(trip_count) AS activity, greatest(-1e100, least(avg_distance_km, 1e100)) AS reach"
-    scaling = Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            VectorAssembler(inputCols=["activity", "reach", "cancelled_share", "cash_share"], outputCol="point"),
-            StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        ]
-    ).fit(profiles)
-    points = scaling.transform(profiles).select("features")
-    starts = [KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment") for seed in range(_STARTS)]
-    fits = run_concurrently(profiles.sparkSession, [partial(start.fit, points) for start in starts])
-    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
+        VectorAssembler(inputCols=["activity", "reach", "cancelled_share", "cash_share"], outputCol="point"),
+        StandardScaler(inputCol="point", outputCol="features", withMean=True),
+    ]
+    return Pipeline(stages=stages).fit(profiles)
+
+
+def _count_on_grid(scaled: DataFrame) -> DataFrame:
+    """The `count` of riders at each grid point, a table that stops growing with the number of riders."""
+    nearest = F.transform(vector_to_array("features"), lambda value: in_steps(value, _GRID_STEP))
+    counts = gather_if_tiny(materialize(scaled.groupBy(nearest.alias("features")).count()))
+    return counts.withColumn("features", array_to_vector("features"))
+
+
+def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
+    """Cluster the scaled profiles. All riders count, but the iterations read only their grid points."""
+    scaling = _fit_scaling(profiles)
+    points = _count_on_grid(scaling.transform(profiles))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.01).fit(points)
+
+    fits = run_concurrently(profiles.sparkSession, [partial(fit, seed) for seed in range(_STARTS)])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return PipelineModel([*scaling.stages, best.setPredictionCol("segment")])
 
 
 def segment_riders(warehouse: Warehouse, trips: DataFrame, segments: int = 6) -> DataFrame:

@@ -36,6 +36,11 @@ def bounded_distance() -> Column:
     return F.least(F.greatest("distance_km", F.lit(0.0)), F.lit(_LONGEST_KM))
 
 
+def in_steps(value: Column, step: float) -> Column:
+    """The nearest multiple of `step`, so that nearly equal rows can be counted together."""
+    return F.rint(value / step) * step
+
+
 def store_model(warehouse: Warehouse, name: str, model: PipelineModel, figures: DataFrame) -> None:
     """Save a fitted Spark ML model in a new folder; storing its figures makes it the current one."""
     folder = f"models/{name}/{uuid.uuid4().hex}"

@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.ranking import greatest_per_key
@@ -23,7 +24,10 @@ _MATCHES = TableSpec("scratch", "matches", partition_by="stored_in")
 
 def _find_matches(table: Table, incoming: DataFrame, key: str) -> Table:
     """A scratch table of the stored keys that come in again, partitioned like the table itself."""
-    stored = table.read().select(key, table.partition_value().alias("stored_in"))
+    # Where ids grow with time, the range lets the scan skip the old files by their statistics.
+    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
+    in_range = F.col(key).between(lowest, highest) | F.col(key).isNull()
+    stored = table.read().where(in_range).select(key, table.partition_value().alias("stored_in"))
     matched = join_null_safe(stored, incoming.select(key).distinct(), [key], "left_semi")
     matches = Warehouse.scratch(stored.sparkSession).table(_MATCHES)
     matches.append(matched.hint("rebalance", "stored_in"))

@@ -62,9 +62,11 @@ def assert_rows(actual: DataFrame, expected: DataFrame | list[tuple]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The same column names, types and rows."""
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> list[tuple]:
+    """Expect the same column names, types and rows, and return those rows."""
     result = open_extract(data_dir).execute(sql)
     types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
     assert actual.dtypes == types, f"found {actual.dtypes}, expected {types}"
-    assert_rows(actual, result.fetchall())
+    expected = result.fetchall()
+    assert_rows(actual, expected)
+    return expected

@@ -85,6 +85,11 @@ def trip(trip_id: int | None, **changes: object) -> dict:
     }
 
 
+def ride(trip_id: int, start: str, end: str = "23:00", **changes: object) -> dict:
+    """A trip between two clock times of the first day."""
+    return trip(trip_id, trip_start_time=f"2024-02-26 {start}", trip_end_time=f"2024-02-26 {end}", **changes)
+
+
 def person(role: Role, person_id: int | None, **changes: object) -> dict:
     values = (person_id, f"{role.name} {person_id}", "Delhi", "4.5", "true", "2023-05-17", "2024-01-01 00:00:00")
     return {**dict(zip(role.columns, values)), **changes}

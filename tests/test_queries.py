@@ -39,16 +39,17 @@ KEY_WIDTHS = {
 SESSIONS = {"small": "spark", "awkward": "large_scale", "empty": "spark"}
 
 
-def check(session, data_dir: str, name: str) -> None:
+def check(session, data_dir: str, name: str, expect_rows: bool) -> None:
     result = QUERIES[name](session, data_dir)
     plan = plan_of(result)
     for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_step not in plan
     if name in KEY_WIDTHS:
-        keys = [row[: KEY_WIDTHS[name]] for row in rows_of(result)]
-        assert len(keys) == len(set(keys))
+        rows = rows_of(result)
+        assert len(rows) == len({row[: KEY_WIDTHS[name]] for row in rows})
     else:
-        assert_matches_sql(result, data_dir, STATEMENTS[name])
+        rows = assert_matches_sql(result, data_dir, STATEMENTS[name])
+    assert rows or not expect_rows, "the awkward extract should give every query something to find"
 
 
 @pytest.fixture(scope="module", params=SESSIONS)
@@ -59,7 +60,7 @@ def outcomes(request):
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
     with ThreadPoolExecutor(6) as pool:
-        yield {name: pool.submit(check, session, data_dir, name) for name in names}
+        yield {name: pool.submit(check, session, data_dir, name, request.param == "awkward") for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
