@@ -67,7 +67,8 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
     points = _count_on_grid(scaling.transform(profiles))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=40, tol=0.01).fit(points)
+        # The default solver fails if there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=40, tol=0.01).fit(points)
 
     fits = run_concurrently(profiles.sparkSession, [partial(fit, seed) for seed in range(_STARTS)])
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.amounts import rounded
 from farehouse.operators.sizes import gather_if_tiny
 from farehouse.plans.enrichment import enrich_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS
 from farehouse.reports.catalog import REPORTS, Report
-from farehouse.reports.definitions import daily_payment_trend
-from farehouse.reports.measures import roll_up, with_measures
+from farehouse.reports.measures import net_change, roll_up, with_measures
 from farehouse.reports.publish import publish_reports
 from farehouse.schemas import DRIVER, RIDER
 from farehouse.session import run_concurrently
@@ -55,32 +55,26 @@ def run_gold(warehouse: Warehouse) -> DataFrame:
     return report_on(warehouse, store_enriched_trips(warehouse))
 
 
-def _changed_dates(written: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The `trip_date` of every group of trips whose figures differ between the two sides.
-
-    Trips that were only carried over into a rewritten partition are on both, and cancel out.
-    """
-    group = ("trip_date", "payment_method", "file_day")
-    sides = written.withColumn("side", F.lit("written")).union(dropped.withColumn("side", F.lit("dropped")))
-    totals = roll_up(with_measures(sides), *group, "side")
-    return totals.groupBy(*group, "rows", "trips", "fare").count().where(F.col("count") == 1).select("trip_date")
-
-
 def refresh_payment_trend(warehouse: Warehouse) -> DataFrame:
     """Bring the by-date copy of the daily payment trend up to date with the clean trips.
 
-    Only the dates on which a trip was added, replaced or removed since the last refresh are
-    rewritten, emptied ones included. `trips_version` tells from which version a row was built.
+    The table keeps its unrounded measures, so a refresh reads only the trips rewritten since the last
+    one. It replaces the dates on which a trip was added, replaced or removed, emptied ones included.
+    `trips_version` tells from which version a row was built.
     """
     trips, trend = warehouse.table(CLEAN_TRIPS), warehouse.table(PAYMENT_TREND_BY_DATE)
-    built_from = trend.notes.get("trips_version")
-    if built_from == trips.version:
-        return trend.read()
-
-    measures, touched = with_measures(trips.read()), set()
-    if built_from is not None:
-        touched = trend.partitions_of(_changed_dates(*trips.changes_since(built_from)))
-        measures = measures.where(trend.partition_value().isin(list(touched)))
-    rows = daily_payment_trend(measures).withColumn("trips_version", F.lit(trips.version))
-    trend.replace_partitions(touched, rows.repartition("trip_date"), notes={"trips_version": trips.version})
-    return trend.read()
+    written, dropped = trips.changes_since(trend.notes.get("trips_version", 0))
+    # With the file among the groups, a trip replaced by equal figures still touches its date.
+    changes = materialize(net_change(written, dropped, "trip_date", "payment_method", "file_day").drop("file_day"))
+    touched = trend.partitions_of(changes)
+    if trend.exists:
+        changes = changes.union(trend.read(touched).select(changes.columns))
+
+    figures = {
+        "trip_count": F.col("trips"),
+        "daily_revenue": rounded(F.col("fare")),
+        "trips_version": F.lit(trips.version),
+    }
+    rows = roll_up(changes.repartition("trip_date"), "trip_date", "payment_method").where("rows > 0")
+    trend.replace_partitions(touched, rows.withColumns(figures), notes={"trips_version": trips.version})
+    return trend.read().select("trip_date", "payment_method", *figures)

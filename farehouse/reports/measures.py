@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import amount, total
+from farehouse.functions.amounts import amount, total, unrounded
 from farehouse.functions.trips import is_cancelled, trip_date
 
+COUNTS = ("rows", "trips", "cancelled")
+AMOUNTS = ("fare", "distance")
 
-def with_measures(trips: DataFrame) -> DataFrame:
-    """Add the date and hour of each trip and its measures.
+
+def with_measures(trips: DataFrame, sign: int = 1) -> DataFrame:
+    """Add the date and hour of each trip and its measures; with `sign` -1 they take the trip back.
 
     `rows` counts every trip and `trips` only those with an id; `fare` and `distance` are amounts.
     """
@@ -22,17 +25,24 @@ def with_measures(trips: DataFrame) -> DataFrame:
         {
             "trip_date": trip_date(),
             "hour_of_day": F.hour("trip_start_time"),
-            "rows": F.lit(1),
-            "trips": F.col("trip_id").isNotNull().cast("int"),
-            "cancelled": is_cancelled().cast("int"),
-            "fare": amount(F.col("fare_amount")),
-            "distance": amount(F.col("distance_km")),
+            "rows": F.lit(sign),
+            "trips": F.when(F.col("trip_id").isNotNull(), sign).otherwise(0),
+            "cancelled": F.when(is_cancelled(), sign).otherwise(0),
+            "fare": amount(sign * F.col("fare_amount")),
+            "distance": amount(sign * F.col("distance_km")),
         }
     )
 
 
 def roll_up(measures: DataFrame, *columns: str) -> DataFrame:
     """Add up the measures per group. Spark does not compute those that the caller leaves unused."""
-    counts = [F.sum(name).alias(name) for name in ("rows", "trips", "cancelled")]
-    amounts = [total(F.col(name)).alias(name) for name in ("fare", "distance")]
+    counts = [F.sum(name).alias(name) for name in COUNTS]
+    amounts = [total(F.col(name)).alias(name) for name in AMOUNTS]
     return measures.groupBy(*columns).agg(*counts, *amounts)
+
+
+def net_change(written: DataFrame, dropped: DataFrame, *columns: str) -> DataFrame:
+    """The measures of the written trips less those of the dropped ones, for the groups that changed."""
+    net = roll_up(with_measures(written).union(with_measures(dropped, sign=-1)), *columns)
+    figures = F.array(*COUNTS, *(unrounded(F.col(name)) for name in AMOUNTS))
+    return net.where(F.exists(figures, lambda figure: figure != 0))

@@ -102,6 +102,10 @@ class Table:
         then, now = set(self._state_at(version)["folders"]), set(self._state["folders"])
         return self._scan(now - then), self._scan(then - now)
 
+    def partitions_changed_since(self, version: int) -> set[str]:
+        changed_folders = set(self._state_at(version)["folders"]) ^ set(self._state["folders"])
+        return set(map(_partition_of, changed_folders))
+
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows with the table's columns in its order, null where they lack one. Unknown ones are refused."""
         schema = self._schema()

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farehouse.functions.amounts import amount, rounded, total
-from farehouse.functions.trips import HOUR, MINUTE, has, is_cancelled, is_completed, micros_between, trip_date
+from farehouse.functions.trips import HOUR, MINUTE, has, is_cancelled, is_completed, trip_date
 from farehouse.plans.cleaning import clean_versions
 from farehouse.plans.silver import merge_trip_versions
 from farehouse.plans.tables import CLEAN_TRIPS
 from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import TableSpec, Warehouse
+from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 from farehouse.streaming.batches import Batch, first_sightings, for_each_batch
 
 DAILY_FIGURES = TableSpec("gold", "live_daily_figures")
+OPEN_TRIPS = TableSpec("gold", "live_open_trips", partition_by="file_day")
 STUCK_TRIPS = TableSpec("gold", "live_stuck_trips")
 CITY_ACTIVITY = TableSpec("gold", "live_city_activity", partition_by="trunc(window_start, 'month')")
 
+_ALERT_COLUMNS = ("trip_id", "driver_id", "trip_status", "last_updated")
+
 
 def _contributions(trips: DataFrame, sign: int) -> DataFrame:
     return trips.select(
@@ -52,18 +55,31 @@ def refresh_daily_figures(warehouse: Warehouse) -> None:
     figures.overwrite(updated, notes={"trips_version": trips.version})
 
 
+def _refresh_open_trips(warehouse: Warehouse) -> Table:
+    """Copy the unfinished trips of the changed partitions, and note each partition's newest update."""
+    trips, open_trips = warehouse.table(CLEAN_TRIPS), warehouse.table(OPEN_TRIPS)
+    days = trips.partitions_changed_since(open_trips.notes.get("trips_version", 0))
+    changed = trips.read(days).where(has("last_updated"))
+
+    newest = {day: micros for day, micros in open_trips.notes.get("newest_update", {}).items() if day not in days}
+    newest.update(changed.groupBy(trips.partition_value()).agg(F.max(F.unix_micros("last_updated"))).collect())
+    unfinished = changed.where(has("trip_id") & ~is_completed() & ~is_cancelled()).select(*_ALERT_COLUMNS, "file_day")
+    open_trips.replace_partitions(days, unfinished, notes={"trips_version": trips.version, "newest_update": newest})
+    return open_trips
+
+
 def refresh_stuck_trips(warehouse: Warehouse, silent_hours: int = 6) -> None:
     """List the unfinished trips that have been silent for too long, which clears all other alerts.
 
     The clock is the newest update time in the data, so a replay raises the same alerts.
     """
-    trips = warehouse.read(CLEAN_TRIPS)
-    clock = warehouse.read(CLEAN_TRIPS).agg(F.max("last_updated")).scalar()
+    open_trips = _refresh_open_trips(warehouse)
+    clock = max(open_trips.notes["newest_update"].values(), default=0)
     alerts = (
-        trips.where(has("trip_id") & ~is_completed() & ~is_cancelled())
-        .withColumn("silence", micros_between("last_updated", clock))
+        open_trips.read()
+        .withColumn("silence", clock - F.unix_micros("last_updated"))
         .where(F.col("silence") > silent_hours * HOUR)
-        .selectExpr("trip_id", "driver_id", "trip_status", "last_updated", f"silence DIV {MINUTE} AS silent_minutes")
+        .selectExpr(*_ALERT_COLUMNS, f"silence DIV {MINUTE} AS silent_minutes")
     )
     warehouse.table(STUCK_TRIPS).overwrite(alerts)
 

@@ -128,4 +128,4 @@ def test_a_refresh_rewrites_only_the_touched_dates(spark, warehouse):
     after = merge_and_refresh(stale, moved)
     assert after.read(["2024-02-26"]).inputFiles() == before.read(["2024-02-26"]).inputFiles()
     expected = [(dt.date(2024, 2, 26), "Cash", 1, 100.0), (None, "Cash", 2, 200.0)]
-    assert_rows(after.read().drop("trips_version"), expected)
+    assert_rows(after.read().select("trip_date", "payment_method", "trip_count", "daily_revenue"), expected)

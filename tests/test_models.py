@@ -104,6 +104,13 @@ def test_segments_are_tight(warehouse, trips):
     assert distances[riders.index, riders.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
 
 
+@pytest.mark.parametrize("kinds", [1, 3])
+def test_fewer_kinds_of_riders_than_segments(spark, warehouse, kinds):
+    rides = [trip(number, rider_id=number, distance_km=str(number % kinds)) for number in range(9)]
+    found = rows_of(segments.segment_riders(warehouse, trips_frame(spark, *rides)).select("avg_distance_km", "segment"))
+    assert len(found) == 9 and len(set(found)) == len({segment for _, segment in found}) == kinds
+
+
 def test_the_forecast_beats_repeating_yesterday_without_looking_ahead(warehouse, trips):
     day = dt.date(2024, 3, 3)
     result = demand.forecast_demand(warehouse, trips, day)
