@@ -20,6 +20,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates far more classes than the 100 that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without a number in their name, equal stages, such as the branches of a union, share one class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method than this, so it is better not to generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Sessions with class loaders of their own would each compile the same generated code again.
     "spark.sql.artifact.isolation.enabled": "false",
     # No table here is written by a file sink, and looking for its log warns about every glob pattern.

@@ -56,8 +56,15 @@ def body(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
 
 
-def _value(column: str) -> Column:
-    return empty_to_null(F.get("fields", F.col("positions")[column]))
+def _problem() -> Column:
+    problem = (
+        F.when(F.col("width").isNull(), "header")
+        .when(F.col("fields").isNull(), "quoting")
+        .when(F.size("fields") != F.col("width"), "field_count")
+    )
+    for column in ID_COLUMNS:
+        problem = problem.when(F.col(column).isNotNull() & F.col(f"read_{column}").isNull(), "bad_id")
+    return problem
 
 
 def parse_trip_lines(lines: DataFrame) -> DataFrame:
@@ -68,24 +75,16 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     are dropped and absent ones are null; values are unquoted but not cleaned.
     """
     keys = F.transform("names", header_key)
-    positions = [(F.array_position(keys, column) - 1).cast("int").alias(column) for column in TRIP_COLUMNS]
-    layouts = headers(lines).select(
-        "file_name", F.size("names").alias("width"), F.struct(*positions).alias("positions")
-    )
+    positions = F.transform(F.lit(list(TRIP_COLUMNS)), lambda name: (F.array_position(keys, name) - 1).cast("int"))
+    layouts = headers(lines).select("file_name", F.size("names").alias("width"), positions.alias("positions"))
     texts = (
         lookup(body(lines), layouts, ["file_name"])
-        # Exploding a single element keeps later filters from splitting the line once per use.
-        .withColumn("fields", F.explode(F.array(split_line(F.col("line_text")))))
-        .withColumns({column: _value(column) for column in TRIP_COLUMNS})
+        .withColumn("fields", split_line(F.col("line_text")))
+        .withColumn("values", F.transform("positions", lambda position: empty_to_null(F.get("fields", position))))
+        .withColumns({column: F.get("values", index) for index, column in enumerate(TRIP_COLUMNS)})
         .withColumns({f"read_{column}": read_id(F.col(column)) for column in ID_COLUMNS})
     )
-    problem = (
-        F.when(F.col("width").isNull(), "header")
-        .when(F.col("fields").isNull(), "quoting")
-        .when(F.size("fields") != F.col("width"), "field_count")
-    )
-    for column in ID_COLUMNS:
-        problem = problem.when(F.col(column).isNotNull() & F.col(f"read_{column}").isNull(), "bad_id")
-    return texts.withColumns(
-        {"problem": problem, **{column: F.col(f"read_{column}") for column in ID_COLUMNS}}
-    ).select("file_name", "line_no", *TRIP_COLUMNS, "problem", "line_text")
+    typed = [F.col(f"read_{column}" if column in ID_COLUMNS else column).alias(column) for column in TRIP_COLUMNS]
+    # A filter cannot be pushed through `inline`. If it could, it would split the line once per use.
+    parsed = F.inline(F.array(F.struct(*typed, _problem().alias("problem"))))
+    return texts.select("file_name", "line_no", parsed, "line_text")

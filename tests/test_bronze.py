@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from farehouse.plans import bronze
+from farehouse.plans.cleaning import current_trips
 from farehouse.plans.gold import store_enriched_trips
 from farehouse.plans.silver import run_silver
 from farehouse.plans.tables import RAW_TRIPS, REJECTED_LINES
 from farehouse.schemas import FILE_LINES, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.deliveries import read_csv, write_csv
-from farehouse.sources.extract import LOAD_DATE
+from farehouse.sources.extract import LOAD_DATE, read_feed, read_next_lines
 from farehouse.sources.trip_lines import parse_trip_lines, read_lines
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.faults import stopped_at
 from tests.made_up import AWKWARD_TEXT, deliver, file_lines, frame, person, trip, trip_lines
 
@@ -136,6 +139,14 @@ def test_lines_are_stored_once_despite_a_stop_and_a_repeat(spark, warehouse):
     assert_rows(warehouse.read(REJECTED_LINES).select("line_text", "problem", "file_day"), [("T-2", "bad_id", 1)])
 
 
+def test_the_code_generated_for_every_row_is_short_enough_for_the_jvm_to_compile(spark, small_extract):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    accepted = parse_trip_lines(read_next_lines(session, small_extract)).where("problem IS NULL")
+    for rows in (accepted, current_trips(read_feed(session, small_extract))):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < 8000
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, inbox):
     files = {"long.csv": [f"line {number}" if number % 9 else "" for number in range(1, 3000)], "short.csv": ["only"]}
     for name, texts in files.items():
