@@ -46,7 +46,9 @@ class TableSpec:
 
 
 def _partition_of(folder: str) -> str:
-    return unquote(folder.partition("/part=")[2])
+    value = unquote(folder.partition("/part=")[2])
+    # Spark files empty text under this name.
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
 class Table:
@@ -174,8 +176,7 @@ class Table:
             pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
             query = f"SELECT * FROM parquet.`{self._folder.path}/data/{pattern}`"
         else:
-            columns = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._schema())
-            query = f"SELECT {', '.join(columns)} LIMIT 0"
+            query = self._no_rows_sql()
         self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{self.spec.name}` AS {query}")
 
     def unused_paths(self) -> list[str]:
@@ -194,11 +195,13 @@ class Table:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         return StructType.fromJson(self._state["schema"])
 
+    def _no_rows_sql(self) -> str:
+        columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self._schema())
+        return f"SELECT {', '.join(columns)} LIMIT 0"
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [self._folder.path_of(f"data/{folder}") for folder in folders]
-        rows = self._warehouse.spark.read.schema(self._schema()).parquet(*paths)
-        # The limit tells the optimizer that there are no rows, which removes joins against them.
-        return rows if paths else rows.limit(0)
+        spark, paths = self._warehouse.spark, [self._folder.path_of(f"data/{folder}") for folder in folders]
+        return spark.read.schema(self._schema()).parquet(*paths) if paths else spark.sql(self._no_rows_sql())
 
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex

@@ -104,6 +104,13 @@ def test_merging_keeps_the_greatest_row_of_each_key(either_scale):
         assert_rows(table.read(), [(1, 1, 10), (2, 2, 22), (None, 2, 31), (4, 1, 0)])
 
 
+def test_a_large_table_without_partitions_can_be_merged_into(large_scale):
+    table = Warehouse.scratch(large_scale).table(TableSpec("silver", "scores"))
+    table.append(scores(large_scale, (1, 1, 10), (2, 1, 20)))
+    upsert(table, scores(large_scale, (2, 2, 0)), "id")
+    assert_rows(table.read(), [(1, 1, 10), (2, 2, 0)])
+
+
 def test_a_merge_leaves_partitions_without_a_match_alone(large_scale):
     table = Warehouse.scratch(large_scale).table(SPEC)
     table.append(scores(large_scale, (1, 1, 10), (2, 2, 20)))
