@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -51,5 +52,5 @@ def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]])
     Every job runs to its end. The results come back in order, or the first failure is raised.
     """
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

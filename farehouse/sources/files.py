@@ -41,14 +41,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new small file appear with all of its content at once."""
-        pending = f"_pending-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._entry(pending), False)
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new file, never replacing another."""
+        stream = self._fs.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Make a new small file appear with all of its content at once, even where a rename is a copy."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        self.write_bytes(pending, text.encode())
         self.rename(pending, name)
 
     def rename(self, old_name: str, new_name: str) -> None:
@@ -62,15 +66,23 @@ class Folder:
         self._fs.mkdirs(self._entry(name))
         return self / name
 
-    def make_temporary_child(self, prefix: str) -> Folder:
-        """Make a subfolder with a new random name that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        child = self.make_child(name)
-        self._fs.deleteOnExit(self._entry(name))
-        return child
-
     def _entry(self, name: str):
         return self._new_path(self.path_of(name))
 
     def _matching(self, pattern: str):
         return self._fs.globStatus(self._entry(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object makes under a new random name: the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._new_path(self.path)
+        self._fs.mkdirs(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._made)

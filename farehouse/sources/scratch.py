@@ -2,28 +2,66 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.sources.files import Folder
+from farehouse.sources.files import TemporaryFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @functools.cache
-def _application_folder(spark: SparkSession, shared: str | None) -> str:
+def _application_folders(context: SparkContext) -> dict[str, str]:
+    """By shared folder. They belong to the context, as every batch of a stream has a session of its own."""
+    return {}
+
+
+def application_path(spark: SparkSession) -> str:
+    """A shared folder of this application's own, which is removed when the application ends."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary_child("farehouse").path
+    made = _application_folders(spark.sparkContext)
+    if shared not in made:
+        folder = TemporaryFolder(spark, shared, "farehouse")
+        folder.remove_at_exit()
+        made.setdefault(shared, folder.path)
+    return made[shared]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or application_path(spark)
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path that nothing else uses, inside a folder that lasts as long as this application."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark, shared)}/{uuid.uuid4().hex}"
+    """A path that nothing else uses. It lasts as long as the innermost `scratch_scope`, or the application."""
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove on leaving all that was stored meanwhile. For jobs that write their results somewhere else."""
+    folder = TemporaryFolder(spark, _current_folder(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -32,6 +70,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage and outlives any executor, and later plans see the true
     size of the rows and read only the columns they need.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession))
+
+
+class Steps:
+    """The state of an iteration, of which only the latest step is kept."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, but the step stored before, which `rows` may read, is then removed."""
+        folder = TemporaryFolder(rows.sparkSession, _current_folder(rows.sparkSession), "step")
+        stored = _written(rows, folder.path_of("rows"))
+        self.close()
+        self._latest = folder
+        return stored
+
+    def close(self) -> None:
+        """Remove the latest step too."""
+        if self._latest:
+            self._latest.remove()
+            self._latest = None
