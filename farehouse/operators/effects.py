@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
-from farehouse.operators.sizes import gather_if_tiny
 from farehouse.operators.skew import find_hot_keys
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import Steps
 
 
 def _line_search(state: DataFrame) -> tuple[float, float, float]:
@@ -56,11 +55,12 @@ def crossed_effects(cells: DataFrame, factor: str, nuisance: str, penalty: float
         rests = left_unexplained(moved.withColumn("sum", F.col("count") * F.col("direction")))
         return state.join(rests, factor).withColumn("response", F.col("rest") + penalty * F.col("direction"))
 
-    state = materialize(left_unexplained(cells)).selectExpr(
+    steps = Steps()
+    state = steps.store(left_unexplained(cells)).selectExpr(
         factor, "0D AS effect", "rest AS residual", "rest / scale AS direction"
     )
     while True:
-        state = gather_if_tiny(materialize(with_response(state)))
+        state = steps.store(with_response(state))
         step, error, next_error = _line_search(state)
         effect = (F.col("effect") + step * F.col("direction")).alias("effect")
         if next_error <= penalty * tolerance**2:

@@ -1,6 +1,6 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every step is written out, so plans stay short and a lost executor costs one step at most.
+Steps are written out, so plans stay short and a lost executor costs little. Only the latest is kept.
 """
 
 from __future__ import annotations
@@ -9,27 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import lookup
-from farehouse.operators.sizes import gather_if_tiny
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import Steps, materialize
 
-_STEPS_PER_CHECK = 16
+_MOVES_PER_CHECK = 8
+# A node with more outgoing edges than this has them spread over several join keys.
+_EDGES_PER_LANE = 20_000
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return gather_if_tiny(materialize(rows))
-
-
-def follow_to_roots(forest: DataFrame) -> DataFrame:
+def follow_to_roots(forest: DataFrame, steps: Steps | None = None) -> DataFrame:
     """`node` and `root` for rows of `node` and `parent`, where a root is its own parent.
 
     Each step doubles the distance covered, so a chain of length n takes log n steps.
     """
-    pointers = _stored(
-        forest.select("node", F.col("parent").alias("root"), F.expr("node = parent AS settled"))
-    )
+    steps = steps or Steps()
+    pointers = steps.store(forest.selectExpr("node", "parent AS root", "node = parent AS settled"))
     while not pointers.where("NOT settled").isEmpty():
         ahead = pointers.selectExpr("node AS root", "root AS next_root", "settled")
-        pointers = _stored(
+        pointers = steps.store(
             lookup(pointers.drop("settled"), ahead, ["root"]).selectExpr("node", "next_root AS root", "settled")
         )
     return pointers.drop("settled")
@@ -40,69 +36,75 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return found.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
+def _trees(edges: DataFrame, steps: Steps) -> DataFrame:
+    """The root that each node comes to by moving to its smallest neighbour again and again."""
+    ends = edges.selectExpr("explode(array(a, b)) AS node", "least(a, b) AS parent")
+    return follow_to_roots(ends.groupBy("node").agg(F.min("parent").alias("parent")), steps)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node connected to it, for undirected edges `a`-`b`.
 
     Every node attaches itself to its smallest neighbour and the resulting trees are contracted to
     their roots. The number of nodes at least halves every two steps, whatever the graph's shape.
     """
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
-    edges = _stored(edges.select(both_ways).distinct())
-    labels = edges.selectExpr("a AS node", "a AS component").distinct()
-    while not edges.where("a != b").isEmpty():
-        parents = edges.groupBy(F.col("a").alias("node")).agg(F.min(F.least("a", "b")).alias("parent"))
-        roots = follow_to_roots(parents)
-        labels = _stored(_relabel(labels, "component", roots))
-        edges = _stored(_relabel(_relabel(edges, "a", roots), "b", roots).where("a != b").distinct())
-    return labels
-
-
-def _walk_moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
-    """`source`, `target` and `chance` of every move. A jump goes by way of an extra node, null.
-
-    That takes two moves per node instead of one per pair of nodes, and leaves the proportions
-    between the real nodes as they are.
-    """
-    outflow = nodes.selectExpr("node AS source", "outflow")
-    along_edges = lookup(edges, outflow, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    )
-    take_off = nodes.select("node", F.lit(None), F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0))
-    land = nodes.select(F.lit(None), "node", F.lit(damping / node_count))
-    # Lingering keeps the walk from swinging to and fro between the extra node and the real ones.
-    linger = nodes.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(None), F.lit(1 - damping))
-    return along_edges.union(take_off).union(land).union(linger)
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+    edge_steps, root_steps, label_steps = Steps(), Steps(), Steps()
+    edges = edge_steps.store(edges.select("a", "b"))
+    labels = roots = _trees(edges, label_steps)
+    while True:
+        contracted = _relabel(_relabel(edges, "a", roots), "b", roots).where("a != b")
+        edges = edge_steps.store(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        if edges.isEmpty():
+            break
+        roots = _trees(edges, root_steps)
+        labels = _relabel(labels.withColumnRenamed("root", "component"), "component", roots)
+        labels = label_steps.store(labels.withColumnRenamed("component", "root"))
+    edge_steps.close()
+    root_steps.close()
+    return labels.withColumnRenamed("root", "component")
+
+
+def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """The stored scores after several moves in each of which `jump` lands on every node, and those `before`."""
+    landing = scores.select("node", "lanes", F.col("score").alias("before"), F.lit(jump).alias("score"))
+    for _ in range(_MOVES_PER_CHECK):
+        leaving = scores.selectExpr("node AS source", "explode(sequence(1, greatest(lanes, 1))) AS lane", "score")
+        arriving = leaving.join(moves, ["source", "lane"]).selectExpr("target", "0L", "0D", "score * chance")
+        scores = landing.union(arriving).groupBy("node").agg(*(F.sum(name).alias(name) for name in landing.columns[1:]))
+    return scores
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """`node`, `outflow`, `inflow` and PageRank `score` for edges of `source`, `target` and `weight`.
 
     Nodes must not be null. From a node without outgoing edges the walker always jumps. The scores
-    add up to 1 and are iterated until a further step moves them by less than `tolerance` in all.
+    add up to 1 and are iterated until further moves change them by less than `tolerance` in all.
+
+    What lands on a node by jumping is one number for all of them. Any value of it leads to the same
+    proportions, so it is worked out anew only at each check, which speeds the walk up.
     """
-    edges = _stored(edges)
-    ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outflow, inflow)")
-    nodes = _stored(
-        ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow"))
+    edges = materialize(edges)
+    ends = edges.selectExpr("stack(2, source, weight, 0L, 1, target, 0L, weight, 0) AS (node, outflow, inflow, exits)")
+    lanes = F.ceil(F.sum("exits") / _EDGES_PER_LANE).alias("lanes")
+    nodes = materialize(
+        ends.groupBy("node").agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow"), lanes)
     )
-    node_count, weight = nodes.agg(F.count("*"), F.sum("inflow")).first()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    moves = _stored(_walk_moves(edges, nodes, node_count, damping))
-
-    flow = F.expr("score * chance")
-
-    def leaving(scores: DataFrame) -> DataFrame:
-        return scores.join(moves, F.expr("node <=> source"))
-
-    scores = nodes.select("node", (F.col("inflow") / weight).alias("score"))
-    change = 1.0
-    while change >= tolerance:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = leaving(scores).groupBy(F.col("target").alias("node")).agg(F.sum(flow).alias("score"))
-        scores = _stored(scores)
-        balances = scores.union(leaving(scores).select("target", -flow)).groupBy("node").sum("score")
-        change = balances.agg(F.sum(F.abs("sum(score)"))).first()[0]
-
-    landed = scores.where(F.col("node").isNotNull())
-    return nodes.join(landed, "node").withColumn("score", F.col("score") / landed.agg(F.sum("score")).scalar())
+    if nodes.isEmpty():
+        return nodes.drop("lanes").withColumn("score", F.lit(0.0))
+    moves = materialize(
+        lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
+            "source",
+            F.expr("1 + pmod(hash(target), lanes) AS lane"),
+            "target",
+            (damping * F.col("weight") / F.col("outflow")).alias("chance"),
+        )
+    )
+
+    score, steps = F.col("score"), Steps()
+    jumping = F.when(F.col("lanes") > 0, (1 - damping) * score).otherwise(score)
+    scores = nodes.selectExpr("node", "lanes", "0D AS before", "double(inflow) AS score")
+    while True:
+        total, jump, change = scores.agg(F.sum(score), F.avg(jumping), F.sum(F.abs(score - F.col("before")))).first()
+        if change < tolerance * total:
+            return nodes.drop("lanes").join(scores.select("node", (score / total).alias("score")), "node")
+        scores = steps.store(_walk(scores, moves, jump))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from farehouse.analytics.queries import city_flow_rank, driver_adjusted_completion
+from farehouse.operators import graphs
 from farehouse.operators.graphs import connected_components, follow_to_roots, page_rank
 from farehouse.plans.sql import TRIPS
 from tests.compare import assert_rows, rows_of, run_sql
@@ -38,13 +39,14 @@ def test_components_of_a_shuffled_path_a_star_and_a_loop(spark):
     assert_rows(components, [(node, node // 100 * 100) for node in [*path, *range(100, 200), 300]])
 
 
-def test_page_rank_settles_where_a_plain_walk_would_swing(spark):
+def test_page_rank_settles_where_a_plain_walk_would_swing(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_EDGES_PER_LANE", 1)
     edges = [("a", "b", 5), ("b", "a", 1), ("c", "a", 2), ("c", "dead end", 1)]
     ranks = page_rank(frame(spark, "source string, target string, weight bigint", edges))
     assert dict(rows_of(ranks.select("node", "score"))) == pytest.approx(solve_page_rank(edges), abs=1e-10)
 
 
-def test_city_ranks_equal_the_direct_solution(spark, awkward_extract):
+def test_city_ranks_equal_the_direct_solution(large_scale, awkward_extract):
     edges = run_sql(
         awkward_extract,
         f"""WITH {TRIPS} SELECT pickup_city, drop_city, 1 FROM trips
@@ -55,10 +57,10 @@ def test_city_ranks_equal_the_direct_solution(spark, awkward_extract):
         city: [sources.count(city), targets.count(city), pytest.approx(score, abs=1e-10)]
         for city, score in solve_page_rank(edges).items()
     }
-    assert {city: rest for city, *rest in rows_of(city_flow_rank(spark, awkward_extract))} == expected
+    assert {city: rest for city, *rest in rows_of(city_flow_rank(large_scale, awkward_extract))} == expected
 
 
-def test_adjusted_completion_equals_ridge_regression(spark, awkward_extract):
+def test_adjusted_completion_equals_ridge_regression(large_scale, awkward_extract):
     trips = run_sql(
         awkward_extract,
         f"""WITH {TRIPS} SELECT rider_id, driver_id, (trip_status = 'COMPLETED')::INT FROM trips
@@ -73,5 +75,5 @@ def test_adjusted_completion_equals_ridge_regression(spark, awkward_extract):
     for driver, effect in zip(np.unique(drivers), effects):
         own = completed[drivers == driver]
         expected[driver] = pytest.approx([len(own), own.mean(), completed.mean() + effect], abs=1e-8)
-    found = rows_of(driver_adjusted_completion(spark, awkward_extract))
+    found = rows_of(driver_adjusted_completion(large_scale, awkward_extract))
     assert {driver: figures for driver, *figures in found} == expected
