@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -17,6 +17,8 @@ from farehouse.llm.int_map import MISSING, IntMap
 
 _NEVER = np.iinfo(np.int64).max
 _UNMERGED = -1
+# Merging side by side takes a pass over a word per merge, which only pays for words up to this length.
+_SHORT_WORD = 48
 
 
 class MergeTable:
@@ -29,7 +31,7 @@ class MergeTable:
     def __init__(self, merges: np.ndarray, token_count: int):
         self._token_count = token_count
         lefts, rights, merged = merges.astype(np.int64).T
-        self._merged = merged.tolist()
+        self._merged = merged
         self._rank_of = dict(zip(self._key(lefts, rights).tolist(), itertools.count()))
         self._ranks = IntMap(list(self._rank_of), list(self._rank_of.values()))
 
@@ -44,12 +46,16 @@ class MergeTable:
         """The tokens of words given as unmerged symbols, and their bounds."""
         tokens, words = self.propose(symbols, bounds)
         inner = np.flatnonzero(words[1:] == words[:-1])
-        failing = np.unique(words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]])
-
-        repaired = [self.merge_exactly(symbols[bounds[word] : bounds[word + 1]].tolist()) for word in failing]
-        verified = ~np.isin(words, failing)
-        tokens = np.concatenate([tokens[verified], np.fromiter(itertools.chain.from_iterable(repaired), np.int64)])
-        words = np.concatenate([words[verified], np.repeat(failing, list(map(len, repaired)))])
+        lengths, failing = np.diff(bounds), np.zeros(len(bounds) - 1, bool)
+        failing[words[inner[~self.compatible(tokens[inner], tokens[inner + 1])]]] = True
+
+        owners, short = np.repeat(np.arange(len(lengths)), lengths), failing & (lengths <= _SHORT_WORD)
+        parts = [(tokens[~failing[words]], words[~failing[words]])]
+        parts += self._merge_side_by_side(symbols[short[owners]], owners[short[owners]])
+        for word in np.flatnonzero(failing & ~short):
+            merged = self.merge_exactly(symbols[bounds[word] : bounds[word + 1]].tolist())
+            parts.append((merged, np.full(len(merged), word)))
+        tokens, words = map(np.concatenate, zip(*parts))
         order = np.argsort(words, kind="stable")
         return tokens[order], np.searchsorted(words[order], np.arange(len(bounds)))
 
@@ -108,7 +114,7 @@ class MergeTable:
             if ranks[place] != rank:
                 continue
             absorbed = after[place]
-            tokens[place], after[place], before[after[absorbed]] = self._merged[rank], after[absorbed], place
+            tokens[place], after[place], before[after[absorbed]] = self._merged.item(rank), after[absorbed], place
             tokens[absorbed] = ranks[absorbed] = ranks[place] = None
             for left in (before[place], place):
                 if left >= 0 and after[left] < end:
@@ -117,6 +123,20 @@ class MergeTable:
                         heapq.heappush(queue, (ranks[left], left))
         return [token for token in tokens if token is not None]
 
+    def _merge_side_by_side(self, tokens: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like `merge_exactly`, one merge per word at a time. Yields the tokens and words that are finished."""
+        while count := len(tokens):
+            last = np.append(words[1:] != words[:-1], True)
+            ranks = self._ranks.get(self._key(tokens, np.roll(tokens, -1)))
+            turns = np.where(last | (ranks == MISSING), _NEVER, ranks * count + np.arange(count))
+            starts = np.flatnonzero(np.roll(last, 1))
+            first_turns = np.minimum.reduceat(turns, starts)
+            going_on = np.repeat(first_turns != _NEVER, np.diff(starts, append=count))
+            yield tokens[~going_on], words[~going_on]
+            places = first_turns[first_turns != _NEVER] % count
+            tokens[places], going_on[places + 1] = self._merged[ranks[places]], False
+            tokens, words = tokens[going_on], words[going_on]
+
     def _key(self, first, second):
         return first * self._token_count + second
 

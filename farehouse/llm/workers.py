@@ -76,7 +76,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The UTF-8 of each text; null is empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def as_strings(texts: pa.Array) -> list[str]:
