@@ -1,70 +1,98 @@
 """Merge rows by key into a stored table, in one all-or-nothing change. Null keys match each other.
 
-A first pass reads only the key column and finds the stored rows that have a match. Partitions
-without one are left alone. Each of the others is joined with just its own matches, so that an old
-partition with a few corrections is copied without a shuffle. A table that is itself small enough to
-broadcast is quicker to rewrite than to search, and gets no first pass.
+A first pass reads only the key and the leading order columns, and finds the stored rows that lose to an
+incoming one. The partitions that hold such a row are then read in one scan and rewritten without it.
+All others are left alone, so a stale or repeated row rewrites nothing, and the plan is the same however
+many partitions there are.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe
 from farehouse.operators.ranking import greatest_per_key
-from farehouse.operators.sizes import fits_broadcast
-from farehouse.sources.warehouse import Table, TableSpec, Warehouse
+from farehouse.sources.scratch import materialize, scratch_scope
+from farehouse.sources.warehouse import Table
 
-_MATCHES = TableSpec("scratch", "matches", partition_by="stored_in")
+_LEADING_COLUMNS = 2
 
 
-def _find_matches(table: Table, incoming: DataFrame, key: str) -> Table:
-    """A scratch table of the stored keys that come in again, partitioned like the table itself."""
-    # Where ids grow with time, the range lets the scan skip the old files by their statistics.
-    lowest, highest = incoming.agg(F.min(key), F.max(key)).first()
-    in_range = F.col(key).between(lowest, highest) | F.col(key).isNull()
-    stored = table.read().where(in_range).select(key, table.partition_value().alias("stored_in"))
-    matched = join_null_safe(stored, incoming.select(key).distinct(), [key], "left_semi")
-    matches = Warehouse.scratch(stored.sparkSession).table(_MATCHES)
-    matches.append(matched.hint("rebalance", "stored_in"))
-    return matches
+@dataclass(frozen=True)
+class Merge:
+    """A merge that is worked out but not yet applied: `rows` are to take the place of `partitions`.
+
+    Of the `offered` rows, so many have `replaced` a stored one or were `refused`; the others are new.
+    """
+
+    table: Table
+    offered: DataFrame
+    partitions: set[str]
+    rows: DataFrame
+    replaced: int = 0
+    refused: int = 0
+
+    def apply(self, notes: Mapping | None = None) -> None:
+        self.table.replace_partitions(self.partitions, self.rows, notes)
 
 
-def _join_by_partition(table: Table, matches: Table, key: str, how: str) -> DataFrame:
-    pieces = (join_null_safe(table.read([part]), matches.read([part]), [key], how) for part in matches.partitions)
-    return reduce(DataFrame.union, pieces, table.read([]))
+def _contest(table: Table, stored: DataFrame, offered: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key on both sides, where it is `stored_in`, and whether the offered row `wins`; null for a tie."""
+    held = stored.select(key, table.partition_value().alias("stored_in"), F.struct(*order).alias("old"))
+    paired = join_null_safe(held, offered.select(key, F.struct(*order).alias("new")), [key])
+    return paired.select(key, "stored_in", F.expr("if(new = old, NULL, new > old)" if order else "true").alias("wins"))
 
 
-def upsert(table: Table, incoming: DataFrame, key: str, notes: Mapping | None = None) -> None:
-    """Replace matched rows whole, insert new ones and keep the rest. `incoming` is unique by key."""
-    table.create_if_absent(incoming.schema)
-    stored = table.read()
-    if fits_broadcast(stored):
-        touched, unmatched = table.partitions, join_null_safe(stored, incoming.select(key), [key], "left_anti")
-    else:
-        matches = _find_matches(table, incoming, key)
-        touched, unmatched = matches.partitions, _join_by_partition(table, matches, key, "left_anti")
-    table.replace_partitions(touched, unmatched.union(table.aligned(incoming)), notes)
+def _tally(outcomes: DataFrame) -> dict[bool | None, Counter]:
+    """For each value of `wins`, the number of such keys by partition."""
+    tally = {wins: Counter() for wins in (True, False, None)}
+    for wins, partition, count in outcomes.groupBy("wins", "stored_in").count().collect():
+        tally[wins][partition] = count
+    return tally
+
+
+def plan_merge(table: Table, offered: DataFrame, key: str, order: Sequence[str] = ()) -> Merge:
+    """Work out the merge of rows that are unique by key, within a `scratch_scope` that lasts until it is applied.
+
+    An offered row replaces the stored one if it is greater by `order` and then by the remaining columns,
+    null lowest. Without an order it always does.
+    """
+    table.create_if_absent(offered.schema)
+    if not table.partitions:
+        return Merge(table, offered, set(), table.aligned(offered))
+    offered = materialize(table.aligned(offered))
+
+    # Where ids grow with time, the range lets the scan skip the old files by their statistics.
+    lowest, highest = offered.agg(F.min(key), F.max(key)).first()
+    in_range = table.read().where(F.col(key).between(lowest, highest) | F.col(key).isNull())
+    outcomes = materialize(_contest(table, in_range, offered, key, order[:_LEADING_COLUMNS]))
+    tally = _tally(outcomes)
+    if tally[None]:
+        tied = outcomes.where("wins IS NULL").select(key)
+        rivals = (join_null_safe(side, tied, [key], "left_semi") for side in (table.read(tally[None]), offered))
+        whole_order = [column for column in dict.fromkeys([*order, *offered.columns]) if column != key]
+        settled = materialize(_contest(table, *rivals, key, whole_order).fillna({"wins": False}))
+        outcomes = outcomes.where("wins IS NOT NULL").union(settled)
+        tally = _tally(outcomes)
+
+    kept = join_null_safe(table.read(tally[True]), outcomes.where("wins").select(key), [key], "left_anti")
+    accepted = join_null_safe(offered, outcomes.where("NOT wins").select(key), [key], "left_anti")
+    return Merge(table, offered, set(tally[True]), kept.union(accepted), tally[True].total(), tally[False].total())
+
+
+def upsert(table: Table, offered: DataFrame, key: str, notes: Mapping | None = None, order: Sequence[str] = ()) -> None:
+    """Replace matched rows whole, insert new ones and keep the rest, as `plan_merge` describes."""
+    with scratch_scope(offered.sparkSession):
+        plan_merge(table, offered, key, order).apply(notes)
 
 
 def merge_greatest(
     table: Table, incoming: DataFrame, key: str, order: Sequence[str], notes: Mapping | None = None
 ) -> None:
     """Keep, of the stored and all incoming rows of each key, the one that is greatest by `order`."""
-
-    def winners(rivals: DataFrame) -> DataFrame:
-        return greatest_per_key(rivals.union(table.aligned(incoming)), [key], order)
-
-    table.create_if_absent(incoming.schema)
-    stored = table.read()
-    if fits_broadcast(stored):
-        touched, rows = table.partitions, winners(stored)
-    else:
-        matches = _find_matches(table, incoming, key)
-        matched, unmatched = (_join_by_partition(table, matches, key, how) for how in ("left_semi", "left_anti"))
-        touched, rows = matches.partitions, unmatched.unionByName(winners(matched))
-    table.replace_partitions(touched, rows, notes)
+    upsert(table, greatest_per_key(incoming, [key], order), key, notes, order)

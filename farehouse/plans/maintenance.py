@@ -8,79 +8,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe, lookup
+from farehouse.operators.merge import plan_merge
 from farehouse.plans.bronze import remove_day
-from farehouse.plans.cleaning import latest_versions
-from farehouse.plans.silver import merge_trip_versions, trip_versions, upsert_trips
+from farehouse.plans.cleaning import VERSION_ORDER, clean_versions
+from farehouse.plans.silver import offered_trips, upsert_trips
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
 from farehouse.session import run_concurrently
-from farehouse.sources.scratch import materialize
-from farehouse.sources.warehouse import TableSpec, Warehouse
+from farehouse.sources.scratch import materialize, scratch_scope
+from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
 MERGE_LOG = TableSpec("silver", "trips_merge_log", partition_by="file_day")
 OVERRIDE_LOG = TableSpec("silver", "trips_override_log")
 REPAIR_LOG = TableSpec("silver", "trips_repair_log", partition_by="withdrawn_day")
 
-_MERGED_DAYS = "merged_days"
+_MERGED_DAYS = "merge_counts"
+_LOGGED = ("rows_read", "inserted_trips", "replaced_trips", "stale_trips", "table_rows")
 
 
-def _update_times(raw: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    """Per trip: its incoming `versions`, their latest update time `new`, and the stored time `old`.
+def delivered_rows(raw: DataFrame) -> dict[int, int]:
+    """The number of rows of each daily delivery, in the order of the days."""
+    return dict(sorted(raw.groupBy("file_day").count().collect()))
 
-    The times are structs, which tell a missing trip from a missing time and compare with null lowest.
-    """
-    incoming = trip_versions(raw).groupBy("trip_id").agg(
-        F.count("*").alias("versions"), F.struct(F.max("last_updated").alias("last_updated")).alias("new")
-    )
-    return join_null_safe(incoming, stored.select("trip_id", F.struct("last_updated").alias("old")), ["trip_id"], how)
-
-
-def _merge_log_row(raw: DataFrame, day: int, stored_before: DataFrame) -> DataFrame:
-    return _update_times(raw.where(F.col("file_day") == day), stored_before, "full").selectExpr(
-        f"{day} AS file_day",
-        "coalesce(sum(versions), 0) AS rows_read",
-        "count_if(old IS NULL) AS inserted_trips",
-        "count_if(new >= old) AS replaced_trips",
-        "count_if(new < old) AS stale_trips",
-        "count(*) AS table_rows",
-    )
 
-
-def delivered_days(raw: DataFrame) -> list[int]:
-    return sorted(row.file_day for row in raw.select("file_day").distinct().collect())
+def _merge_day(trips: Table, raw: DataFrame, day: int, rows_read: int, table_rows: int) -> int:
+    """Merge one delivery, with its counts in the same commit, and return the table's new number of rows."""
+    delivery = raw.where(F.col("file_day") == day)
+    with scratch_scope(raw.sparkSession):
+        merge = plan_merge(trips, offered_trips(delivery), "trip_id", VERSION_ORDER)
+        inserted = merge.offered.count() - merge.replaced - merge.refused
+        counts = [rows_read, inserted, merge.replaced, merge.refused, table_rows + inserted]
+        merge.apply({_MERGED_DAYS: {**trips.notes.get(_MERGED_DAYS, {}), str(day): counts}})
+    return table_rows + inserted
 
 
 def merge_day_by_day(warehouse: Warehouse, raw: DataFrame, days: list[int] | None = None) -> DataFrame:
     """Merge the given daily deliveries (by default all) one at a time, in order; returns the log.
 
-    The log has a row per day with the trips inserted, replaced and refused as stale. Each merge
-    notes its day and the version it started from in the same commit as its rows. So a restart skips
-    the merged days, and can still log those that a stop left unlogged.
+    The log has a row per day with the trips inserted, replaced and refused as stale. Each merge notes
+    these counts in the same commit as its rows. So a restart skips the merged days, and can still log
+    those that a stop left unlogged.
     """
-    trips, log = warehouse.table(CLEAN_TRIPS), warehouse.table(MERGE_LOG)
-    trips.create_if_absent(trip_versions(raw).schema)
-    log.create_if_absent(_merge_log_row(raw, 0, trips.read()).schema)
-    days = delivered_days(raw) if days is None else sorted(days)
 
-    started_from = dict(trips.notes.get(_MERGED_DAYS, {}))
-    for day in days:
-        if str(day) not in started_from:
-            started_from = {**started_from, str(day): trips.version}
-            merge_trip_versions(trips, raw.where(F.col("file_day") == day), notes={_MERGED_DAYS: started_from})
+    def log_row(day: int, counts: list[int]) -> DataFrame:
+        figures = (f"{count}L AS {name}" for name, count in zip(_LOGGED, counts))
+        return warehouse.spark.sql(f"SELECT {day} AS file_day, {', '.join(figures)}")
 
-    def write_log(day: int) -> None:
-        log.append(_merge_log_row(raw, day, trips.read_version(started_from[str(day)])))
+    trips, log, sizes = warehouse.table(CLEAN_TRIPS), warehouse.table(MERGE_LOG), delivered_rows(raw)
+    trips.create_if_absent(offered_trips(raw).schema)
+    log.create_if_absent(log_row(0, [0] * len(_LOGGED)).schema)
+    table_rows = trips.read().count()
+    for day in sorted(sizes if days is None else days):
+        if str(day) not in trips.notes.get(_MERGED_DAYS, {}):
+            table_rows = _merge_day(trips, raw, day, sizes.get(day, 0), table_rows)
 
-    run_concurrently(warehouse.spark, [partial(write_log, day) for day in days if not log.holds(day)])
+    unlogged = [(int(day), counts) for day, counts in trips.notes.get(_MERGED_DAYS, {}).items() if not log.holds(day)]
+    run_concurrently(warehouse.spark, [partial(log.append, log_row(*entry)) for entry in unlogged])
     return log.read()
 
 
+def _update_times(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per incoming trip: its latest update time `new`, and the stored time `old`.
+
+    The times are structs, which tell a missing trip from a missing time and compare with null lowest.
+    """
+    incoming = clean_versions(raw).groupBy("trip_id").agg(F.max("last_updated").alias("last_updated"))
+    new, old = (side.select("trip_id", F.struct("last_updated")) for side in (incoming, stored))
+    return join_null_safe(new.toDF("trip_id", "new"), old.toDF("trip_id", "old"), ["trip_id"], "left")
+
+
 def override_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Merge an authoritative batch: its trips replace the stored ones even if they are older.
 
     Returns the log of this batch: per trip its `merge_action`, and whether it `went_back` in time.
     """
     trips = warehouse.table(CLEAN_TRIPS)
-    actions = _update_times(raw, trips.read(), "left").selectExpr(
+    actions = _update_times(raw, trips.read()).selectExpr(
         "trip_id",
         "if(old IS NULL, 'inserted', 'replaced') AS merge_action",
         "coalesce(new < old, false) AS went_back",
@@ -104,7 +106,7 @@ def withdraw_day(warehouse: Warehouse, file_day: int) -> DataFrame:
     trip = F.struct("trip_id").alias("trip")
     remaining = warehouse.read(RAW_TRIPS).select("*", trip)
     fallbacks = lookup(remaining, affected.select(trip, F.lit(True).alias("affected")), ["trip"])
-    restored = materialize(latest_versions(trip_versions(fallbacks.where("affected").drop("trip", "affected"))))
+    restored = materialize(offered_trips(fallbacks.where("affected").drop("trip", "affected")))
 
     repairs = join_null_safe(affected, restored, ["trip_id"], "left").select(
         "trip_id",

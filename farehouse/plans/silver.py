@@ -8,17 +8,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.merge import merge_greatest, upsert
-from farehouse.plans.cleaning import VERSION_ORDER, clean_versions, current_people, latest_versions
+from farehouse.operators.merge import upsert
+from farehouse.plans.cleaning import VERSION_ORDER, current_people, current_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_PEOPLE, RAW_TRIPS
 from farehouse.schemas import ROLES, Role
 from farehouse.session import run_concurrently
 from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
 
-def trip_versions(raw: DataFrame) -> DataFrame:
-    """Rows of the raw table, cleaned, with the columns of the clean one."""
-    return clean_versions(raw.drop("line_no"))
+def offered_trips(raw: DataFrame) -> DataFrame:
+    """Each trip's greatest version among rows of the raw table, with the columns of the clean one."""
+    return current_trips(raw).drop("line_no")
 
 
 def store_people(warehouse: Warehouse, role: Role, raw: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def store_people(warehouse: Warehouse, role: Role, raw: DataFrame) -> DataFrame:
 
 def upsert_trips(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
     """Make each trip's latest version in `raw` its stored row, whatever was stored before."""
-    upsert(trips, latest_versions(trip_versions(raw)), "trip_id", notes)
+    upsert(trips, offered_trips(raw), "trip_id", notes)
 
 
 def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = None) -> None:
@@ -36,17 +36,20 @@ def merge_trip_versions(trips: Table, raw: DataFrame, notes: Mapping | None = No
 
     The outcome is the same however the versions are batched, ordered or repeated.
     """
-    merge_greatest(trips, trip_versions(raw), "trip_id", VERSION_ORDER, notes)
+    upsert(trips, offered_trips(raw), "trip_id", notes, VERSION_ORDER)
 
 
 def refresh_trips(warehouse: Warehouse, whole_history: bool = False) -> None:
     """Merge the raw trips that arrived since the last refresh.
 
-    After a change to the cleaning rules, `whole_history` derives every trip anew instead.
+    Columns that the raw table has gained are added. After a change to the cleaning rules,
+    `whole_history` derives every trip anew instead.
     """
     raw, trips = warehouse.table(RAW_TRIPS), warehouse.table(CLEAN_TRIPS)
     merged_version = trips.notes.get("raw_version", 0)
     notes = {"raw_version": raw.version}
+    if raw.exists:
+        trips.add_columns(raw.read([]).drop("line_no").schema)
     if whole_history:
         upsert_trips(trips, raw.read(), notes)
     elif merged_version < raw.version:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bisect
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,11 +26,21 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, sorted; none if the folder does not exist."""
-        return [status.getPath().getName() for status in self._matching(pattern)]
+        return [status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        found = self._matching(pattern)
-        return found[-1].getPath().getName() if len(found) else None
+    def last_number(self, name_format: str) -> int:
+        """The last of the entries that are numbered from 1 without gaps, or 0.
+
+        It takes about 2 log n probes, where a listing would grow with the entries.
+        """
+
+        def is_absent(number: int) -> bool:
+            return not self.contains(name_format.format(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
@@ -69,9 +80,6 @@ class Folder:
     def _entry(self, name: str):
         return self._new_path(self.path_of(name))
 
-    def _matching(self, pattern: str):
-        return self._fs.globStatus(self._entry(pattern)) or []
-
 
 class TemporaryFolder(Folder):
     """A folder that this object makes under a new random name: the only kind that the library removes."""

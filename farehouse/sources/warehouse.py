@@ -17,7 +17,6 @@ import json
 import logging
 import threading
 import uuid
-from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -32,6 +31,7 @@ from farehouse.sources.scratch import scratch_path
 
 LAYERS = ("bronze", "silver", "gold")
 NULL_PARTITION = "null"
+_VERSION_FILE = "{:010d}.json"
 
 _log = logging.getLogger(__name__)
 
@@ -62,8 +62,7 @@ class Table:
         self._warehouse = warehouse
         self._folder = warehouse.root / f"{spec.layer}/{spec.name}"
         self._commit_lock = threading.Lock()
-        newest = self._folder.last_name("versions/*.json")
-        self.version = int(newest.removesuffix(".json")) if newest else 0
+        self.version = self._folder.last_number(f"versions/{_VERSION_FILE}")
         self._state = self._state_at(self.version)
         # A table keeps the partitioning it was created with, so its name is enough to open it.
         self.spec = replace(spec, partition_by=self._state["partition_by"]) if self.exists else spec
@@ -95,10 +94,6 @@ class Table:
         wanted = self.partitions if partitions is None else set(map(str, partitions))
         return self._scan(folder for folder in self._state["folders"] if _partition_of(folder) in wanted)
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows as they stood at an earlier version."""
-        return self._scan(self._state_at(version)["folders"])
-
     def changes_since(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The rows written and the rows dropped after a version. A row merely rewritten is in both."""
         then, now = set(self._state_at(version)["folders"]), set(self._state["folders"])
@@ -108,9 +103,9 @@ class Table:
         changed_folders = set(self._state_at(version)["folders"]) ^ set(self._state["folders"])
         return set(map(_partition_of, changed_folders))
 
-    def aligned(self, rows: DataFrame) -> DataFrame:
-        """Rows with the table's columns in its order, null where they lack one. Unknown ones are refused."""
-        schema = self._schema()
+    def aligned(self, rows: DataFrame, also: Iterable[str] = ()) -> DataFrame:
+        """Rows with the table's columns in its order, null where they lack one, and `also` these, but no others."""
+        schema = StructType([*self._schema(), *(rows.schema[column] for column in also)])
         if unknown := [column for column in rows.columns if column not in schema.names]:
             raise ValueError(f"{self.spec.name} has no column {', '.join(unknown)}")
         absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
@@ -130,7 +125,7 @@ class Table:
 
     def replace_partitions(self, partitions: Iterable, rows: DataFrame, notes: Mapping | None = None) -> None:
         """In one change, drop the given partitions and add rows, which may belong in any partition."""
-        self.commit(rows.schema, self._write(rows), partitions, notes or {})
+        self.commit(rows.schema, self.stage(rows), partitions, notes or {})
 
     def drop_partition(self, partition: object) -> None:
         if self.holds(partition):
@@ -139,22 +134,27 @@ class Table:
     def set_notes(self, notes: Mapping) -> None:
         self.commit(self._schema(), added=[], dropped=[], notes=notes)
 
-    def compact(self) -> set[str]:
-        """Rewrite the partitions that several appends built up into files of even size; return them."""
-        writes = Counter(map(_partition_of, self._state["folders"]))
-        scattered = {partition for partition, count in writes.items() if count > 1}
-        if scattered:
-            rows = self.read(scattered).withColumn("part", self.partition_value())
-            balanced = rows.hint("rebalance", "part") if self.spec.partition_by else rows.hint("rebalance")
-            self.replace_partitions(scattered, balanced.drop("part"))
-        return scattered
+    def add_columns(self, schema: StructType) -> None:
+        """Give the table those of the columns that it lacks. The stored rows read as null in them."""
+        if self.exists and (new := [field for field in schema if field.name not in self._schema().names]):
+            self.commit(StructType([*self._schema(), *new]), added=[], dropped=[], notes={"widened": True})
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, which are not part of the table until `commit` adds them."""
+        write_id = uuid.uuid4().hex
+        path = self._folder.path_of(f"data/{write_id}")
+        if self.spec.partition_by is None:
+            rows.write.parquet(path)
+            return [write_id]
+        rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
+        return [f"{write_id}/{name}" for name in self._folder.names(f"data/{write_id}/part=*")]
 
     def commit(self, schema: StructType, added: list[str], dropped: Iterable, notes: Mapping) -> None:
         """Publish the next version: without the dropped partitions, with the added folders."""
         dropped = set(map(str, dropped))
         with self._commit_lock:
             kept = [folder for folder in self._state["folders"] if _partition_of(folder) not in dropped]
-            if kept and schema.simpleString() != self._schema().simpleString():
+            if kept and schema[: len(self._schema())].simpleString() != self._schema().simpleString():
                 raise ValueError(f"{self.spec.name} cannot take rows of {schema.simpleString()}")
             state = {
                 "schema": schema.jsonValue(),
@@ -162,7 +162,7 @@ class Table:
                 "folders": kept + added,
                 "notes": {**self.notes, **notes},
             }
-            (self._folder / "versions").create_text(f"{self.version + 1:010d}.json", json.dumps(state))
+            (self._folder / "versions").create_text(_VERSION_FILE.format(self.version + 1), json.dumps(state))
             self.version, self._state = self.version + 1, state
             _log.info("%s.%s is at version %d", self.spec.layer, self.spec.name, self.version)
             self.register()
@@ -174,7 +174,8 @@ class Table:
         namespace = self._warehouse.create_namespace(self.spec.layer)
         if folders := self._state["folders"]:
             pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-            query = f"SELECT * FROM parquet.`{self._folder.path}/data/{pattern}`"
+            options = " WITH (mergeSchema = true)" if self.notes.get("widened") else ""
+            query = f"SELECT * FROM parquet.`{self._folder.path}/data/{pattern}`{options}"
         else:
             query = self._no_rows_sql()
         self._warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{self.spec.name}` AS {query}")
@@ -188,7 +189,7 @@ class Table:
     def _state_at(self, version: int) -> dict:
         if version == 0:
             return {"folders": [], "notes": {}}
-        return json.loads(self._folder.read_text(f"versions/{version:010d}.json"))
+        return json.loads(self._folder.read_text(f"versions/{_VERSION_FILE.format(version)}"))
 
     def _schema(self) -> StructType:
         if not self.exists:
@@ -203,15 +204,6 @@ class Table:
         spark, paths = self._warehouse.spark, [self._folder.path_of(f"data/{folder}") for folder in folders]
         return spark.read.schema(self._schema()).parquet(*paths) if paths else spark.sql(self._no_rows_sql())
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        write_id = uuid.uuid4().hex
-        path = self._folder.path_of(f"data/{write_id}")
-        if self.spec.partition_by is None:
-            rows.write.parquet(path)
-            return [write_id]
-        rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
-        return [f"{write_id}/{name}" for name in self._folder.names(f"data/{write_id}/part=*")]
-
 
 class Warehouse:
     """The bronze, silver and gold tables under one root folder.

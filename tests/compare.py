@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
-
-TABLES = ("trip_feed", "trip_csv_lines", "rider_export", "rider_export_next", "driver_export", "driver_export_next")
+from pyspark.sql import DataFrame, DataFrameWriter
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 def open_extract(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
@@ -38,6 +40,19 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the plan of everything that is stored meanwhile. A stored result's own plan is only a scan."""
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        inspect(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        yield
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     """Doubles are looked at last, so that noise in their last bits does not change the order."""
 

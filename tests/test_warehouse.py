@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from unittest.mock import Mock
+from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 
 from farehouse.operators.merge import merge_greatest, upsert
-from farehouse.sources.scratch import materialize, scratch_path
+from farehouse.sources.files import Folder
+from farehouse.sources.scratch import Steps, application_path, materialize, scratch_path, scratch_scope
 from farehouse.sources.warehouse import TableSpec, Warehouse
-from tests.compare import assert_rows
+from tests.compare import assert_rows, watching_writes
 from tests.faults import stopped_at
 from tests.made_up import frame
 
@@ -34,7 +36,6 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, warehouse):
     table = warehouse.table(SPEC)
     assert_rows(table.overwrite(earlier.selectExpr("id", "day", "score + 1 AS score")), [(1, 1, 11)])
     assert_rows(earlier, [(1, 1, 10)])
-    assert_rows(table.read_version(1), [(1, 1, 10)])
 
 
 def test_the_second_of_two_rival_writers_fails(spark, warehouse):
@@ -67,15 +68,13 @@ def test_changes_name_the_written_and_the_dropped_rows(spark, warehouse):
     assert table.partitions == {"1", "-3"}
 
 
-def test_compaction_rewrites_only_partitions_of_several_appends(spark, warehouse):
-    rows = [(1, 1, 10), (2, 1, 20), (3, 1, 30), (4, 2, 40)]
-    for row in rows:
-        warehouse.table(SPEC).append(scores(spark, row))
-    [table] = warehouse.stored_tables()
-    settled = table.read([2]).inputFiles()
-    assert table.compact() == {"1"} and table.compact() == set()
-    assert len(table.read([1]).inputFiles()) == 1 and table.read([2]).inputFiles() == settled
-    assert_rows(table.read(), rows)
+@pytest.mark.parametrize("versions", [0, 1, 2, 3, 511, 512, 1000])
+def test_the_newest_version_is_found_with_few_probes(spark, tmp_path, versions):
+    for number in range(1, versions + 1):
+        (tmp_path / f"{number}.json").touch()
+    with patch.object(Folder, "contains", autospec=True, side_effect=Folder.contains) as probe:
+        assert Folder(spark, str(tmp_path)).last_number("{}.json") == versions
+    assert probe.call_count <= 21
 
 
 def test_sql_users_see_the_current_rows(spark, tmp_path):
@@ -87,6 +86,11 @@ def test_sql_users_see_the_current_rows(spark, tmp_path):
     table.replace_partitions([2], scores(spark, (3, 2, 30)))
     assert_rows(spark.table("views_silver.scores"), [(1, 1, 10), (3, 2, 30)])
 
+    noted = frame(spark, "id int, note string", [(4, "new")])
+    table.add_columns(noted.schema)
+    table.append(noted)
+    assert_rows(spark.table("views_silver.scores"), [(1, 1, 10, None), (3, 2, 30, None), (4, None, None, "new")])
+
 
 def test_upsert_replaces_inserts_and_keeps(either_scale):
     table = Warehouse.scratch(either_scale).table(SPEC)
@@ -120,6 +124,56 @@ def test_a_merge_leaves_partitions_without_a_match_alone(large_scale):
     assert table.read([1]).inputFiles() == settled and table.partitions == {"1", "4"}
 
 
+def test_stale_and_repeated_rows_rewrite_nothing(spark, warehouse):
+    table = warehouse.table(SPEC)
+    table.append(scores(spark, (1, 1, 10), (2, 2, 20)))
+    merge_greatest(table, scores(spark, (1, 3, 9), (2, 2, 20)), "id", ["score"])
+    assert table.partitions_changed_since(1) == set()
+
+
+def test_a_tie_in_the_order_is_settled_by_the_whole_row(spark, warehouse):
+    table = warehouse.table(SPEC)
+    table.append(scores(spark, (1, 2, 10), (2, 4, 10), (None, 4, None)))
+    merge_greatest(table, scores(spark, (1, 3, 10), (2, 3, 10), (None, None, None)), "id", ["score"])
+    assert_rows(table.read(), [(1, 3, 10), (2, 4, 10), (None, 4, None)])
+    assert table.partitions_changed_since(1) == {"2", "3"}
+
+
+def test_the_plans_of_a_merge_do_not_grow_with_the_touched_partitions(spark):
+    def joins_and_scans(days: int) -> list[tuple[int, int]]:
+        table, plans = Warehouse.scratch(spark).table(SPEC), []
+        table.append(scores(spark, *((key, key % days, 0) for key in range(2 * days))).repartition(4, "day"))
+        with watching_writes(plans.append):
+            merge_greatest(table, scores(spark, *((key, days, 1) for key in range(days))), "id", ["score"])
+        assert_rows(table.read().groupBy("score").count(), [(0, days), (1, days)])
+        return [(plan.count("Join "), plan.count("FileScan")) for plan in plans]
+
+    assert joins_and_scans(8) == joins_and_scans(180)
+
+
+def scratch_files(spark) -> set[Path]:
+    return set(Path(application_path(spark).removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_a_scope_frees_its_scratch_even_if_the_job_fails(spark, warehouse):
+    outside = materialize(spark.range(3))
+    before = scratch_files(spark)
+    with pytest.raises(KeyError), scratch_scope(spark):
+        materialize(outside)
+        raise KeyError
+    for score in (1, 2):
+        upsert(warehouse.table(SPEC), scores(spark, (1, 1, score)), "id")
+    assert scratch_files(spark) == before and outside.count() == 3
+
+
+def test_an_iteration_keeps_only_its_latest_step(spark):
+    before, steps, rows = scratch_files(spark), Steps(), spark.range(1, numPartitions=1)
+    for _ in range(3):
+        rows = steps.store(rows.selectExpr("id + 1 AS id"))
+    assert_rows(rows, [(3,)])
+    assert len(scratch_files(spark) - before) == 1
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
