@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farehouse.operators.joins import lookup
-from farehouse.plans.tables import RAW_PEOPLE, RAW_TRIPS, REJECTED_LINES
+from farehouse.plans.evolution import further_columns
+from farehouse.plans.ledger import new_names, note_withdrawal, of_new_files
+from farehouse.plans.tables import RAW_PEOPLE, RAW_TRIPS, REJECTED_LINES, REJECTED_PEOPLE
 from farehouse.schemas import ROLES, TRIP_COLUMNS, TRIP_FEED, TRIP_FILE, Role
 from farehouse.session import run_concurrently
-from farehouse.sources.deliveries import read_delivery, trip_deliveries, trip_file_name
+from farehouse.sources.deliveries import FAULT, read_delivery, trip_deliveries, trip_file_name
 from farehouse.sources.extract import read_export, read_feed
 from farehouse.sources.files import Folder
-from farehouse.sources.scratch import materialize
-from farehouse.sources.trip_lines import parse_trip_lines
-from farehouse.sources.warehouse import Table, Warehouse
+from farehouse.sources.scratch import materialize, scratch_scope
+from farehouse.sources.trip_lines import headers, parse_trip_lines
+from farehouse.sources.warehouse import Table, TableSpec, Warehouse
+
+_AUDIT_COLUMNS = ("load_date", "file_name", "file_day", "line_no")
+_REJECTED_COLUMNS = (*TRIP_COLUMNS, *_AUDIT_COLUMNS, "problem", "line_text")
+
+_log = logging.getLogger(__name__)
 
 
 def stamp_export(export: DataFrame, role: Role, load_date: dt.date) -> DataFrame:
@@ -35,9 +43,30 @@ def stamp_feed(feed: DataFrame, load_date: dt.date | Column) -> DataFrame:
     return feed.withColumns(audit).select(*(column for column in feed.columns if column not in audit), *audit)
 
 
+def _store_checked(table: Table, rows: DataFrame, dropped: Iterable, quarantine: Callable[[DataFrame], object]) -> None:
+    """Store the sound rows of a delivery, but first hand any others, with their problem and text, to `quarantine`.
+
+    Faults are counted while the rows are written, so only a faulty delivery is read twice.
+    """
+    faults = Observation()
+    sound = rows.observe(faults, F.count(FAULT).alias("rows")).where(F.isnull(FAULT)).drop(FAULT)
+    staged = table.stage(sound)
+    if faults.get["rows"]:
+        _log.warning("%d rows for %s go to the quarantine", faults.get["rows"], table.spec.name)
+        quarantine(rows.where(F.isnotnull(FAULT)).select("*", f"{FAULT}.*").drop(FAULT))
+    table.commit(sound.schema, staged, dropped, {})
+
+
 def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date: dt.date) -> DataFrame:
-    """An export lists everyone, so it replaces the one before."""
-    return warehouse.table(RAW_PEOPLE[role]).overwrite(stamp_export(export, role, load_date))
+    """An export lists everyone, so it replaces the one before, and its faulty rows replace the quarantined ones."""
+    table, rejected = warehouse.table(RAW_PEOPLE[role]), warehouse.table(REJECTED_PEOPLE[role])
+    rows = stamp_export(export, role, load_date)
+    for partition in rejected.partitions:
+        rejected.drop_partition(partition)
+    if FAULT not in export.columns:
+        return table.overwrite(rows)
+    _store_checked(table, rows, table.partitions, rejected.overwrite)
+    return table.read()
 
 
 def load_export(
@@ -48,24 +77,34 @@ def load_export(
 
 
 def load_trip_files(warehouse: Warehouse, inbox: str, load_date: dt.date, multiline: bool = True) -> list[str]:
-    """Append the daily files that are not loaded yet, each wholly or not at all; return their names.
+    """Append the daily files whose names are neither loaded nor withdrawn, each wholly or not at all.
 
-    There is one delivery per day, so a file counts as loaded if the table holds its day. The first
-    load decides which further columns the table has; a later file with yet another one is refused.
+    Rows with a wrong number of fields or an id that is no integer are quarantined with their text. The
+    first load decides which further columns the table has; a later file with yet another one is refused.
+    Returns the names of the files that were read.
     """
-    spark, table = warehouse.spark, warehouse.table(RAW_TRIPS)
+    spark, table, rejected = warehouse.spark, warehouse.table(RAW_TRIPS), warehouse.table(REJECTED_LINES)
     days = trip_deliveries(Folder(spark, inbox))
-    pending = [name for name, day in days.items() if not table.holds(day)]
+    pending = new_names(warehouse, RAW_TRIPS, list(days))
+    not_quarantined = new_names(warehouse, REJECTED_LINES, pending)
 
     def read(name: str) -> DataFrame:
         rows = read_delivery(spark, f"{inbox}/{name}", TRIP_FILE, multiline)
         return stamp_feed(rows.withColumn("file_day", F.lit(days[name])), load_date)
 
+    def quarantine(name: str, faulty: DataFrame) -> None:
+        if name in not_quarantined:
+            rejected.append(faulty.select(*_REJECTED_COLUMNS))
+
+    def store(name: str, rows: DataFrame) -> None:
+        _store_checked(table, table.aligned(rows, also=[FAULT]), [], partial(quarantine, name))
+
     files = run_concurrently(spark, [partial(read, name) for name in pending])
     if not table.exists:
         no_rows = stamp_feed(spark.createDataFrame([], TRIP_FEED), load_date)
-        table.create_if_absent(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), files, no_rows).schema)
-    run_concurrently(spark, [partial(table.append, rows) for rows in files])
+        all_columns = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), files, no_rows)
+        table.create_if_absent(all_columns.drop(FAULT).schema)
+    run_concurrently(spark, [partial(store, name, rows) for name, rows in zip(pending, files)])
     return pending
 
 
@@ -77,11 +116,8 @@ def run_bronze(warehouse: Warehouse, inbox: str, load_date: dt.date, multiline:
     run_concurrently(warehouse.spark, loads)
 
 
-def _append_new_files(table: Table, rows: DataFrame) -> None:
-    if table.exists:
-        loaded = materialize(table.read().select("file_name").distinct()).withColumn("loaded", F.lit(True))
-        rows = lookup(rows, loaded, ["file_name"]).where("loaded IS NULL").drop("loaded")
-    table.append(rows)
+def _append_new_files(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
+    warehouse.table(spec).append(of_new_files(warehouse, spec, rows))
 
 
 def import_extract(warehouse: Warehouse, data_dir: str, load_date: dt.date) -> None:
@@ -89,30 +125,36 @@ def import_extract(warehouse: Warehouse, data_dir: str, load_date: dt.date) -> N
     spark = warehouse.spark
     feed = stamp_feed(read_feed(spark, data_dir), load_date)
     loads = [partial(store_export, warehouse, role, read_export(spark, data_dir, role), load_date) for role in ROLES]
-    run_concurrently(spark, [*loads, partial(_append_new_files, warehouse.table(RAW_TRIPS), feed)])
+    run_concurrently(spark, [*loads, partial(_append_new_files, warehouse, RAW_TRIPS, feed)])
 
 
 def load_trip_lines(
-    warehouse: Warehouse, lines: DataFrame, load_date: dt.date, file_day: int | None = None
+    warehouse: Warehouse, lines: DataFrame, load_date: dt.date, file_day: int, widen: bool = False
 ) -> None:
     """Append the accepted lines to the raw trips and the others to the quarantine, each file once.
 
-    All the files count as one daily delivery, by default the one after the last that is stored.
+    All the files count as the delivery of `file_day`. Columns that nobody declared are dropped, unless
+    `widen` adds them to the raw table as text.
     """
-    trips = warehouse.table(RAW_TRIPS)
-    if file_day is None:
-        file_day = max(map(int, trips.partitions), default=0) + 1
-    parsed = parse_trip_lines(lines).withColumns({"load_date": F.lit(load_date), "file_day": F.lit(file_day)})
-    accepted = parsed.where("problem IS NULL").select(*TRIP_COLUMNS, "load_date", "file_name", "file_day", "line_no")
-    # The quarantine goes first: until the trips are stored, a restart arrives at the same day number.
-    _append_new_files(warehouse.table(REJECTED_LINES), parsed.where("problem IS NOT NULL"))
-    _append_new_files(trips, accepted)
+    with scratch_scope(warehouse.spark):
+        lines = of_new_files(warehouse, RAW_TRIPS, lines)
+        further = further_columns(headers(lines)) if widen else {}
+        kept_text = F.when(F.isnotnull("problem"), F.col("line_text"))
+        parsed = materialize(parse_trip_lines(lines, further).withColumn("line_text", kept_text))
+        stamped = parsed.withColumns({"load_date": F.lit(load_date), "file_day": F.lit(file_day)})
+        accepted = stamped.where("problem IS NULL").select(*TRIP_COLUMNS, *_AUDIT_COLUMNS, *further.values())
+        warehouse.table(RAW_TRIPS).add_columns(accepted.schema)
+        # The quarantine goes first: once its trips are stored, a file is not parsed again.
+        _append_new_files(warehouse, REJECTED_LINES, stamped.where("problem IS NOT NULL").select(*_REJECTED_COLUMNS))
+        warehouse.table(RAW_TRIPS).append(accepted)
 
 
 def remove_day(warehouse: Warehouse, file_day: int) -> None:
-    """Take a daily delivery out of the raw layer, so that a corrected one can be loaded."""
+    """Take a daily delivery out of the raw layer. Its files are not loaded again until `ledger.readmit_day`."""
     for spec in (REJECTED_LINES, RAW_TRIPS):
-        warehouse.table(spec).drop_partition(file_day)
+        if (table := warehouse.table(spec)).holds(file_day):
+            note_withdrawal(warehouse, spec, file_day)
+            table.drop_partition(file_day)
 
 
 def summarise_bronze(warehouse: Warehouse) -> DataFrame:

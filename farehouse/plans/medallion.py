@@ -39,13 +39,19 @@ def run_all(warehouse: Warehouse, inbox: str, load_date: dt.date, multiline: boo
 
 
 def run_next_day(
-    warehouse: Warehouse, exports: Mapping[Role, DataFrame], trip_lines: DataFrame, load_date: dt.date
+    warehouse: Warehouse,
+    exports: Mapping[Role, DataFrame],
+    trip_lines: DataFrame,
+    load_date: dt.date,
+    file_day: int,
+    widen: bool = False,
 ) -> DataFrame:
-    """Take in fresh exports and one more day of unvalidated trip files; returns the new wide table.
+    """Take in fresh exports and the unvalidated trip files of `file_day`; returns the new wide table.
 
     Only the new lines are cleaned and merged. Running the same day again changes nothing.
     """
     loads = [partial(store_export, warehouse, role, export, load_date) for role, export in exports.items()]
-    run_concurrently(warehouse.spark, [*loads, partial(load_trip_lines, warehouse, trip_lines, load_date)])
+    loads.append(partial(load_trip_lines, warehouse, trip_lines, load_date, file_day, widen))
+    run_concurrently(warehouse.spark, loads)
     run_silver(warehouse)
     return store_enriched_trips(warehouse)

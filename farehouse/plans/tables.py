@@ -10,6 +10,7 @@ from farehouse.schemas import ROLES
 from farehouse.sources.warehouse import TableSpec
 
 RAW_PEOPLE = {role: TableSpec("bronze", f"{role.name}s_raw") for role in ROLES}
+REJECTED_PEOPLE = {role: TableSpec("bronze", f"{role.name}s_quarantine") for role in ROLES}
 RAW_TRIPS = TableSpec("bronze", "trips_raw", partition_by="file_day")
 REJECTED_LINES = TableSpec("bronze", "trip_lines_quarantine", partition_by="file_day")
 

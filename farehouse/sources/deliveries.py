@@ -3,23 +3,25 @@
 A delivery is one file, or a folder of that name holding part files with a header each. Quoted
 values may span lines, which means that Spark cannot split a file, so large deliveries should come
 in parts. If they cannot, and no value holds a line break, read them with `multiline=False`.
-
-Spark's reader makes one change that cannot be turned off: in a file whose lines end in CR LF, that
-pair is read as LF inside quoted values too.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from farehouse.functions.parsing import empty_to_null, read_id
 from farehouse.sources.files import Folder
 
 TRIP_FILE_GLOB = "trips_day_*.csv"
 TRIP_FILE_PATTERN = r"trips_day_(-?\d+)\.csv"
+# The column in which `read_delivery` tells what is wrong with a row.
+FAULT = "_fault"
+_UNPARSED = "_unparsed"
 
 # Text passes through unchanged: quotes are doubled, not backslashed, and outer spaces stay.
 _DIALECT = {
@@ -28,9 +30,16 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Without enforceSchema, a header that differs from the schema fails the load instead of
-# shifting values into the wrong columns.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    # By default this is NUL, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    # A header that differs from the schema fails the load instead of shifting values into the wrong columns.
+    "enforceSchema": False,
+    # So does a row that does not fit the schema, instead of losing values.
+    "mode": "FAILFAST",
+}
 WRITE_OPTIONS = {**_DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -44,25 +53,52 @@ def trip_deliveries(inbox: Folder) -> dict[str, int]:
     return {match[0]: int(match[1]) for match in matches if match}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: object) -> DataFrame:
     """Read files of a known layout exactly as written; only empty text becomes null."""
-    return spark.read.schema(schema).options(**{**READ_OPTIONS, "multiLine": multiline}).csv(path)
+    return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
+
+
+def _without_line_end(last_value: Column) -> Column:
+    """Take the CR of a CR LF off the last value of a line. A value that had to be quoted comes without it."""
+    return empty_to_null(F.regexp_replace(last_value, r'^([^",\r\n]*+)\r\z', "$1"))
+
+
+def _read_text(spark: SparkSession, path: str, titles: list[str], names: list[str], line_end: str | None) -> DataFrame:
+    """Every field as text, and the whole of a row with too few or too many. Without `line_end`, rows are lines."""
+    layout = StructType([StructField(title, StringType()) for title in [*titles, _UNPARSED]])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNPARSED, "multiLine": bool(line_end)}
+    # If Spark knew that lines end in CR LF, it would turn that pair into LF inside quoted values too.
+    rows = read_csv(spark, path, layout, **options, **({"lineSep": "\n"} if line_end else {})).toDF(*names, _UNPARSED)
+    if line_end != "\r\n":
+        return rows
+    is_blank = F.col(names[0]).eqNullSafe("\r") & F.coalesce(*names[1:]).isNull()
+    return rows.where(~is_blank).withColumn(names[-1], _without_line_end(F.col(names[-1])))
 
 
 def read_delivery(spark: SparkSession, path: str, declared: StructType, multiline: bool = True) -> DataFrame:
-    """The declared columns of a delivery, found by header name, and then any others as text.
+    """The declared columns of a delivery, found by header name, then any others as text, then FAULT.
 
-    Types never depend on the values. A delivery that lacks a declared column is refused.
+    Types never depend on the values. A delivery that lacks a declared column is refused. FAULT is null
+    for a sound row; otherwise it holds the `problem`, `field_count` or `bad_id`, and the row's `line_text`.
     """
-    header = spark.read.options(**READ_OPTIONS).csv(path).columns
-    names = [re.sub(r"\W", "_", title.strip().lower()) for title in header]
+    [header] = spark.read.text(path, lineSep="\n").first() or [""]
+    titles = next(csv.reader([header]))
+    names = [re.sub(r"\W", "_", title.strip().lower()) or f"_c{place}" for place, title in enumerate(titles)]
     if missing := [name for name in declared.names if name not in names]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-
-    types = {field.name: field.dataType for field in declared}
-    layout = StructType([StructField(title, types.get(name, StringType())) for title, name in zip(header, names)])
-    others = [name for name in names if name not in types]
-    return read_csv(spark, path, layout, multiline).toDF(*names).select(*declared.names, *others)
+    line_end = ("\r\n" if header.endswith("\r") else "\n") if multiline else None
+    if line_end == "\r\n" and not header.endswith('"\r'):
+        titles[-1] += "\r"
+
+    ids = {field.name: read_id(F.col(field.name)) for field in declared if field.dataType == LongType()}
+    problem = F.when(F.isnotnull(_UNPARSED), "field_count")
+    for name, value in ids.items():
+        problem = problem.when(F.isnotnull(name) & value.isNull(), "bad_id")
+    line_text = F.coalesce(_UNPARSED, F.to_csv(F.struct(*names), _DIALECT))
+    fault = F.when(problem.isNotNull(), F.struct(problem.alias("problem"), line_text.alias("line_text")))
+    others = [name for name in names if name not in declared.names]
+    texts = _read_text(spark, path, titles, names, line_end)
+    return texts.withColumns({**ids, FAULT: fault}).select(*declared.names, *others, FAULT)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -5,6 +5,8 @@ The functions work on *lines*: rows of file_name, line_no (from 1, the header) a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,15 +69,18 @@ def _problem() -> Column:
     return problem
 
 
-def parse_trip_lines(lines: DataFrame) -> DataFrame:
+def parse_trip_lines(lines: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
     """Every body line with its trip columns, matched by header name, and its first `problem`.
 
     The problems are `header` (absent, empty or badly quoted), `quoting`, `field_count` and `bad_id`
-    (not an integer, as in a repeated header). A line without a problem is accepted. Unknown columns
-    are dropped and absent ones are null; values are unquoted but not cleaned.
+    (not an integer, as in a repeated header). A line without a problem is accepted. Absent columns are
+    null, and others are dropped unless `further` gives their header name a column. Values are unquoted
+    but not cleaned.
     """
+    further = further or {}
+    titles = F.lit([*TRIP_COLUMNS, *further])
     keys = F.transform("names", header_key)
-    positions = F.transform(F.lit(list(TRIP_COLUMNS)), lambda name: (F.array_position(keys, name) - 1).cast("int"))
+    positions = F.transform(titles, lambda name: (F.array_position(keys, name) - 1).cast("int"))
     layouts = headers(lines).select("file_name", F.size("names").alias("width"), positions.alias("positions"))
     texts = (
         lookup(body(lines), layouts, ["file_name"])
@@ -85,6 +90,7 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
         .withColumns({f"read_{column}": read_id(F.col(column)) for column in ID_COLUMNS})
     )
     typed = [F.col(f"read_{column}" if column in ID_COLUMNS else column).alias(column) for column in TRIP_COLUMNS]
+    typed += [F.get("values", index).alias(column) for index, column in enumerate(further.values(), len(typed))]
     # A filter cannot be pushed through `inline`. If it could, it would split the line once per use.
     parsed = F.inline(F.array(F.struct(*typed, _problem().alias("problem"))))
     return texts.select("file_name", "line_no", parsed, "line_text")

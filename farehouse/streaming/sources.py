@@ -18,7 +18,9 @@ from farehouse.sources.deliveries import READ_OPTIONS, TRIP_FILE_GLOB, TRIP_FILE
 def watch_deliveries(spark: SparkSession, inbox: str, load_date: dt.date | Column, **options: object) -> DataFrame:
     """The daily CSV deliveries that are moved into a folder. `options` go to Spark's file source.
 
-    A stream's schema is fixed, so the files must have exactly the declared columns, in order.
+    A stream's schema is fixed, so the files must have exactly the declared columns, in order. A row that
+    does not fit them, such as one with an id that is no integer, stops the stream before its batch is stored.
+    In a file whose lines end in CR LF, that pair is read as LF inside quoted values too.
     """
     reader = spark.readStream.schema(TRIP_FILE).options(**{**READ_OPTIONS, **options})
     file_day = F.regexp_extract("_metadata.file_path", f".*/{TRIP_FILE_PATTERN}", 1).try_cast("int")

@@ -47,6 +47,8 @@ AWKWARD_TEXT = [
     "#hash",
     "null",
     "nul\x00byte",
+    'quoted"\x00nul',
+    "broken\n\x00nul",
     "\ufeffmark and\u2028separator",
     "\\N",
     "Vélpur",

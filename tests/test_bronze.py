@@ -3,36 +3,101 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
-from farehouse.plans import bronze
+from farehouse.plans import bronze, ledger
 from farehouse.plans.cleaning import current_trips
 from farehouse.plans.gold import store_enriched_trips
 from farehouse.plans.silver import run_silver
-from farehouse.plans.tables import RAW_TRIPS, REJECTED_LINES
+from farehouse.plans.tables import RAW_TRIPS, REJECTED_LINES, REJECTED_PEOPLE
 from farehouse.schemas import FILE_LINES, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.deliveries import read_csv, write_csv
 from farehouse.sources.extract import LOAD_DATE, read_feed, read_next_lines
 from farehouse.sources.trip_lines import parse_trip_lines, read_lines
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows_of, watching_writes
 from tests.faults import stopped_at
-from tests.made_up import AWKWARD_TEXT, deliver, file_lines, frame, person, trip, trip_lines
+from tests.made_up import AWKWARD_TEXT, csv_line, deliver, file_lines, frame, person, trip, trip_lines
 
 
-def test_text_of_another_system_survives_exactly(warehouse, inbox):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CR LF"])
+def test_text_of_another_system_survives_exactly(warehouse, inbox, line_end):
     riders = [person(RIDER, number, rider_name=text, last_updated=text) for number, text in enumerate(AWKWARD_TEXT)]
     riders.append(dict.fromkeys(RIDER.columns))
-    deliver(inbox / "riders_full.csv", RIDER.columns, riders)
+    deliver(inbox / "riders_full.csv", RIDER.columns, riders, line_end)
     stored = bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE)
     assert_rows(stored, [(*rider.values(), LOAD_DATE, "riders_full.csv") for rider in riders])
 
 
-def test_in_a_windows_file_only_the_line_ends_inside_values_change(warehouse, inbox):
-    riders = [person(RIDER, 1, rider_name=text, last_updated=text) for text in AWKWARD_TEXT]
-    deliver(inbox / "riders_full.csv", RIDER.columns, riders, line_end="\r\n")
-    stored = bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE).select("rider_name", "last_updated")
-    assert_rows(stored, [(text.replace("\r\n", "\n"),) * 2 for text in AWKWARD_TEXT])
+@pytest.mark.parametrize("multiline", [True, False])
+def test_a_windows_file_with_quoted_titles_and_blank_lines(warehouse, inbox, multiline):
+    header = ",".join(f'"{column}"' for column in RIDER.columns)
+    (inbox / "riders_full.csv").write_bytes(f'{header}\r\n1,,,,,,x\r\n\r\n2,,,,,,"y"\r\n\r\n'.encode())
+    stored = bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE, multiline)
+    assert_rows(stored.select("rider_id", "last_updated"), [(1, "x"), (2, "y")])
+    assert not warehouse.table(REJECTED_PEOPLE[RIDER]).exists
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_faulty_rows_are_quarantined_once_with_their_text(warehouse, inbox, multiline):
+    faulty = [trip("T-7"), trip("T-8", pickup_city='a, "b"'), trip(" 9"), trip(10, driver_id="1.5")]
+    deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(1), trip(None), *faulty])
+    with (inbox / "trips_day_1.csv").open("a") as file:
+        file.write(f"11,cut off\n12{',' * 12}surplus\n")
+    with stopped_at(RAW_TRIPS):
+        bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE, multiline)
+    bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE, multiline)
+
+    assert_rows(warehouse.read(RAW_TRIPS).select("trip_id"), [(1,), (None,)])
+    expected = [("bad_id", csv_line(row[column] for column in TRIP_COLUMNS)) for row in faulty]
+    expected += [("field_count", "11,cut off"), ("field_count", f"12{',' * 12}surplus")]
+    found = rows_of(warehouse.read(REJECTED_LINES).select("problem", "line_text"))
+    assert sorted((problem, text.removesuffix("\n")) for problem, text in found) == sorted(expected)
+
+
+def test_an_exports_quarantine_holds_the_faults_of_the_latest_export(warehouse, inbox):
+    for ids, faults in (([1, "R-2"], [("rider R-2", "bad_id")]), ([1], [])):
+        deliver(inbox / "riders_full.csv", RIDER.columns, [person(RIDER, rider_id) for rider_id in ids])
+        assert_rows(bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE).select("rider_id"), [(1,)])
+        assert_rows(warehouse.read(REJECTED_PEOPLE[RIDER]).select("rider_name", "problem"), faults)
+
+
+def test_a_file_is_loaded_although_other_files_came_on_its_day(spark, warehouse, inbox):
+    deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(1)])
+    bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
+    bronze.load_trip_lines(warehouse, frame(spark, FILE_LINES, trip_lines("fix_0001.csv", [trip(9)])), LOAD_DATE, 2)
+    deliver(inbox / "trips_day_2.csv", TRIP_COLUMNS, [trip(2)])
+    assert bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE) == ["trips_day_2.csv"]
+    assert_rows(warehouse.read(RAW_TRIPS).select("trip_id", "file_day"), [(1, 1), (9, 2), (2, 2)])
+
+
+def test_a_withdrawn_file_comes_back_only_on_request(warehouse, inbox):
+    deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(1)])
+    bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
+    bronze.remove_day(warehouse, 1)
+    assert bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE) == []
+    deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(2)])
+    ledger.readmit_day(warehouse, 1)
+    assert bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE) == ["trips_day_1.csv"]
+    assert_rows(warehouse.read(RAW_TRIPS).select("trip_id"), [(2,)])
+
+
+def test_a_daily_load_parses_once_and_reads_no_old_day(spark, warehouse):
+    def load(day: int) -> None:
+        lines = frame(spark, FILE_LINES, trip_lines(f"{day}.csv", [trip(day), trip("T-1")]))
+        bronze.load_trip_lines(warehouse, lines.repartition(2), LOAD_DATE, day)
+
+    load(1)
+    load(2)
+    for file in warehouse.table(RAW_TRIPS).read([1]).inputFiles():
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable, so that reading it would fail")
+    plans = []
+    with watching_writes(plans.append):
+        load(3)
+    load(1)
+    assert sum("Generate inline" in plan for plan in plans) == 1
+    assert len(warehouse.table(RAW_TRIPS).read().inputFiles()) == 3
 
 
 def test_written_csv_reads_back_unchanged_but_for_empty_text(spark, tmp_path):
@@ -94,7 +159,7 @@ def test_further_columns_reach_the_wide_table(spark, warehouse, inbox):
     deliver(inbox / "trips_day_1.csv", sorted(TRIP_COLUMNS), [trip(1)])
     deliver(inbox / "trips_day_2.csv", ["promo code", *TRIP_COLUMNS], [trip(2) | {"promo code": "007"}])
     bronze.run_bronze(warehouse, str(inbox), LOAD_DATE)
-    bronze.load_trip_lines(warehouse, frame(spark, FILE_LINES, trip_lines("later.csv", [trip(3)])), LOAD_DATE)
+    bronze.load_trip_lines(warehouse, frame(spark, FILE_LINES, trip_lines("later.csv", [trip(3)])), LOAD_DATE, 3)
     run_silver(warehouse)
     wide = store_enriched_trips(warehouse).select("trip_id", "promo_code", "fare_amount", "rider_tier", "driver_tier")
     assert_rows(wide, [(*own, 100.0, "rider", "driver") for own in [(1, None), (2, "007"), (3, None)]])
@@ -132,9 +197,9 @@ def test_each_line_gets_its_first_problem(spark):
 def test_lines_are_stored_once_despite_a_stop_and_a_repeat(spark, warehouse):
     lines = frame(spark, FILE_LINES, file_lines("a.csv", ["trip_id", "1", "T-2"]))
     with stopped_at(RAW_TRIPS):
-        bronze.load_trip_lines(warehouse, lines, LOAD_DATE)
+        bronze.load_trip_lines(warehouse, lines, LOAD_DATE, 1)
     for _ in range(2):
-        bronze.load_trip_lines(warehouse, lines, LOAD_DATE)
+        bronze.load_trip_lines(warehouse, lines, LOAD_DATE, 1)
     assert_rows(warehouse.read(RAW_TRIPS).select("trip_id", "line_no", "file_day"), [(1, 2, 1)])
     assert_rows(warehouse.read(REJECTED_LINES).select("line_text", "problem", "file_day"), [("T-2", "bad_id", 1)])
 
