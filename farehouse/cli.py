@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.plans import bronze, gold, maintenance, medallion, people_history, silver
-from farehouse.plans.tables import CLEAN_PEOPLE
+from farehouse.plans import bronze, gold, ledger, maintenance, medallion, people_history, silver, star
+from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS
 from farehouse.queries import QUERIES
 from farehouse.schemas import ROLES
 from farehouse.session import build_session
@@ -62,9 +62,12 @@ def _gold(warehouse: Warehouse, args: Namespace) -> DataFrame:
 def _next_day(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """take in fresh exports and a day of trip files that need validating line by line"""
     spark = warehouse.spark
-    exports = {role: read_delivery(spark, f"{args.inbox}/{role.export_file}", role.schema) for role in ROLES}
+    exports = {
+        role: read_delivery(spark, f"{args.inbox}/{role.export_file}", role.schema, args.multiline) for role in ROLES
+    }
     lines = read_lines(spark, f"{args.inbox}/{args.trip_files}")
-    return gold.report_on(warehouse, medallion.run_next_day(warehouse, exports, lines, _load_date(args)))
+    enriched = medallion.run_next_day(warehouse, exports, lines, _load_date(args), args.file_day, args.widen)
+    return gold.report_on(warehouse, enriched)
 
 
 def _import(warehouse: Warehouse, args: Namespace) -> DataFrame:
@@ -78,6 +81,18 @@ def _withdraw(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return maintenance.withdraw_day(warehouse, args.file_day)
 
 
+def _readmit(warehouse: Warehouse, args: Namespace) -> None:
+    """let the next load take the corrected files of a withdrawn day"""
+    ledger.readmit_day(warehouse, args.file_day)
+
+
+def _star(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """bring the trip facts and the rider and driver dimensions up to date with the clean layer"""
+    people = {role: warehouse.read(CLEAN_PEOPLE[role]) for role in ROLES}
+    star.load_star(warehouse, warehouse.read(CLEAN_TRIPS), people, args.load)
+    return warehouse.row_counts([*star.DIMENSIONS.values(), star.TRIP_FACTS])
+
+
 def _history(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """record the current riders and drivers in their dated histories"""
     for role in ROLES:
@@ -87,7 +102,7 @@ def _history(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """process the trip files that arrive in a folder, exactly once across restarts"""
-    raw = watch_deliveries(warehouse.spark, args.inbox, args.load_date or F.current_date())
+    raw = watch_deliveries(warehouse.spark, args.inbox, args.load_date or F.current_date(), multiLine=args.multiline)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
     _STREAMS[args.job](warehouse, raw).trigger(**trigger).start().awaitTermination()
 
@@ -104,10 +119,9 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
     return warehouse.spark.sql(args.statement)
 
 
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """merge the small files that appends leave behind, and print the folders no longer in use"""
+def _unused(warehouse: Warehouse, args: Namespace) -> None:
+    """print the folders of superseded and stopped writes"""
     for table in warehouse.stored_tables():
-        table.compact()
         for path in table.unused_paths():
             print(path)
 
@@ -124,29 +138,35 @@ def _parser() -> ArgumentParser:
         command.add_argument("--output", help="write the whole result to this new Parquet folder")
         if inbox:
             command.add_argument("inbox", help="the folder of CSV deliveries")
+            command.add_argument(
+                "--single-line",
+                dest="multiline",
+                action="store_false",
+                help="no value holds a line break, so one large file can be read by many tasks",
+            )
         if inbox or dated:
             command.add_argument("--load-date", type=dt.date.fromisoformat, help="by default today, in UTC")
         return command
 
-    for load in (add("run", _run, inbox=True), add("bronze", _bronze, inbox=True)):
-        load.add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            help="no value holds a line break, so one large file can be read by many tasks",
-        )
+    add("run", _run, inbox=True)
+    add("bronze", _bronze, inbox=True)
     add("silver", _silver).add_argument("--whole-history", action="store_true", help="derive every trip anew")
     add("gold", _gold)
-    add("next-day", _next_day, inbox=True).add_argument("trip_files", help="a pattern such as 'trips_day_8_*.csv'")
+    next_day = add("next-day", _next_day, inbox=True)
+    next_day.add_argument("file_day", type=int, help="the number of the daily delivery that the files make up")
+    next_day.add_argument("trip_files", help="a pattern such as 'trips_day_8_*.csv'")
+    next_day.add_argument("--widen", action="store_true", help="add the files' new columns to the trip tables")
     add("import", _import, dated=True).add_argument("extract", help="the folder of Parquet tables")
     add("withdraw", _withdraw).add_argument("file_day", type=int, help="the N of trips_day_N.csv")
+    add("readmit", _readmit).add_argument("file_day", type=int, help="a day that was withdrawn")
+    add("star", _star).add_argument("load", type=int, help="the number of this load, from 1")
     add("history", _history, dated=True)
     stream = add("stream", _stream, inbox=True)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running instead of stopping when caught up")
     add("query", _query).add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     add("sql", _sql).add_argument("statement")
-    add("compact", _compact)
+    add("unused", _unused)
     return parser
 
 

@@ -12,14 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.joins import join_null_safe
-from farehouse.plans import bronze, gold, maintenance, medallion, people_history, silver, trip_history
+from farehouse.plans import (
+    bronze,
+    evolution,
+    gold,
+    maintenance,
+    medallion,
+    people_history,
+    release,
+    silver,
+    star,
+    trip_history,
+)
 from farehouse.plans.cleaning import current_people
 from farehouse.plans.inputs import ExtractInputs, open_inputs
-from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES
+from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES
 from farehouse.schemas import DRIVER, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.session import run_concurrently
 from farehouse.sources.extract import LOAD_DATE, NEXT_LOAD_DATE, read_next_export, read_next_lines
-from farehouse.sources.warehouse import Warehouse
+from farehouse.sources.warehouse import TableSpec, Warehouse
 
 
 def _with_clean_trips(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -36,10 +47,21 @@ def _with_clean_layer(spark: SparkSession, data_dir: str) -> Warehouse:
     return extract.warehouse
 
 
-def _load_next_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Store the next day's lines as the delivery after those of the clean trips; return the accepted."""
-    next_day = max(map(int, warehouse.table(CLEAN_TRIPS).partitions), default=0) + 1
-    bronze.load_trip_lines(warehouse, read_next_lines(warehouse.spark, data_dir), NEXT_LOAD_DATE, next_day)
+def _with_both_layers(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    bronze.import_extract(warehouse, data_dir, LOAD_DATE)
+    silver.run_silver(warehouse)
+    return warehouse
+
+
+def _day_after(warehouse: Warehouse, trips: TableSpec) -> int:
+    return max(map(int, warehouse.table(trips).partitions), default=0) + 1
+
+
+def _load_next_lines(warehouse: Warehouse, data_dir: str, widen: bool = False) -> DataFrame:
+    """Store the next day's lines as the delivery after all stored ones, and return the raw trips."""
+    next_day = max(_day_after(warehouse, spec) for spec in (RAW_TRIPS, CLEAN_TRIPS))
+    bronze.load_trip_lines(warehouse, read_next_lines(warehouse.spark, data_dir), NEXT_LOAD_DATE, next_day, widen)
     return warehouse.read(RAW_TRIPS)
 
 
@@ -99,17 +121,49 @@ def gold_touched_dates_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_next_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table after the next day's exports and lines have joined the stored feed."""
-    warehouse = Warehouse.scratch(spark)
-    bronze.import_extract(warehouse, data_dir, LOAD_DATE)
-    silver.run_silver(warehouse)
+    warehouse, lines = _with_both_layers(spark, data_dir), read_next_lines(spark, data_dir)
+    exports = {role: read_next_export(spark, data_dir, role) for role in ROLES}
+    return medallion.run_next_day(warehouse, exports, lines, NEXT_LOAD_DATE, _day_after(warehouse, RAW_TRIPS))
+
+
+def trips_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that the clean trips hold in the columns which the next day's files have added."""
+    extract = ExtractInputs(spark, data_dir)
+    extract.warehouse.table(RAW_TRIPS).append(extract.raw_trips())
+    silver.refresh_trips(extract.warehouse)
+    _load_next_lines(extract.warehouse, data_dir, widen=True)
+    silver.refresh_trips(extract.warehouse)
+    values = evolution.further_values(extract.warehouse.read(CLEAN_TRIPS))
+    return values.select("trip_id", "column_name", "column_value", "trip_status", "fare_amount", "file_name")
+
+
+def gold_star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members of the rider and driver dimensions, with their trips, after the feed and then the next day."""
+    warehouse = _with_both_layers(spark, data_dir)
+
+    def load(number: int) -> None:
+        people = {role: warehouse.read(CLEAN_PEOPLE[role]) for role in ROLES}
+        star.load_star(warehouse, warehouse.read(CLEAN_TRIPS), people, number)
+
+    load(1)
     exports = {role: read_next_export(spark, data_dir, role) for role in ROLES}
-    return medallion.run_next_day(warehouse, exports, read_next_lines(spark, data_dir), NEXT_LOAD_DATE)
+    loads = [partial(bronze.store_export, warehouse, role, export, NEXT_LOAD_DATE) for role, export in exports.items()]
+    run_concurrently(spark, [*loads, partial(_load_next_lines, warehouse, data_dir)])
+    silver.run_silver(warehouse)
+    load(2)
+    return star.member_figures(warehouse)
+
+
+def trips_deidentified_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored release of completed trips for outside use, in groups of at least five riders."""
+    inputs = open_inputs(spark, data_dir)
+    return release.release_trips(inputs.warehouse, inputs.trips())
 
 
 def trips_daily_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of merging the feed file by file, with the last file left to a second run."""
     warehouse, raw = Warehouse.scratch(spark), ExtractInputs(spark, data_dir).raw_trips()
-    days = maintenance.delivered_days(raw)
+    days = list(maintenance.delivered_rows(raw))
     maintenance.merge_day_by_day(warehouse, raw, days[:-1])
     return maintenance.merge_day_by_day(warehouse, raw, days)
 

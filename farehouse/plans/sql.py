@@ -11,7 +11,7 @@ SOURCE_COLUMNS = ", ".join(TRIP_COLUMNS)
 NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in ("last_updated", "file_day", *TRIP_COLUMNS[1:-1], "file_name"))
 
 
-def _cleaned(raw: str) -> str:
+def cleaned(raw: str) -> str:
     return f"""SELECT * REPLACE (
         {read_time("trip_start_time")} AS trip_start_time,
         {read_time("trip_end_time")} AS trip_end_time,
@@ -67,7 +67,7 @@ def _differing(columns: tuple[str, ...]) -> str:
 RAW_TRIPS = """raw_trips AS (
     SELECT *, DATE '2024-03-04' AS load_date, 'trips_day_' || file_day || '.csv' AS file_name FROM trip_feed
 )"""
-VERSIONS = f"{RAW_TRIPS}, versions AS ({_cleaned('raw_trips')})"
+VERSIONS = f"{RAW_TRIPS}, versions AS ({cleaned('raw_trips')})"
 TRIPS = f"{VERSIONS}, trips AS ({_latest('versions')})"
 RIDES = f"""{TRIPS}, rides AS (
     FROM trips WHERE trip_status = 'COMPLETED' AND trip_id IS NOT NULL
@@ -81,10 +81,10 @@ _NEXT_DRIVERS = f"next_drivers AS ({_current_people('driver_export_next', DRIVER
 _NEXT_TRIPS = f"""{PARSED_LINES},
 raw_lines AS (
     SELECT {SOURCE_COLUMNS}, (SELECT coalesce(max(file_day), 0) + 1 FROM trip_feed) AS file_day,
-           DATE '2024-03-05' AS load_date, file_name
+           DATE '2024-03-05' AS load_date, file_name, line_no
     FROM parsed_lines WHERE problem IS NULL
 ),
-line_versions AS ({_cleaned("raw_lines")}),
+line_versions AS ({cleaned("raw_lines")}),
 next_trips AS ({_latest("(FROM versions UNION ALL BY NAME FROM line_versions)")})"""
 _STATES = f"""
 days AS (
@@ -235,3 +235,65 @@ SELECT t.trip_id, t.rider_id, t.trip_start_time, p.version_time AS rider_version
 FROM trips t LEFT JOIN ({_people_rows("rider_export", RIDER)}) p
     ON p.rider_id = t.rider_id AND p.version_time <= t.trip_start_time
 QUALIFY row_number() OVER (PARTITION BY t.trip_id ORDER BY {_best_row_first(RIDER)}) = 1"""
+
+TRIPS_SCHEMA_EVOLUTION = f"""WITH {VERSIONS}, {_NEXT_TRIPS},
+line_values AS (
+    SELECT file_name, line_no, title AS column_name,
+           nullif(fields[list_position(header_keys, title)], '') AS column_value
+    FROM split_lines JOIN (SELECT *, unnest(list_distinct(header_keys)) AS title FROM headers) USING (file_name)
+    WHERE title NOT IN {("", "load_date", "file_name", *TRIP_COLUMNS)} AND column_value IS NOT NULL
+),
+winners AS (
+    FROM (FROM versions UNION ALL BY NAME FROM line_versions)
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {NEWEST_FIRST}, line_no DESC) = 1
+)
+SELECT trip_id, column_name, column_value, trip_status, fare_amount, file_name
+FROM winners LEFT JOIN line_values USING (file_name, line_no)"""
+
+
+def _members(role: Role) -> str:
+    key, first, last = role.key, f"{role.name}s", f"next_{role.name}s"
+    return f"""SELECT '{role.name}' AS dimension, id AS member_id,
+        row_number() OVER (ORDER BY first_load, id NULLS FIRST) - 1 AS member_key, first_load,
+        CASE WHEN id IS NULL THEN 'none' WHEN n.{key} IS NOT NULL THEN 'listed'
+             WHEN o.{key} IS NOT NULL THEN 'removed' ELSE 'placeholder' END AS member_state,
+        if(n.{key} IS NOT NULL, n.{role.full_name}, o.{role.full_name}) AS member_name,
+        coalesce(facts, 0) AS trip_count, coalesce(fares, 0) AS revenue
+    FROM (
+        SELECT id, min(load_no) AS first_load FROM (
+            SELECT NULL::BIGINT AS id, 1 AS load_no
+            UNION ALL SELECT {key}, 1 FROM {first} UNION ALL SELECT {key}, 1 FROM trips
+            UNION ALL SELECT {key}, 2 FROM {last} UNION ALL SELECT {key}, 2 FROM next_trips
+        ) GROUP BY id
+    )
+    LEFT JOIN {first} o ON o.{key} = id
+    LEFT JOIN {last} n ON n.{key} = id
+    LEFT JOIN (
+        SELECT {key}, count(*) AS facts, {rounded_sum("fare_amount", "trip_status = 'COMPLETED'")} AS fares
+        FROM next_trips GROUP BY {key}
+    ) t ON t.{key} IS NOT DISTINCT FROM id"""
+
+
+GOLD_STAR_SCHEMA_LOAD = f"""WITH {TRIPS}, {_NEXT_TRIPS}, {RIDERS}, {DRIVERS}, {_NEXT_RIDERS}, {_NEXT_DRIVERS}
+{_members(RIDER)} UNION ALL {_members(DRIVER)}"""
+
+
+def _release_level(level: int, shown: str) -> str:
+    safe = f"count(DISTINCT rider_id) OVER (PARTITION BY detail_level, {shown}) >= 5"
+    placed = f"coalesce(detail_level, if({safe}, {level}, NULL))"
+    return f"level_{level} AS (SELECT * REPLACE ({placed} AS detail_level) FROM level_{level - 1})"
+
+
+TRIPS_DEIDENTIFIED_RELEASE = f"""WITH {TRIPS},
+level_0 AS (
+    SELECT *, hour(trip_start_time)::INT AS hour_of_day, NULL::INT AS detail_level
+    FROM trips WHERE trip_id IS NOT NULL AND trip_status = 'COMPLETED' AND trip_date IS NOT NULL
+),
+{_release_level(1, "trip_date, hour_of_day, pickup_city, drop_city")},
+{_release_level(2, "trip_date, pickup_city, drop_city")},
+{_release_level(3, "trip_date, pickup_city")},
+{_release_level(4, "trip_date")}
+SELECT detail_level, trip_date, if(detail_level < 2, hour_of_day, NULL) AS hour_of_day,
+       if(detail_level < 4, pickup_city, NULL) AS pickup_city, if(detail_level < 3, drop_city, NULL) AS drop_city,
+       floor(distance_km) AS distance_km, 10 * floor(fare_amount / 10) AS fare_amount
+FROM level_4 WHERE detail_level IS NOT NULL"""

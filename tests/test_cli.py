@@ -27,7 +27,7 @@ def farehouse(spark, tmp_path, root):
     return run
 
 
-def test_load_correct_and_undo(farehouse, inbox):
+def test_load_correct_and_undo(farehouse, root, inbox):
     for role in ROLES:
         deliver(inbox / role.export_file, role.columns, [person(role, 1)])
     deliver(inbox / "trips_day_1.csv", TRIP_COLUMNS, [trip(1), trip(1), trip(2)])
@@ -35,20 +35,24 @@ def test_load_correct_and_undo(farehouse, inbox):
     assert len(counts) == 25 and (counts["trips_raw"], counts["trips_enriched"]) == (3, 2)
 
     deliver(inbox / "trips_day_2_a.csv", sorted(TRIP_COLUMNS), [trip(2, fare_amount="50"), trip("T-3")])
-    assert farehouse("next-day", inbox, "trips_day_2_*.csv").count() == 18
+    assert farehouse("next-day", inbox, 2, "trips_day_2_*.csv", "--single-line").count() == 18
     assert_rows(farehouse("sql", "SELECT total_revenue FROM gold.report_daily_revenue"), [(150.0,)])
 
     assert_rows(farehouse("withdraw", 2).select("trip_id", "repair"), [(2, "restored")])
     assert_rows(farehouse("query", "report_driver_performance"), [(1, "driver 1", 2, 200.0)])
     assert_rows(farehouse("history"), [("silver", "rider_history", 1), ("silver", "driver_history", 1)])
+    assert_rows(farehouse("star", 1), [("gold", "dim_rider", 2), ("gold", "dim_driver", 2), ("gold", "fact_trips", 2)])
 
+    main(["readmit", root, "2"])
+    assert_rows(farehouse("sql", "SELECT * FROM bronze.withdrawn_files"), [])
 
-def test_stream_and_compact(farehouse, root, inbox, capsys):
+
+def test_a_stream_leaves_no_unused_folder(farehouse, root, inbox, capsys):
     for day in (1, 2):
         deliver(inbox / f"trips_day_{day}.csv", TRIP_COLUMNS, [trip(1), trip(day + 1)])
-        main(["stream", root, str(inbox), "drop-resends"])
-    main(["compact", root])
-    assert len(capsys.readouterr().out.splitlines()) == 2
+        main(["stream", root, str(inbox), "drop-resends", "--single-line"])
+    main(["unused", root])
+    assert capsys.readouterr().out == ""
     assert_rows(farehouse("sql", "SELECT trip_id FROM bronze.trips_distinct"), [(1,), (2,), (3,)])
 
 
