@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import has, is_cancelled, is_completed
-from farehouse.models.training import bounded_distance, city_key, in_steps, split_by_file, store_model
+from farehouse.models.training import MAX_ITERATIONS, bounded_distance, city_key, in_steps, split_by_file, store_model
 from farehouse.operators.joins import lookup
-from farehouse.operators.sizes import gather_if_tiny
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
 
@@ -56,9 +55,9 @@ def fit_risk_model(training: DataFrame) -> PipelineModel:
     cells = materialize(labelled.unionByName(prior, allowMissingColumns=True).groupBy(*names, "label").count())
     stages = [
         FeatureHasher(inputCols=names, outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(weightCol="count", regParam=5e-3, maxIter=50, tol=1e-5),
+        LogisticRegression(weightCol="count", regParam=5e-3, maxIter=MAX_ITERATIONS, tol=1e-5),
     ]
-    return Pipeline(stages=stages).fit(gather_if_tiny(cells))
+    return Pipeline(stages=stages).fit(cells)
 
 
 def predict_risk(model: PipelineModel, bookings: DataFrame) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import amount, total, unrounded
 from farehouse.functions.trips import has, is_cancelled
-from farehouse.models.training import in_steps, store_model
-from farehouse.operators.sizes import gather_if_tiny
+from farehouse.models.training import MAX_ITERATIONS, in_steps, store_model
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import Warehouse
@@ -57,7 +56,7 @@ def _fit_scaling(profiles: DataFrame) -> PipelineModel:
 def _count_on_grid(scaled: DataFrame) -> DataFrame:
     """The `count` of riders at each grid point, a table that stops growing with the number of riders."""
     nearest = F.transform(vector_to_array("features"), lambda value: in_steps(value, _GRID_STEP))
-    counts = gather_if_tiny(materialize(scaled.groupBy(nearest.alias("features")).count()))
+    counts = materialize(scaled.groupBy(nearest.alias("features")).count())
     return counts.withColumn("features", array_to_vector("features"))
 
 
@@ -68,7 +67,8 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
 
     def fit(seed: int) -> KMeansModel:
         # The default solver fails if there are fewer distinct points than segments.
-        return KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=40, tol=0.01).fit(points)
+        solver = KMeans(k=segments, seed=seed, weightCol="count", solver="row", maxIter=MAX_ITERATIONS, tol=0.01)
+        return solver.fit(points)
 
     fits = run_concurrently(profiles.sparkSession, [partial(fit, seed) for seed in range(_STARTS)])
     best = min(fits, key=lambda model: model.summary.trainingCost)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import ClusteringSummary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from farehouse.sources.warehouse import TableSpec, Warehouse
 
 # No ride is longer than half the way around the earth; the bound keeps arithmetic finite.
 _LONGEST_KM = 20_000.0
+# Solvers stop at their tolerance long before this. `store_model` records it if one does not.
+MAX_ITERATIONS = 300
+
+_log = logging.getLogger(__name__)
 
 
 def figures_table(model: str) -> TableSpec:
@@ -42,10 +48,18 @@ def in_steps(value: Column, step: float) -> Column:
 
 
 def store_model(warehouse: Warehouse, name: str, model: PipelineModel, figures: DataFrame) -> None:
-    """Save a fitted Spark ML model in a new folder; storing its figures makes it the current one."""
+    """Save a fitted Spark ML model in a new folder; storing its figures makes it the current one.
+
+    The notes of the figures tell how many `iterations` the solver took and whether it `converged`.
+    """
+    summary = model.stages[-1].summary
+    iterations = summary.numIter if isinstance(summary, ClusteringSummary) else summary.totalIterations
+    if not (converged := iterations < MAX_ITERATIONS):
+        _log.warning("%s has not converged after %d iterations", name, iterations)
     folder = f"models/{name}/{uuid.uuid4().hex}"
     model.save(warehouse.root.path_of(folder))
-    warehouse.table(figures_table(name)).overwrite(figures, notes={"model": folder})
+    notes = {"model": folder, "iterations": iterations, "converged": converged}
+    warehouse.table(figures_table(name)).overwrite(figures, notes)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:

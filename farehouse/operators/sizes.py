@@ -1,6 +1,6 @@
-"""Size checks that choose between two ways to the same result.
+"""The size check behind every broadcast of a table that could grow.
 
-They use the estimate by which Spark itself picks a join. For stored rows that is the size of their
+It uses the estimate by which Spark itself picks a join. For stored rows that is the size of their
 files, so store a small result that was derived from a large table before asking about it.
 """
 
@@ -23,13 +23,3 @@ def _bytes_setting(rows: DataFrame, name: str) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`."""
     return _estimated_bytes(rows) <= _bytes_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
-
-
-def gather_if_tiny(stored: DataFrame) -> DataFrame:
-    """Read stored rows in one partition if they are smaller than Spark's smallest, by default 1 MB.
-
-    A shuffle would end in one partition anyway; this way grouping and sorting need none. Anything
-    larger is returned as it is.
-    """
-    limit = _bytes_setting(stored, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return stored.coalesce(1) if _estimated_bytes(stored) <= limit else stored

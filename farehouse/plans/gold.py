@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import rounded
-from farehouse.operators.sizes import gather_if_tiny
 from farehouse.plans.enrichment import enrich_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS
 from farehouse.reports.catalog import REPORTS, Report
@@ -16,7 +15,7 @@ from farehouse.reports.measures import net_change, roll_up, with_measures
 from farehouse.reports.publish import publish_reports
 from farehouse.schemas import DRIVER, RIDER
 from farehouse.session import run_concurrently
-from farehouse.sources.scratch import materialize
+from farehouse.sources.scratch import materialize, scratch_scope
 from farehouse.sources.warehouse import TableSpec, Warehouse
 
 PAYMENT_TREND_BY_DATE = TableSpec("gold", "daily_payment_trend_by_date", partition_by="trip_date")
@@ -33,15 +32,15 @@ def store_reports(warehouse: Warehouse, enriched: DataFrame) -> None:
     measures = with_measures(enriched)
 
     def summarise(grain: tuple[str, ...] | None) -> DataFrame:
-        return measures if grain is None else gather_if_tiny(materialize(roll_up(measures, *grain)))
+        return measures if grain is None else materialize(roll_up(measures, *grain))
 
-    grains = list(dict.fromkeys(report.grain for report in REPORTS))
-    summaries = dict(zip(grains, run_concurrently(warehouse.spark, [partial(summarise, g) for g in grains])))
+    def store(report: Report, summary: DataFrame) -> None:
+        warehouse.table(report.table).overwrite(report.build(summary))
 
-    def store(report: Report) -> None:
-        warehouse.table(report.table).overwrite(report.build(summaries[report.grain]))
-
-    run_concurrently(warehouse.spark, [partial(store, report) for report in REPORTS])
+    spark, grains = warehouse.spark, list(dict.fromkeys(report.grain for report in REPORTS))
+    with scratch_scope(spark):
+        summaries = dict(zip(grains, run_concurrently(spark, [partial(summarise, grain) for grain in grains])))
+        run_concurrently(spark, [partial(store, report, summaries[report.grain]) for report in REPORTS])
 
 
 def report_on(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:

@@ -102,7 +102,8 @@ def late_data(measures: DataFrame) -> DataFrame:
 
 def payment_distribution(measures: DataFrame) -> DataFrame:
     """Trips, revenue and share of all trips per payment method."""
-    all_rows = measures.agg(F.sum("rows")).scalar()
+    # The window spans one row per method.
+    all_rows = F.sum("rows").over(Window.partitionBy())
     trips = F.col("trips")
     return _by(measures, "payment_method", trip_count=trips, total_revenue=_fares(), pct_share=percent(trips, all_rows))
 

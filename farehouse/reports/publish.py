@@ -1,7 +1,10 @@
-"""Publish the stored reports for people and spreadsheets: one numbered release of CSV sections.
+"""Publish the stored reports for people and spreadsheets, as one release of CSV sections.
 
-    <root>/published/release-000001/<report name>/part-*.csv
-    <root>/published/release-000001/manifest/part-*.csv
+    <root>/published/release-<id>/<report name>/part-*.csv
+    <root>/published/release-<id>/manifest/part-*.csv
+    <root>/published/current-000001.txt
+
+The pointer with the highest number names the current release.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from farehouse.operators.sizes import gather_if_tiny
 from farehouse.reports.catalog import REPORTS, Report
 from farehouse.session import run_concurrently
 from farehouse.sources.deliveries import read_csv, write_csv
@@ -19,35 +21,31 @@ from farehouse.sources.files import Folder
 from farehouse.sources.warehouse import Warehouse
 
 _MANIFEST_SCHEMA = "report_name string, row_count bigint"
+_POINTER = "current-{:06d}.txt"
 
 
 def latest_release(warehouse: Warehouse) -> Folder | None:
     """The folder of the current set of reports, which supersedes all earlier ones."""
     published = warehouse.root / "published"
-    name = published.last_name("release-*")
-    return published / name if name else None
+    number = published.last_number(_POINTER)
+    return published / published.read_text(_POINTER.format(number)) if number else None
 
 
 def publish_reports(warehouse: Warehouse) -> DataFrame:
     """Write every stored report in its listing order, and return the manifest of the new release.
 
-    The folder gets its release name only when all sections and the manifest are complete.
+    The release is written in place, and its pointer only when all sections and the manifest are complete.
     """
-    published = warehouse.root / "published"
-    draft_name = f"_draft-{uuid.uuid4().hex}"
-    draft = published / draft_name
+    published, name = warehouse.root / "published", f"release-{uuid.uuid4().hex}"
+    release = published / name
 
     def write_section(report: Report) -> None:
-        rows = gather_if_tiny(warehouse.read(report.table))
-        write_csv(report.in_listing_order(rows), draft.path_of(report.table.name))
+        write_csv(report.in_listing_order(warehouse.read(report.table)), release.path_of(report.table.name))
 
     def write_manifest() -> None:
         counts = warehouse.row_counts(report.table for report in REPORTS)
-        write_csv(counts.selectExpr("table_name AS report_name", "row_count"), draft.path_of("manifest"))
+        write_csv(counts.selectExpr("table_name AS report_name", "row_count"), release.path_of("manifest"))
 
     run_concurrently(warehouse.spark, [write_manifest, *(partial(write_section, report) for report in REPORTS)])
-
-    last_number = int((published.last_name("release-*") or "0").removeprefix("release-"))
-    release_name = f"release-{last_number + 1:06d}"
-    published.rename(draft_name, release_name)
-    return read_csv(warehouse.spark, published.path_of(f"{release_name}/manifest"), _MANIFEST_SCHEMA)
+    published.create_text(_POINTER.format(published.last_number(_POINTER) + 1), name)
+    return read_csv(warehouse.spark, release.path_of("manifest"), _MANIFEST_SCHEMA)

@@ -27,8 +27,8 @@ from tests.made_up import raw_frame, trip, trips_frame
 
 
 @pytest.fixture(scope="module")
-def built(spark, awkward_extract) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
+def built(large_scale, awkward_extract) -> Warehouse:
+    warehouse = Warehouse.scratch(large_scale)
     bronze.import_extract(warehouse, awkward_extract, LOAD_DATE)
     silver.run_silver(warehouse)
     gold.run_gold(warehouse)
@@ -68,7 +68,7 @@ def test_a_stopped_publication_leaves_the_earlier_set_current(built):
         publish.publish_reports(built)
     assert publish.latest_release(built).path == release
     assert_rows(publish.publish_reports(built), [(row["report_name"], int(row["row_count"])) for row in manifest])
-    assert publish.latest_release(built).path > release
+    assert publish.latest_release(built).path != release
 
 
 @pytest.mark.parametrize(
@@ -92,6 +92,56 @@ def test_a_report_on_a_warehouse_scans_only_what_it_needs(spark, built):
     assert plan_of(report).count("Exchange") == 1
 
 
+def test_a_long_section_is_written_by_several_tasks(built):
+    assert len((publish.latest_release(built) / "report_late_data").names("part-*")) > 1
+
+
+def test_the_shares_of_payment_methods_take_one_scan(spark, small_extract):
+    plan = plan_of(definitions.payment_distribution(with_measures(open_inputs(spark, small_extract).trips())))
+    assert plan.count("FileScan") == 1 and plan.count("hashpartitioning(trip_id") == 1
+
+
+MONDAY, TUESDAY = dt.date(2024, 2, 26), dt.date(2024, 2, 27)
+BY_HAND = {
+    definitions.daily_revenue: [(MONDAY, 150.0), (TUESDAY, 10.0)],
+    definitions.status_distribution: [("COMPLETED", 3), ("CANCELLED", 1)],
+    definitions.driver_performance: [(1, "Driver 1", 3, 180.0), (2, "Driver 2", 1, 10.0)],
+    definitions.city_demand: [("Delhi", 3), ("Pune", 1)],
+    definitions.trip_insights: [(3.75, 47.5)],
+    definitions.trip_growth: [(MONDAY, 3, None, None), (TUESDAY, 1, 3, -66.67)],
+    definitions.cancellation_rate: [(MONDAY, 3, 1, 33.33), (TUESDAY, 1, 0, 0.0)],
+    definitions.late_data: [(2, MONDAY, dt.datetime(2024, 2, 29), "COMPLETED", 50.0, 3)],
+    definitions.daily_payment_trend: [(MONDAY, "Cash", 1, 100.0), (MONDAY, "Upi", 2, 80.0), (TUESDAY, "Cash", 1, 10.0)],
+    definitions.rider_payment_preference: [(1, "Rider 1", "Upi", 2), (2, "Rider 2", "Cash", 1)],
+    definitions.repeat_payment_behavior: [
+        (1, "Rider 1", "Upi", 2, 1),
+        (1, "Rider 1", "Cash", 1, 2),
+        (2, "Rider 2", "Cash", 1, 1),
+    ],
+    definitions.driver_earnings_by_payment: [
+        (1, "Driver 1", "Cash", 100.0),
+        (1, "Driver 1", "Upi", 80.0),
+        (2, "Driver 2", "Cash", 10.0),
+    ],
+    definitions.city_payment_preference: [("Delhi", "Cash", 1), ("Delhi", "Upi", 2), ("Pune", "Cash", 1)],
+    definitions.avg_fare_by_payment: [("Cash", 55.0), ("Upi", 40.0)],
+    definitions.peak_hour_payment: [(8, "Cash", 1), (8, "Upi", 2), (23, "Cash", 1)],
+}
+
+
+@pytest.mark.parametrize("report", BY_HAND, ids=lambda report: report.__name__)
+def test_report_by_hand(spark, report):
+    trips = trips_frame(
+        spark,
+        trip(1),
+        trip(2, fare_amount="50", payment_method="UPI", last_updated="2024-02-29"),
+        trip(3, fare_amount="30", payment_method="upi", distance_km=None, trip_status="Cancelled", pickup_city="delhi"),
+        trip(4, fare_amount="10", rider_id=2, driver_id=2, pickup_city="Pune", trip_start_time="2024-02-27 23:59"),
+    )
+    named = trips.selectExpr("*", "'Rider ' || rider_id AS rider_name", "'Driver ' || driver_id AS driver_name")
+    assert_rows(report(with_measures(named)), BY_HAND[report])
+
+
 def test_day_over_day_revenue_by_hand(spark):
     trips = trips_frame(
         spark,

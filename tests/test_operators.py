@@ -13,7 +13,7 @@ from farehouse.operators.joins import join_null_safe, lookup
 from farehouse.operators.quantiles import medians
 from farehouse.operators.ranking import greatest_per_key, top_per_group
 from farehouse.operators.sequences import Sequences, earlier_max, following, group_sum, position, previous, running_sum
-from farehouse.operators.sizes import fits_broadcast, gather_if_tiny
+from farehouse.operators.sizes import fits_broadcast
 from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 from tests.compare import assert_rows, plan_of, rows_of
@@ -68,10 +68,10 @@ def test_lookup_spreads_a_hot_key(large_scale, hot_key):
 
 def test_size_checks_follow_the_session_settings(spark, large_scale):
     tiny, same_but_large = (materialize(session.range(100, numPartitions=4)) for session in (spark, large_scale))
-    assert fits_broadcast(tiny) and "Coalesce 1" in plan_of(gather_if_tiny(tiny))
-    assert not fits_broadcast(same_but_large) and gather_if_tiny(same_but_large) is same_but_large
+    assert fits_broadcast(tiny)
+    assert not fits_broadcast(same_but_large)
     huge = spark.range(10**12)
-    assert not fits_broadcast(huge) and gather_if_tiny(huge) is huge
+    assert not fits_broadcast(huge)
 
 
 def test_sequences_equal_plain_windows(either_scale):

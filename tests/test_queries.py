@@ -11,7 +11,7 @@ from farehouse.plans import sql as plans_sql
 from farehouse.quality import sql as quality_sql
 from farehouse.queries import QUERIES
 from farehouse.reports import sql as reports_sql
-from tests.compare import assert_matches_sql, plan_of, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of, watching_writes
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -39,11 +39,14 @@ KEY_WIDTHS = {
 SESSIONS = {"small": "spark", "awkward": "large_scale", "empty": "spark"}
 
 
+def check_plan(plan: str) -> None:
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "Coalesce 1"):
+        assert slow_step not in plan
+
+
 def check(session, data_dir: str, name: str, expect_rows: bool) -> None:
     result = QUERIES[name](session, data_dir)
-    plan = plan_of(result)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_step not in plan
+    check_plan(plan_of(result))
     if name in KEY_WIDTHS:
         rows = rows_of(result)
         assert len(rows) == len({row[: KEY_WIDTHS[name]] for row in rows})
@@ -59,7 +62,7 @@ def outcomes(request):
     data_dir = request.getfixturevalue(f"{request.param}_extract")
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
     names = [params["name"] for params in selected if params["outcomes"] == request.param]
-    with ThreadPoolExecutor(6) as pool:
+    with watching_writes(check_plan), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(check, session, data_dir, name, request.param == "awkward") for name in names}
 
 
