@@ -11,19 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.trips import MINUTE, duration, has, is_completed
-from farehouse.models.training import bounded_distance, city_key
-from farehouse.operators.joins import join_null_safe, lookup_each
+from farehouse.models.training import bounded_distance, city_key, in_steps
+from farehouse.operators.joins import join_null_safe, lookup, lookup_each
 from farehouse.operators.quantiles import values_at
 from farehouse.sources.scratch import materialize
 
 _FIGURES = ("fare", "distance", "duration")
 SIGNALS = (*_FIGURES, "corrections", "pairing")
 
-# Signals are kept as whole tenths up to this value, which impossible figures get outright.
-_CEILING = 100.0
+# Signals are kept as whole levels on a logarithmic scale, about 2.5% apart.
+_LEVELS_PER_E = 40
+# The signal of a figure that cannot be, such as a negative distance.
+_IMPOSSIBLE = 1e300
 # The least spread of a peer group's logarithms, so that in a uniform group small gaps stay small.
 _MIN_SPREAD = 0.05
-_MIN_PEERS = 10
+# A peer group starts from this many imaginary trips that are like those of the wider group around it.
+_BORROWED_TRIPS = 10
+_DEPTHS = range(3)
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -36,33 +40,55 @@ def _figures() -> dict[str, Column]:
 
 
 def _peer_groups() -> dict[str, Column]:
-    """For each figure, a number that is the same for all trips that count as similar."""
+    """For each figure, the numbers of three ever narrower groups of trips that count as similar."""
     length_band = F.when(F.col("distance_km") > 0, F.floor(4 * F.log1p(bounded_distance())))
     city = city_key("pickup_city")
     traits = {
-        "fare": [is_completed(), city, length_band],
-        "distance": [city == city_key("drop_city")],
-        "duration": [length_band],
+        "fare": [is_completed(), length_band, city],
+        "distance": [F.lit(True), city == city_key("drop_city"), city],
+        "duration": [F.lit(True), F.floor(length_band / 4), length_band],
+    }
+    return {
+        f"{name}_groups": F.array(*(F.xxhash64(F.lit(f"{name} {depth}"), *columns[: depth + 1]) for depth in _DEPTHS))
+        for name, columns in traits.items()
     }
-    return {f"{name}_peers": F.xxhash64(F.lit(name), *columns) for name, columns in traits.items()}
 
 
 def _usual_values(facts: DataFrame) -> DataFrame:
-    """Per group of `peers`, the `centre` and `spread` of a figure's logarithm, to the nearest 1%."""
-    levels = [
-        F.struct(F.col(f"{name}_peers").alias("peers"), (F.rint(100 * F.log(name)) / 100).alias("level"))
+    """Per narrowest group of `peers`, the `centre` and `spread` of a figure's logarithm.
+
+    Each group's median and spread are shrunk towards those of the wider one, so that a trip with few
+    peers or none, as under a rare spelling of its city, is judged like any other.
+    """
+    memberships = [
+        F.struct(
+            F.lit(depth).alias("depth"),
+            F.get(f"{name}_groups", depth - 1).alias("wider"),
+            F.get(f"{name}_groups", depth).alias("peers"),
+            in_steps(F.log(name), 0.01).alias("level"),
+        )
         for name in _FIGURES
+        for depth in _DEPTHS
     ]
     positions = {"low": lambda n: n / 4, "centre": lambda n: n / 2, "high": lambda n: 3 * n / 4}
-    quartiles = values_at(facts.select(F.inline(F.array(*levels))), ["peers"], "level", positions)
-    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_IQR, F.lit(_MIN_SPREAD)).alias("spread")
-    return materialize(quartiles.where(F.col("value_count") >= _MIN_PEERS).select("peers", "centre", spread))
+    members = facts.select(F.inline(F.array(*memberships)))
+    quartiles = values_at(members, ["depth", "wider", "peers"], "level", positions)
+    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_IQR, F.lit(_MIN_SPREAD))
+    groups = materialize(quartiles.withColumn("log_spread", F.log(spread)))
+
+    trust = F.col("value_count") / (F.col("value_count") + _BORROWED_TRIPS)
+    shrunk = {name: trust * F.col(name) + (1 - trust) * F.col("around")[name] for name in ("centre", "log_spread")}
+    usual = groups.where("depth = 0")
+    for depth in _DEPTHS[1:]:
+        around = materialize(usual.select(F.col("peers").alias("wider"), F.struct(*shrunk).alias("around")))
+        usual = lookup(groups.where(F.col("depth") == depth), around, ["wider"]).withColumns(shrunk)
+    return materialize(usual.select("peers", "centre", F.exp("log_spread").alias("spread")))
 
 
 def _deviation(name: str) -> Column:
     """Robust standard deviations between a figure and its peers' median, on a logarithmic scale."""
     distance = F.abs(F.log(name) - F.col(f"{name}_centre")) / F.col(f"{name}_spread")
-    return F.when(F.col(name) <= 0, _CEILING).otherwise(distance)
+    return F.when(F.col(name) <= 0, _IMPOSSIBLE).otherwise(distance)
 
 
 def _in_context(versions: DataFrame, trips: DataFrame, riders: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -70,9 +96,9 @@ def _in_context(versions: DataFrame, trips: DataFrame, riders: DataFrame, driver
     updates = versions.groupBy("trip_id").agg(F.count_distinct("last_updated").alias("updates"))
     derived = {**_figures(), **_peer_groups()}
     facts = trips.withColumns(derived).select("trip_id", "rider_id", "driver_id", *derived)
-    facts = materialize(join_null_safe(facts, updates, ["trip_id"], "left")).withColumn(
-        "pair", F.when(has("rider_id", "driver_id"), F.struct("rider_id", "driver_id"))
-    )
+    keys = {f"{name}_peers": F.element_at(f"{name}_groups", -1) for name in _FIGURES}
+    keys["pair"] = F.when(has("rider_id", "driver_id"), F.struct("rider_id", "driver_id"))
+    facts = materialize(join_null_safe(facts, updates, ["trip_id"], "left")).withColumns(keys)
     usual = _usual_values(facts)
     context = {
         **{f"{name}_peers": usual.toDF(*(f"{name}_{column}" for column in usual.columns)) for name in _FIGURES},
@@ -94,15 +120,12 @@ def _signals(trips_in_context: DataFrame) -> DataFrame:
         " + int(driver_id IS NOT NULL AND driver_listed IS NULL)"
     )
     signals = {name: _deviation(name) for name in _FIGURES} | {"corrections": F.col("updates") - 1, "pairing": pairing}
-    tenths = {
-        name: (10 * F.least(F.greatest(signal, F.lit(0)), F.lit(_CEILING))).cast("int")
-        for name, signal in signals.items()
-    }
-    return trips_in_context.withColumns(tenths).select("trip_id", *SIGNALS)
+    levels = {name: F.floor(_LEVELS_PER_E * F.log1p(F.greatest(signal, F.lit(0)))) for name, signal in signals.items()}
+    return trips_in_context.withColumns(levels).select("trip_id", *SIGNALS)
 
 
 def _surprises(signals: DataFrame) -> DataFrame:
-    """The surprise of every level of every signal; a signal has at most 1,001 levels."""
+    """The surprise of every level of every signal; a signal has fewer than 2,000 levels."""
     signal = Window.partitionBy("signal")
     at_least = F.sum("count").over(signal.orderBy(F.desc("level")))
     histogram = signals.unpivot([], list(SIGNALS), "signal", "level").groupBy("signal", "level").count()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.trips import has
 from farehouse.models.training import city_key, figures_table, split_by_file
-from farehouse.operators.joins import lookup
+from farehouse.operators.joins import lookup, lookup_each
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import TableSpec, Warehouse
@@ -51,19 +51,45 @@ def fit_payment_model(warehouse: Warehouse, training: DataFrame) -> None:
     run_concurrently(warehouse.spark, [partial(warehouse.table(spec).overwrite, rows) for spec, rows in habits.items()])
 
 
+def _contenders(habits: DataFrame) -> DataFrame:
+    """The methods that are near enough to a rider's most used one for a city's share to matter."""
+    most = habits.groupBy("rider_id").agg(F.max("uses").alias("most"))
+    return lookup(habits, most, ["rider_id"]).where(F.col("uses") >= F.col("most") - _IMAGINARY_TRIPS).drop("most")
+
+
+def _candidates(situations: DataFrame, contenders: DataFrame, shares: DataFrame) -> DataFrame:
+    """The methods that can win for each rider and city: the favourite of either, and those that both have.
+
+    The common ones are sought among the methods of whichever has fewer, so a rider with very many
+    cities and very many methods does not pair them all.
+    """
+    summaries = {
+        key: materialize(rows.groupBy(key).agg(F.struct(F.count("*").alias("methods"), best.alias("best")).alias(name)))
+        for key, name, rows, best in (
+            ("rider_id", "habit", contenders, _best_method("uses")),
+            ("city", "custom", shares, _best_method("share")),
+        )
+    }
+    described, columns = materialize(lookup_each(situations, summaries)), ["rider_id", "city", "payment_method"]
+    either_best = F.explode(F.array_compact(F.array("habit.best", "custom.best")))
+    favourites = described.withColumn("payment_method", either_best)
+    of_rider = described.where("habit.methods BETWEEN 2 AND custom.methods").join(contenders, "rider_id")
+    of_city = described.where("habit.methods > custom.methods").join(shares, "city")
+    return favourites.select(columns).union(of_rider.select(columns)).union(of_city.select(columns))
+
+
 def predict_methods(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     """Add `predicted_method` by the stored model. Each rider and city is scored once, not per trip."""
     situation = F.struct("rider_id", _city()).alias("situation")
-    situations = trips.select("rider_id", _city()).distinct()
+    situations = materialize(trips.select("rider_id", _city()).distinct())
     shares = warehouse.read(CITY_HABITS).select("city", "payment_method", "share")
+    contenders = materialize(_contenders(warehouse.read(RIDER_HABITS)))
 
-    own_methods = situations.join(warehouse.read(RIDER_HABITS), "rider_id")
-    # Of the methods that the rider has never used, only the city's favourite can win.
-    favourites = shares.groupBy("city").agg(_best_method("share").alias("payment_method"), F.lit(0).alias("uses"))
-    candidates = own_methods.unionByName(lookup(situations, favourites, ["city"]).where(has("payment_method")))
+    candidates = materialize(_candidates(situations, contenders, shares))
     choices = (
-        lookup(candidates, shares, ["city", "payment_method"])
-        .withColumn("score", F.col("uses") + _IMAGINARY_TRIPS * F.coalesce("share", F.lit(0.0)))
+        lookup(lookup(candidates, shares, ["city", "payment_method"]), contenders, ["rider_id", "payment_method"])
+        .fillna(0, ["uses", "share"])
+        .withColumn("score", F.col("uses") + _IMAGINARY_TRIPS * F.col("share"))
         .groupBy(F.struct("rider_id", "city").alias("situation"))
         .agg(_best_method("score").alias("choice"))
     )

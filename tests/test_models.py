@@ -82,6 +82,23 @@ def test_payment_methods_are_guessed_as_well_as_by_habit(warehouse, trips, newes
     assert_rows(again.select("trip_id", "predicted_method"), result.select("trip_id", "predicted_method"))
 
 
+def test_the_city_settles_ties_between_a_riders_habits(spark, warehouse):
+    paid = [(1, "Pune", "Cash"), (1, "Pune", "Upi"), (2, "Agra", "Upi"), *[(3, "Agra", "Wallet")] * 2]
+    schema = "rider_id long, pickup_city string, payment_method string"
+    payments.fit_payment_model(warehouse, frame(spark, schema, paid))
+    expected = [(1, "Agra", "Upi"), (1, "Goa", "Cash"), (3, "Pune", "Wallet")]
+    expected += [(9, "Agra", "Wallet"), (None, None, "Upi")]
+    assert_rows(payments.predict_methods(warehouse, frame(spark, schema, expected).drop("payment_method")), expected)
+
+
+def test_a_rider_with_very_many_cities_and_methods_does_not_pair_them(spark, warehouse):
+    # Ten billion pairs, if they were formed.
+    columns = "1L AS rider_id", "'stop ' || id AS pickup_city", "'card ' || id AS payment_method"
+    rides = spark.range(100_000).selectExpr(*columns)
+    payments.fit_payment_model(warehouse, rides)
+    assert payments.predict_methods(warehouse, rides).where("predicted_method = payment_method").count() == 100_000
+
+
 def test_models_lose_no_trip_when_there_is_nothing_to_learn_from(spark, warehouse):
     unknowns = dict.fromkeys(["rider_id", "trip_start_time", "pickup_city", "drop_city"])
     trips = trips_frame(spark, trip(1), trip(2, distance_km="1e300", **unknowns))
@@ -99,6 +116,7 @@ def test_segments_are_tight(warehouse, trips):
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(riders.segment).mean()
     assert list(centres.index) == list(range(6))
+    assert warehouse.table(figures_table(segments.MODEL)).notes["converged"]
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == riders.segment).mean() >= 0.95
     assert distances[riders.index, riders.segment].sum() <= 0.45 * (points.to_numpy() ** 2).sum()
@@ -136,9 +154,12 @@ def test_planted_oddities_score_highest_and_for_the_right_reason(spark):
         ride(3, trip_end_time="2024-02-26 18:00:00"),
         *(ride(4, last_updated=f"2024-03-{day}") for day in range(1, 20)),
         *(ride(number, rider_id=5, driver_id=5) for number in (5, 6, 7)),
+        ride(8, fare_amount="1000000", pickup_city="Dehli", drop_city="Dehli"),
+        ride(9, pickup_city="Dilli", drop_city="Dilli"),
     )
     people = [frame(spark, role.schema, [person(role, number) for number in range(200)]) for role in ROLES]
     scores = anomalies.anomaly_scores(versions, latest_versions(versions), *people)
     ranked = rows_of(scores.orderBy(F.desc("anomaly_score")).select("trip_id", "main_reason"))
-    reasons = ["fare", "distance", "duration", "corrections", "pairing", "pairing", "pairing"]
-    assert len(ranked) == 197 and sorted(ranked[:7]) == list(enumerate(reasons, 1))
+    reasons = ["fare", "distance", "duration", "corrections", "pairing", "pairing", "pairing", "fare"]
+    assert len(ranked) == 199 and sorted(ranked[:8]) == list(enumerate(reasons, 1))
+    assert ranked.index((8, "fare")) < ranked.index((1, "fare")) and (9, None) in ranked
