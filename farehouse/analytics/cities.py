@@ -20,7 +20,7 @@ from farehouse.functions.trips import (
 )
 from farehouse.operators.graphs import page_rank
 from farehouse.operators.joins import lookup
-from farehouse.operators.quantiles import medians, values_at
+from farehouse.operators.quantiles import MIDDLE, medians, values_at
 from farehouse.operators.sequences import Sequences, running_sum
 from farehouse.sources.scratch import materialize
 
@@ -109,8 +109,9 @@ def pickup_waits(versions: DataFrame) -> DataFrame:
     waits = steps.where(wait.between(0, DAY)).select(
         "request.pickup_city", F.hour("request.last_updated").alias("hour_of_day"), (wait / SECOND).alias("seconds")
     )
-    positions = {"median_seconds": lambda n: n / 2, "p90_seconds": lambda n: 9 * n / 10}
-    return values_at(waits, groups, "seconds", positions).withColumnRenamed("value_count", "trip_count")
+    return values_at(waits, groups, "seconds", {**MIDDLE, "p90_seconds": lambda n: 9 * n / 10}).selectExpr(
+        *groups, "value_count AS trip_count", "(lower + upper) / 2 AS median_seconds", "p90_seconds"
+    )
 
 
 def flow_rank(trips: DataFrame) -> DataFrame:

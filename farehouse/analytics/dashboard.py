@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import amount, rounded, total
 from farehouse.functions.trips import has, is_cancelled, is_completed, trip_date
+from farehouse.operators.skew import find_hot_keys
+from farehouse.sources.scratch import materialize
 from farehouse.sources.warehouse import TableSpec, Warehouse
 
 USER_SKETCHES = TableSpec("gold", "active_user_sketches")
@@ -24,24 +26,34 @@ _QUANTILE_ACCURACY = 2000
 def kpi_cube(trips: DataFrame) -> DataFrame:
     """Trips, distinct riders and completed revenue by day, city and payment method, with all subtotals.
 
-    A plain cube with a distinct count would shuffle every trip eight times. Here each rider's cells
-    are brought together first, so the eight levels are expanded and deduplicated without a shuffle.
+    A plain cube with a distinct count would shuffle every trip eight times. Here an ordinary rider's trips
+    are brought together first, so the eight levels are expanded and deduplicated without a shuffle. The
+    trips of a hot account stay spread out, and are expanded where they are.
     """
     counts = [F.sum(name).alias(name) for name in ("trip_count", "completed_trips", "cancelled_trips")]
-    revenue = total(F.col("revenue"))
-    cells = trips.groupBy(trip_date().alias("trip_date"), "pickup_city", "payment_method", "rider_id").agg(
-        F.count("*").alias("trip_count"),
-        F.count_if(is_completed()).alias("completed_trips"),
-        F.count_if(is_cancelled()).alias("cancelled_trips"),
-        total(amount(F.when(is_completed(), F.col("fare_amount")))).alias("revenue"),
-    )
-    level = F.col("rollup_level")
+    revenue, level = total(F.col("revenue")), F.col("rollup_level")
+
+    def per_rider(cells: DataFrame) -> DataFrame:
+        return (
+            cells.withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_LEVELS.values())))))
+            .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_LEVELS.items()})
+            .groupBy(level, *_CUBE_LEVELS, "rider_id")
+            .agg(*counts, revenue.alias("revenue"))
+        )
+
+    figures = {
+        "trip_count": F.lit(1),
+        "completed_trips": is_completed().cast("int"),
+        "cancelled_trips": is_cancelled().cast("int"),
+        "revenue": amount(F.when(is_completed(), F.col("fare_amount"))),
+    }
+    measured = trips.withColumns({"trip_date": trip_date(), **figures})
+    rides = materialize(measured.select(*_CUBE_LEVELS, "rider_id", *figures))
+    hot = find_hot_keys(rides, ["rider_id"])
+    is_hot = hot.match() if hot else F.lit(False)
     return (
-        cells.repartition("rider_id")
-        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_LEVELS.values())))))
-        .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_LEVELS.items()})
-        .groupBy(level, *_CUBE_LEVELS, "rider_id")
-        .agg(*counts, revenue.alias("revenue"))
+        per_rider(rides.where(~is_hot).repartition("rider_id"))
+        .union(per_rider(rides.where(is_hot)))
         .groupBy(level, *_CUBE_LEVELS)
         .agg(*counts, F.count("rider_id").alias("rider_count"), rounded(revenue).alias("completed_revenue"))
     )

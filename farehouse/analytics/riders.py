@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from farehouse.functions.amounts import PARTS, amount, from_parts, rounded, rounded_sum, total
 from farehouse.functions.parsing import read_time
 from farehouse.functions.trips import MINUTE, fare_total, has, is_cancelled, is_completed, micros_between, trip_date
-from farehouse.operators.joins import join_null_safe
+from farehouse.operators.joins import join_null_safe, lookup
 from farehouse.operators.sequences import Sequences, earlier_max, following, group_sum, position, previous, running_sum
+from farehouse.sources.scratch import materialize
 
 
 def payment_switching(trips: DataFrame) -> DataFrame:
@@ -101,24 +102,33 @@ def spend_ranking(trips: DataFrame, riders: DataFrame) -> DataFrame:
     )
 
 
-def rebooking(trips: DataFrame, within_minutes: int = 30) -> DataFrame:
-    """Per city and day, the cancellations, and how many of them did not lose the rider.
+def rebooking(trips: DataFrame, within_minutes: int = 30, max_daily_trips: int = 20) -> DataFrame:
+    """Per pickup city and day, all cancellations, and how many of them did not lose the rider.
 
-    A cancelled trip is `rebooked` if the rider's next trip from that city starts soon after it, and
-    `recovered` if that trip was completed.
+    A cancelled trip is `rebooked` if the rider's next trip, from wherever, starts soon after it, and
+    `recovered` if that trip was completed. It is `untraceable` if it lacks a rider or a start, or if its
+    account has had more than `max_daily_trips` on some day and so must be shared by many people.
     """
-    keys, order = ["rider_id", "pickup_city"], ["trip_start_time", "trip_id"]
-    bookings = trips.where(has(*keys, *order)).select(*keys, *order, "trip_status", "fare_amount")
+    order = ["trip_start_time", "trip_id"]
+    bookings = materialize(trips.select("rider_id", *order, "pickup_city", "trip_status", "fare_amount"))
+    daily = bookings.where(has("rider_id", "trip_start_time")).groupBy("rider_id", trip_date()).count()
+    shared = daily.where(F.col("count") > max_daily_trips).selectExpr("rider_id", "true AS shared").distinct()
+    marked = lookup(bookings, materialize(shared), ["rider_id"])
+    traceable = has("rider_id", "trip_start_time") & ~has("shared")
+    followed = Sequences.of(marked.where(traceable), ["rider_id"], order).measure(
+        next=following("trip_start_time", "trip_status", "fare_amount")
+    )
+
     rebooked = micros_between("trip_start_time", "next.trip_start_time") <= within_minutes * MINUTE
     recovered = rebooked & (F.col("next.trip_status") == "COMPLETED")
     return (
-        Sequences.of(bookings, keys, order)
-        .measure(next=following("trip_start_time", "trip_status", "fare_amount"))
-        .rows()
+        followed.rows()
+        .unionByName(marked.where(~traceable), allowMissingColumns=True)
         .where(is_cancelled())
         .groupBy("pickup_city", trip_date().alias("trip_date"))
         .agg(
             F.count("*").alias("cancelled_trips"),
+            F.count_if(~traceable).alias("untraceable_trips"),
             F.count_if(rebooked).alias("rebooked_trips"),
             F.count_if(recovered).alias("recovered_trips"),
             rounded_sum(F.when(recovered, F.col("next.fare_amount"))).alias("recovered_revenue"),

@@ -138,14 +138,17 @@ SELECT grouping(trip_date, pickup_city, payment_method)::INT AS rollup_level, tr
 FROM trips GROUP BY CUBE (trip_date, pickup_city, payment_method) HAVING count(*) > 0"""
 
 CANCELLATION_REBOOKING = f"""WITH {TRIPS},
+daily AS (SELECT *, count(trip_date) OVER (PARTITION BY rider_id, trip_date) AS that_day FROM trips),
 followed AS (
-    SELECT *, lead(trip_start_time) OVER w <= trip_start_time + INTERVAL 30 MINUTES AS rebooked,
+    SELECT *, rider_id IS NOT NULL AND trip_date IS NOT NULL
+               AND max(that_day) OVER (PARTITION BY rider_id) <= 20 AS known,
+           known AND lead(trip_start_time) OVER w <= trip_start_time + INTERVAL 30 MINUTES AS rebooked,
            rebooked AND lead(trip_status) OVER w = 'COMPLETED' AS recovered, lead(fare_amount) OVER w AS next_fare
-    FROM trips
-    WHERE trip_id IS NOT NULL AND rider_id IS NOT NULL AND pickup_city IS NOT NULL AND trip_date IS NOT NULL
-    WINDOW w AS (PARTITION BY rider_id, pickup_city ORDER BY trip_start_time, trip_id)
+    FROM daily
+    WINDOW w AS (PARTITION BY rider_id ORDER BY trip_start_time NULLS FIRST, trip_id NULLS FIRST)
 )
-SELECT pickup_city, trip_date, count(*) AS cancelled_trips, count(*) FILTER (WHERE rebooked) AS rebooked_trips,
+SELECT pickup_city, trip_date, count(*) AS cancelled_trips, count(*) FILTER (WHERE NOT known) AS untraceable_trips,
+       count(*) FILTER (WHERE rebooked) AS rebooked_trips,
        count(*) FILTER (WHERE recovered) AS recovered_trips,
        {rounded_sum("next_fare", where="recovered")} AS recovered_revenue
 FROM followed WHERE trip_status = 'CANCELLED' GROUP BY pickup_city, trip_date"""
@@ -161,6 +164,6 @@ waits AS (
     FROM firsts r JOIN firsts p ON p.trip_id = r.trip_id AND r.trip_status = 'REQUESTED' AND p.trip_status = 'ONGOING'
 )
 SELECT pickup_city, hour_of_day, count(*) AS trip_count,
-       list(wait ORDER BY wait)[(count(*) + 1) // 2] AS median_seconds,
+       median(wait) AS median_seconds,
        list(wait ORDER BY wait)[(9 * count(*) + 9) // 10] AS p90_seconds
 FROM waits WHERE wait BETWEEN 0 AND 86400 GROUP BY pickup_city, hour_of_day"""

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.sequences import Sequences, group_sum, running_sum
 
+# The positions of the middle two values, which for an odd count are the same one.
+MIDDLE = {"lower": lambda n: n / 2, "upper": lambda n: (n + 1) / 2}
+
 
 def values_at(
     rows: DataFrame, keys: Sequence[str], value: str, positions: Mapping[str, Callable[[Column], Column]]
@@ -31,5 +34,5 @@ def values_at(
 
 def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact `median` of each group that has a value: the mean of the middle two for even counts."""
-    middle = values_at(rows, keys, value, {"lower": lambda n: n / 2, "upper": lambda n: (n + 1) / 2})
+    middle = values_at(rows, keys, value, MIDDLE)
     return middle.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias("median"))

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from farehouse.analytics import cities, dashboard, drivers, riders
-from farehouse.schemas import RIDER
-from tests.compare import assert_rows
+from farehouse.schemas import DRIVER, RIDER
+from tests.compare import assert_rows, plan_of
 from tests.made_up import frame, person, ride, trip, trips_frame, versions_frame
 
+A_TRIP = {
+    "rider_id": 1,
+    "trip_start_time": dt.datetime(2024, 2, 26, 8),
+    "trip_status": "COMPLETED",
+    "payment_method": "Cash",
+    "fare_amount": 1.0,
+}
+
 
 def test_only_a_break_of_over_90_minutes_ends_a_shift(spark):
     rides = [ride(1, "08:00", "10:00"), ride(2, "08:05", "08:10"), ride(3, "11:30", "12:00"), ride(4, "13:31", "14:00")]
@@ -38,6 +48,7 @@ def test_waits_run_from_the_first_request_to_the_first_pickup(spark):
         *(trip(number, trip_status="Ongoing", last_updated=f"2024-02-26 {clock}") for number, clock in pickups),
     )
     assert_rows(cities.pickup_waits(versions), [("Delhi", 8, 3, 120.0, 600.0)])
+    assert_rows(cities.pickup_waits(versions.where("trip_id != 2")), [("Delhi", 8, 2, 330.0, 600.0)])
 
 
 def test_switches_and_runs_of_payment_methods(spark):
@@ -57,7 +68,20 @@ def test_dormant_riders_are_ranked_and_unknown_ones_are_not(spark):
 def test_a_cancellation_is_recovered_only_by_a_completed_next_trip(spark):
     cancelled = [ride(number, at, trip_status="Cancelled") for number, at in enumerate(["07:00", "07:31", "07:40"])]
     found = riders.rebooking(trips_frame(spark, *cancelled, ride(9, "08:10")))
-    assert_rows(found, [("Delhi", dt.date(2024, 2, 26), 3, 2, 1, 100.0)])
+    assert_rows(found, [("Delhi", dt.date(2024, 2, 26), 3, 0, 2, 1, 100.0)])
+
+
+def test_rebooking_follows_the_rider_and_counts_every_cancellation(spark):
+    cancelled = {"trip_status": "Cancelled"}
+    trips = trips_frame(
+        spark,
+        *(ride(1, "07:00", **cancelled), ride(2, "07:05", pickup_city="DELHI")),
+        *(ride(3, "07:00", rider_id=None, **cancelled), ride(4, "07:05", rider_id=None)),
+        *(ride(5, "07:00", rider_id=9, **cancelled), *(ride(number, "07:05", rider_id=9) for number in range(10, 30))),
+        trip(None, trip_start_time=None, pickup_city=None, **cancelled),
+    )
+    expected = [("Delhi", dt.date(2024, 2, 26), 3, 2, 1, 1, 100.0), (None, None, 1, 1, 0, 0, 0.0)]
+    assert_rows(riders.rebooking(trips), expected)
 
 
 def test_the_cube_counts_a_rider_once_in_every_total(spark):
@@ -65,3 +89,50 @@ def test_the_cube_counts_a_rider_once_in_every_total(spark):
     cube = dashboard.kpi_cube(rides).where("rollup_level IN (5, 7)")
     found = cube.select("rollup_level", "pickup_city", "trip_count", "rider_count", "completed_revenue")
     assert_rows(found, [(5, "Delhi", 2, 1, 100.0), (5, None, 1, 1, 100.0), (7, None, 3, 1, 200.0)])
+
+
+def test_the_cube_does_not_gather_a_rider_with_very_many_spellings(spark):
+    many = spark.range(100_000).selectExpr("concat('stop ', id) AS pickup_city")
+    cube = dashboard.kpi_cube(many.withColumns({name: F.lit(value) for name, value in A_TRIP.items()}))
+    assert_rows(cube.where("rollup_level = 7").select("trip_count", "rider_count"), [(100_000, 1)])
+    assert "NOT (xxhash64(rider_id" in plan_of(cube).partition("REPARTITION_BY_COL")[2]
+
+
+def test_cohorts_count_a_rider_once_a_week(spark):
+    joined = {1: "2023-05-17", 2: "2023-05-01", 3: "17/05/2023"}
+    people = frame(spark, RIDER.schema, [person(RIDER, key, signup_date=date) for key, date in joined.items()])
+    rides = trips_frame(
+        spark,
+        *(trip(1), trip(2, trip_start_time="2024-03-03 23:59"), trip(3, trip_start_time="2024-03-04")),
+        *(trip(4, rider_id=2, trip_status="Cancelled"), trip(5, rider_id=3), trip(6, rider_id=99)),
+    )
+    may, week, next_week = dt.date(2023, 5, 1), dt.date(2024, 2, 26), dt.date(2024, 3, 4)
+    expected = [(may, week, 2, 1, 0.5, 200.0), (may, next_week, 2, 1, 0.5, 100.0), (None, week, 1, 1, 1.0, 100.0)]
+    assert_rows(riders.cohort_activity(rides, people), expected)
+
+
+def test_equal_earners_are_ranked_by_id(spark):
+    people = frame(spark, DRIVER.schema, [person(DRIVER, 2)])
+    fares = [(1, "10"), (3, "60"), (2, "30"), (2, "30"), (None, "500")]
+    rides = [trip(number, driver_id=driver, fare_amount=fare) for number, (driver, fare) in enumerate(fares)]
+    found = drivers.top_earners(trips_frame(spark, *rides, trip(9, trip_status="Cancelled")), people, count=2)
+    assert_rows(found.drop("trip_date", "pickup_city"), [(1, 2, "driver 2", 2, 60.0), (2, 3, None, 1, 60.0)])
+
+
+def test_repeat_pairs_are_joined_through_shared_people(spark):
+    pairs = [(1, 5)] * 3 + [(1, 6)] * 3 + [(2, 6)] * 3 + [(3, 7)] * 3 + [(4, 7)] * 2 + [(9, 5)] * 3
+    pairs += [(9, driver) for driver in range(100, 113)]
+    rides = trips_frame(spark, *(trip(n, rider_id=rider, driver_id=driver) for n, (rider, driver) in enumerate(pairs)))
+    expected = [(1, 5, 3, 5, 2, 2), (1, 6, 3, 5, 2, 2), (2, 6, 3, 5, 2, 2), (3, 7, 3, 7, 1, 1)]
+    assert_rows(drivers.repeat_pair_groups(rides), expected)
+
+
+def test_routes_have_shares_returns_and_medians_of_plausible_times(spark):
+    outward = [ride(number, "08:00", end, drop_city="Agra") for number, end in enumerate(["08:10", "08:25", "07:00"])]
+    rides = trips_frame(spark, *outward, trip(8), trip(9, pickup_city="Agra", trip_end_time=None))
+    expected = [
+        ("Delhi", "Agra", 3, 300.0, 0.75, 1, 17.5),
+        ("Delhi", "Delhi", 1, 100.0, 0.25, 1, 30.0),
+        ("Agra", "Delhi", 1, 100.0, 1.0, 3, None),
+    ]
+    assert_rows(cities.route_matrix(rides), expected)
