@@ -6,36 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import names_where
+from farehouse.functions.parsing import read_number
 from farehouse.functions.trips import has, is_completed
-from farehouse.plans.cleaning import VERSION_ORDER
+from farehouse.plans.cleaning import VERSION_ORDER, clean_versions
 from farehouse.schemas import NUMBER_COLUMNS, TRIP_COLUMNS
 
 RESTORABLE = tuple(column for column in TRIP_COLUMNS if column not in ("trip_id", "trip_status", "last_updated"))
 
 
-def _is_known(column: str) -> Column:
-    """Cleaning leaves zero where a number was missing, and null in all other columns."""
-    return F.col(column) != 0 if column in NUMBER_COLUMNS else F.col(column).isNotNull()
+def _as_written(column: str) -> Column:
+    """The cleaned value, but null instead of zero for a number that was missing or unreadable."""
+    return F.col(f"written.{column}" if column in NUMBER_COLUMNS else column)
 
 
 def _last_known(column: str) -> Column:
     """Aggregate: the value in the newest version that has one; of tied versions, the greatest value."""
-    return F.max(F.when(_is_known(column), F.struct("last_updated", "file_day", column)))[column].alias(column)
+    value = _as_written(column)
+    dated = F.struct("last_updated", "file_day", value.alias(column))
+    return F.max(F.when(value.isNotNull(), dated))[column].alias(column)
 
 
-def backfill_values(versions: DataFrame) -> DataFrame:
+def backfill_values(feed: DataFrame) -> DataFrame:
     """The completed trips that lack a value which another of their versions had, with it restored.
 
+    It takes the raw versions, because a written zero, such as a refunded fare, is a value and not a gap.
     `restored_columns` names the columns concerned. The rows are a proposal: no table is changed.
     """
+    numbers = F.struct(*(read_number(F.col(column)).alias(column) for column in NUMBER_COLUMNS))
+    current, known = F.max(F.struct(*VERSION_ORDER, "written")), F.struct(*map(_last_known, RESTORABLE))
     trips = (
-        versions.where(has("trip_id"))
+        clean_versions(feed.where(has("trip_id")).withColumn("written", numbers))
         .groupBy("trip_id")
-        .agg(F.max(F.struct(*VERSION_ORDER)).alias("current"), F.struct(*map(_last_known, RESTORABLE)).alias("known"))
+        .agg(current.alias("current"), known.alias("known"))
         .select("trip_id", "current.*", "known")
         .where(is_completed())
     )
-    lost = {column: ~_is_known(column) & has(f"known.{column}") for column in RESTORABLE}
+    lost = {column: _as_written(column).isNull() & has(f"known.{column}") for column in RESTORABLE}
     restored = {column: F.when(lost[column], F.col(f"known.{column}")).otherwise(F.col(column)) for column in lost}
     return (
         trips.withColumns({**restored, "restored_columns": names_where(lost)})

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.amounts import amount, rounded, total
+from farehouse.functions.amounts import amount, rounded, rounded_sum, total
 from farehouse.functions.csv_text import header_key, split_line
 from farehouse.functions.parsing import empty_to_null, read_id, read_number, read_time
-from farehouse.functions.trips import fare_total, has
+from farehouse.functions.trips import has
 from farehouse.operators.joins import lookup
-from farehouse.plans.cleaning import latest_versions
+from farehouse.plans.cleaning import VERSION_ORDER
 from farehouse.schemas import NUMBER_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
 from farehouse.sources.scratch import materialize
 from farehouse.sources.trip_lines import body, headers
@@ -39,55 +39,60 @@ def column_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def _variant(seed: int = 0) -> Column:
+    """A hash of a version's twelve values. Spark's hash skips nulls, so their places are hashed too."""
+    return F.xxhash64(F.lit(seed), *TRIP_COLUMNS, *map(F.isnull, TRIP_COLUMNS))
+
+
 def reconciliation(versions: DataFrame) -> DataFrame:
-    """Account for each file's rows as repeated within it, superseded or current, and for its fares."""
-    delivered = (
-        versions.groupBy("file_day", *TRIP_COLUMNS)
-        .agg(F.count("*").alias("copies"), total(amount(F.col("fare_amount"))).alias("fares"))
-        .groupBy("file_day")
+    """Account for each file's rows as repeated within it, superseded or current, and for its fares.
+
+    One scan and one shuffle do both counts. Every version goes in twice: by a 128-bit digest, to meet
+    its copies in its file, and whole, to compete with the other versions of its trip.
+    """
+    rival, fare = F.col("rival"), F.col("fare_amount")
+    copy_of = F.struct("file_day", _variant(1).alias("high"), _variant(2).alias("low"))
+    groups = (
+        versions.withColumn("rival", F.explode(F.lit([False, True])))
+        .groupBy("trip_id", F.when(~rival, copy_of).alias("copy_of"))
         .agg(
-            F.sum("copies").alias("feed_rows"),
-            F.count("*").alias("distinct_rows"),
-            rounded(total(F.col("fares"))).alias("feed_fare"),
+            F.count_if(~rival).alias("copies"),
+            total(amount(F.when(~rival, fare))).alias("fares"),
+            F.max(F.when(rival, F.struct(*VERSION_ORDER))).alias("winner"),
         )
     )
-    current = (
-        latest_versions(versions)
-        .groupBy("file_day")
-        .agg(F.count("*").alias("current_rows"), fare_total().alias("current_fare"))
-    )
-    return (
-        delivered.join(current, "file_day", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_day",
-            "feed_rows",
-            "feed_rows - distinct_rows AS repeat_rows",
-            "distinct_rows - current_rows AS superseded_rows",
-            "current_rows",
-            "feed_fare",
-            "current_fare",
-        )
+    return groups.groupBy(F.coalesce("copy_of.file_day", "winner.file_day").alias("file_day")).agg(
+        F.sum("copies").alias("feed_rows"),
+        (F.sum("copies") - F.count("copy_of")).alias("repeat_rows"),
+        (F.count("copy_of") - F.count("winner")).alias("superseded_rows"),
+        F.count("winner").alias("current_rows"),
+        rounded(total(F.col("fares"))).alias("feed_fare"),
+        rounded_sum(F.col("winner.fare_amount")).alias("current_fare"),
     )
 
 
+def contested_times(versions: DataFrame) -> DataFrame:
+    """`trip_id` and `newest` update time of the trips that have differing versions at it. Only hashes are shuffled."""
+    highest, lowest = (F.max(F.struct("last_updated", value.alias("hash"))) for value in (_variant(), -1 - _variant()))
+    ends = versions.where(has("trip_id")).groupBy("trip_id").agg(highest.alias("highest"), lowest.alias("lowest"))
+    contested = ends.where("highest.hash != -1 - lowest.hash")
+    return contested.select("trip_id", F.struct("highest.last_updated").alias("newest"))
+
+
 def tie_conflicts(versions: DataFrame) -> DataFrame:
     """Trips whose newest update time is shared by differing versions, so that a tie-break decided."""
-    fare_range = [F.min("min_fare").alias("min_fare"), F.max("max_fare").alias("max_fare")]
-    # Spark keeps only each task's newest rows of a trip, one per status, before this window's shuffle.
-    recency = F.rank().over(Window.partitionBy("trip_id").orderBy(F.desc("last_updated")))
     return (
-        versions.where(has("trip_id"))
+        lookup(versions, materialize(contested_times(versions)), ["trip_id"])
+        .where(F.struct("last_updated") == F.col("newest"))
         .select(*TRIP_COLUMNS)
         .distinct()
-        .withColumns({"min_fare": F.col("fare_amount"), "max_fare": F.col("fare_amount")})
-        .groupBy("trip_id", "last_updated", "trip_status")
-        .agg(F.count("*").alias("variants"), *fare_range)
-        .withColumn("recency", recency)
-        .where("recency = 1")
         .groupBy("trip_id", "last_updated")
-        .agg(F.sum("variants").alias("variant_count"), F.count("*").alias("status_count"), *fare_range)
-        .where("variant_count > 1")
+        .agg(
+            F.count("*").alias("variant_count"),
+            F.count_distinct(F.struct("trip_status")).alias("status_count"),
+            F.min("fare_amount").alias("min_fare"),
+            F.max("fare_amount").alias("max_fare"),
+        )
     )
 
 

@@ -32,7 +32,7 @@ def feed_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_value_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed trips that lost a value to a newer version, with that value restored."""
-    return backfill.backfill_values(open_inputs(spark, data_dir).versions())
+    return backfill.backfill_values(open_inputs(spark, data_dir).feed())
 
 
 def version_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,28 @@ def _shared_trips(mixed: DataFrame) -> DataFrame:
     )
 
 
+def _closest(mixed: DataFrame) -> DataFrame:
+    """For each spelling, the higher-ranking `candidate` with which it has the most `shared_trips`.
+
+    Spellings that occur in exactly the same mixed trips are twins, and only the first of them is paired:
+    it is the best of them for any other spelling. The rest share all those trips with it, so they take
+    it, or its own candidate if that is in all of them too.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "trip_id")).alias(f"digest_{seed}") for seed in (1, 2)]
+    its_trips = F.struct(F.count("*").alias("size"), *digests).alias("trips")
+    spellings = materialize(mixed.groupBy("standing").agg(its_trips))
+    firsts = materialize(spellings.groupBy("trips").agg(F.min("standing").alias("standing")))
+    paired = _shared_trips(materialize(lookup(mixed, firsts, ["standing"]).where(has("trips")).drop("trips")))
+    best = F.min(F.struct((-F.col("shared_trips")).alias("apart"), "candidate", "shared_trips"))
+    twins = firsts.join(paired.groupBy("standing").agg(best.alias("best")), "standing", "left")
+    takes_first = F.expr("standing != first AND NOT best.shared_trips <=> trips.size")
+    return lookup(spellings, materialize(twins.withColumnRenamed("standing", "first")), ["trips"]).select(
+        "standing",
+        F.when(takes_first, F.col("first")).otherwise(F.col("best.candidate")).alias("candidate"),
+        F.when(takes_first, F.col("trips.size")).otherwise(F.col("best.shared_trips")).alias("shared_trips"),
+    )
+
+
 def discover_aliases(feed: DataFrame) -> DataFrame:
     """Derive an alias list from pickup spellings that alternate between versions of the same trip.
 
@@ -90,13 +112,9 @@ def discover_aliases(feed: DataFrame) -> DataFrame:
     )
     spellings = materialize(sightings.groupBy("spelling").agg(F.count("*").alias("trip_count")))
     parents = (
-        _shared_trips(materialize(_mixed_sightings(sightings, spellings)))
+        _closest(materialize(_mixed_sightings(sightings, spellings)))
         .where(F.col("shared_trips") * _ONE_IN >= -F.col("standing.rarity"))
-        .groupBy(F.col("standing.name").alias("spelling"))
-        .agg(
-            F.min_by("candidate.name", F.struct(-F.col("shared_trips"), "candidate")).alias("parent_spelling"),
-            F.max("shared_trips").alias("shared_trips"),
-        )
+        .selectExpr("standing.name AS spelling", "candidate.name AS parent_spelling", "shared_trips")
     )
     aliases = materialize(spellings.join(parents, "spelling", "left").fillna({"shared_trips": 0}))
     roots = follow_to_roots(aliases.selectExpr("spelling AS node", "coalesce(parent_spelling, spelling) AS parent"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from farehouse.functions.sql import exact, read_id, read_number, read_time, rounded_sum, standard_city
-from farehouse.plans.sql import RIDES, SOURCE_COLUMNS, TRIPS, VERSIONS
+from farehouse.plans.sql import NEWEST_FIRST, RAW_TRIPS, RIDES, SOURCE_COLUMNS, TRIPS, VERSIONS, cleaned
 from farehouse.quality.backfill import RESTORABLE
 from farehouse.quality.drift import DISTANCE_BANDS, FARE_BANDS
 from farehouse.schemas import NUMBER_COLUMNS, TIME_COLUMNS, TRIP_COLUMNS
@@ -207,7 +207,7 @@ QUALIFY row_number() OVER (w ORDER BY abs(change) DESC, v NULLS FIRST) = 1"""
 
 
 def _known(row: str, column: str) -> str:
-    return f"nullif({row}.{column}, 0)" if column in NUMBER_COLUMNS else f"{row}.{column}"
+    return f"{row}.written_{column}" if column in NUMBER_COLUMNS else f"{row}.{column}"
 
 
 _LAST_KNOWN = ", ".join(
@@ -219,7 +219,11 @@ _RESTORED = ", ".join(
     f"coalesce({_known('t', c)}, k.{c}, t.{c}) AS {c}" if c in RESTORABLE else f"t.{c}" for c in TRIP_COLUMNS
 )
 _LOST = ", ".join(f"if({_known('t', c)} IS NULL AND k.{c} IS NOT NULL, '{c}', NULL)" for c in RESTORABLE)
+_WRITTEN = ", ".join(f"{read_number(c)} AS written_{c}" for c in NUMBER_COLUMNS)
+_WRITTEN_FIRST = ", ".join(f"written_{c} DESC NULLS LAST" for c in NUMBER_COLUMNS)
 
-TRIP_VALUE_BACKFILL = f"""WITH {TRIPS}, known AS (SELECT trip_id, {_LAST_KNOWN} FROM versions v GROUP BY trip_id)
+TRIP_VALUE_BACKFILL = f"""WITH {RAW_TRIPS}, versions AS ({cleaned(f"(SELECT *, {_WRITTEN} FROM raw_trips)")}),
+trips AS (FROM versions QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY {NEWEST_FIRST}, {_WRITTEN_FIRST}) = 1),
+known AS (SELECT trip_id, {_LAST_KNOWN} FROM versions v GROUP BY trip_id)
 SELECT {_RESTORED}, concat_ws(',', {_LOST}) AS restored_columns
 FROM trips t JOIN known k ON k.trip_id = t.trip_id WHERE t.trip_status = 'COMPLETED' AND restored_columns <> ''"""

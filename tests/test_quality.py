@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from farehouse.quality import backfill, deliveries, drift, spellings, trips
-from farehouse.schemas import TRIP_FEED
-from tests.compare import assert_rows
-from tests.made_up import frame, ride, trip, trips_frame, versions_frame
+import pytest
+
+from farehouse.plans.inputs import open_inputs
+from farehouse.quality import backfill, bias, deliveries, drift, spellings, trips
+from farehouse.schemas import FILE_LINES, ROLES, TRIP_FEED
+from tests.compare import assert_rows, plan_of
+from tests.made_up import file_lines, frame, person, ride, trip, trips_frame, versions_frame
 
 
 def test_trips_that_only_touch_do_not_overlap(spark):
@@ -45,15 +48,22 @@ def test_only_real_differences_in_the_newest_versions_conflict(spark):
 
 
 def test_a_gap_is_filled_from_the_newest_version_that_had_a_value(spark):
-    versions = versions_frame(
-        spark,
+    versions = [
         trip(1, drop_city=None),
         trip(1, drop_city=None, fare_amount="80", driver_id=None, last_updated="2024-02-27"),
         trip(1, drop_city=None, fare_amount="N/A", driver_id=None, last_updated="2024-02-28"),
         *(trip(2), trip(2, trip_status="Cancelled", fare_amount=None, last_updated="2024-02-27")),
-    )
-    found = backfill.backfill_values(versions).select("trip_id", "driver_id", "fare_amount", "restored_columns")
-    assert_rows(found, [(1, 1, 80.0, "driver_id,fare_amount")])
+    ]
+    found = backfill.backfill_values(frame(spark, TRIP_FEED, versions))
+    expected = [(1, 1, 80.0, "driver_id,fare_amount")]
+    assert_rows(found.select("trip_id", "driver_id", "fare_amount", "restored_columns"), expected)
+
+
+def test_a_refund_is_a_value_and_not_a_gap(spark):
+    refunds = [trip(number, fare_amount="0.00", last_updated="2024-02-27") for number in (1, 2)]
+    versions = [trip(1), trip(2), *refunds, trip(2, fare_amount=None, last_updated="2024-02-28")]
+    found = backfill.backfill_values(frame(spark, TRIP_FEED, versions))
+    assert_rows(found.select("trip_id", "fare_amount"), [(2, 0.0)])
 
 
 def test_fares_in_the_wrong_unit_show_as_drift(spark):
@@ -74,7 +84,75 @@ def test_aliases_are_followed_over_several_steps(spark):
     assert_rows(spellings.discover_aliases(feed), expected)
 
 
-def test_a_trip_with_very_many_spellings_is_not_paired_up(spark):
+@pytest.mark.parametrize("trips_of_each", ["1L", "1L, 2L", "1L, 2L, id"])
+def test_trips_with_very_many_spellings_are_not_paired_up(spark, trips_of_each):
     # Ten billion pairs, if they were formed.
-    feed = spark.range(100_000, 200_000).selectExpr("1L AS trip_id", "concat('stop ', id) AS pickup_city")
+    columns = f"explode(array({trips_of_each})) AS trip_id", "concat('stop ', id) AS pickup_city"
+    feed = spark.range(100_000, 200_000).selectExpr(*columns)
     assert_rows(spellings.discover_aliases(feed).groupBy("canonical_city").count(), [("stop 100000", 100_000)])
+
+
+def test_every_row_is_repeated_superseded_or_current(spark):
+    versions = versions_frame(
+        spark,
+        *(trip(1), trip(1, fare_amount=" 100"), trip(1, file_day=2, fare_amount="7", last_updated="2024-02-27")),
+        *(trip(2, rider_id=None), trip(2, driver_id=None), trip(2, file_day=3, last_updated=None)),
+    )
+    expected = [(1, 4, 1, 2, 1, 400.0, 100.0), (2, 1, 0, 0, 1, 7.0, 7.0), (3, 1, 0, 1, 0, 100.0, 0.0)]
+    assert_rows(deliveries.reconciliation(versions), expected)
+
+
+def test_audits_shuffle_the_feed_once(spark, small_extract):
+    versions = open_inputs(spark, small_extract).versions()
+    for audit in (deliveries.reconciliation, deliveries.contested_times):
+        plan = plan_of(audit(versions))
+        assert plan.count("FileScan") == 1 and plan.count("hashpartitioning(trip_id") == 1
+    assert "Exchange hash" not in plan_of(deliveries.tie_conflicts(versions)).partition("BroadcastHashJoin")[2]
+
+
+def test_columns_are_profiled_as_written(spark):
+    feed = frame(spark, TRIP_FEED, [trip(1, fare_amount=fare) for fare in ("5", "5", "5.0", "N/A", "", None)])
+    found = deliveries.column_profile(feed).where("column_name IN ('fare_amount', 'trip_id')")
+    assert_rows(found, [(1, "fare_amount", 6, 2, 1, 3), (1, "trip_id", 6, 0, 0, 1)])
+
+
+def test_files_that_disagree_on_a_type_drift(spark):
+    lines = file_lines("a", ["Fare,Note", "1,", "2,", "x"]) + file_lines("b", [" fare,note", "1.5,true", " fare,note"])
+    expected = [
+        ("a", 1, "Fare", 2, "bigint", True),
+        ("a", 2, "Note", 0, "empty", False),
+        ("b", 1, " fare", 1, "double", True),
+        ("b", 2, "note", 1, "boolean", False),
+    ]
+    assert_rows(deliveries.schema_drift(frame(spark, FILE_LINES, lines)), expected)
+
+
+def test_orphans_are_late_or_unknown(spark):
+    rides = trips_frame(spark, trip(1), trip(2, rider_id=2), trip(3, driver_id=3), trip(4, driver_id=None))
+    exports = [frame(spark, role.schema, [person(role, key)] * 2) for key in (1, 2) for role in ROLES]
+    found = trips.orphan_keys(rides, *exports).selectExpr("trip_id", "rider_state = 'late'", "driver_state = 'unknown'")
+    assert_rows(found, [(2, True, False), (3, False, True)])
+
+
+def test_trips_settle_over_the_days(spark):
+    written = ["2024-02-25", "2024-02-26 23:59", "2024-02-27 00:00", "2024-03-01", None]
+    rides = trips_frame(spark, *(trip(number, last_updated=time) for number, time in enumerate(written)))
+    expected = [("Delhi", 0, 2, 200.0, 0.5), ("Delhi", 1, 1, 100.0, 0.75), ("Delhi", 4, 1, 100.0, 1.0)]
+    assert_rows(bias.late_arrival_profile(rides), expected)
+
+
+def test_zeros_pull_the_averages_down(spark):
+    rides = [trip(1, distance_km=None), trip(2, fare_amount="N/A", distance_km="0"), trip(3, trip_status="Cancelled")]
+    assert_rows(bias.zero_fill_bias(trips_frame(spark, *rides)).drop("trip_date"), [(2, 1, 50.0, 100.0, 2, 0.0, None)])
+
+
+def test_spellings_are_referred_to_the_most_used_of_their_kin(spark):
+    feed = frame(spark, TRIP_FEED, [trip(1, pickup_city="delhi"), trip(2, pickup_city="", drop_city="Dehli")])
+    exports = [frame(spark, role.schema, [person(role, 1, city=city)]) for role, city in zip(ROLES, (" DELHI", None))]
+    expected = [
+        ("Delhi", 1, 0, "Delhi", "Delhi", False),
+        ("delhi", 1, 0, "Delhi", "Delhi", False),
+        (" DELHI", 0, 1, " DELHI", "Delhi", True),
+        ("Dehli", 1, 0, "Dehli", "Dehli", False),
+    ]
+    assert_rows(spellings.spelling_audit(feed, *exports), expected)
