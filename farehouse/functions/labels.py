@@ -35,7 +35,14 @@ def standard_status(text: Column) -> Column:
 
 def standard_payment_method(text: Column) -> Column:
     """Capitalised words without outer spaces: " CREDIT CARD" is "Credit Card" and "UPI" is "Upi"."""
-    return F.initcap(F.trim(empty_to_null(text)))
+
+    def capitalised(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
+
+    trimmed = F.trim(empty_to_null(text))
+    # The much quicker `initcap` uses title case, which for some letters outside ASCII is not upper case.
+    word_by_word = F.array_join(F.transform(F.split(F.lower(trimmed), " "), capitalised), " ")
+    return F.when(F.length(text) == F.octet_length(text), F.initcap(trimmed)).otherwise(word_by_word)
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

@@ -29,6 +29,7 @@ def read_time(text: Column) -> Column:
         (F.octet_length(text) == 19)
         & (F.instr(text, "-") == 5)
         & (F.instr(text, ":") == 14)
+        & F.contains(F.lit("0123456789"), F.substring(text, 19, 1))
         & (text >= "0001")
     )
     # The cast takes a zone only after seconds.

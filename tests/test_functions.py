@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -46,6 +47,13 @@ def test_unreadable_times_are_null(spark):
     assert_gives(spark, read_time, dict.fromkeys(impossible + other_shapes))
 
 
+def test_times_of_the_usual_length_are_read_like_any_other(spark):
+    endings = itertools.product("05:.+Z \x01", repeat=5)
+    texts = frame(spark, "text string", [("2024-02-26 08:" + "".join(ending),) for ending in endings]).repartition(4)
+    padded = F.concat(F.lit(" "), "text")
+    assert rows_of(texts.where(~read_time(F.col("text")).eqNullSafe(read_time(padded)))) == []
+
+
 def test_numbers_are_finite_decimal_numerals(spark):
     readable = {"182.40": 182.4, " 182 ": 182.0, "-5": -5.0, "+.5": 0.5, "7.": 7.0, "1e2": 100.0, "0": 0.0}
     unreadable = [None, "", "N/A", "NaN", "Infinity", "1e999", "₹182.40", "182,40", "6.4 km", "12f", "0x1p3", "."]
@@ -77,6 +85,10 @@ def test_payment_methods_are_capitalised_word_by_word(spark):
     assert_gives(spark, standard_payment_method, expected | {"debit\xa0card": "Debit\xa0card", "": None})
 
 
+def test_first_letters_are_upper_cased_not_title_cased(spark):
+    assert_gives(spark, standard_payment_method, {"ßeta": "SSeta", " ǆep  ßETA": "Ǆep  SSeta", "ﬁat": "FIat"})
+
+
 def test_splitting_undoes_csv_quoting(spark):
     texts = [text for text in AWKWARD_TEXT if "\n" not in text and "\r" not in text]
     records = [["", text, "plain", text] for text in texts] + [['a "very" long one, ' * 20_000, ""]]
