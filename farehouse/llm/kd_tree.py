@@ -62,7 +62,8 @@ def _widest_axes(points: DataFrame, axes: int) -> list[Row]:
         variance = F.sum(weight * value * value) / F.sum(weight) - F.pow(F.sum(weight * value) / F.sum(weight), 2)
         # Rounded, so that the order in which tasks add up cannot decide between axes.
         width = F.round(variance / 2.0**124, 9)
-        spreads.append(F.struct(width, F.lit(axis).alias("axis"), F.min(value).alias("low"), F.max(value).alias("high")))
+        extent = F.min(value).alias("low"), F.max(value).alias("high")
+        spreads.append(F.struct(width, F.lit(axis).alias("axis"), *extent))
     nodes = points.groupBy("node").agg(F.sum("weight").alias("weight"), F.array_max(F.array(*spreads)).alias("widest"))
     return nodes.select("node", "weight", "widest.axis", "widest.low", "widest.high").collect()
 

@@ -57,7 +57,9 @@ def _by_length(queries: Vectors, bucket: Vectors, floors: np.ndarray, shortest:
     return rows, columns, scores[rows, columns]
 
 
-def _by_coordinates(queries: Vectors, bucket: Vectors, floors: np.ndarray, shortest: np.ndarray) -> tuple[np.ndarray, ...]:
+def _by_coordinates(
+    queries: Vectors, bucket: Vectors, floors: np.ndarray, shortest: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The same among the vectors whose angles to a few axes are close to the query's, as those of a match must be."""
     directions = queries.directions()
     focus = np.argsort(-np.abs(directions), axis=1)[:, :_FOCUS_COORDINATES]

@@ -84,6 +84,8 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text")
     return documents.withColumn("score", _score(documents, model, text))
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, min_score: float = 0.5, text: str = "text"
+) -> DataFrame:
     """The rows that score at least `min_score`, with their columns unchanged."""
     return documents.where(_score(documents, model, text) >= min_score)

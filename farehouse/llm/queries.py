@@ -54,8 +54,8 @@ def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and report what reading the archives back finds for it."""
-    archives = scratch_path(spark)
-    write_archives(read_table(spark, data_dir, "pages"), archives, dt.datetime.now(dt.timezone.utc), segment_bytes=16_384)
+    archives, now = scratch_path(spark), dt.datetime.now(dt.timezone.utc)
+    write_archives(read_table(spark, data_dir, "pages"), archives, now, segment_bytes=16_384)
     captures = resolve_revisits(read_captures(spark, archives).drop("payload", "archive", "url"))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

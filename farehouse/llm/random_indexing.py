@@ -68,7 +68,8 @@ class WordSpace:
             blocks, starts = np.unique(cells // _CELLS_PER_BLOCK, return_index=True)
             bounds = np.append(starts, len(cells)).astype(np.int32)
             places = pa.ListArray.from_arrays(bounds, (cells % _CELLS_PER_BLOCK).astype(np.int16))
-            yield pa.record_batch({"block": blocks, "cells": places, "sums": pa.ListArray.from_arrays(bounds, sums[cells])})
+            values = pa.ListArray.from_arrays(bounds, sums[cells])
+            yield pa.record_batch({"block": blocks, "cells": places, "sums": values})
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

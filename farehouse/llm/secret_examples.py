@@ -38,7 +38,9 @@ _SECRET_NAMES = """
     password passwd pwd db_password passphrase secret client_secret secret_key token auth_token access_token
     api_key apiKey access_key private_key credentials
 """.split()
-_DIGEST_NAMES = "commit revision sha sha256 md5 checksum digest hash etag integrity id uuid request_id cache_key".split()
+_DIGEST_NAMES = """
+    commit revision sha sha256 md5 checksum digest hash etag integrity id uuid request_id cache_key
+""".split()
 _ASSIGNMENTS = ["{}={}", "{} = {}", '{} = "{}"', '{}="{}"', "{}='{}'", "{}: {}", '"{}": "{}",', "export {}={}"]
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/values.yaml", "app/settings.py", "scripts/release.sh"]
 _HARMLESS_PATHS = ["docs/usage.md", "README.md", "tests/test_client.py", "package-lock.json", "examples/demo.js"]
@@ -68,7 +70,9 @@ def _assigned(random: Random, names: list[str]) -> str:
 def _secret(random: Random) -> tuple[str, str]:
     """A value, and the template that it is written in."""
     prefix, alphabet, length = random.choice(_ISSUED_KEYS)
-    issued = prefix + _drawn(random, alphabet, length)
+    # Now and then a key happens to be all letters. Those are the hard ones, so they get more than their share.
+    letters = "".join(filter(str.isalpha, alphabet))
+    issued = prefix + _drawn(random, random.choice([alphabet, alphabet, letters]), length)
     generated = _drawn(random, random.choice([_HEX, _HEX, _HEX.upper(), _ALPHANUMERIC, _BASE64]), *range(12, 66, 2))
     password = _drawn(random, _ALPHANUMERIC + "!#$%&*", *range(8, 24))
     chosen = f"{_word(random, random.randint(6, 10)).title()}{random.randint(10, 9999)}{random.choice(['', '!', '#'])}"

@@ -29,8 +29,10 @@ from farehouse.llm.workers import as_strings, batch_udf
 
 REDACTED = "[REDACTED]"
 
-_FINDING = {"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "probability": pa.float64(), "is_secret": pa.bool_()}
-_SCAN = "findings array<struct<start int, end int, kind string, probability double, is_secret boolean>>, redacted string"
+_FINDING = dict(start=pa.int32(), end=pa.int32(), kind=pa.string(), probability=pa.float64(), is_secret=pa.bool_())
+_SCAN = """
+    findings array<struct<start int, end int, kind string, probability double, is_secret boolean>>, redacted string
+"""
 
 
 def _redacted(text: str, secrets: list[Span]) -> str:
@@ -81,7 +83,8 @@ def train_secret_filter(
         F.coalesce("path", F.lit("")).alias("path"),
         "is_secret",
     )
-    sample = excerpts.where("value != ''").distinct().orderBy(F.xxhash64(*excerpts.columns)).limit(max_findings).collect()
+    usable = excerpts.where("value != ''").distinct()
+    sample = usable.orderBy(F.xxhash64(*usable.columns)).limit(max_findings).collect()
     candidates, labels = [Candidate(*row[:-1]) for row in sample], [row.is_secret for row in sample]
     if len(set(labels)) < 2:
         raise ValueError("the findings must include both secrets and false alarms")

@@ -45,8 +45,9 @@ def _usable(rows: DataFrame, id: str, vector: str) -> DataFrame:
         raise TypeError(f"{vector} must hold integers; see quantize")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     typed = rows.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
+    measured = typed.withColumns({"length": length, "row": F.monotonically_increasing_id()})
     # Filtered after storing, or the optimizer would work out every vector and length several times.
-    return materialize(typed.withColumn("length", length)).where(F.isnotnull("id") & (F.col("length") < _MAX_LENGTH))
+    return materialize(measured).where(F.isnotnull("id") & (F.col("length") < _MAX_LENGTH))
 
 
 def _vectors(rows: pa.Table, width: int) -> Vectors:
@@ -75,7 +76,7 @@ def _slabs(vectors: DataFrame, max_rows: int, tasks: int) -> tuple[Column, Colum
         layout.append(f"{number}, named_struct('first', {first}, 'slabs', {slabs}, 'longest', {longest}D)")
         first += slabs
     by_band = F.expr(f"map({', '.join(layout)})")
-    own = by_band[band]["first"] + F.pmod(F.hash("id", "vector"), by_band[band]["slabs"])
+    own = by_band[band]["first"] + F.pmod(F.hash("row"), by_band[band]["slabs"])
     reachable = F.filter(F.map_values(by_band), lambda one: one["longest"] >= F.col("shortest"))
     return own, F.flatten(F.transform(reachable, lambda one: F.sequence(one["first"], one["first"] + one["slabs"] - 1)))
 
@@ -95,24 +96,22 @@ def top_k_inner_products(
     candidates gets them all. With `skip_own`, rows with the query's id are not among them.
 
     A shorter array counts as padded with zeros. A row takes no part if its id, its array or a component
-    is null, or if it is so long that a score could overflow. Repeated rows count once, different queries
-    with one id are ranked each on its own, and other columns are not read.
+    is null, or if it is so long that a score could overflow. Repeated rows stay repeated: each is a
+    candidate, and each query row gets a ranking of its own. Other columns are not read.
 
     A task holds about `tile_components` numbers of either side.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, vectors = _usable(queries, id, vector).distinct(), materialize(_usable(vectors, id, vector).distinct())
+    queries, vectors = _usable(queries, id, vector), _usable(vectors, id, vector)
     width = queries.union(vectors).agg(F.max(F.size("vector"))).first()[0] or 1
     tile_rows = max(tile_components // width, 1)
 
     seeds = _vectors(vectors.orderBy(F.desc("length"), "id").limit(min(_SEED_ROWS, tile_rows) + k).toArrow(), width)
-    floors = batch_udf(queries.sparkSession, functools.partial(_floors, seeds, k, skip_own), "floor long, shortest double")
-    queries = materialize(
-        queries.withColumn("bounds", floors("id", "vector")).select(
-            "id", "vector", "bounds.*", F.xxhash64("id", "vector").alias("hash")
-        )
-    )
+    try_seeds = functools.partial(_floors, seeds, k, skip_own)
+    floors = batch_udf(queries.sparkSession, try_seeds, "floor long, shortest double")
+    queries = queries.withColumn("bounds", floors("id", "vector"))
+    queries = materialize(queries.select("row", "id", "vector", "bounds.*"))
     query_count, shortest = queries.agg(F.count("*"), F.min("shortest")).first()
     blocks = max(math.ceil(query_count / tile_rows), 1)
     vectors = vectors.where(F.col("length") >= shortest)
@@ -120,12 +119,13 @@ def top_k_inner_products(
 
     def search_tile(asking: pa.Table, slab: pa.Table) -> pa.Table:
         found = best_matches(_vectors(asking, width), asking["floor"].to_numpy(), _vectors(slab, width), k, skip_own)
-        askers = asking.select(["id", "hash"]).take(found[0])
-        return pa.table({"query_id": askers["id"], "hash": askers["hash"], "id": found[1], "score": found[2]})
+        askers = asking.select(["id", "row"]).take(found[0])
+        return pa.table({"query_id": askers["id"], "row": askers["row"], "id": found[1], "score": found[2]})
 
-    asking = queries.withColumn("block", F.pmod("hash", F.lit(blocks)).cast("int")).withColumn("slab", F.explode(visited_slabs))
-    offered = vectors.withColumn("slab", own_slab).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    own_block, all_blocks = F.pmod(F.hash("row"), F.lit(blocks)), F.sequence(F.lit(0), F.lit(blocks - 1))
+    asking = queries.withColumns({"block": own_block, "slab": F.explode(visited_slabs)})
+    offered = vectors.withColumns({"block": F.explode(all_blocks), "slab": own_slab})
     tiles = asking.groupBy("block", "slab").cogroup(offered.groupBy("block", "slab"))
-    matches = tiles.applyInArrow(search_tile, "query_id long, hash long, id long, score long")
-    ranked = top_per_group(matches, ["query_id", "hash"], [F.desc("score"), "id"], k, "rank")
+    matches = tiles.applyInArrow(search_tile, "query_id long, row long, id long, score long")
+    ranked = top_per_group(matches, ["row"], [F.desc("score"), "id"], k, "rank")
     return ranked.select("query_id", "rank", F.col("id").alias(id), "score")

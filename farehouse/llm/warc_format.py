@@ -57,8 +57,8 @@ def read_response(block: bytes) -> tuple[int | None, bytes | None, str | None]:
 
 def record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record. Fields that are None are left out."""
-    lines = [f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    lines = [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]
+    return f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}".encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
 def segmented(fields: Mapping[str, object], block: bytes, segment_bytes: int) -> Iterator[bytes]:

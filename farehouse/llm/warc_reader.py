@@ -15,6 +15,7 @@ A damaged record never fails the job. It keeps its row, without content and with
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 from operator import itemgetter
@@ -54,7 +55,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for archive, its_lines in itertools.groupby(lines, itemgetter(0)):
         for fields, block in split_records(piece for _, content in its_lines for piece in content.split(RECORD_START)):
-            records.append({"archive": archive, "block": block, **{name: fields.get(_FIELDS[name]) for name in _FIELDS}})
+            named = {column: fields.get(name) for column, name in _FIELDS.items()}
+            records.append({"archive": archive, "block": block, **named})
             size += _HEADER_BYTES + len(block or b"")
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(records, _RECORD)
@@ -68,8 +70,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     A compressed file streams through one task, record by record. A plain one is held whole.
     """
     # With the start of a record as the line end, Spark's text reader hands over any bytes unchanged.
-    compressed = spark.read.text(path, lineSep=RECORD_START.decode(), pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-    plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc", recursiveFileLookup=True)
+    read = functools.partial(spark.read.text, path, recursiveFileLookup=True)
+    compressed = read(pathGlobFilter="*.warc.gz", lineSep=RECORD_START.decode())
+    plain = read(pathGlobFilter="*.warc", wholetext=True)
     columns = "_metadata.file_path", F.col("value").cast("binary")
     schema = ", ".join(f"{field.name} {field.type}" for field in _RECORD)
     records = map_batches(compressed.select(*columns).union(plain.select(*columns)), _parse, schema)
@@ -123,18 +126,16 @@ def reassemble(records: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame
     head_columns = [name for name in whole.columns if name not in ("block", "problem")]
     audited = materialize(_audit(segments, head_columns, max_record_bytes))
 
-    in_order = F.sort_array(F.collect_set(F.struct("segment", F.col("block").cast("string"))))
+    in_order = F.sort_array(F.collect_set(F.struct("segment", F.col("block").cast("string").alias("block"))))
     blocks = (
         segments.where("block IS NOT NULL")
         .join(audited.where("problem IS NOT NULL"), "origin_id", "left_anti")
         .groupBy("origin_id")
-        .agg(in_order.cast("array<struct<segment long, block string>>").alias("parts"))
+        .agg(in_order.alias("parts"))
         .select("origin_id", F.array_join("parts.block", "").cast("binary").alias("block"))
     )
-    joined = audited.join(blocks, "origin_id", "left")
-    return whole.unionByName(
-        joined.select("head.*", "block", "problem", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
-    )
+    joined = audited.join(blocks, "origin_id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return whole.unionByName(joined.select("head.*", "block", "problem"))
 
 
 def _read_responses(blocks: pa.Array) -> pa.Array:
@@ -147,13 +148,14 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
     A sound response has `status`, `payload`, `payload_bytes` and `payload_digest`, all taken from its
     bytes. As the standard has it, the payload is free of transfer framing but keeps any content encoding.
     """
-    records = reassemble(read_records(spark, path)).where("record_type IN ('response', 'revisit') OR problem IS NOT NULL")
+    wanted = "record_type IN ('response', 'revisit') OR problem IS NOT NULL"
+    records = reassemble(read_records(spark, path)).where(wanted)
     read = batch_udf(spark, _read_responses, "status int, payload binary, problem string")
     decoded = records.withColumn("response", read(F.when(F.col("record_type") == "response", F.col("block"))))
     digested = decoded.withColumn("digest", base32_sha1("response.payload"))
     declared = F.upper(F.regexp_substr("declared_digest", F.lit("(?i)(?<=^sha1:)[A-Z2-7]{32}$")))
     problem = F.coalesce("problem", "response.problem", F.when(declared != F.col("digest"), "wrong_digest"))
-    content = F.col("response.status"), F.col("response.payload"), F.length("response.payload").cast("long"), F.col("digest")
+    content = map(F.expr, ["response.status", "response.payload", "bigint(length(response.payload))", "digest"])
     return (
         digested.withColumn("problem", problem)
         .withColumns({name: F.when(F.isnull("problem"), value) for name, value in zip(_CONTENT_COLUMNS, content)})
@@ -170,8 +172,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     content = [name for name in _CONTENT_COLUMNS if name in captures.columns]
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).drop(*content)
-    responses = captures.where("record_type = 'response' AND problem IS NULL").select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), F.expr("true AS found"), *content
+    responses = captures.where("record_type = 'response' AND problem IS NULL").selectExpr(
+        "record_id AS refers_to_record", "page_id AS refers_to", "true AS found", *content
     )
     wanted = responses.join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
     resolved = lookup(revisits, materialize(greatest_per_key(wanted, ["refers_to_record"], [])), ["refers_to_record"])

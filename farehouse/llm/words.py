@@ -42,7 +42,7 @@ def _character_kinds(patterns: tuple[regex.Pattern, ...]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The 64-bit `hashes` of a batch's words in reading order, and the index of the text that `owners` each."""
+    """The 64-bit `hashes` of a batch's words in reading order, and in `owners` the number of each one's text."""
 
     hashes: np.ndarray
     owners: np.ndarray
