@@ -21,6 +21,7 @@ _TRIED_VANTAGES = 8
 _TRIAL_POINTS = 1024
 # The levels above the shards and those within one share the 64 bits of a guest mask.
 _MAX_DEPTH = 32
+_LEAF = (0, 0, 0)
 _LEAF_POINTS = 512
 _COMPARISONS_AT_ONCE = 1 << 20
 
@@ -54,15 +55,14 @@ class ShardTree:
     @classmethod
     def fit(cls, sample: np.ndarray, radius: int, sample_per_shard: int) -> ShardTree:
         """The sample decides how even the shards are, never which pairs are found."""
-        waiting, nodes = [(sample, 0)], []
-        while len(nodes) < len(waiting):
-            points, depth = waiting[len(nodes)]
-            waiting[len(nodes)] = None
+        nodes, waiting = [_LEAF], [(0, sample, 0)]
+        while waiting:
+            node, points, depth = waiting.pop()
             if len(points) > sample_per_shard and depth < _MAX_DEPTH and (split := _choose_split(points, radius)):
-                nodes.append((*split, len(waiting)))
-                waiting += [(points[branch], depth + 1) for branch in _branches(points, *split, radius)]
-            else:
-                nodes.append((0, 0, 0))
+                nodes[node] = (*split, len(nodes))
+                for branch in _branches(points, *split, radius):
+                    waiting.append((len(nodes), points[branch], depth + 1))
+                    nodes.append(_LEAF)
         vantages, cuts, inner_children = zip(*nodes)
         return cls(radius, np.array(vantages, np.uint64), np.array(cuts), np.array(inner_children))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,8 @@ PUNCTUATION = regex.compile(r"[^\s\p{L}\p{M}\p{N}]+")
 # The constants of the SplitMix64 generator. The first is odd, so it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_MODULUS = 1 << 64
+_BLOCK_LENGTH = 1 << 16
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -40,6 +42,33 @@ def _character_kinds(patterns: tuple[regex.Pattern, ...]) -> np.ndarray:
     return kinds
 
 
+@functools.cache
+def _powers(exponent: int) -> np.ndarray:
+    """The base to 0, 1, 2 ... times the exponent, for every place in a block."""
+    return np.cumprod(np.array([1] + [pow(_BASE, exponent, _MODULUS)] * _BLOCK_LENGTH, np.uint64))
+
+
+def _hashed_words(text: str, kind_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the hashes and end positions of the words of a text that ends in a separator.
+
+    A run's polynomial is a difference of two prefix sums, shifted so that its place does not matter. The
+    last run of a block, which may be empty, is left open and goes on in the next.
+    """
+    open_hash = open_length = 0
+    for offset in range(0, len(text), _BLOCK_LENGTH):
+        codes = code_points(text[offset : offset + _BLOCK_LENGTH + 1])
+        kinds, length = kind_of.take(codes), len(codes) - 1
+        edges = np.concatenate([[0], np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, [length]])
+        sums = np.zeros(length + 1, np.uint64)
+        np.cumsum(codes[:length] * _powers(1)[:length], out=sums[1:])
+        hashes = np.diff(sums[edges]) * _powers(-1)[edges[:-1]]
+
+        hashes[0] = (open_hash + int(hashes[0]) * pow(_BASE, open_length, _MODULUS)) % _MODULUS
+        open_hash, open_length = int(hashes[-1]), length - (int(edges[-2]) or -open_length)
+        words = np.flatnonzero(kinds[edges[:-2]])
+        yield scramble(hashes[words]), offset + edges[words + 1]
+
+
 @dataclass(frozen=True)
 class Words:
     """The 64-bit `hashes` of a batch's words in reading order, and in `owners` the number of each one's text."""
@@ -50,22 +79,10 @@ class Words:
     @classmethod
     def of(cls, texts: Sequence[str], patterns: tuple[regex.Pattern, ...] = (WORD,)) -> Words:
         """A word is a longest run of characters of one of the patterns, which are repeated character classes."""
-        codes = code_points(" ".join(["", *texts, ""]))
-        kinds = _character_kinds(patterns).take(codes)
-        run_ends = np.flatnonzero(kinds[1:] != kinds[:-1])
-        is_word = kinds[run_ends[1:]] > 0
-        before, last = run_ends[:-1][is_word], run_ends[1:][is_word]
-
-        # A word's polynomial is a difference of two prefix sums, shifted so that its place does not matter.
-        powers = np.full(len(codes), _BASE, np.uint64)
-        np.cumprod(powers, out=powers)
-        sums = powers * codes
-        np.cumsum(sums, out=sums)
-        shifts = powers[len(codes) - 1 - before] * np.uint64(pow(_BASE, -len(codes), 1 << 64))
-
-        text_ends = np.cumsum([len(text) + 1 for text in texts])
-        counts = np.diff(np.searchsorted(before, text_ends), prepend=0)
-        return cls(scramble((sums[last] - sums[before]) * shifts), np.repeat(np.arange(len(texts)), counts))
+        blocks = _hashed_words(" ".join([*texts, " "]), _character_kinds(patterns))
+        hashes, word_ends = map(np.concatenate, zip(*blocks))
+        counts = np.diff(np.searchsorted(word_ends, np.cumsum([len(text) + 1 for text in texts])), prepend=0)
+        return cls(hashes, np.repeat(np.arange(len(texts)), counts))
 
     def shingles(self, width: int) -> Words:
         """The hashes of all runs of `width` words within one text."""
