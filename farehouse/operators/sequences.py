@@ -102,10 +102,10 @@ class Sequences:
     slices: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], by_share_alone: bool = False) -> Sequences:
         """`order` must tell a group's rows apart. The rows are stored once, so pass few columns."""
         rows = materialize(rows)
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows, keys, by_share_alone)
         if not hot:
             return cls(keys, order, rows)
         # Range bounds come from a random sample. Storing the slices fixes them for all later reads.

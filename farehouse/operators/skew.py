@@ -40,15 +40,19 @@ class HotKeys:
         return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], by_share_alone: bool = False) -> HotKeys:
     """Estimate from a sample which keys would fill more than half of an average shuffle partition.
 
     Whatever the size of the data, there are at most twice as many of them as shuffle partitions.
+    `by_share_alone` ignores the setting above; the rows, which should be stored, are then counted first.
     """
-    min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    fraction = min(1.0, _SAMPLE_PER_HOT_KEY / min_rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_keys = 2 * partitions
+    if by_share_alone:
+        min_rows = max(rows.count() // most_keys, _SAMPLE_PER_HOT_KEY)
+    else:
+        min_rows = int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
+    fraction = min(1.0, _SAMPLE_PER_HOT_KEY / min_rows)
     # The rollup adds one row without a hash, which holds the size of the whole sample.
     largest = (
         rows.select(F.expr(_hash_sql(keys)).alias("hash"))
