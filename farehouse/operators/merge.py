@@ -81,7 +81,8 @@ def plan_merge(table: Table, offered: DataFrame, key: str, order: Sequence[str]
         tally = _tally(outcomes)
 
     kept = join_null_safe(table.read(tally[True]), outcomes.where("wins").select(key), [key], "left_anti")
-    accepted = join_null_safe(offered, outcomes.where("NOT wins").select(key), [key], "left_anti")
+    refused = outcomes.where("NOT wins").select(key)
+    accepted = join_null_safe(offered, refused, [key], "left_anti") if tally[False] else offered
     return Merge(table, offered, set(tally[True]), kept.union(accepted), tally[True].total(), tally[False].total())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from farehouse.sources.warehouse import TableSpec, Warehouse
 
 WITHDRAWN_FILES = TableSpec("bronze", "withdrawn_files", partition_by="file_day")
 
+_log = logging.getLogger(__name__)
+
 
 def _files(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
     table = warehouse.table(spec)
@@ -32,19 +35,21 @@ def loaded_files(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
 
 
 def _settled_files(warehouse: Warehouse, spec: TableSpec) -> DataFrame:
-    return loaded_files(warehouse, spec).union(_files(warehouse, WITHDRAWN_FILES)).select("file_name")
+    loaded = loaded_files(warehouse, spec).selectExpr("file_name", "false AS _withdrawn")
+    return loaded.union(_files(warehouse, WITHDRAWN_FILES).selectExpr("file_name", "true"))
 
 
 def new_names(warehouse: Warehouse, spec: TableSpec, names: list[str]) -> list[str]:
     """Those of the file names that are neither in the raw table nor withdrawn."""
-    settled = {row.file_name for row in _settled_files(warehouse, spec).where(F.col("file_name").isin(names)).collect()}
+    settled = dict(_settled_files(warehouse, spec).where(F.col("file_name").isin(names)).collect())
+    for name in filter(settled.get, names):
+        _log.warning("%s was withdrawn, and is passed over until its day is readmitted", name)
     return [name for name in names if name not in settled]
 
 
 def of_new_files(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """The rows whose `file_name` is neither in the raw table nor withdrawn."""
-    settled = _settled_files(warehouse, spec).withColumn("_settled", F.lit(True))
-    return lookup(rows, settled, ["file_name"]).where("_settled IS NULL").drop("_settled")
+    return lookup(rows, _settled_files(warehouse, spec), ["file_name"]).where("_withdrawn IS NULL").drop("_withdrawn")
 
 
 def note_withdrawal(warehouse: Warehouse, spec: TableSpec, file_day: int) -> None:

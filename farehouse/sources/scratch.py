@@ -74,14 +74,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Steps:
-    """The state of an iteration, of which only the latest step is kept."""
+    """The state of an iteration, of which only the latest step is kept. It belongs to the scope it was made in."""
 
     def __init__(self) -> None:
+        self._scope = _scope.get()
         self._latest: TemporaryFolder | None = None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`, but the step stored before, which `rows` may read, is then removed."""
-        folder = TemporaryFolder(rows.sparkSession, _current_folder(rows.sparkSession), "step")
+        folder = TemporaryFolder(rows.sparkSession, self._scope or application_path(rows.sparkSession), "step")
         stored = _written(rows, folder.path_of("rows"))
         self.close()
         self._latest = folder

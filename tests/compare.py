@@ -10,7 +10,9 @@ from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from farehouse.sources.scratch import application_path
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -53,6 +55,10 @@ def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
         yield
 
 
+def scratch_files(spark: SparkSession) -> set[Path]:
+    return set(Path(application_path(spark).removeprefix("file:")).rglob("*.parquet"))
+
+
 def _sorted(rows: list[tuple]) -> list[tuple]:
     """Doubles are looked at last, so that noise in their last bits does not change the order."""
 

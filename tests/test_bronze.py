@@ -31,9 +31,9 @@ def test_text_of_another_system_survives_exactly(warehouse, inbox, line_end):
 
 
 @pytest.mark.parametrize("multiline", [True, False])
-def test_a_windows_file_with_quoted_titles_and_blank_lines(warehouse, inbox, multiline):
+def test_a_windows_file_with_a_byte_order_mark_quoted_titles_and_blank_lines(warehouse, inbox, multiline):
     header = ",".join(f'"{column}"' for column in RIDER.columns)
-    (inbox / "riders_full.csv").write_bytes(f'{header}\r\n1,,,,,,x\r\n\r\n2,,,,,,"y"\r\n\r\n'.encode())
+    (inbox / "riders_full.csv").write_bytes(f'{header}\r\n1,,,,,,x\r\n\r\n2,,,,,,"y"\r\n\r\n'.encode("utf-8-sig"))
     stored = bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE, multiline)
     assert_rows(stored.select("rider_id", "last_updated"), [(1, "x"), (2, "y")])
     assert not warehouse.table(REJECTED_PEOPLE[RIDER]).exists

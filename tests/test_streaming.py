@@ -15,7 +15,7 @@ from farehouse.schemas import RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.extract import LOAD_DATE
 from farehouse.streaming import forwarding, live
 from farehouse.streaming.sources import watch_deliveries, watch_feed
-from tests.compare import assert_rows
+from tests.compare import assert_rows, scratch_files
 from tests.faults import stopped_after, stopped_at
 from tests.made_up import AWKWARD_TEXT, deliver, frame, person, trip, write_parquet
 
@@ -48,6 +48,17 @@ def test_deliveries_are_ingested_once_although_a_batch_is_replayed(warehouse, in
     expected = [(text, "trips_day_1.csv") for text in AWKWARD_TEXT] + [("Delhi", "trips_day_2.csv")] * 2
     assert_rows(warehouse.read(RAW_TRIPS).select("pickup_city", "file_name"), expected)
 
+    deliver(inbox / "trips_day_3.csv", TRIP_COLUMNS, [trip(3), trip("T-7")])
+    with pytest.raises(Exception, match="T-7"):
+        ingest()
+    assert warehouse.table(RAW_TRIPS).partitions == {"1", "2"}
+
+
+def test_a_batch_frees_its_scratch(spark, stream):
+    before = scratch_files(spark)
+    stream(forwarding.route_late_rows, trip(1))
+    assert scratch_files(spark) == before
+
 
 @pytest.mark.parametrize("stop", [stopped_at, stopped_after])
 def test_copies_are_dropped_in_any_later_batch(warehouse, stream, stop):

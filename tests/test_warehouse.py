@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
 
 from farehouse.operators.merge import merge_greatest, upsert
 from farehouse.sources.files import Folder
-from farehouse.sources.scratch import Steps, application_path, materialize, scratch_path, scratch_scope
+from farehouse.sources.scratch import Steps, materialize, scratch_path, scratch_scope
 from farehouse.sources.warehouse import TableSpec, Warehouse
-from tests.compare import assert_rows, watching_writes
+from tests.compare import assert_rows, scratch_files, watching_writes
 from tests.faults import stopped_at
 from tests.made_up import frame
 
@@ -151,10 +150,6 @@ def test_the_plans_of_a_merge_do_not_grow_with_the_touched_partitions(spark):
     assert joins_and_scans(8) == joins_and_scans(180)
 
 
-def scratch_files(spark) -> set[Path]:
-    return set(Path(application_path(spark).removeprefix("file:")).rglob("*.parquet"))
-
-
 def test_a_scope_frees_its_scratch_even_if_the_job_fails(spark, warehouse):
     outside = materialize(spark.range(3))
     before = scratch_files(spark)
@@ -169,7 +164,8 @@ def test_a_scope_frees_its_scratch_even_if_the_job_fails(spark, warehouse):
 def test_an_iteration_keeps_only_its_latest_step(spark):
     before, steps, rows = scratch_files(spark), Steps(), spark.range(1, numPartitions=1)
     for _ in range(3):
-        rows = steps.store(rows.selectExpr("id + 1 AS id"))
+        with scratch_scope(spark):
+            rows = steps.store(materialize(rows.selectExpr("id + 1 AS id")))
     assert_rows(rows, [(3,)])
     assert len(scratch_files(spark) - before) == 1
 
