@@ -21,7 +21,7 @@ from farehouse.llm.secret_examples import starter_findings
 from farehouse.llm.secret_scan import REDACTED, redact_secrets, train_secret_filter
 from farehouse.llm.simhash import drop_near_duplicates
 from farehouse.session import build_session
-from farehouse.sources.scratch import Steps
+from farehouse.sources.scratch import Steps, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet, and removed once the next is safe."""
     docs, steps = read_table(spark, sf_dir, "documents"), Steps()
     for _, stage in STAGES:
-        docs = steps.store(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs = steps.store(stage(spark, docs, sf_dir))
     return docs
 
 
