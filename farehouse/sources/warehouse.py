@@ -154,7 +154,9 @@ class Table:
         dropped = set(map(str, dropped))
         with self._commit_lock:
             kept = [folder for folder in self._state["folders"] if _partition_of(folder) not in dropped]
-            if kept and schema[: len(self._schema())].simpleString() != self._schema().simpleString():
+            # Only a change that adds no rows may add columns.
+            comparable = schema if added or not kept else schema[: len(self._schema())]
+            if kept and comparable.simpleString() != self._schema().simpleString():
                 raise ValueError(f"{self.spec.name} cannot take rows of {schema.simpleString()}")
             state = {
                 "schema": schema.jsonValue(),
