@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, redact secrets, encode.
 
 Each stage is a function of the session, the documents that the stage before has kept, and the folder
-that holds the tables `labels` and `benchmark`. All but the last return the columns they were given.
+that holds the tables `labels` and `benchmark`. All but the last return the columns they were given,
+whatever their names. Texts of any length are processed whole, and no documents give no rows.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -25,29 +26,32 @@ from farehouse.sources.scratch import Steps, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier takes for junk."""
+    """Drop the documents that the classifier takes for junk. Equal texts fare alike, and null like empty."""
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: that with the smallest id, null last.
+
+    Repeated rows are duplicates too, and all null and blank texts are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. One of fewer than five words, or none, holds no item."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), shingle_words=5, threshold=0.8)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials, and measure anew the texts that had any."""
+    """Blank out credentials, and measure anew the texts that had any. Every row stays, and null stays null."""
     redacted = redact_secrets(docs, train_secret_filter(starter_findings(spark)), path="source")
     n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
     return redacted.withColumn("n_chars", n_chars)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number, `n_tokens`."""
+    """Replace each text by its `token_ids` and their number, `n_tokens`. A null or blank text has none."""
     encoded = bpe.encode(docs, word_vocabulary())
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
