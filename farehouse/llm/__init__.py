@@ -1,4 +1,7 @@
 """Operators that prepare a text corpus for training a language model.
 
+Every operator takes texts whole, however long, and gives no rows for an empty table. Its docstring says
+what becomes of nulls, empty texts, ties, repeated rows and columns with clashing names.
+
 Nothing else in farehouse imports this package, and its dependencies are the `llm` extra.
 """

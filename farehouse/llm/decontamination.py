@@ -142,6 +142,7 @@ def find_contamination(
     Returns the document's id, `item_id`, `shared_shingles`, `item_shingles` and `containment`. A text that
     is null or has fewer than `shingle_words` words matches nothing, as it could not be told from chance.
     Rows with the same id and text count once, null ids are reported as such, and other columns are not read.
+    If either table is empty, so is the result.
     """
     found = _search(documents, benchmark, shingle_words, threshold, id, text)
     ids = F.col("key.id").alias(id), F.col("item.id").alias("item_id")

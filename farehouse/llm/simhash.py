@@ -112,7 +112,7 @@ def near_duplicate_groups(
 
     Fingerprints link when at most `max_distance` bits differ, so null and blank texts are one group.
     Repeated rows stay repeated. A row without an id links like any other but never names a group. Other
-    columns are not read.
+    columns are not read, and no rows give no rows.
     """
     rows = _grouped(documents, F.col(id), text, shingle_words, max_distance)
     return rows.select(F.col("key").alias(id), "fingerprint", F.coalesce("first", "key").alias("component_id"))

@@ -131,7 +131,7 @@ class TokenCounter:
 def count_tokens(documents: DataFrame, counter: TokenCounter, text: str = "text") -> DataFrame:
     """Add `n_tokens`, the tokens of the whole text without begin and end tokens.
 
-    Every row is kept, repeated ones too. A null or empty text has 0 tokens, strings such as "<s>" are
-    ordinary text, and a column already named `n_tokens` is replaced.
+    There is a row for each row, be they repeated or none at all. A null or empty text has 0 tokens, strings
+    such as "<s>" are ordinary text, and a column already named `n_tokens` is replaced.
     """
     return documents.withColumn("n_tokens", batch_udf(documents.sparkSession, counter.count, "long")(text))

@@ -97,7 +97,8 @@ def top_k_inner_products(
 
     A shorter array counts as padded with zeros. A row takes no part if its id, its array or a component
     is null, or if it is so long that a score could overflow. Repeated rows stay repeated: each is a
-    candidate, and each query row gets a ranking of its own. Other columns are not read.
+    candidate, and each query row gets a ranking of its own. Other columns are not read. If either table
+    is empty, so is the result.
 
     A task holds about `tile_components` numbers of either side.
     """

@@ -89,7 +89,8 @@ def write_archives(
 
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id, then URL,
     null lowest, is the response and the others revisit it. Null html is an empty payload, a null URL is
-    "about:blank", repeated rows give repeated records, and other columns are not read.
+    "about:blank", repeated rows give repeated records, no rows give an empty archive, and other columns are
+    not read.
 
     Each record is a gzip member of its own. Spark's writer commits the files, so a lost task leaves none.
     """
