@@ -108,7 +108,7 @@ def active_entries(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     probes = _listed_probes(fetches, intervals).withColumn("micros", F.col("fetch.micros"))
     # A start has no fetch, so it sorts before the captures of its own instant.
     events = starts.unionByName(probes, allowMissingColumns=True)
-    timeline = Sequences.of(events, ["list_name", "pattern"], ["micros", "fetch"])
+    timeline = Sequences.of(events, ["list_name", "pattern"], ["micros", "fetch"], by_share_alone=True)
     timeline = timeline.measure(begun=earlier_max(F.col("entry")))
     in_force = "fetch IS NOT NULL AND begun IS NOT NULL AND (micros < unix_micros(begun.valid_to)) IS NOT FALSE"
     return timeline.rows().where(in_force).select("fetch", F.col("begun").alias("entry"))
