@@ -1,4 +1,4 @@
-"""Turn texts into BPE token ids and back, as two column functions that need no shuffle.
+"""Turn texts into BPE token ids and back, as column functions that need no shuffle.
 
 The tokenizer file supplies the vocabulary, the merges, and the rules that normalise a text and split
 it into words. The words are encoded by `merges.MergeTable`, and a worker remembers those it has seen.
@@ -51,7 +51,7 @@ class Vocabulary:
             raise ValueError("only tokenizers that drop white space and have no decoder are supported")
 
         ids = model["vocab"]
-        self.word_end = model["end_of_word_suffix"] or ""
+        word_end = model["end_of_word_suffix"] or ""
         self.special_ids = {token["content"]: token["id"] for token in added}
         names = {number: name for name, number in {**ids, **self.special_ids}.items()}
         self.names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
@@ -63,7 +63,7 @@ class Vocabulary:
         self.inner_ids, self.final_ids = np.zeros((2, ord(max(alphabet)) + 1), np.int64)
         for character in alphabet:
             self.inner_ids[ord(character)] = ids[character]
-            self.final_ids[ord(character)] = ids[character + self.word_end]
+            self.final_ids[ord(character)] = ids[character + word_end]
 
     def word_splitter(self):
         """A function from a text to its normalised words, with one character for each of their bytes."""
@@ -136,13 +136,19 @@ class Encoder:
         return pa.ListArray.from_arrays(token_bounds.astype(np.int32), tokens.astype(np.int32))
 
 
-def _join_tokens(spellings: pa.Array, separator: pa.Scalar, ids: pa.ListArray) -> pa.Array:
+def _join_tokens(names: pa.Array, ids: pa.ListArray) -> pa.Array:
     flat = ids.flatten().fill_null(-1).to_numpy()
-    tokens = spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(spellings))))
+    tokens = names.take(pa.array(flat, mask=(flat < 0) | (flat >= len(names))))
     bounds = _bounds(ids.value_lengths().fill_null(0).to_numpy())
     if tokens.null_count:
         bounds, tokens = _bounds(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds], tokens.drop_null()
-    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), separator)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), " ")
+
+
+def _there_and_back(encoder: Encoder, names: pa.Array, texts: pa.Array) -> pa.Array:
+    ids = encoder.encode(texts)
+    packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids], pa.binary())
+    return pa.StructArray.from_arrays([packed, _join_tokens(names, ids)], ["packed_ids", "decoded"])
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
@@ -161,5 +167,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     Special tokens are kept. Null and unknown ids are skipped, a null list gives an empty text, and a
     column already named `decoded` is replaced.
     """
-    join = functools.partial(_join_tokens, vocabulary.names, pa.scalar(" "))
+    join = functools.partial(_join_tokens, vocabulary.names)
     return encoded.withColumn("decoded", batch_udf(encoded.sparkSession, join, "string")(ids))
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """`encode` and `decode` in one pass, which takes one Python worker per task where chaining them takes two.
+
+    Adds or replaces `round_trip`, a struct of the `decoded` text and the `packed_ids`: little-endian unsigned
+    32-bit integers, as training files hold them.
+    """
+    both = functools.partial(_there_and_back, Encoder(vocabulary), vocabulary.names)
+    run = batch_udf(documents.sparkSession, both, "packed_ids binary, decoded string")
+    return documents.withColumn("round_trip", run(text))

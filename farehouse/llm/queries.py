@@ -7,10 +7,8 @@ Tokenizer files are read from `tokenizer_dir`, by default the folder that TOKENI
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +23,6 @@ from farehouse.llm.token_counts import TokenCounter, count_tokens
 from farehouse.llm.top_k import quantize, top_k_inner_products
 from farehouse.llm.warc_reader import read_captures, resolve_revisits
 from farehouse.llm.warc_writer import write_archives
-from farehouse.llm.workers import batch_udf
 from farehouse.sources.scratch import scratch_path
 
 CONTEXT_TOKENS = 4096
@@ -111,18 +108,13 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
-def _id_digests(ids: pa.ListArray) -> pa.Array:
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded text."""
-    vocabulary = word_vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), word_vocabulary(tokenizer_dir)).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        batch_udf(spark, _id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(round_trip.packed_ids) DIV 4 AS n_tokens",
+        "sha2(round_trip.packed_ids, 256) AS ids_sha256",
+        "sha2(round_trip.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -95,6 +95,9 @@ def test_odd_rows_are_all_kept(spark, vocabulary, library):
     assert_rows(found.select("doc_id", "text", "token_ids", "decoded"), expected)
     assert_rows(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary), [])
 
+    at_once = bpe.round_trip(given_rows, vocabulary).select("round_trip.*")
+    assert_rows(at_once, [(np.array(ids, "<u4").tobytes(), decoded) for *_, ids, decoded in expected])
+
 
 def test_null_and_unknown_ids_are_skipped(spark, vocabulary, library):
     ids = frame(spark, "token_ids array<int>", [(None,), ([-1, 320, None, 99_999, 49_407],)])
