@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Iterable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.plans.evolution import further_columns
@@ -46,15 +46,16 @@ def stamp_feed(feed: DataFrame, load_date: dt.date | Column) -> DataFrame:
 def _store_checked(table: Table, rows: DataFrame, dropped: Iterable, quarantine: Callable[[DataFrame], object]) -> None:
     """Store the sound rows of a delivery, but first hand any others, with their problem and text, to `quarantine`.
 
-    Faults are counted while the rows are written, so only a faulty delivery is read twice.
+    The delivery is written in the hope that it is sound, with no file name in any faulty row. The files'
+    statistics then tell whether there is one, and only in that case is it read and written again.
     """
-    faults = Observation()
-    sound = rows.observe(faults, F.count(FAULT).alias("rows")).where(F.isnull(FAULT)).drop(FAULT)
-    staged = table.stage(sound)
-    if faults.get["rows"]:
-        _log.warning("%d rows for %s go to the quarantine", faults.get["rows"], table.spec.name)
+    hoped = rows.withColumn("file_name", F.when(F.isnull(FAULT), F.col("file_name"))).drop(FAULT)
+    staged = table.stage(hoped)
+    if staged and not table.read_staged(staged, hoped.schema).where("file_name IS NULL").isEmpty():
+        _log.warning("faulty rows for %s go to the quarantine", table.spec.name)
         quarantine(rows.where(F.isnotnull(FAULT)).select("*", f"{FAULT}.*").drop(FAULT))
-    table.commit(sound.schema, staged, dropped, {})
+        staged = table.stage(table.read_staged(staged, hoped.schema).where("file_name IS NOT NULL"))
+    table.commit(hoped.schema, staged, dropped, {})
 
 
 def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date: dt.date) -> DataFrame:

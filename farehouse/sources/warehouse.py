@@ -149,6 +149,11 @@ class Table:
         rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
         return [f"{write_id}/{name}" for name in self._folder.names(f"data/{write_id}/part=*")]
 
+    def read_staged(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        """The rows in one or more folders that `stage` has written."""
+        paths = [self._folder.path_of(f"data/{folder}") for folder in folders]
+        return self._warehouse.spark.read.schema(schema).parquet(*paths)
+
     def commit(self, schema: StructType, added: list[str], dropped: Iterable, notes: Mapping) -> None:
         """Publish the next version: without the dropped partitions, with the added folders."""
         dropped = set(map(str, dropped))
@@ -203,8 +208,8 @@ class Table:
         return f"SELECT {', '.join(columns)} LIMIT 0"
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        spark, paths = self._warehouse.spark, [self._folder.path_of(f"data/{folder}") for folder in folders]
-        return spark.read.schema(self._schema()).parquet(*paths) if paths else spark.sql(self._no_rows_sql())
+        folders = list(folders)
+        return self.read_staged(folders, self._schema()) if folders else self._warehouse.spark.sql(self._no_rows_sql())
 
 
 class Warehouse:
