@@ -4,7 +4,7 @@ The vectors are sorted by length and cut into buckets. To beat a query's k-th be
 vector needs at least the cosine score / (|query| * longest in its bucket): the *local threshold*.
 Above 1, the bucket is skipped. If it is high, only directions close to the query's will do, and these
 are picked by a few coordinates. Otherwise only lengths can rule vectors out. What is left is verified
-in integers; floating point decides only what is skipped, and errs on the safe side.
+by exact products; rounded numbers decide only what is skipped, and err on the safe side.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ NO_SCORE = np.iinfo(np.int64).min
 SLACK = 1e-9
 # The angles that `arccos` gives are far less exact than the cosines.
 _ANGLE_SLACK = 1e-6
+# Doubles hold every integer up to twice this.
+_EXACT_IN_DOUBLES = 2**52
 _COORDINATE_PRUNING_FROM = 0.9
 _FOCUS_COORDINATES = 8
 _BUCKET_ROWS = 512
@@ -52,9 +54,12 @@ def shortest_useful(floors: np.ndarray, query_lengths: np.ndarray) -> np.ndarray
 
 def _by_length(queries: Vectors, bucket: Vectors, floors: np.ndarray, shortest: np.ndarray) -> tuple[np.ndarray, ...]:
     """Query positions, bucket positions and scores, among the bucket's leading vectors that are long enough."""
-    scores = queries.components @ bucket.components[: np.count_nonzero(bucket.lengths >= shortest.min())].T
-    rows, columns = np.nonzero(scores >= floors[:, None])
-    return rows, columns, scores[rows, columns]
+    leading = bucket.components[: np.count_nonzero(bucket.lengths >= shortest.min())]
+    # No partial sum exceeds the product of the lengths, and matrices of doubles multiply many times faster.
+    kind = np.float64 if queries.lengths.max() * bucket.lengths[0] < _EXACT_IN_DOUBLES else np.int64
+    scores = queries.components.astype(kind) @ leading.astype(kind).T
+    rows, columns = np.unravel_index(np.flatnonzero(scores >= floors.astype(kind)[:, None]), scores.shape)
+    return rows, columns, scores[rows, columns].astype(np.int64)
 
 
 def _by_coordinates(
@@ -93,19 +98,23 @@ def best_matches(queries: Vectors, floors: np.ndarray, vectors: Vectors, k: int,
 
     Ties go to the smaller id. With `skip_own`, a query does not match vectors with its own id.
     """
-    vectors, found = vectors[np.argsort(-vectors.lengths)], [np.empty((4, 0), np.int64)]
+    vectors, found = vectors[np.lexsort((vectors.ids, -vectors.lengths))], [np.empty((4, 0), np.int64)]
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         some, their_floors = queries[first : first + _QUERIES_AT_ONCE], floors[first : first + _QUERIES_AT_ONCE].copy()
         best, ranks = np.empty((3, 0), np.int64), np.empty(0, np.int64)
+        last_ids = np.full(len(some), np.iinfo(np.int64).max)
         for start in range(0, len(vectors), _BUCKET_ROWS):
             if not (new := list(_search_bucket(some, vectors[start : start + _BUCKET_ROWS], their_floors))):
                 break
             best = np.hstack([best, *new])
+            # Ties that the k-th best has already won go before the sort, so that many equal vectors cost little.
+            best = best[:, (best[2] > their_floors[best[0]]) | (best[1] <= last_ids[best[0]])]
             if skip_own:
                 best = best[:, some.ids[best[0]] != best[1]]
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-            their_floors[best[0, ranks == k - 1]] = best[2, ranks == k - 1]
+            filled, ids, scores = best[:, ranks == k - 1]
+            last_ids[filled], their_floors[filled] = ids, scores
             best, ranks = best[:, ranks < k], ranks[ranks < k]
         found.append(np.stack([best[0] + first, best[1], best[2], ranks]))
     return np.hstack(found)

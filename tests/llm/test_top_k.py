@@ -22,6 +22,8 @@ SHAPES = {
     "tight clusters": 10_000 * CLUSTERS / np.linalg.norm(CLUSTERS, axis=1, keepdims=True),
     "nothing but ties": RANDOM.integers(-1, 2, (3000, 3)),
     "beyond doubles": 10**9 + RANDOM.integers(3, size=(3000, 8)),
+    "on both sides of exact doubles": 2**25 + RANDOM.integers(-3, 2, size=(3000, 4)),
+    "copies and zeros": RANDOM.integers(-9, 10, (3, 5))[RANDOM.integers(3, size=3000)] * (np.arange(3000) % 2)[:, None],
 }
 
 
