@@ -21,9 +21,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from farehouse.llm.merges import MergeTable
 from farehouse.llm.words import code_points
-from farehouse.llm.workers import as_bytes, batch_udf
+from farehouse.llm.workers import as_bytes, as_strings, batch_udf
 
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
+# The last UTF-8 bytes of all white space, of which U+3000 is the highest.
+_WHITE_SPACE_ENDS = [character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]
 
 
 def _bounds(lengths) -> np.ndarray:
@@ -35,8 +37,41 @@ def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def _between_white_space(texts: pa.Array) -> pa.ListArray:
+    return pc.ascii_split_whitespace(texts.fill_null(""))
+
+
+def _before_white_space(texts: pa.Array) -> pa.ListArray:
+    """Cut the texts, losing no byte, where ASCII white space follows a character that is surely no white space."""
+    contents = as_bytes(texts)
+    codes, bounds = np.frombuffer(b"".join(contents), np.uint8), _bounds(list(map(len, contents)))
+    is_cut = np.isin(codes[1:], list(_ASCII_WHITE_SPACE.encode())) & ~np.isin(codes[:-1], _WHITE_SPACE_ENDS)
+    cuts = np.union1d(np.flatnonzero(is_cut) + 1, bounds)
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, codes))])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), stretches)
+
+
+def _is_lossless(config: dict) -> bool:
+    """Whether a tokenizer splits texts by the standard byte-level pattern, changes nothing and decodes to bytes."""
+    splitter, decoder = config["pre_tokenizer"] or {}, config["decoder"] or {}
+    standard = splitter.get("type") == decoder.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    changes = splitter.get("add_prefix_space"), config["normalizer"], config["model"]["end_of_word_suffix"]
+    return standard and not any(changes)
+
+
+def _spelt_bytes(ids: dict[str, int]) -> dict[int, bytes]:
+    """The bytes of each token. A printable byte is its own character; the others have those from U+0100 on."""
+    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+    byte_of = dict(enumerate(unprintable, 256))
+    return {number: name.translate(byte_of).encode("latin-1") for name, number in ids.items()}
+
+
 class Vocabulary:
-    """A byte-level BPE tokenizer file whose words end at white space, read on the submitting machine."""
+    """A byte-level BPE tokenizer file, read on the submitting machine.
+
+    It either keeps every byte and decodes to the text it was given, or drops white space and has no decoder.
+    `stretches` cuts texts at places where each side is encoded as if it stood alone.
+    """
 
     def __init__(self, path: str):
         config = json.loads(Path(path).read_text(encoding="utf-8"))
@@ -45,16 +80,24 @@ class Vocabulary:
             raise ValueError("only plain BPE models are supported")
         if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("added tokens must be matched exactly as written")
+        if any(space in token["content"] for token in added for space in _ASCII_WHITE_SPACE):
+            raise ValueError("added tokens must not hold white space")
         self._word_rules = json.dumps({**config, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
-        split = self.word_splitter()
-        if config["decoder"] or any(split(f"a{space}b") != ["a", "b"] for space in _ASCII_WHITE_SPACE):
-            raise ValueError("only tokenizers that drop white space and have no decoder are supported")
+        split, lossless = self.word_splitter(), _is_lossless(config)
+        drops_white_space = all(split(f"a{space}b") == ["a", "b"] for space in _ASCII_WHITE_SPACE)
+        if not lossless and (config["decoder"] or not drops_white_space):
+            raise ValueError("a tokenizer must either keep every byte, or drop white space and have no decoder")
+        self.stretches = _before_white_space if lossless else _between_white_space
 
         ids = model["vocab"]
         word_end = model["end_of_word_suffix"] or ""
         self.special_ids = {token["content"]: token["id"] for token in added}
-        names = {number: name for name, number in {**ids, **self.special_ids}.items()}
-        self.names = pa.array(map(names.get, range(max(names) + 1)), pa.string())
+        if lossless:
+            names = _spelt_bytes({name: number for name, number in ids.items() if name not in self.special_ids})
+            names |= {number: name.encode() for name, number in self.special_ids.items()}
+        else:
+            names = {number: name for name, number in {**ids, **self.special_ids}.items()}
+        self.names = pa.array(map(names.get, range(max(names) + 1)), pa.binary() if lossless else pa.string())
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32).reshape(-1, 3)
 
@@ -74,7 +117,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes batches of texts, and remembers the ids of up to `memory_bytes` of stretches between white space."""
+    """Encodes batches of texts, and remembers the ids of up to `memory_bytes` of their stretches."""
 
     def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 5 << 20):
         self._vocabulary = vocabulary
@@ -94,7 +137,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._remembered_bytes > self._memory_bytes:
             self._forget()
-        stretches = pc.ascii_split_whitespace(texts.fill_null(""))
+        stretches = self._vocabulary.stretches(texts)
         coded = stretches.values.dictionary_encode()
         distinct = as_bytes(coded.dictionary)
         places = np.fromiter(map(self._places.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
@@ -142,7 +185,10 @@ def _join_tokens(names: pa.Array, ids: pa.ListArray) -> pa.Array:
     bounds = _bounds(ids.value_lengths().fill_null(0).to_numpy())
     if tokens.null_count:
         bounds, tokens = _bounds(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds], tokens.drop_null()
-    return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), " ")
+    per_text = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)
+    if pa.types.is_binary(names.type):
+        return pa.array(as_strings(pc.binary_join(per_text, b"")), pa.string())
+    return pc.binary_join(per_text, " ")
 
 
 def _there_and_back(encoder: Encoder, names: pa.Array, texts: pa.Array) -> pa.Array:
@@ -162,10 +208,10 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
-    """Add `decoded`: the tokens' names joined by spaces, which is how a tokenizer without a decoder decodes.
+    """Add `decoded`: the text that the tokens spell or, for a tokenizer without a decoder, their names and spaces.
 
-    Special tokens are kept. Null and unknown ids are skipped, a null list gives an empty text, and a
-    column already named `decoded` is replaced.
+    Special tokens are kept, and a character of which some bytes are missing becomes U+FFFD. Null and unknown
+    ids are skipped, a null list gives an empty text, and a column already named `decoded` is replaced.
     """
     join = functools.partial(_join_tokens, vocabulary.names)
     return encoded.withColumn("decoded", batch_udf(encoded.sparkSession, join, "string")(ids))

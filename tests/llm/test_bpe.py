@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import json
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,21 @@ def forgetful_encoder(vocabulary) -> bpe.Encoder:
     return bpe.Encoder(vocabulary, memory_bytes=500)
 
 
+@pytest.fixture(scope="module")
+def lossless_library() -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="module")
+def lossless_vocabulary() -> bpe.Vocabulary:
+    return bpe.Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="module")
+def lossless_encoder(lossless_vocabulary) -> bpe.Encoder:
+    return bpe.Encoder(lossless_vocabulary, memory_bytes=500)
+
+
 def round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
     ids = library.encode(text or "", add_special_tokens=False).ids
     return ids, library.decode(ids, skip_special_tokens=False)
@@ -80,9 +97,43 @@ def test_only_a_wrong_proposal_fails_the_check():
     assert table.compatible(tokens[::2], tokens[1::2]).tolist() == [False, True]
 
 
-def test_a_tokenizer_that_keeps_white_space_is_refused():
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text() | st.text("as'.1à  \n\t\x1c\x85\xa0\u2003\u3000", max_size=60)))
+def test_white_space_of_any_kind_is_kept_exactly(lossless_encoder, lossless_library, texts):
+    expected = [round_trip(lossless_library, text)[0] for text in texts]
+    assert lossless_encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_a_lossless_tokenizer_gives_every_text_back(spark, small_extract, lossless_vocabulary, lossless_library):
+    rows = [*stored_rows(small_extract, "documents", "doc_id", "text"), *((None, text) for text in ODD_TEXTS)]
+    found = bpe.decode(bpe.encode(documents(spark, rows), lossless_vocabulary), lossless_vocabulary)
+    expected = [(doc_id, round_trip(lossless_library, text)[0], text or "") for doc_id, text in rows]
+    assert_rows(found.select("doc_id", "token_ids", "decoded"), expected)
+
+
+def test_ids_cut_off_inside_a_character(spark, lossless_vocabulary, lossless_library):
+    ids = round_trip(lossless_library, "a 🚕 漢字")[0]
+    parts = [ids[start:end] for start, end in itertools.combinations(range(len(ids) + 1), 2)]
+    given_ids = frame(spark, "token_ids array<int>", [(None,), *(([*part, None, -1],) for part in parts)])
+    expected = [("",), *((lossless_library.decode(part),) for part in parts)]
+    assert_rows(bpe.decode(given_ids, lossless_vocabulary).select("decoded"), expected)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda config: config["pre_tokenizer"].update(add_prefix_space=True),
+        lambda config: config["pre_tokenizer"].update(use_regex=False),
+        lambda config: config["added_tokens"][0].update(content="end of text"),
+        lambda config: config.update(decoder=None),
+    ],
+)
+def test_a_tokenizer_that_cannot_be_followed_exactly_is_refused(tmp_path, change):
+    config = json.loads(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
+    change(config)
+    (tmp_path / "changed.json").write_text(json.dumps(config))
     with pytest.raises(ValueError):
-        bpe.Vocabulary(tokenizer_file("byte_bpe_50k.json"))
+        bpe.Vocabulary(str(tmp_path / "changed.json"))
 
 
 def test_odd_rows_are_all_kept(spark, vocabulary, library):
