@@ -29,6 +29,8 @@ from farehouse.llm.words import WORD, Words
 from farehouse.llm.workers import as_strings, batch_udf
 from farehouse.operators.joins import lookup
 from farehouse.operators.ranking import rank_in_group
+from farehouse.operators.sizes import fits_broadcast
+from farehouse.operators.skew import find_hot_keys
 from farehouse.sources.scratch import materialize
 
 _SPARE_HASHES = 4
@@ -90,8 +92,18 @@ def _sketches(items: DataFrame, threshold: float) -> DataFrame:
     return ranked.where("rank <= length").select("hash", "item", "needed", "shortest")
 
 
+def _hits(probes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Join on `hash`. The documents of a much-quoted passage are dealt into lanes, each with its sketch rows."""
+    if fits_broadcast(sketches):
+        return probes.join(F.broadcast(sketches), "hash")
+    hot = find_hot_keys(probes, ["hash"])
+    lanes = F.when(hot.match(), hot.tasks).otherwise(1) if hot else F.lit(1)
+    in_every_lane = sketches.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return probes.withColumn("lane", F.pmod(F.hash("key"), lanes)).join(in_every_lane, ["hash", "lane"])
+
+
 def _candidates(suspects: DataFrame, sketches: DataFrame) -> DataFrame:
-    hits = suspects.select("key", "shingles", F.explode("hashes").alias("hash")).join(sketches, "hash")
+    hits = _hits(suspects.select("key", "shingles", F.explode("hashes").alias("hash")), sketches)
     counted = hits.where("shingles >= shortest").groupBy("key", "item", "needed").count()
     return counted.where("count >= needed").select("key", "item")
 

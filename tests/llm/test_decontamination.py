@@ -6,6 +6,7 @@ import random
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from farehouse.llm import decontamination, queries, sql
 from farehouse.llm.decontamination import drop_contaminated, find_contamination
@@ -58,6 +59,16 @@ def test_the_threshold_itself_counts_and_clean_rows_stay_as_they_are(spark):
     assert_rows(drop_contaminated(rows, benchmark(spark, [(1, " ".join(words))])), [(*row, *CLASHING) for row in clean])
 
 
+@pytest.mark.parametrize(("quoted", "spread"), [(1000, True), (9, False)])
+def test_only_a_much_quoted_passage_is_spread_over_tasks_and_no_hit_is_lost(large_scale, quoted, spread):
+    probes = large_scale.range(3000).selectExpr("id AS key", f"if(id < {quoted}, 0, id) AS hash")
+    sketches = frame(large_scale, "hash long, item long", [(0, 1), (0, 2), (2999, 2)])
+    hits = decontamination._hits(probes, sketches).withColumn("task", F.spark_partition_id()).collect()
+    expected = [*((key, item) for key in range(quoted) for item in (1, 2)), (2999, 2)]
+    assert sorted((hit.key, hit.item) for hit in hits) == expected
+    assert (len({hit.task for hit in hits if hit.hash == 0}) > 1) == spread
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, prose(9, 1))]), ([(1, prose(9, 1))], [])])
 def test_an_empty_side_matches_nothing(spark, rows, items):
     assert_rows(find_contamination(documents(spark, rows), benchmark(spark, items)), [])
