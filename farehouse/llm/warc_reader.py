@@ -54,7 +54,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
     records, size = [], 0
     for archive, its_lines in itertools.groupby(lines, itemgetter(0)):
-        for fields, block in split_records(piece for _, content in its_lines for piece in content.split(RECORD_START)):
+        for fields, block in split_records(piece for _, piece in its_lines):
             named = {column: fields.get(name) for column, name in _FIELDS.items()}
             records.append({"archive": archive, "block": block, **named})
             size += _HEADER_BYTES + len(block or b"")
@@ -67,15 +67,21 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the `*.warc.gz` and `*.warc` files under a path, as stored: its fields and its `block`.
 
-    A compressed file streams through one task, record by record. A plain one is held whole.
+    No file is held whole: each streams through a task, record by record. Spark cuts plain files into splits,
+    perhaps inside a record, so their pieces are first put back in order. A broken gzip stream fails the job.
     """
     # With the start of a record as the line end, Spark's text reader hands over any bytes unchanged.
-    read = functools.partial(spark.read.text, path, recursiveFileLookup=True)
-    compressed = read(pathGlobFilter="*.warc.gz", lineSep=RECORD_START.decode())
-    plain = read(pathGlobFilter="*.warc", wholetext=True)
-    columns = "_metadata.file_path", F.col("value").cast("binary")
+    read = functools.partial(spark.read.text, path, recursiveFileLookup=True, lineSep=RECORD_START.decode())
+    columns = "_metadata.file_path", F.col("value").cast("binary").alias("piece")
+    compressed = read(pathGlobFilter="*.warc.gz").select(*columns)
+    plain = (
+        read(pathGlobFilter="*.warc")
+        .select(*columns, "_metadata.file_block_start", F.monotonically_increasing_id().alias("place"))
+        .repartition("file_path")
+        .sortWithinPartitions("file_path", "file_block_start", "place")
+    )
     schema = ", ".join(f"{field.name} {field.type}" for field in _RECORD)
-    records = map_batches(compressed.select(*columns).union(plain.select(*columns)), _parse, schema)
+    records = map_batches(compressed.union(plain.select(compressed.columns)), _parse, schema)
     return records.withColumns(
         {
             **{name: F.col(name).try_cast("long") for name in _NUMBER_FIELDS},

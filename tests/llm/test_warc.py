@@ -131,6 +131,17 @@ def test_segments_from_many_files_in_any_order_and_every_kind_of_damage(spark, t
     assert_rows(limited.where("url = 'sound'").select("block", "problem"), [(None, "too_large")])
 
 
+def test_plain_files_are_read_in_splits_that_may_end_inside_a_record(spark, tmp_path):
+    quoted, expected = record(fields("quoted"), b"not a record of its own"), []
+    for name in "ab":
+        blocks = {f"{name}{size}": random.Random(size).randbytes(size * 7) + quoted * (size % 9) for size in range(30)}
+        (tmp_path / f"{name}.warc").write_bytes(b"".join(record(fields(url), block) for url, block in blocks.items()))
+        expected += blocks.items()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    assert_rows(read_records(session, str(tmp_path)).select("url", "block"), expected)
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"), NOON)
     assert_rows(resolve_revisits(read_captures(spark, str(tmp_path / "out"))), [])
