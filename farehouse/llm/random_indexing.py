@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from farehouse.llm.words import PUNCTUATION, WORD, Words
-from farehouse.llm.workers import as_strings, map_batches
+from farehouse.llm.workers import as_strings, map_batches, shuffle_partitions
 
 _CELLS_PER_BLOCK = 4096
 _WORDS_AT_ONCE = 8192
@@ -119,7 +119,10 @@ class WordVectors:
 
 def learn_word_vectors(documents: DataFrame, space: WordSpace = WordSpace(), text: str = "text") -> WordVectors:
     """Word vectors from every word of every text. The sums are integers, so partitioning does not change them."""
-    shares = map_batches(documents.select(text), space.sum_contexts, "block long, cells array<short>, sums array<long>")
+    # Each task sends a whole table, so the shuffle follows the number of tasks and not that of input splits.
+    tasks = max(shuffle_partitions(documents), documents.sparkSession.sparkContext.defaultParallelism)
+    texts = documents.select(text).coalesce(tasks)
+    shares = map_batches(texts, space.sum_contexts, "block long, cells array<short>, sums array<long>")
     totals = map_batches(shares.repartition("block"), _add_blocks, "block long, total binary")
     contexts = np.zeros(space.shape, np.float32)
     for block, total in totals.collect():
