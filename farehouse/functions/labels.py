@@ -18,6 +18,8 @@ CITY_ALIASES = {
     "mumbai": "Mumbai",
     "chennai": "Chennai",
 }
+# One element in the text of an array of pairs, "[{C, redit}, {C, ard}]", whose values hold no space.
+_WRITTEN_PAIR = r"(?:^\[)?[{\[]([^ ]*), ([^ ]*)[}\]][,\]]"
 
 
 def standard_city(text: Column, aliases: Mapping[str, str] = CITY_ALIASES) -> Column:
@@ -33,15 +35,18 @@ def standard_status(text: Column) -> Column:
     return F.upper(F.trim(empty_to_null(text)))
 
 
-def standard_payment_method(text: Column) -> Column:
-    """Capitalised words without outer spaces: " CREDIT CARD" is "Credit Card" and "UPI" is "Upi"."""
+def _upper_initials(text: Column) -> Column:
+    """Upper-case each word's first character. A lambda would keep the whole cleaning out of generated code."""
+    initials = F.split(F.upper(F.regexp_replace(text, "([^ ])[^ ]*", "$1")), " ")
+    rests = F.split(F.regexp_replace(text, "[^ ]([^ ]*)", "$1"), " ")
+    return F.regexp_replace(F.arrays_zip(initials, rests).cast("string"), _WRITTEN_PAIR, "$1$2")
 
-    def capitalised(word: Column) -> Column:
-        return F.concat(F.upper(F.left(word, F.lit(1))), F.substr(word, F.lit(2)))
 
+def standard_payment_method(text: Column) -> Column:
+    """Capitalised words without outer spaces: " CREDIT CARD" is "Credit Card" and "UPI" is "Upi"."""
     trimmed = F.trim(empty_to_null(text))
     # The much quicker `initcap` uses title case, which for some letters outside ASCII is not upper case.
-    word_by_word = F.array_join(F.transform(F.split(F.lower(trimmed), " "), capitalised), " ")
+    word_by_word = _upper_initials(F.lower(trimmed))
     return F.when(F.length(text) == F.octet_length(text), F.initcap(trimmed)).otherwise(word_by_word)
 
 

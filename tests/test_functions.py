@@ -13,7 +13,9 @@ from farehouse.functions.amounts import amount, difference, percent, rounded_mea
 from farehouse.functions.csv_text import split_line
 from farehouse.functions.labels import standard_city, standard_payment_method, standard_status
 from farehouse.functions.parsing import read_flag, read_id, read_number, read_time
-from tests.compare import rows_of
+from farehouse.plans.cleaning import clean_versions
+from farehouse.sources.extract import read_feed
+from tests.compare import plan_of, rows_of
 from tests.made_up import AWKWARD_TEXT, csv_line, frame
 
 
@@ -89,6 +91,18 @@ def test_first_letters_are_upper_cased_not_title_cased(spark):
     assert_gives(spark, standard_payment_method, {"ßeta": "SSeta", " ǆep  ßETA": "Ǆep  SSeta", "ﬁat": "FIat"})
 
 
+def test_capitalising_keeps_any_punctuation_and_spacing(spark):
+    texts = ["".join(marks) for marks in itertools.product("ß {}[],\n\U00010428", repeat=4)]
+    words = {text: text.strip(" ").split(" ") for text in texts}
+    expected = {text: " ".join(word[:1].upper() + word[1:] for word in words[text]) for text in texts}
+    assert_gives(spark, standard_payment_method, expected)
+
+
+def test_all_cleaning_runs_as_generated_code(spark, small_extract):
+    plan = plan_of(clean_versions(read_feed(spark, small_extract)))
+    assert plan.count("*(1) Project") == plan.count("Project") == 1
+
+
 def test_splitting_undoes_csv_quoting(spark):
     texts = [text for text in AWKWARD_TEXT if "\n" not in text and "\r" not in text]
     records = [["", text, "plain", text] for text in texts] + [['a "very" long one, ' * 20_000, ""]]
