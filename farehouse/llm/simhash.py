@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.rows import one_per_key, row_key, without_keys
 from farehouse.llm.vantage import ShardTree, close_pairs, spanning_pairs
-from farehouse.llm.workers import as_bytes, batch_udf, map_batches, shuffle_partitions
+from farehouse.llm.workers import as_bytes, batch_udf, map_batches, on_workers, shuffle_partitions
 from farehouse.operators.graphs import connected_components
 from farehouse.operators.joins import lookup
 from farehouse.sources.scratch import materialize
@@ -75,12 +75,18 @@ def _deal(tree: ShardTree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.record_batch([column.view(np.int64) for column in columns], ["shard", "fingerprint", "guest"])
 
 
+def _links(max_distance: int, find_pairs: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard = pa.Table.from_batches(batches)
+    points = _unsigned(shard["fingerprint"])
+    for ends in find_pairs(points, _unsigned(shard["guest"]), max_distance):
+        yield pa.record_batch([points[end].view(np.int64) for end in ends], ["a", "b"])
+
+
 def _search(fingerprints: DataFrame, max_distance: int, find_pairs: Callable) -> DataFrame:
+    links = on_workers(fingerprints.sparkSession, functools.partial(_links, max_distance, find_pairs))
+
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        points = _unsigned(shard["fingerprint"])
-        for ends in find_pairs(points, _unsigned(shard["guest"]), max_distance):
-            yield pa.record_batch([points[end].view(np.int64) for end in ends], ["a", "b"])
+        return links(batches)
 
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
     deal = functools.partial(_deal, _fit_tree(distinct, max_distance))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.norm_buckets import NO_SCORE, SLACK, Vectors, best_matches, shortest_useful
-from farehouse.llm.workers import batch_udf, shuffle_partitions
+from farehouse.llm.workers import batch_udf, on_workers, shuffle_partitions
 from farehouse.operators.ranking import top_per_group
 from farehouse.sources.scratch import materialize
 
@@ -65,6 +65,12 @@ def _floors(seeds: Vectors, k: int, skip_own: bool, ids: pa.Array, vectors: pa.A
     return pa.StructArray.from_arrays([floors, shortest_useful(floors, queries.lengths)], ["floor", "shortest"])
 
 
+def _search_tile(width: int, k: int, skip_own: bool, asking: pa.Table, slab: pa.Table) -> pa.Table:
+    found = best_matches(_vectors(asking, width), asking["floor"].to_numpy(), _vectors(slab, width), k, skip_own)
+    askers = asking.select(["id", "row"]).take(found[0])
+    return pa.table({"query_id": askers["id"], "row": askers["row"], "id": found[1], "score": found[2]})
+
+
 def _slabs(vectors: DataFrame, max_rows: int, tasks: int) -> tuple[Column, Column]:
     """The slab of a vector, and the array of slabs that a query has to visit."""
     band = F.floor(F.log(_BAND_RATIO, F.col("length") + 1)).cast("int")
@@ -118,15 +124,11 @@ def top_k_inner_products(
     vectors = vectors.where(F.col("length") >= shortest)
     own_slab, visited_slabs = _slabs(vectors, tile_rows, math.ceil(shuffle_partitions(vectors) / blocks))
 
-    def search_tile(asking: pa.Table, slab: pa.Table) -> pa.Table:
-        found = best_matches(_vectors(asking, width), asking["floor"].to_numpy(), _vectors(slab, width), k, skip_own)
-        askers = asking.select(["id", "row"]).take(found[0])
-        return pa.table({"query_id": askers["id"], "row": askers["row"], "id": found[1], "score": found[2]})
-
+    search = on_workers(queries.sparkSession, functools.partial(_search_tile, width, k, skip_own))
     own_block, all_blocks = F.pmod(F.hash("row"), F.lit(blocks)), F.sequence(F.lit(0), F.lit(blocks - 1))
     asking = queries.withColumns({"block": own_block, "slab": F.explode(visited_slabs)})
     offered = vectors.withColumns({"block": F.explode(all_blocks), "slab": own_slab})
     tiles = asking.groupBy("block", "slab").cogroup(offered.groupBy("block", "slab"))
-    matches = tiles.applyInArrow(search_tile, "query_id long, row long, id long, score long")
+    matches = tiles.applyInArrow(lambda some, slab: search(some, slab), "query_id long, row long, id long, score long")
     ranked = top_per_group(matches, ["row"], [F.desc("score"), "id"], k, "rank")
     return ranked.select("query_id", "rank", F.col("id").alias(id), "score")

@@ -2,60 +2,62 @@
 
 from __future__ import annotations
 
+import functools
 import io
-import threading
+import os
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
+from importlib.util import find_spec
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.sources.files import Folder
-from farehouse.sources.scratch import application_path
-
 # Text grows some thirty times while numpy works on it, so Spark's default batch would not fit a small worker.
 _BATCH_BYTES = 2 << 20
 _PACKAGE = Path(__file__).parent.parent
-_shipping = threading.Lock()
 
 
-def _package_archive() -> bytes:
+@functools.cache
+def _package_archive(context: SparkContext) -> Broadcast[bytes]:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
         for source in sorted(_PACKAGE.rglob("*.py")):
             files.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    return archive.getvalue()
-
+    return context.broadcast(archive.getvalue())
 
-def _ship_package(spark: SparkSession) -> None:
-    """Send the executors this package once, unless it runs from an archive that was submitted with the job."""
-    with _shipping:
-        folder = Folder(spark, application_path(spark))
-        name = f"{folder.path.rpartition('/')[2]}.zip"
-        if _PACKAGE.is_dir() and not folder.contains(name):
-            folder.write_bytes(name, _package_archive())
-            spark.sparkContext.addPyFile(folder.path_of(name))
 
+def on_workers(spark: SparkSession, function: Callable) -> Callable:
+    """`function` in a form that workers can call, even if they lack this package.
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Let the Python workers import this package, and limit the session's Arrow batches to 2 MB or one row."""
-    _ship_package(spark)
+    It is broadcast with the model it is bound to, whose size must not depend on the data. A worker keeps
+    it between the tasks of a stage, and so keeps whatever it has cached. The session's Arrow batches are
+    limited to 2 MB or one row.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+    package, archive = _PACKAGE.name, _package_archive(spark.sparkContext)
+    shared = spark.sparkContext.broadcast(function)
 
+    def call(*arguments):
+        # `addPyFile` would not reach the workers of a session with isolated artifacts, which is the default.
+        if find_spec(package) is None:
+            pending = Path(SparkFiles.get(f"{package}-{os.getpid()}"))
+            pending.write_bytes(archive.value)
+            sys.path.append(str(pending.replace(SparkFiles.get(f"{package}-sources.zip"))))
+        return shared.value(*arguments)
 
-def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """A column function that calls `function` with one Arrow array per argument.
+    return call
 
-    `function` is broadcast with the model it is bound to, whose size must not depend on the data. A
-    worker keeps it between the tasks of a stage, and so keeps whatever it has cached.
-    """
-    prepare_workers(spark)
-    shared = spark.sparkContext.broadcast(function)
+
+def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """A column function that calls `function`, `on_workers`, with one Arrow array per argument."""
+    sent = on_workers(spark, function)
 
     def call(*arrays: pa.Array) -> pa.Array:
-        return shared.value(*arrays)
+        return sent(*arrays)
 
     # Otherwise the optimizer would compute the value once for a filter and again for the output.
     return F.arrow_udf(call, return_type).asNondeterministic()
@@ -64,10 +66,9 @@ def batch_udf(spark: SparkSession, function: Callable[..., pa.Array], return_typ
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """`mapInArrow` with a function that is broadcast as in `batch_udf`."""
-    prepare_workers(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(function)
-    return rows.mapInArrow(lambda batches: shared.value(batches), schema)
+    """`mapInArrow` with a function that runs `on_workers`."""
+    sent = on_workers(rows.sparkSession, function)
+    return rows.mapInArrow(lambda batches: sent(batches), schema)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
