@@ -11,12 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.plans import bronze, gold, ledger, maintenance, medallion, people_history, silver, star
+from farehouse.plans import bronze, erasure, gold, ledger, maintenance, medallion, people_history, silver, star
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS
 from farehouse.queries import QUERIES
 from farehouse.schemas import ROLES
 from farehouse.session import build_session
-from farehouse.sources.deliveries import read_delivery
+from farehouse.sources.deliveries import read_csv, read_delivery
 from farehouse.sources.trip_lines import read_lines
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming import forwarding, live
@@ -86,6 +86,11 @@ def _readmit(warehouse: Warehouse, args: Namespace) -> None:
     ledger.readmit_day(warehouse, args.file_day)
 
 
+def _erase(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """erase riders from all tables and later loads; then expire the folders that `unused` prints"""
+    return erasure.erase_riders(warehouse, read_csv(warehouse.spark, args.riders, "rider_id bigint"))
+
+
 def _star(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """bring the trip facts and the rider and driver dimensions up to date with the clean layer"""
     people = {role: warehouse.read(CLEAN_PEOPLE[role]) for role in ROLES}
@@ -120,10 +125,9 @@ def _sql(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """print the folders of superseded and stopped writes"""
-    for table in warehouse.stored_tables():
-        for path in table.unused_paths():
-            print(path)
+    """print the folders of superseded and stopped writes and releases"""
+    for path in erasure.earlier_copies(warehouse):
+        print(path)
 
 
 def _parser() -> ArgumentParser:
@@ -159,6 +163,7 @@ def _parser() -> ArgumentParser:
     add("import", _import, dated=True).add_argument("extract", help="the folder of Parquet tables")
     add("withdraw", _withdraw).add_argument("file_day", type=int, help="the N of trips_day_N.csv")
     add("readmit", _readmit).add_argument("file_day", type=int, help="a day that was withdrawn")
+    add("erase", _erase).add_argument("riders", help="a CSV file with the one column rider_id")
     add("star", _star).add_argument("load", type=int, help="the number of this load, from 1")
     add("history", _history, dated=True)
     stream = add("stream", _stream, inbox=True)

@@ -1,4 +1,4 @@
-"""The raw layer: deliveries stored as they came, with the date and file they came in."""
+"""The raw layer: deliveries stored as they came, with the date and file they came in, less erased riders."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.plans.erased import without_erased
 from farehouse.plans.evolution import further_columns
 from farehouse.plans.ledger import new_names, note_withdrawal, of_new_files
 from farehouse.plans.tables import RAW_PEOPLE, RAW_TRIPS, REJECTED_LINES, REJECTED_PEOPLE
@@ -61,7 +62,7 @@ def _store_checked(table: Table, rows: DataFrame, dropped: Iterable, quarantine:
 def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date: dt.date) -> DataFrame:
     """An export lists everyone, so it replaces the one before, and its faulty rows replace the quarantined ones."""
     table, rejected = warehouse.table(RAW_PEOPLE[role]), warehouse.table(REJECTED_PEOPLE[role])
-    rows = stamp_export(export, role, load_date)
+    rows = without_erased(warehouse, stamp_export(export, role, load_date))
     for partition in rejected.partitions:
         rejected.drop_partition(partition)
     if FAULT not in export.columns:
@@ -95,10 +96,12 @@ def load_trip_files(warehouse: Warehouse, inbox: str, load_date: dt.date, multil
 
     def quarantine(name: str, faulty: DataFrame) -> None:
         if name in not_quarantined:
-            rejected.append(faulty.select(*_REJECTED_COLUMNS))
+            with scratch_scope(spark):
+                rejected.append(without_erased(warehouse, faulty.select(*_REJECTED_COLUMNS)))
 
     def store(name: str, rows: DataFrame) -> None:
-        _store_checked(table, table.aligned(rows, also=[FAULT]), [], partial(quarantine, name))
+        storable = without_erased(warehouse, table.aligned(rows, also=[FAULT]))
+        _store_checked(table, storable, [], partial(quarantine, name))
 
     files = run_concurrently(spark, [partial(read, name) for name in pending])
     if not table.exists:
@@ -118,7 +121,7 @@ def run_bronze(warehouse: Warehouse, inbox: str, load_date: dt.date, multiline:
 
 
 def _append_new_files(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:
-    warehouse.table(spec).append(of_new_files(warehouse, spec, rows))
+    warehouse.table(spec).append(without_erased(warehouse, of_new_files(warehouse, spec, rows)))
 
 
 def import_extract(warehouse: Warehouse, data_dir: str, load_date: dt.date) -> None:
@@ -147,7 +150,7 @@ def load_trip_lines(
         warehouse.table(RAW_TRIPS).add_columns(accepted.schema)
         # The quarantine goes first: once its trips are stored, a file is not parsed again.
         _append_new_files(warehouse, REJECTED_LINES, stamped.where("problem IS NOT NULL").select(*_REJECTED_COLUMNS))
-        warehouse.table(RAW_TRIPS).append(accepted)
+        warehouse.table(RAW_TRIPS).append(without_erased(warehouse, accepted))
 
 
 def remove_day(warehouse: Warehouse, file_day: int) -> None:

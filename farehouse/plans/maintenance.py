@@ -11,6 +11,7 @@ from farehouse.operators.joins import join_null_safe, lookup
 from farehouse.operators.merge import plan_merge
 from farehouse.plans.bronze import remove_day
 from farehouse.plans.cleaning import VERSION_ORDER, clean_versions
+from farehouse.plans.erased import without_erased
 from farehouse.plans.silver import offered_trips, upsert_trips
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
 from farehouse.session import run_concurrently
@@ -54,6 +55,7 @@ def merge_day_by_day(warehouse: Warehouse, raw: DataFrame, days: list[int] | Non
         return warehouse.spark.sql(f"SELECT {day} AS file_day, {', '.join(figures)}")
 
     trips, log, sizes = warehouse.table(CLEAN_TRIPS), warehouse.table(MERGE_LOG), delivered_rows(raw)
+    raw = without_erased(warehouse, raw)
     trips.create_if_absent(offered_trips(raw).schema)
     log.create_if_absent(log_row(0, [0] * len(_LOGGED)).schema)
     table_rows = trips.read().count()
@@ -88,7 +90,7 @@ def override_trips(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
         "coalesce(new < old, false) AS went_back",
     )
     log = warehouse.table(OVERRIDE_LOG).overwrite(actions)
-    upsert_trips(trips, raw)
+    upsert_trips(trips, without_erased(warehouse, raw))
     return log
 
 

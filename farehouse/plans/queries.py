@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.joins import join_null_safe
 from farehouse.plans import (
     bronze,
+    erasure,
     evolution,
     gold,
     maintenance,
@@ -29,7 +30,7 @@ from farehouse.plans.inputs import ExtractInputs, open_inputs
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES
 from farehouse.schemas import DRIVER, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.session import run_concurrently
-from farehouse.sources.extract import LOAD_DATE, NEXT_LOAD_DATE, read_next_export, read_next_lines
+from farehouse.sources.extract import LOAD_DATE, NEXT_LOAD_DATE, read_export, read_next_export, read_next_lines
 from farehouse.sources.warehouse import TableSpec, Warehouse
 
 
@@ -154,6 +155,14 @@ def gold_star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.member_figures(warehouse)
 
 
+def rider_erasure_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of erasing from all three layers the riders whom the next export no longer lists."""
+    warehouse = _with_both_layers(spark, data_dir)
+    gold.run_gold(warehouse)
+    departed = erasure.departed_riders(read_export(spark, data_dir, RIDER), read_next_export(spark, data_dir, RIDER))
+    return erasure.erase_riders(warehouse, departed)
+
+
 def trips_deidentified_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored release of completed trips for outside use, in groups of at least five riders."""
     inputs = open_inputs(spark, data_dir)

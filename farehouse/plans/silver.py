@@ -47,6 +47,9 @@ def refresh_trips(warehouse: Warehouse, whole_history: bool = False) -> None:
     """
     raw, trips = warehouse.table(RAW_TRIPS), warehouse.table(CLEAN_TRIPS)
     merged_version = trips.notes.get("raw_version", 0)
+    # An erasure rewrites raw rows that are merged already. They must not count as arrivals.
+    if raw.notes.get("rewritten_at") == merged_version + 1:
+        merged_version += 1
     notes = {"raw_version": raw.version}
     if raw.exists:
         trips.add_columns(raw.read([]).drop("line_no").schema)

@@ -297,3 +297,37 @@ SELECT detail_level, trip_date, if(detail_level < 2, hour_of_day, NULL) AS hour_
        if(detail_level < 4, pickup_city, NULL) AS pickup_city, if(detail_level < 3, drop_city, NULL) AS drop_city,
        floor(distance_km) AS distance_km, 10 * floor(fare_amount / 10) AS fare_amount
 FROM level_4 WHERE detail_level IS NOT NULL"""
+
+
+def _rider_census(export: str, raw: str, trips: str) -> str:
+    tables = {
+        "riders_raw": export,
+        "trips_raw": raw,
+        "riders_clean": f"(SELECT DISTINCT rider_id FROM {export})",
+        "trips_clean": trips,
+        "trips_enriched": trips,
+        "report_rider_payment_preference": f"(SELECT DISTINCT rider_id FROM {trips})",
+        "report_repeat_payment_behavior": f"(SELECT DISTINCT rider_id, payment_method FROM {trips})",
+    }
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS total, count(erased_id) AS named,
+            count(*) - count(rider_id) AS unnamed FROM {rows} LEFT JOIN erased ON rider_id = erased_id"""
+        for name, rows in tables.items()
+    )
+
+
+RIDER_ERASURE_RUN = f"""WITH {TRIPS},
+erased AS (
+    SELECT rider_id AS erased_id FROM rider_export WHERE rider_id IS NOT NULL
+    EXCEPT SELECT rider_id FROM rider_export_next
+),
+export_after AS (FROM rider_export ANTI JOIN erased ON rider_id = erased_id),
+raw_after AS (
+    SELECT raw_trips.* REPLACE (nullif(rider_id, erased_id) AS rider_id)
+    FROM raw_trips LEFT JOIN erased ON rider_id = erased_id
+),
+trips_after AS ({_latest(f"({cleaned('raw_after')})")})
+SELECT table_name, b.total AS rows_before, a.total AS rows_after, b.named AS named_before, a.named AS named_after,
+       a.unnamed AS null_rider_rows
+FROM ({_rider_census("rider_export", "raw_trips", "trips")}) b
+JOIN ({_rider_census("export_after", "raw_after", "trips_after")}) a USING (table_name)"""

@@ -1,6 +1,6 @@
 """A star schema for reporting tools: trip facts that refer to riders and drivers by keys that never change.
 
-Everyone who is in an export or has a trip becomes a member of a dimension, and nobody is ever deleted.
+Everyone who is in an export or has a trip becomes a member of a dimension, and only an erasure deletes one.
 A member is `listed` while the latest export has them, `removed` once it no longer does, and a
 `placeholder` as long as only trips know of them. Trips without a rider or driver refer to the member `none`.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.amounts import rounded_sum
 from farehouse.functions.trips import has, is_completed
-from farehouse.operators.joins import lookup_each
+from farehouse.operators.joins import lookup, lookup_each
 from farehouse.operators.sequences import Sequences, position
 from farehouse.schemas import ROLES, Role
 from farehouse.session import run_concurrently
@@ -86,6 +86,18 @@ def load_star(warehouse: Warehouse, trips: DataFrame, people: Mapping[Role, Data
     run_concurrently(spark, [partial(check_references, facts, role, members[role]) for role in ROLES])
 
 
+def erase_members(warehouse: Warehouse, role: Role, ids: DataFrame) -> None:
+    """Delete the members with these ids, if there is a star, after handing their facts to the member `none`."""
+    dimension, facts, key = warehouse.table(DIMENSIONS[role]), warehouse.table(TRIP_FACTS), _key_column(role)
+    ids = ids.toDF("member_id")
+    if facts.exists:
+        leaving = dimension.read().join(ids, "member_id", "left_semi")
+        heirs = materialize(leaving.selectExpr(f"member_key AS {key}", f"{_NOBODY}L AS _heir"))
+        facts.overwrite(lookup(facts.read(), heirs, [key]).withColumn(key, F.coalesce("_heir", key)).drop("_heir"))
+    if dimension.exists:
+        dimension.overwrite(dimension.read().join(ids, "member_id", "left_anti"))
+
+
 def member_figures(warehouse: Warehouse) -> DataFrame:
     """Every member of both dimensions, with the number of its facts and their completed revenue."""
 

@@ -9,7 +9,6 @@ The pointer with the highest number names the current release.
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,12 +30,19 @@ def latest_release(warehouse: Warehouse) -> Folder | None:
     return published / published.read_text(_POINTER.format(number)) if number else None
 
 
+def superseded_releases(warehouse: Warehouse) -> list[str]:
+    """The folders of all releases but the current one, stopped ones included."""
+    published, current = warehouse.root / "published", latest_release(warehouse)
+    paths = map(published.path_of, published.names("release-*"))
+    return [path for path in paths if current is None or path != current.path]
+
+
 def publish_reports(warehouse: Warehouse) -> DataFrame:
     """Write every stored report in its listing order, and return the manifest of the new release.
 
     The release is written in place, and its pointer only when all sections and the manifest are complete.
     """
-    published, name = warehouse.root / "published", f"release-{uuid.uuid4().hex}"
+    published, name = warehouse.root / "published", warehouse.root.new_name("published", "release-")
     release = published / name
 
     def write_section(report: Report) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -81,8 +82,31 @@ class Folder:
         return self._new_path(self.path_of(name))
 
 
+class HomeFolder(Folder):
+    """A lasting folder. It remembers the folders below it that were made through it, and can remove no others."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._made: set[str] = set()
+
+    def new_name(self, parent: str, prefix: str = "") -> str:
+        """A random name for a folder that the caller is about to write in the subfolder `parent`."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.add(f"{parent}/{name}")
+        return name
+
+    def remove_own_among(self, unused_paths: Iterable[str]) -> set[str]:
+        """Remove the folders of `new_name` that are no longer used, and return the unused paths that are left."""
+        left = set(unused_paths)
+        for made in [made for made in self._made if self.path_of(made) in left]:
+            if self._fs.delete(self._entry(made), True):
+                self._made.remove(made)
+                left.remove(self.path_of(made))
+        return left
+
+
 class TemporaryFolder(Folder):
-    """A folder that this object makes under a new random name: the only kind that the library removes."""
+    """A folder that this object makes under a new random name, and may therefore remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

@@ -7,8 +7,8 @@ the folders that make up the table from now on:
     <root>/<layer>/<table>/data/<write id>/[part=<value>/]*.parquet
     <root>/<layer>/<table>/versions/<number>.json
 
-A job that stops before that file appears has changed nothing. No stored file is ever altered or
-removed, and partitions that a change does not touch stay where they are.
+A job that stops before that file appears has changed nothing. A change alters or removes no stored
+file, and partitions that it does not touch stay where they are.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import logging
 import threading
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farehouse.session import use_utc
-from farehouse.sources.files import Folder
+from farehouse.sources.files import HomeFolder
 from farehouse.sources.scratch import scratch_path
 
 LAYERS = ("bronze", "silver", "gold")
@@ -141,7 +140,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders, which are not part of the table until `commit` adds them."""
-        write_id = uuid.uuid4().hex
+        write_id = self._warehouse.root.new_name(f"{self.spec.layer}/{self.spec.name}/data")
         path = self._folder.path_of(f"data/{write_id}")
         if self.spec.partition_by is None:
             rows.write.parquet(path)
@@ -222,7 +221,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = ""):
         use_utc(spark)
         self.spark = spark
-        self.root = Folder(spark, root)
+        self.root = HomeFolder(spark, root)
         self.namespace_prefix = namespace_prefix
 
     @classmethod

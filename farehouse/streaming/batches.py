@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farehouse.plans.erased import without_erased
 from farehouse.sources.scratch import scratch_scope
 from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
@@ -50,14 +51,14 @@ def for_each_batch(
 ) -> DataStreamWriter:
     """A writer that hands each batch to `handle` and keeps its checkpoint in the warehouse.
 
-    Whatever a batch stores as scratch is removed when it is done.
+    A batch names no erased rider, and whatever it stores as scratch is removed when it is done.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id belongs to the checkpoint, as do the batch numbers: both start anew together.
         stream_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(warehouse.spark):
-            handle(Batch(rows, stream_id, number))
+            handle(Batch(without_erased(warehouse, rows), stream_id, number))
 
     checkpoint = warehouse.root.path_of(f"checkpoints/{name}")
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(on_batch)

@@ -47,7 +47,7 @@ def test_load_correct_and_undo(farehouse, root, inbox):
     assert_rows(farehouse("sql", "SELECT * FROM bronze.withdrawn_files"), [])
 
 
-def test_a_stream_leaves_no_unused_folder(farehouse, root, inbox, capsys):
+def test_a_stream_leaves_no_unused_folder_until_a_rider_is_erased(farehouse, root, inbox, capsys):
     for day in (1, 2):
         deliver(inbox / f"trips_day_{day}.csv", TRIP_COLUMNS, [trip(1), trip(day + 1)])
         main(["stream", root, str(inbox), "drop-resends", "--single-line"])
@@ -55,6 +55,12 @@ def test_a_stream_leaves_no_unused_folder(farehouse, root, inbox, capsys):
     assert capsys.readouterr().out == ""
     assert_rows(farehouse("sql", "SELECT trip_id FROM bronze.trips_distinct"), [(1,), (2,), (3,)])
 
+    deliver(inbox / "requests.csv", ["rider_id"], [{"rider_id": 1}])
+    assert farehouse("erase", inbox / "requests.csv").count() == 7
+    assert_rows(farehouse("sql", "SELECT rider_id FROM bronze.trips_distinct"), [(None,)] * 3)
+    main(["unused", root])
+    assert capsys.readouterr().out.count("trips_distinct") == 2
+
 
 def test_an_unknown_query_is_refused_with_the_known_names(root, capsys):
     with pytest.raises(SystemExit):
