@@ -2,6 +2,7 @@
 
 The tokenizer file supplies the vocabulary, the merges, and the rules that normalise a text and split
 it into words. The words are encoded by `merges.MergeTable`, and a worker remembers those it has seen.
+If the rules only lower-case a word of Latin-1 letters, such words are split off in bulk, without them.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ import functools
 import itertools
 import json
 import re
+import string
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +29,13 @@ from farehouse.llm.workers import as_bytes, as_strings, batch_udf
 _ASCII_WHITE_SPACE = " \t\n\v\f\r"
 # The last UTF-8 bytes of all white space, of which U+3000 is the highest.
 _WHITE_SPACE_ENDS = [character.encode()[-1] for character in map(chr, range(0x3001)) if character.isspace()]
+# In a token's name, a printable byte is its own character. The others have those from U+0100 on.
+_STAND_INS = dict(zip(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), itertools.count(256)))
+
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+# Normalisers that do the same to each of these characters, whichever others of them surround it.
+_CHARACTER_WISE = ("NFC", "NFKC", "Lowercase")
 
 
 def _bounds(lengths) -> np.ndarray:
@@ -37,6 +47,12 @@ def _regrouped(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)
 
 
+def _joined_ids(pieces: pa.ListArray, ids_of: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """For each list of pieces of text, their ids in a row. `ids_of` is given every distinct piece once."""
+    coded = pieces.values.dictionary_encode()
+    return _regrouped(ids_of(coded.dictionary).take(coded.indices), pieces.offsets.to_numpy())
+
+
 def _between_white_space(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(texts.fill_null(""))
 
@@ -51,6 +67,31 @@ def _before_white_space(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), stretches)
 
 
+def _with_plain_words_apart(stretches: pa.Array) -> pa.ListArray:
+    """Turn "Word," into "word" and ",", so that a word is encoded and remembered once for all of its forms."""
+    is_plain = pc.match_substring_regex(stretches, f"^[{_PLAIN_LETTERS}]+[{_CLOSING_MARKS}]?$")
+    plain = pc.if_else(is_plain, stretches, None)
+    words, marks = pc.ascii_rtrim(plain, _CLOSING_MARKS), pc.utf8_ltrim(plain, _PLAIN_LETTERS)
+    apart = pc.binary_join_element_wise(pc.utf8_lower(words), marks, pa.scalar(" ", stretches.type))
+    return _between_white_space(pc.coalesce(apart, stretches))
+
+
+def _byte_by_byte(word: str) -> str:
+    return word if word.isascii() else word.encode().decode("latin-1").translate(_STAND_INS)
+
+
+def _folds_plain_words(config: dict, split: Callable[[str], list[str]]) -> bool:
+    """Whether any run of plain letters is one word, in lower case, which a closing mark ends."""
+    normalizer = config["normalizer"] or {"normalizers": []}
+    steps = normalizer.get("normalizers", [normalizer])
+    word = "".join(map("".join, itertools.product(_PLAIN_LETTERS, repeat=2)))
+    return (
+        all(step["type"] in _CHARACTER_WISE or step.get("pattern") == {"Regex": r"\s+"} for step in steps)
+        and all(token["content"].strip(_PLAIN_LETTERS + _CLOSING_MARKS) for token in config["added_tokens"])
+        and all(split(word + mark) == [_byte_by_byte(word.lower()), mark] for mark in _CLOSING_MARKS)
+    )
+
+
 def _is_lossless(config: dict) -> bool:
     """Whether a tokenizer splits texts by the standard byte-level pattern, changes nothing and decodes to bytes."""
     splitter, decoder = config["pre_tokenizer"] or {}, config["decoder"] or {}
@@ -60,9 +101,8 @@ def _is_lossless(config: dict) -> bool:
 
 
 def _spelt_bytes(ids: dict[str, int]) -> dict[int, bytes]:
-    """The bytes of each token. A printable byte is its own character; the others have those from U+0100 on."""
-    unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-    byte_of = dict(enumerate(unprintable, 256))
+    """The bytes of each token."""
+    byte_of = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
     return {number: name.translate(byte_of).encode("latin-1") for name, number in ids.items()}
 
 
@@ -88,6 +128,7 @@ class Vocabulary:
         if not lossless and (config["decoder"] or not drops_white_space):
             raise ValueError("a tokenizer must either keep every byte, or drop white space and have no decoder")
         self.stretches = _before_white_space if lossless else _between_white_space
+        self.folds_plain_words = not lossless and _folds_plain_words(config, split)
 
         ids = model["vocab"]
         word_end = model["end_of_word_suffix"] or ""
@@ -119,7 +160,7 @@ class Vocabulary:
 class Encoder:
     """Encodes batches of texts, and remembers the ids of up to `memory_bytes` of their stretches."""
 
-    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 5 << 20):
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 2 << 20):
         self._vocabulary = vocabulary
         self._memory_bytes = memory_bytes
         longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
@@ -138,31 +179,46 @@ class Encoder:
         if self._remembered_bytes > self._memory_bytes:
             self._forget()
         stretches = self._vocabulary.stretches(texts)
-        coded = stretches.values.dictionary_encode()
-        distinct = as_bytes(coded.dictionary)
-        places = np.fromiter(map(self._places.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._places) + np.arange(len(new))
-            self._remember([distinct[index] for index in new])
-        return _regrouped(self._ids.take(places).take(coded.indices), stretches.offsets.to_numpy())
+        return _joined_ids(stretches, self._recall_folded if self._vocabulary.folds_plain_words else self._recall)
+
+    def _recall_folded(self, stretches: pa.Array) -> pa.ListArray:
+        return _joined_ids(_with_plain_words_apart(stretches), self._recall)
+
+    def _recall(self, stretches: pa.Array) -> pa.ListArray:
+        """The ids of distinct stretches, of which only the new ones are encoded."""
+        keys = as_bytes(stretches)
+        places = np.fromiter(map(self._places.get, keys, itertools.repeat(-1)), np.int64, len(keys))
+        unknown = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(stretches.take(unknown), f"^[{_PLAIN_LETTERS}]+$")
+        is_word = is_plain.to_numpy(zero_copy_only=False) & self._vocabulary.folds_plain_words
+        for new, encode in ((unknown[is_word], self._encode_plain_words), (unknown[~is_word], self._encode_stretches)):
+            if len(new):
+                places[new] = len(self._places) + np.arange(len(new))
+                self._remember([keys[index] for index in new.tolist()], encode(as_strings(stretches.take(new))))
+        return self._ids.take(places)
 
     def _forget(self) -> None:
         self._places: dict[bytes, int] = {}
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._remembered_bytes = 0
 
-    def _remember(self, stretches: list[bytes]) -> None:
-        parts = [self._parts(stretch.decode(errors="replace")) for stretch in stretches]
+    def _remember(self, stretches: list[bytes], ids: pa.ListArray) -> None:
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._places.update(zip(stretches, itertools.count(len(self._places))))
+        self._remembered_bytes += sum(map(len, stretches))
+
+    def _encode_plain_words(self, words: list[str]) -> pa.ListArray:
+        return self._encode_words(list(map(_byte_by_byte, words)))
+
+    def _encode_stretches(self, stretches: list[str]) -> pa.ListArray:
+        parts = list(map(self._parts, stretches))
         flat = list(itertools.chain.from_iterable(parts))
         words = [part for part in dict.fromkeys(flat) if isinstance(part, str)]
         specials = list(self._vocabulary.special_ids.values())
         encoded = pa.concat_arrays([self._encode_words(words), pa.array([[id] for id in specials], self._ids.type)])
         place_of = dict(zip([*words, *specials], itertools.count()))
         ids = encoded.take(np.array([place_of[part] for part in flat], np.int64))
-
-        self._ids = pa.concat_arrays([self._ids, _regrouped(ids, _bounds(list(map(len, parts))))])
-        self._places.update(zip(stretches, itertools.count(len(self._places))))
-        self._remembered_bytes += sum(map(len, stretches))
+        return _regrouped(ids, _bounds(list(map(len, parts))))
 
     def _parts(self, stretch: str) -> list[str | int]:
         """The words of a stretch, and between them the ids of the special tokens written in it."""

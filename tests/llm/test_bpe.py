@@ -73,6 +73,31 @@ def test_any_text_is_encoded_exactly(forgetful_encoder, library, texts):
     assert forgetful_encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("aJsTéÉßÿŸ×µª\u030c  '.,;:!?\n", max_size=60) | st.text(st.characters(max_codepoint=0x17F))))
+def test_words_that_are_split_off_in_bulk_are_encoded_exactly(vocabulary, forgetful_encoder, library, texts):
+    assert vocabulary.folds_plain_words
+    expected = [round_trip(library, text)[0] for text in texts]
+    assert forgetful_encoder.encode(pa.array(texts, pa.large_string())).to_pylist() == expected
+
+
+def test_bytes_that_are_not_text_count_as_replacement_characters(forgetful_encoder, library):
+    # Corrupted on purpose: made up for the test.
+    broken = pa.array([b"Caf\xe9, au\xff lait."]).view(pa.string())
+    assert forgetful_encoder.encode(broken).to_pylist() == [round_trip(library, "Caf\ufffd, au\ufffd lait.")[0]]
+
+
+@pytest.mark.parametrize(
+    "steps", [[], [{"type": "Lowercase"}, {"type": "Replace", "pattern": {"String": "colour"}, "content": "color"}]]
+)
+def test_rules_that_do_more_or_less_than_lower_case_see_every_word(tmp_path, steps):
+    config = json.loads(Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8"))
+    file, text = tmp_path / "changed.json", "Colour, or COLOUR? The colour."
+    file.write_text(json.dumps({**config, "normalizer": {"type": "Sequence", "normalizers": steps}}))
+    found = bpe.Encoder(bpe.Vocabulary(str(file))).encode(pa.array([text]))
+    assert found.to_pylist() == [round_trip(Tokenizer.from_file(str(file)), text)[0]]
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_any_list_of_merges_even_out_of_order_or_with_two_ways_to_a_token(seed):
     pick, names, merges = random.Random(seed), ["a", "b"], {}
