@@ -55,7 +55,9 @@ def _store_checked(table: Table, rows: DataFrame, dropped: Iterable, quarantine:
     if staged and not table.read_staged(staged, hoped.schema).where("file_name IS NULL").isEmpty():
         _log.warning("faulty rows for %s go to the quarantine", table.spec.name)
         quarantine(rows.where(F.isnotnull(FAULT)).select("*", f"{FAULT}.*").drop(FAULT))
-        staged = table.stage(table.read_staged(staged, hoped.schema).where("file_name IS NOT NULL"))
+        sound = table.stage(table.read_staged(staged, hoped.schema).where("file_name IS NOT NULL"))
+        table.discard_staged(staged)
+        staged = sound
     table.commit(hoped.schema, staged, dropped, {})
 
 
@@ -67,7 +69,12 @@ def store_export(warehouse: Warehouse, role: Role, export: DataFrame, load_date:
         rejected.drop_partition(partition)
     if FAULT not in export.columns:
         return table.overwrite(rows)
-    _store_checked(table, rows, table.partitions, rejected.overwrite)
+
+    def quarantine(faulty: DataFrame) -> None:
+        with scratch_scope(warehouse.spark):
+            rejected.overwrite(without_erased(warehouse, faulty))
+
+    _store_checked(table, rows, table.partitions, quarantine)
     return table.read()
 
 

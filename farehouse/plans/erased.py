@@ -24,6 +24,10 @@ def _blanked(rows: DataFrame, listed: DataFrame, columns: list[str]) -> DataFram
     return _marked(rows, listed).withColumns(unless_listed).drop(_MARK)
 
 
+def _unlisted(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    return _marked(rows, listed).where(F.isnull(_MARK)).drop(_MARK)
+
+
 def naming(rows: DataFrame, erased: DataFrame) -> DataFrame:
     """The rows whose `rider_id` is on the list."""
     return _marked(rows, erased).where(_MARK).drop(_MARK)
@@ -39,13 +43,14 @@ def _naming_lines(lines: DataFrame, erased: DataFrame) -> DataFrame:
 def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Rows as they may be stored: an erased rider's own rows go, and their trips stay without a rider.
 
-    A quarantined line that may be theirs loses its text. Rows without a `rider_id` column pass unchanged.
+    A quarantined trip that may be theirs also loses its text. Rows without a `rider_id` column pass unchanged.
     """
     if "rider_id" not in rows.columns or not (listed := warehouse.table(ERASED_RIDERS)).exists:
         return rows
-    erased = listed.read()
+    erased, are_trips = listed.read(), "trip_id" in rows.columns
     if "line_text" in rows.columns:
-        rows = _blanked(rows, _naming_lines(rows, erased), ["line_text"])
-    if "trip_id" in rows.columns:
+        lines = _naming_lines(rows, erased)
+        rows = _blanked(rows, lines, ["line_text"]) if are_trips else _unlisted(rows, lines)
+    if are_trips:
         return _blanked(rows, erased, [column for column in rows.columns if column.startswith("rider_")])
-    return _marked(rows, erased).where(F.isnull(_MARK)).drop(_MARK)
+    return _unlisted(rows, erased)

@@ -153,6 +153,11 @@ class Table:
         paths = [self._folder.path_of(f"data/{folder}") for folder in folders]
         return self._warehouse.spark.read.schema(schema).parquet(*paths)
 
+    def discard_staged(self, folders: Iterable[str]) -> None:
+        """Remove all that one call of `stage` has written, instead of committing it."""
+        writes = {folder.partition("/")[0] for folder in folders}
+        self._warehouse.root.remove_own_among(self._folder.path_of(f"data/{write_id}") for write_id in writes)
+
     def commit(self, schema: StructType, added: list[str], dropped: Iterable, notes: Mapping) -> None:
         """Publish the next version: without the dropped partitions, with the added folders."""
         dropped = set(map(str, dropped))

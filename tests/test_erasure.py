@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from farehouse.plans import bronze, gold, maintenance, medallion, people_history, silver, star
 from farehouse.plans.erased import ERASED_RIDERS
 from farehouse.plans.erasure import earlier_copies, erase_riders
-from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES
+from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES, REJECTED_PEOPLE
 from farehouse.schemas import DRIVER, FILE_LINES, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.extract import LOAD_DATE
 from farehouse.sources.warehouse import Warehouse
@@ -86,6 +86,9 @@ def test_no_later_load_brings_an_erased_rider_back(large_scale, inbox):
     bronze.load_trip_files(warehouse, str(inbox), LOAD_DATE)
     lines = file_lines("a.csv", ["trip_id,rider_id", f"5,{GONE}", f'6,"{GONE}', '7,"1'])
     bronze.load_trip_lines(warehouse, frame(large_scale, FILE_LINES, lines), LOAD_DATE, 3)
+    deliver(inbox / RIDER.export_file, RIDER.columns, [person(RIDER, key) for key in (1, GONE, f" {GONE}", "R-2")])
+    assert_rows(bronze.load_export(warehouse, RIDER, str(inbox), LOAD_DATE).select("rider_id"), [(1,)])
+    assert_rows(warehouse.read(REJECTED_PEOPLE[RIDER]).select("rider_name"), [("rider R-2",)])
 
     expected = [(1, None)] * 30 + [(2, None), (3, 1), (5, None)]
     assert_rows(warehouse.read(RAW_TRIPS).select("trip_id", "rider_id"), expected)
