@@ -17,29 +17,36 @@ USER_SKETCHES = TableSpec("gold", "active_user_sketches")
 
 # The cube's dimensions, and what summing over each adds to `rollup_level`.
 _CUBE_LEVELS = {"trip_date": 4, "pickup_city": 2, "payment_method": 1}
+# A task that counts riders holds up to eight entries for each of its trips.
+_TRIPS_PER_TASK = 125_000
 # 2**14 registers take at most 16 kB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many positions.
 _QUANTILE_ACCURACY = 2000
 
 
+def _by_rider(rows: DataFrame, row_count: int) -> DataFrame:
+    """Bring each rider's rows together. Spark would size the tasks by their bytes before the eightfold expansion."""
+    if row_count <= _TRIPS_PER_TASK:
+        return rows.repartition("rider_id")
+    tasks = max(math.ceil(row_count / _TRIPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, "rider_id")
+
+
 def kpi_cube(trips: DataFrame) -> DataFrame:
     """Trips, distinct riders and completed revenue by day, city and payment method, with all subtotals.
 
-    A plain cube with a distinct count would shuffle every trip eight times. Here an ordinary rider's trips
-    are brought together first, so the eight levels are expanded and deduplicated without a shuffle. The
-    trips of a hot account stay spread out, and are expanded where they are.
+    A plain cube with a distinct count would shuffle every trip eight times. Here the sums are rolled up from
+    the finest cells, and an ordinary rider's trips are brought together first, so the eight levels are expanded
+    and deduplicated without a shuffle. The trips of a hot account stay spread out, and are expanded where they are.
     """
     counts = [F.sum(name).alias(name) for name in ("trip_count", "completed_trips", "cancelled_trips")]
     revenue, level = total(F.col("revenue")), F.col("rollup_level")
 
-    def per_rider(cells: DataFrame) -> DataFrame:
-        return (
-            cells.withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_LEVELS.values())))))
-            .withColumns({name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_LEVELS.items()})
-            .groupBy(level, *_CUBE_LEVELS, "rider_id")
-            .agg(*counts, revenue.alias("revenue"))
-        )
+    def at_every_level(cells: DataFrame) -> DataFrame:
+        levels = F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_LEVELS.values()))))
+        kept = {name: F.when(level.bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_LEVELS.items()}
+        return cells.withColumn("rollup_level", levels).withColumns(kept)
 
     figures = {
         "trip_count": F.lit(1),
@@ -51,11 +58,20 @@ def kpi_cube(trips: DataFrame) -> DataFrame:
     rides = materialize(measured.select(*_CUBE_LEVELS, "rider_id", *figures))
     hot = find_hot_keys(rides, ["rider_id"])
     is_hot = hot.match() if hot else F.lit(False)
+    visits = rides.where(has("rider_id")).select(*_CUBE_LEVELS, "rider_id")
+    riders = (
+        at_every_level(_by_rider(visits.where(~is_hot), rides.count()))
+        .distinct()
+        .union(at_every_level(visits.where(is_hot)).distinct())
+        .groupBy(level, *_CUBE_LEVELS)
+        .agg(F.count("*").alias("rider_count"))
+    )
     return (
-        per_rider(rides.where(~is_hot).repartition("rider_id"))
-        .union(per_rider(rides.where(is_hot)))
+        at_every_level(rides.groupBy(*_CUBE_LEVELS).agg(*counts, revenue.alias("revenue")))
+        .unionByName(riders, allowMissingColumns=True)
+        .fillna({"rider_count": 0})
         .groupBy(level, *_CUBE_LEVELS)
-        .agg(*counts, F.count("rider_id").alias("rider_count"), rounded(revenue).alias("completed_revenue"))
+        .agg(*counts, F.sum("rider_count").alias("rider_count"), rounded(revenue).alias("completed_revenue"))
     )
 
 

@@ -98,6 +98,15 @@ def test_the_cube_does_not_gather_a_rider_with_very_many_spellings(spark):
     assert "NOT (xxhash64(rider_id" in plan_of(cube).partition("REPARTITION_BY_COL")[2]
 
 
+def test_the_cube_takes_more_tasks_for_more_trips(spark, monkeypatch):
+    monkeypatch.setattr(dashboard, "_TRIPS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    rides = spark.range(10 * tasks).withColumns({name: F.lit(value) for name, value in A_TRIP.items()})
+    cube = dashboard.kpi_cube(rides.withColumns({"pickup_city": F.lit("Delhi"), "rider_id": F.col("id") % tasks}))
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(cube)
+    assert_rows(cube.select("trip_count", "rider_count"), [(10 * tasks, tasks)] * 8)
+
+
 def test_cohorts_count_a_rider_once_a_week(spark):
     joined = {1: "2023-05-17", 2: "2023-05-01", 3: "17/05/2023"}
     people = frame(spark, RIDER.schema, [person(RIDER, key, signup_date=date) for key, date in joined.items()])
