@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.parsing import read_time
 from farehouse.operators.joins import join_null_safe, lookup
+from farehouse.operators.sizes import fits_broadcast
 from farehouse.plans import gold, silver, star
 from farehouse.plans.erased import ERASED_RIDERS, naming, without_erased
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS, RAW_PEOPLE, RAW_TRIPS
 from farehouse.reports import definitions
 from farehouse.reports.catalog import REPORTS, report_table
 from farehouse.reports.publish import superseded_releases
-from farehouse.schemas import RIDER
+from farehouse.schemas import DRIVER, RIDER
 from farehouse.session import run_concurrently
 from farehouse.sources.scratch import materialize, scratch_scope
 from farehouse.sources.warehouse import Table, TableSpec, Warehouse
@@ -77,9 +78,12 @@ def _census(warehouse: Warehouse, erased: DataFrame, moment: str) -> DataFrame:
     for table in map(warehouse.table, _AUDITED):
         if table.exists:
             ids = ids.union(table.read().select(F.lit(table.spec.name), "rider_id", F.lit(1)))
-    per_rider = ids.toDF("table_name", "rider_id", "n").groupBy("table_name", "rider_id").agg(F.sum("n").alias("n"))
+    ids = ids.toDF("table_name", "rider_id", "n")
+    if not fits_broadcast(erased):
+        ids = ids.groupBy("table_name", "rider_id").agg(F.sum("n").alias("n"))
+    marks = erased.withColumn("erased", F.lit(True))
     return (
-        per_rider.join(erased.withColumn("erased", F.lit(True)), "rider_id", "left")
+        ids.join(F.broadcast(marks) if fits_broadcast(erased) else marks, "rider_id", "left")
         .groupBy("table_name")
         .agg(
             F.expr(f"sum(n) AS rows_{moment}"),
@@ -94,8 +98,10 @@ def _tied_versions(raw: DataFrame, trips: DataFrame) -> DataFrame:
     # Inside a struct, null matches itself.
     delivered = F.struct("trip_id", "file_day").alias("_delivered")
     winners = materialize(trips.select(delivered, F.struct("last_updated").alias("_winner")))
-    tied = F.isnotnull("_winner") & read_time(F.col("last_updated")).eqNullSafe(F.col("_winner.last_updated"))
-    return lookup(raw.select("*", delivered), winners, ["_delivered"]).where(tied).drop("_delivered", "_winner")
+    # Stored first, or Spark would make the time a key of the join and parse it in every raw row.
+    same_day = materialize(lookup(raw.select("*", delivered), winners, ["_delivered"]).where(F.isnotnull("_winner")))
+    tied = read_time(F.col("last_updated")).eqNullSafe(F.col("_winner.last_updated"))
+    return same_day.where(tied).drop("_delivered", "_winner")
 
 
 def _erase_from(warehouse: Warehouse, table: Table, erased: Table, **notes: int) -> None:
@@ -103,27 +109,50 @@ def _erase_from(warehouse: Warehouse, table: Table, erased: Table, **notes: int)
         table.overwrite(without_erased(warehouse, table.read()), {_OBEYS: erased.version, **notes})
 
 
-def _erase_from_trips(warehouse: Warehouse, erased: Table) -> None:
-    """The rider's id takes part in breaking ties between versions, so without it another of them may win."""
-    silver.refresh_trips(warehouse)
+def _erase_from_clean_trips(warehouse: Warehouse, erased: Table) -> bool:
+    """Returns whether every trip is known to have kept its version.
+
+    The rider's id takes part in breaking ties between versions, so without it another of them may win.
+    """
     raw, clean = warehouse.table(RAW_TRIPS), warehouse.table(CLEAN_TRIPS)
-    if not raw.exists:
+    if not raw.exists or clean.notes.get(_OBEYS) == erased.version:
         _erase_from(warehouse, clean, erased)
-    elif clean.notes.get(_OBEYS) != erased.version:
-        rivals = without_erased(warehouse, _tied_versions(raw.read(), naming(clean.read(), erased.read())))
-        winners = materialize(clean.aligned(silver.offered_trips(rivals)))
-        unnamed = without_erased(warehouse, clean.read())
-        others = join_null_safe(unnamed, winners.select("trip_id"), ["trip_id"], "left_anti")
-        clean.overwrite(others.union(winners), {_OBEYS: erased.version, "raw_version": raw.version})
-    _erase_from(warehouse, raw, erased, rewritten_at=raw.version + 1)
+        return False
+    named = materialize(naming(clean.read(), erased.read()))
+    rivals = without_erased(warehouse, _tied_versions(raw.read(), named))
+    new_winners = materialize(clean.aligned(silver.offered_trips(rivals)).subtract(without_erased(warehouse, named)))
+    trips, same_versions = without_erased(warehouse, clean.read()), new_winners.isEmpty()
+    if not same_versions:
+        trips = join_null_safe(trips, new_winners.select("trip_id"), ["trip_id"], "left_anti").union(new_winners)
+    clean.overwrite(trips, {_OBEYS: erased.version, "raw_version": raw.version})
+    return same_versions
+
+
+def _unname_gold(warehouse: Warehouse) -> None:
+    """What `run_gold` would give if only riders have gone, without its joins and the reports that name no rider."""
+    wide = warehouse.table(ENRICHED_TRIPS)
+    enriched = wide.overwrite(without_erased(warehouse, wide.read()))
+    riderless = [report for report in REPORTS if "rider_id" not in warehouse.read(report.table).columns]
+    gold.report_on(warehouse, enriched, gold.source_versions(warehouse), riderless)
 
 
 def _erase_everywhere(warehouse: Warehouse, erased: Table) -> None:
+    silver.refresh_trips(warehouse)
+    gold_was_current, drivers_version = gold.is_current(warehouse), warehouse.table(CLEAN_PEOPLE[DRIVER]).version
     others = [table for table in warehouse.stored_tables() if table.spec.name not in _TREATED_APART]
-    jobs = [partial(_erase_from_trips, warehouse, erased), partial(star.erase_members, warehouse, RIDER, erased.read())]
-    run_concurrently(warehouse.spark, jobs + [partial(_erase_from, warehouse, table, erased) for table in others])
-    refreshes = [partial(refresh, warehouse) for spec, refresh in _REFRESHES.items() if warehouse.table(spec).exists]
-    run_concurrently(warehouse.spark, refreshes)
+    jobs = [
+        partial(_erase_from_clean_trips, warehouse, erased),
+        partial(star.erase_members, warehouse, RIDER, erased.read()),
+        *(partial(_erase_from, warehouse, table, erased) for table in others),
+    ]
+    same_versions, *_ = run_concurrently(warehouse.spark, jobs)
+
+    raw, refreshes = warehouse.table(RAW_TRIPS), dict(_REFRESHES)
+    if gold_was_current and same_versions and warehouse.table(CLEAN_PEOPLE[DRIVER]).version == drivers_version:
+        refreshes[ENRICHED_TRIPS] = _unname_gold
+    jobs = [partial(refresh, warehouse) for spec, refresh in refreshes.items() if warehouse.table(spec).exists]
+    jobs.append(partial(_erase_from, warehouse, raw, erased, rewritten_at=raw.version + 1))
+    run_concurrently(warehouse.spark, jobs)
 
 
 def earlier_copies(warehouse: Warehouse) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,38 +21,65 @@ from farehouse.sources.warehouse import TableSpec, Warehouse
 
 PAYMENT_TREND_BY_DATE = TableSpec("gold", "daily_payment_trend_by_date", partition_by="trip_date")
 
+_CLEAN_TABLES = (CLEAN_TRIPS, CLEAN_PEOPLE[RIDER], CLEAN_PEOPLE[DRIVER])
+_BUILT_FROM = "clean_versions"
+
+
+def source_versions(warehouse: Warehouse) -> list[int]:
+    """The present versions of the clean tables behind the wide one."""
+    return [warehouse.table(spec).version for spec in _CLEAN_TABLES]
+
+
+def is_current(warehouse: Warehouse) -> bool:
+    """Whether the wide table and all reports are known to stem from the clean tables as they now stand."""
+    versions = source_versions(warehouse)
+    return all(warehouse.table(report.table).notes.get(_BUILT_FROM) == versions for report in REPORTS)
+
 
 def store_enriched_trips(warehouse: Warehouse) -> DataFrame:
     """Replace the wide table by the join of the stored clean tables."""
-    clean = map(warehouse.read, (CLEAN_TRIPS, CLEAN_PEOPLE[RIDER], CLEAN_PEOPLE[DRIVER]))
+    clean = map(warehouse.read, _CLEAN_TABLES)
     return warehouse.table(ENRICHED_TRIPS).overwrite(enrich_trips(*clean).drop("file_day"))
 
 
-def store_reports(warehouse: Warehouse, enriched: DataFrame) -> None:
-    """Replace all report tables. Reports of the same grain share one pass over the trips."""
+def store_reports(
+    warehouse: Warehouse, enriched: DataFrame, reports: Sequence[Report] = REPORTS, built_from: list[int] | None = None
+) -> None:
+    """Replace the report tables. Reports of the same grain share one pass over the trips.
+
+    `built_from` holds the versions of the clean tables behind `enriched`, if they are known.
+    """
     measures = with_measures(enriched)
 
     def summarise(grain: tuple[str, ...] | None) -> DataFrame:
         return measures if grain is None else materialize(roll_up(measures, *grain))
 
     def store(report: Report, summary: DataFrame) -> None:
-        warehouse.table(report.table).overwrite(report.build(summary))
+        warehouse.table(report.table).overwrite(report.build(summary), {_BUILT_FROM: built_from})
 
-    spark, grains = warehouse.spark, list(dict.fromkeys(report.grain for report in REPORTS))
+    spark, grains = warehouse.spark, list(dict.fromkeys(report.grain for report in reports))
     with scratch_scope(spark):
         summaries = dict(zip(grains, run_concurrently(spark, [partial(summarise, grain) for grain in grains])))
-        run_concurrently(spark, [partial(store, report, summaries[report.grain]) for report in REPORTS])
+        run_concurrently(spark, [partial(store, report, summaries[report.grain]) for report in reports])
 
 
-def report_on(warehouse: Warehouse, enriched: DataFrame) -> DataFrame:
-    """Rebuild the reports from the stored wide table, publish them as one set and return its manifest."""
-    store_reports(warehouse, enriched)
+def report_on(
+    warehouse: Warehouse, enriched: DataFrame, built_from: list[int] | None = None, unaffected: Sequence[Report] = ()
+) -> DataFrame:
+    """Rebuild the reports from the stored wide table, publish them as one set and return its manifest.
+
+    Reports that the caller knows to be `unaffected` by the changes since they were built are published as stored.
+    """
+    store_reports(warehouse, enriched, [report for report in REPORTS if report not in unaffected], built_from)
+    for report in unaffected:
+        warehouse.table(report.table).set_notes({_BUILT_FROM: built_from})
     return publish_reports(warehouse)
 
 
 def run_gold(warehouse: Warehouse) -> DataFrame:
     """From the stored clean tables to a published set of reports; returns its manifest."""
-    return report_on(warehouse, store_enriched_trips(warehouse))
+    versions = source_versions(warehouse)
+    return report_on(warehouse, store_enriched_trips(warehouse), versions)
 
 
 def refresh_payment_trend(warehouse: Warehouse) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from farehouse.plans import bronze, gold, maintenance, medallion, people_history, silver, star
 from farehouse.plans.erased import ERASED_RIDERS
 from farehouse.plans.erasure import earlier_copies, erase_riders
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, RAW_TRIPS, REJECTED_LINES, REJECTED_PEOPLE
+from farehouse.reports.catalog import REPORTS
 from farehouse.schemas import DRIVER, FILE_LINES, RIDER, ROLES, TRIP_COLUMNS
 from farehouse.sources.extract import LOAD_DATE
 from farehouse.sources.warehouse import Warehouse
@@ -121,3 +123,22 @@ def test_the_files_of_another_run_are_listed_but_not_removed(spark, warehouse):
     assert Path(left.removeprefix("file:")) in Path(file.removeprefix("file:")).parents
     assert places_naming_the_rider(later) == {ERASED_RIDERS.name, RAW_TRIPS.name}
     assert_rows(later.read(RAW_TRIPS).select("trip_id", "rider_id"), [(1, None)])
+
+
+@pytest.mark.parametrize("change, rebuilt", [("riders only", 2), ("another winner", 18), ("a later delivery", 18)])
+def test_only_the_reports_that_may_differ_are_built_again(spark, warehouse, change, rebuilt):
+    for role in ROLES:
+        bronze.store_export(warehouse, role, frame(spark, role.schema, [person(role, 1)]), LOAD_DATE)
+    rival = trip(1 if change == "another winner" else 2, fare_amount="20")
+    warehouse.table(RAW_TRIPS).append(raw_frame(spark, trip(1, rider_id=GONE), rival))
+    silver.run_silver(warehouse)
+    gold.run_gold(warehouse)
+    if change == "a later delivery":
+        warehouse.table(RAW_TRIPS).append(raw_frame(spark, trip(3, file_day=2)))
+
+    erase(warehouse)
+    assert sum(bool(warehouse.table(report.table).partitions_changed_since(1)) for report in REPORTS) == rebuilt
+    revenue = {"riders only": 120.0, "another winner": 20.0, "a later delivery": 220.0}[change]
+    assert_rows(warehouse.read(REPORTS[0].table).select("total_revenue"), [(revenue,)])
+    assert gold.is_current(warehouse)
+    assert places_naming_the_rider(warehouse) == {ERASED_RIDERS.name}
