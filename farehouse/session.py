@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -31,9 +34,18 @@ _SETTINGS = {
     "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     "spark.ui.enabled": "false",
 }
+_WRITE_SETTINGS = (
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold",
+    "spark.sql.parquet.outputTimestampType",
+    "spark.sql.codegen.hugeMethodLimit",
+)
 
 _JOBS_AT_ONCE = 8
 
+# By session and setting, the number of writes under way that have borrowed it.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without `master`, spark-submit decides."""
@@ -46,6 +58,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+@contextmanager
+def write_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the recommended settings that speed up a large write, also in a session that was built elsewhere.
+
+    Values that the session's owner has set are respected. The others are unset again when the last write ends.
+    """
+    with _borrowers_lock:
+        borrowed = [name for name in _WRITE_SETTINGS if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            spark.conf.set(name, _SETTINGS[name])
+            _borrowers[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark jobs side by side, so that small ones do not leave the cluster idle.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farehouse.session import use_utc
+from farehouse.session import use_utc, write_settings
 from farehouse.sources.files import HomeFolder
 from farehouse.sources.scratch import scratch_path
 
@@ -142,10 +142,11 @@ class Table:
         """Write rows to new folders, which are not part of the table until `commit` adds them."""
         write_id = self._warehouse.root.new_name(f"{self.spec.layer}/{self.spec.name}/data")
         path = self._folder.path_of(f"data/{write_id}")
-        if self.spec.partition_by is None:
-            rows.write.parquet(path)
-            return [write_id]
-        rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
+        with write_settings(rows.sparkSession):
+            if self.spec.partition_by is None:
+                rows.write.parquet(path)
+                return [write_id]
+            rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
         return [f"{write_id}/{name}" for name in self._folder.names(f"data/{write_id}/part=*")]
 
     def read_staged(self, folders: Iterable[str], schema: StructType) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest.mock import Mock, patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from farehouse.operators.merge import merge_greatest, upsert
+from farehouse.session import write_settings
 from farehouse.sources.files import Folder
 from farehouse.sources.scratch import Steps, materialize, scratch_path, scratch_scope
 from farehouse.sources.warehouse import TableSpec, Warehouse
@@ -181,3 +184,41 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster)
+
+
+def stored_columns(table) -> list:
+    """What Parquet records about each column, in one of the table's files that hold rows."""
+    files = (pq.read_metadata(file.removeprefix("file://")) for file in table.read().inputFiles())
+    group = next(file for file in files if file.num_rows).row_group(0)
+    return [group.column(place) for place in range(group.num_columns)]
+
+
+@pytest.mark.parametrize("chosen, stored", [(None, "INT64"), ("INT96", "INT96")])
+def test_times_are_stored_as_integers_unless_the_session_says_otherwise(spark, chosen, stored):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    table = Warehouse.scratch(session).table(TableSpec("gold", "times"))
+    table.append(session.range(3).selectExpr("timestamp_micros(id) AS time"))
+    assert [column.physical_type for column in stored_columns(table)] == [stored]
+    assert_rows(table.read().selectExpr("unix_micros(time)"), [(0,), (1,), (2,)])
+    assert session.conf.get(setting, None) == chosen
+
+
+def test_overlapping_writes_keep_generated_methods_short_until_the_last_ends(spark):
+    session, setting = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(setting)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(write_settings(session))
+        second.enter_context(write_settings(session))
+        first.close()
+        assert session.conf.get(setting) == "8000"
+    assert session.conf.get(setting, None) is None
+
+
+def test_times_of_any_century_can_be_stored(spark, warehouse):
+    texts = ["0001-01-01 00:00:00", "1500-03-01 08:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59"]
+    times = frame(spark, "text string", [(text,) for text in texts]).selectExpr("timestamp(text) AS time")
+    stored = warehouse.table(TableSpec("gold", "times")).overwrite(times)
+    assert_rows(stored.selectExpr("string(time)"), [(text,) for text in texts])
