@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farehouse.functions.amounts import rounded
 from farehouse.plans.enrichment import enrich_trips
 from farehouse.plans.tables import CLEAN_PEOPLE, CLEAN_TRIPS, ENRICHED_TRIPS
-from farehouse.reports.catalog import REPORTS, Report
+from farehouse.reports.catalog import REPORTS, SUMMARY_MEASURES, Report
 from farehouse.reports.measures import net_change, roll_up, with_measures
 from farehouse.reports.publish import publish_reports
 from farehouse.schemas import DRIVER, RIDER
@@ -52,7 +52,9 @@ def store_reports(
     measures = with_measures(enriched)
 
     def summarise(grain: tuple[str, ...] | None) -> DataFrame:
-        return measures if grain is None else materialize(roll_up(measures, *grain))
+        if grain is None:
+            return measures
+        return materialize(roll_up(measures.select(*grain, *SUMMARY_MEASURES[grain]), *grain))
 
     def store(report: Report, summary: DataFrame) -> None:
         warehouse.table(report.table).overwrite(report.build(summary), {_BUILT_FROM: built_from})

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.reports import definitions
+from farehouse.reports.measures import AMOUNTS, COUNTS
 from farehouse.sources.warehouse import TableSpec
 
 # The columns of the shared summaries. The first one does not grow with the number of trips.
 _OVERVIEW = ("trip_date", "hour_of_day", "pickup_city", "trip_status", "payment_method")
 _PER_RIDER = ("rider_id", "rider_name", "payment_method")
 _PER_DRIVER = ("driver_id", "driver_name", "payment_method")
+# The measures that the reports take from each summary.
+SUMMARY_MEASURES = {_OVERVIEW: (*COUNTS, *AMOUNTS), _PER_RIDER: ("trips",), _PER_DRIVER: ("trips", "fare")}
 
 
 def report_table(build: Callable) -> TableSpec:

@@ -12,7 +12,7 @@ import pytest
 
 from farehouse.plans import bronze, gold, silver
 from farehouse.plans.inputs import open_inputs
-from farehouse.plans.tables import CLEAN_TRIPS
+from farehouse.plans.tables import CLEAN_TRIPS, ENRICHED_TRIPS
 from farehouse.quality import sql as quality_sql
 from farehouse.queries import QUERIES
 from farehouse.reports import definitions, publish
@@ -22,7 +22,7 @@ from farehouse.reports.measures import with_measures
 from farehouse.sources.deliveries import write_csv
 from farehouse.sources.extract import LOAD_DATE
 from farehouse.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of, watching_writes
 from tests.made_up import raw_frame, trip, trips_frame
 
 
@@ -179,3 +179,13 @@ def test_a_refresh_rewrites_only_the_touched_dates(spark, warehouse):
     assert after.read(["2024-02-26"]).inputFiles() == before.read(["2024-02-26"]).inputFiles()
     expected = [(dt.date(2024, 2, 26), "Cash", 1, 100.0), (None, "Cash", 2, 200.0)]
     assert_rows(after.read().select("trip_date", "payment_method", "trip_count", "daily_revenue"), expected)
+
+
+def test_the_summaries_per_person_add_up_only_what_their_reports_use(spark, warehouse):
+    trips = trips_frame(spark, trip(1)).selectExpr("*", "string(rider_id) rider_name", "string(driver_id) driver_name")
+    enriched, plans = warehouse.table(ENRICHED_TRIPS).overwrite(trips), []
+    with watching_writes(plans.append):
+        gold.store_reports(warehouse, enriched)
+    passes = [plan for plan in plans if "isnotnull(trip_id" in plan]
+    [per_rider], [per_driver] = ([plan for plan in passes if name in plan] for name in ("rider_name", "driver_name"))
+    assert "fare_amount" not in per_rider and "distance_km" not in per_rider + per_driver
