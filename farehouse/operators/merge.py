@@ -56,16 +56,16 @@ def _tally(outcomes: DataFrame) -> dict[bool | None, Counter]:
     return tally
 
 
-def plan_merge(table: Table, offered: DataFrame, key: str, order: Sequence[str] = ()) -> Merge:
+def plan_merge(table: Table, offered: DataFrame, key: str, order: Sequence[str] = (), stored: bool = False) -> Merge:
     """Work out the merge of rows that are unique by key, within a `scratch_scope` that lasts until it is applied.
 
     An offered row replaces the stored one if it is greater by `order` and then by the remaining columns,
-    null lowest. Without an order it always does.
+    null lowest. Without an order it always does. Offered rows that are `stored` already are not written out again.
     """
     table.create_if_absent(offered.schema)
     if not table.partitions:
         return Merge(table, offered, set(), table.aligned(offered))
-    offered = materialize(table.aligned(offered))
+    offered = table.aligned(offered) if stored else materialize(table.aligned(offered))
 
     # Where ids grow with time, the range lets the scan skip the old files by their statistics.
     lowest, highest = offered.agg(F.min(key), F.max(key)).first()

@@ -14,7 +14,7 @@ from farehouse.plans.cleaning import VERSION_ORDER, clean_versions
 from farehouse.plans.erased import without_erased
 from farehouse.plans.silver import offered_trips, upsert_trips
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
-from farehouse.session import run_concurrently
+from farehouse.session import run_concurrently, write_settings
 from farehouse.sources.scratch import materialize, scratch_scope
 from farehouse.sources.warehouse import Table, TableSpec, Warehouse
 
@@ -24,6 +24,7 @@ REPAIR_LOG = TableSpec("silver", "trips_repair_log", partition_by="withdrawn_day
 
 _MERGED_DAYS = "merge_counts"
 _LOGGED = ("rows_read", "inserted_trips", "replaced_trips", "stale_trips", "table_rows")
+_DAYS_CLEANED_AT_ONCE = 8
 
 
 def delivered_rows(raw: DataFrame) -> dict[int, int]:
@@ -31,11 +32,20 @@ def delivered_rows(raw: DataFrame) -> dict[int, int]:
     return dict(sorted(raw.groupBy("file_day").count().collect()))
 
 
-def _merge_day(trips: Table, raw: DataFrame, day: int, rows_read: int, table_rows: int) -> int:
+def _offers(raw: DataFrame, days: list[int]) -> list[DataFrame]:
+    """The trips that each delivery offers, stored. One day fills few input splits, so they are cleaned side by side."""
+
+    def store(day: int) -> DataFrame:
+        return materialize(offered_trips(raw.where(F.col("file_day") == day)))
+
+    with write_settings(raw.sparkSession):
+        return run_concurrently(raw.sparkSession, [partial(store, day) for day in days])
+
+
+def _merge_day(trips: Table, offered: DataFrame, day: int, rows_read: int, table_rows: int) -> int:
     """Merge one delivery, with its counts in the same commit, and return the table's new number of rows."""
-    delivery = raw.where(F.col("file_day") == day)
-    with scratch_scope(raw.sparkSession):
-        merge = plan_merge(trips, offered_trips(delivery), "trip_id", VERSION_ORDER)
+    with scratch_scope(offered.sparkSession), write_settings(offered.sparkSession):
+        merge = plan_merge(trips, offered, "trip_id", VERSION_ORDER, stored=True)
         inserted = merge.offered.count() - merge.replaced - merge.refused
         counts = [rows_read, inserted, merge.replaced, merge.refused, table_rows + inserted]
         merge.apply({_MERGED_DAYS: {**trips.notes.get(_MERGED_DAYS, {}), str(day): counts}})
@@ -59,9 +69,13 @@ def merge_day_by_day(warehouse: Warehouse, raw: DataFrame, days: list[int] | Non
     trips.create_if_absent(offered_trips(raw).schema)
     log.create_if_absent(log_row(0, [0] * len(_LOGGED)).schema)
     table_rows = trips.read().count()
-    for day in sorted(sizes if days is None else days):
-        if str(day) not in trips.notes.get(_MERGED_DAYS, {}):
-            table_rows = _merge_day(trips, raw, day, sizes.get(day, 0), table_rows)
+    merged = trips.notes.get(_MERGED_DAYS, {})
+    pending = sorted({day for day in (sizes if days is None else days) if str(day) not in merged})
+    for start in range(0, len(pending), _DAYS_CLEANED_AT_ONCE):
+        next_days = pending[start : start + _DAYS_CLEANED_AT_ONCE]
+        with scratch_scope(warehouse.spark):
+            for day, offered in zip(next_days, _offers(raw, next_days)):
+                table_rows = _merge_day(trips, offered, day, sizes.get(day, 0), table_rows)
 
     unlogged = [(int(day), counts) for day, counts in trips.notes.get(_MERGED_DAYS, {}).items() if not log.holds(day)]
     run_concurrently(warehouse.spark, [partial(log.append, log_row(*entry)) for entry in unlogged])

@@ -10,7 +10,7 @@ from farehouse.plans import maintenance, people_history, silver
 from farehouse.plans.cleaning import current_people
 from farehouse.plans.tables import CLEAN_TRIPS, RAW_TRIPS
 from farehouse.schemas import DRIVER, RIDER
-from tests.compare import assert_rows
+from tests.compare import assert_rows, watching_writes
 from tests.faults import stopped_at
 from tests.made_up import frame, person, raw_frame, trip, trips_frame
 
@@ -77,6 +77,21 @@ def test_each_day_is_merged_and_logged_once(spark, warehouse, stopped_table):
     assert_fares(warehouse.read(CLEAN_TRIPS), {1: 1.0, None: 2.0, 2: 2.0, 3: 1.0})
 
 
+def test_days_are_cleaned_together_and_merged_one_by_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(maintenance, "_DAYS_CLEANED_AT_ONCE", 2)
+    raw, merged_at_cleaning = raw_frame(spark, *(version(1, day, EARLY, str(day)) for day in (1, 2, 3))), []
+
+    def note_cleaning(plan: str) -> None:
+        if "partial_max" in plan:
+            merged_at_cleaning.append(warehouse.table(CLEAN_TRIPS).partitions)
+
+    with watching_writes(note_cleaning):
+        log = maintenance.merge_day_by_day(warehouse, raw, [3, 1, 2, 1])
+    assert merged_at_cleaning == [set(), set(), {"2"}]
+    assert_rows(log, [(1, 1, 1, 0, 0, 1), (2, 1, 0, 1, 0, 1), (3, 1, 0, 1, 0, 1)])
+    assert_fares(warehouse.read(CLEAN_TRIPS), {1: 3.0})
+
+
 def test_an_override_wins_even_if_it_is_older(spark, warehouse):
     stored = raw_frame(spark, version(1, 1, LATE, "1"), version(2, 1, EARLY, "1"), version(3, 1, EARLY, "1"))
     silver.upsert_trips(warehouse.table(CLEAN_TRIPS), stored)
