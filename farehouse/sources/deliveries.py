@@ -40,7 +40,12 @@ READ_OPTIONS = {
     # So does a row that does not fit the schema, instead of losing values.
     "mode": "FAILFAST",
 }
-WRITE_OPTIONS = {**_DIALECT, "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+WRITE_OPTIONS = {
+    **_DIALECT,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A part is read whole by one task, so it must not grow with the share of the task that wrote it.
+    "maxRecordsPerFile": 100_000,
+}
 
 
 def trip_file_name(file_day: Column) -> Column:

@@ -220,3 +220,10 @@ def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, inbox):
     session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
     expected = [tuple(line.values()) for name, texts in files.items() for line in file_lines(name, texts)]
     assert_rows(read_lines(session, f"{inbox}/*.csv"), expected)
+
+
+def test_a_large_delivery_is_written_in_parts_that_keep_its_order(spark, inbox):
+    write_csv(spark.range(250_000, numPartitions=1), str(inbox / "ids.csv"))
+    parts = [part.read_text().split() for part in sorted(inbox.glob("ids.csv/part-*"))]
+    assert [(part[0], len(part) - 1) for part in parts] == [("id", 100_000), ("id", 100_000), ("id", 50_000)]
+    assert [int(line) for part in parts for line in part[1:]] == list(range(250_000))
