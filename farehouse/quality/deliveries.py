@@ -48,17 +48,21 @@ def reconciliation(versions: DataFrame) -> DataFrame:
     """Account for each file's rows as repeated within it, superseded or current, and for its fares.
 
     One scan and one shuffle do both counts. Every version goes in twice: by a 128-bit digest, to meet
-    its copies in its file, and whole, to compete with the other versions of its trip.
+    its copies in its file, and with the values that rank it, to compete with the other versions of its trip.
+    Both entries are cut down before they are sorted, since the sort is what takes a task's memory.
     """
-    rival, fare = F.col("rival"), F.col("fare_amount")
-    copy_of = F.struct("file_day", _variant(1).alias("high"), _variant(2).alias("low"))
+    rival = F.col("rival")
+    copy_of = F.struct("file_day", _variant(1).alias("high"), _variant(2).alias("low"), "fare_amount")
+    # Versions that are tied up to the fare have the same file and fare, so it does not matter which of them wins.
+    rank = F.struct(*VERSION_ORDER[: VERSION_ORDER.index("fare_amount") + 1])
     groups = (
         versions.withColumn("rival", F.explode(F.lit([False, True])))
-        .groupBy("trip_id", F.when(~rival, copy_of).alias("copy_of"))
+        .select("trip_id", F.when(~rival, copy_of).alias("copy_of"), F.when(rival, rank).alias("rank"))
+        .groupBy("trip_id", "copy_of")
         .agg(
-            F.count_if(~rival).alias("copies"),
-            total(amount(F.when(~rival, fare))).alias("fares"),
-            F.max(F.when(rival, F.struct(*VERSION_ORDER))).alias("winner"),
+            F.count_if(F.isnull("rank")).alias("copies"),
+            total(amount(F.col("copy_of.fare_amount"))).alias("fares"),
+            F.max("rank").alias("winner"),
         )
     )
     return groups.groupBy(F.coalesce("copy_of.file_day", "winner.file_day").alias("file_day")).agg(

@@ -102,6 +102,14 @@ def test_every_row_is_repeated_superseded_or_current(spark):
     assert_rows(deliveries.reconciliation(versions), expected)
 
 
+def test_the_reconciliation_does_not_sort_whole_versions(spark):
+    tied = [trip(1, fare_amount="7", trip_status="Ongoing"), trip(1, fare_amount="7"), trip(1, drop_city="Agra")]
+    found = deliveries.reconciliation(versions_frame(spark, *tied))
+    sorted_columns = plan_of(found).rpartition("Sort [")[2].splitlines()[1]
+    assert [name for name in TRIP_FEED.names if f"{name}#" in sorted_columns] == ["trip_id"]
+    assert_rows(found, [(1, 3, 0, 2, 1, 114.0, 7.0)])
+
+
 def test_audits_shuffle_the_feed_once(spark, small_extract):
     versions = open_inputs(spark, small_extract).versions()
     for audit in (deliveries.reconciliation, deliveries.contested_times):
