@@ -20,9 +20,9 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from farehouse.session import use_utc, write_settings
 from farehouse.sources.files import HomeFolder
@@ -50,6 +50,12 @@ def _partition_of(folder: str) -> str:
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Ids and times repeat too seldom to be worth looking each one up in a Parquet dictionary."""
+    plain = [field.name for field in rows.schema if field.dataType in (LongType(), TimestampType())]
+    return rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in plain})
+
+
 class Table:
     """A table as it stood when it was opened, plus the changes made through this object.
 
@@ -144,9 +150,9 @@ class Table:
         path = self._folder.path_of(f"data/{write_id}")
         with write_settings(rows.sparkSession):
             if self.spec.partition_by is None:
-                rows.write.parquet(path)
+                _writer(rows).parquet(path)
                 return [write_id]
-            rows.withColumn("part", self.partition_value()).write.partitionBy("part").parquet(path)
+            _writer(rows.withColumn("part", self.partition_value())).partitionBy("part").parquet(path)
         return [f"{write_id}/{name}" for name in self._folder.names(f"data/{write_id}/part=*")]
 
     def read_staged(self, folders: Iterable[str], schema: StructType) -> DataFrame:

@@ -222,3 +222,12 @@ def test_times_of_any_century_can_be_stored(spark, warehouse):
     times = frame(spark, "text string", [(text,) for text in texts]).selectExpr("timestamp(text) AS time")
     stored = warehouse.table(TableSpec("gold", "times")).overwrite(times)
     assert_rows(stored.selectExpr("string(time)"), [(text,) for text in texts])
+
+
+@pytest.mark.parametrize("partition_by", [None, "id % 2"])
+def test_labels_get_a_dictionary_but_ids_and_times_do_not(spark, warehouse, partition_by):
+    table = warehouse.table(TableSpec("gold", "rides", partition_by))
+    rows = spark.range(1000, numPartitions=1).selectExpr("id % 4 AS id", "timestamp_micros(0) AS time", "'Goa' AS city")
+    table.append(rows)
+    assert [column.has_dictionary_page for column in stored_columns(table)] == [False, False, True]
+    assert_rows(table.read(), rows)
