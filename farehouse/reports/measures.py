@@ -35,7 +35,7 @@ def with_measures(trips: DataFrame, sign: int = 1) -> DataFrame:
 
 
 def roll_up(measures: DataFrame, *columns: str) -> DataFrame:
-    """Add up, per group, the measures that the rows have. Spark does not compute those that the caller leaves unused."""
+    """Add up the rows' measures per group. Spark does not compute those that the caller leaves unused."""
     counts = [F.sum(name).alias(name) for name in COUNTS if name in measures.columns]
     amounts = [total(F.col(name)).alias(name) for name in AMOUNTS if name in measures.columns]
     return measures.groupBy(*columns).agg(*counts, *amounts)
